@@ -1,3 +1,10 @@
 """A news warehouse on Spark: land feeds as JSON, load them into a star schema, report on it."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with the job, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -36,6 +36,11 @@ def words(folded: Column) -> Column:
     return F.regexp_extract_all(F.lower(folded), F.lit(r"\w{2,}"), 0)
 
 
+def tokens(folded: Column) -> Column:
+    """Words and punctuation marks as a tagger reads them: 'K-37B' is one token, "Ada's" three."""
+    return F.regexp_extract_all(folded, F.lit(r"\w++(?:(?:[-&]|'(?!s\b))\w++)*+|\S"), 0)
+
+
 def capitalised_runs(folded: Column) -> Column:
     """The longest runs of capitalised words with single spaces between them, in text order."""
     return F.regexp_extract_all(folded, F.lit(_CAPITALISED_RUN), 0)

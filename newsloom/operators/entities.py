@@ -81,6 +81,34 @@ def unknown_names(
     return checked.where(F.size("stop_words") == 0).drop("stop_words")
 
 
+def gazetteer_agreement(recognised: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per type, how well a recogniser's ``names`` agree with the known names of the same summaries.
+
+    ``recall`` is the share of known mentions that it found, and ``listed_share`` the share of its
+    names that the gazetteer has with that type. A name counts once per summary.
+    """
+    runs = recognised.select(
+        "names", F.explode(F.array_distinct(capitalised_runs(F.col("summary")))).alias("phrase")
+    )
+    label = entity_label(F.col("phrase"), F.col("entity_type"))
+    known = (
+        runs.join(listed_types(gazetteer), "phrase")
+        .groupBy("entity_type")
+        .agg(
+            F.count("*").alias("known_mentions"),
+            F.avg(F.array_contains("names", label).cast("int")).alias("recall"),
+        )
+    )
+    listed = gazetteer.select(label.alias("label"), F.lit(1).alias("listed"))
+    found = (
+        recognised.select(F.explode(F.array_distinct("names")).alias("label"))
+        .join(listed, "label", "left")
+        .groupBy(F.btrim(F.substring_index("label", " ", -1), F.lit("()")).alias("entity_type"))
+        .agg(F.count("*").alias("names"), (F.count("listed") / F.count("*")).alias("listed_share"))
+    )
+    return known.join(found, "entity_type", "full")
+
+
 def _first_token(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)^(?:\w+|.)", 0)
 

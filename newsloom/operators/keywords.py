@@ -17,21 +17,30 @@ from newsloom.sources.workspace import materialize
 MAX_INLINE_STOP_WORDS = 5_000
 
 
-def with_keywords(rows: DataFrame, key: Sequence[str], stop_words: DataFrame) -> DataFrame:
-    """Add ``keywords``: the summary's distinct words that are not stop words, sorted."""
-    vocabulary = F.array_distinct(words(F.coalesce("summary", F.lit(""))))
-    rows = rows.withColumn("keywords", vocabulary)
+def without_stop_words(
+    rows: DataFrame, key: Sequence[str], column: str, stop_words: DataFrame
+) -> DataFrame:
+    """Remove the stop words from an array of ``words``, keeping the order and repeats of the rest."""
     # Only entries made of word characters can match, and those are safe to quote in SQL.
     usable = stop_words.where(F.col("word").rlike(r"\A\w+\z")).select("word")
     few = rows_if_few(usable, MAX_INLINE_STOP_WORDS)
     if few is None:
         pairs = usable.distinct().select("word", "word")
-        rows = lookup_elements(rows, key, F.col("keywords"), pairs, into="_stop_words")
-        kept = F.array_except("keywords", "_stop_words")
+        rows = lookup_elements(rows, key, F.array_distinct(column), pairs, into="_stop_words")
+        kept = F.filter(column, lambda word: ~F.array_contains("_stop_words", word))
     else:
         quoted = ", ".join(f"'{row.word}'" for row in few) or "''"
-        kept = F.expr(f"filter(keywords, word -> word NOT IN ({quoted}))")
-    return rows.withColumn("keywords", F.sort_array(kept)).drop("_stop_words")
+        kept = F.expr(f"filter({column}, word -> word NOT IN ({quoted}))")
+    return rows.withColumn(column, kept).drop("_stop_words")
+
+
+def with_keywords(rows: DataFrame, key: Sequence[str], stop_words: DataFrame) -> DataFrame:
+    """Add ``keywords``: the summary's distinct words that are not stop words, sorted."""
+    return (
+        rows.withColumn("keywords", words(F.coalesce("summary", F.lit(""))))
+        .transform(without_stop_words, key, "keywords", stop_words)
+        .withColumn("keywords", F.sort_array(F.array_distinct("keywords")))
+    )
 
 
 def term_occurrences(rows: DataFrame, stop_words: DataFrame, *columns: str) -> DataFrame:
@@ -46,22 +55,23 @@ def term_counts(items: DataFrame, stop_words: DataFrame) -> DataFrame:
     return uses.groupBy(*ITEM_KEY, "term").agg(F.count("*").alias("tf"))
 
 
-def smoothed_idf(corpus_size: Column, holders: Column) -> Column:
-    """Inverse document frequency, as if one more document held every term."""
-    return F.log((1 + corpus_size) / (1 + holders)) + 1
-
+def vocabulary_of(counts: DataFrame, corpus_size: Column) -> DataFrame:
+    """Per term of ``term_counts``, the ``items`` that hold it, its ``occurrences`` and its ``idf``.
 
-def fit_vocabulary(items: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per term, the ``items`` that hold it, its ``occurrences`` and its ``idf`` over all items."""
-    corpus_size = items.agg(F.count("*")).scalar()
+    The inverse document frequency is smoothed as if one more item held every term.
+    """
     return (
-        term_counts(items, stop_words)
-        .groupBy("term")
+        counts.groupBy("term")
         .agg(F.count("*").alias("items"), F.sum("tf").alias("occurrences"))
-        .withColumn("idf", smoothed_idf(corpus_size, F.col("items")))
+        .withColumn("idf", F.log((1 + corpus_size) / (1 + F.col("items"))) + 1)
     )
 
 
+def fit_vocabulary(items: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The vocabulary of a corpus, whose size includes the items without any term."""
+    return vocabulary_of(term_counts(items, stop_words), items.agg(F.count("*")).scalar())
+
+
 def index_vocabulary(vocabulary: DataFrame) -> DataFrame:
     """Add ``term_index``, the term's place in alphabetical order, from 0."""
     placed = with_position(vocabulary, [], ["term"], "term_index")

@@ -1,0 +1,206 @@
+"""Nearest neighbours among sparse vectors, by dot product.
+
+Each vector is filed under its heaviest terms and meets only the vectors filed with it. Pairs never
+become rows: a task multiplies one block of vectors and passes on just the best few of each.
+
+A crowded term is cut into tiles, most promising vectors first. All meet the first tile; after that,
+a vector meets only tiles that could beat the partners it has by then. The bound is that of prefix
+filtering: if a term is the rarest that two vectors share, their product is at most that of their
+``reach``, the length each has left from that term on. See Anastasiu and Karypis, "L2AP" (2014).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.operators.joins import lookup
+from newsloom.operators.ordering import top_per_group, with_position
+from newsloom.sources.workspace import materialize
+
+# Uncrowded terms share blocks of about this many vectors, which spreads the cost of a block.
+_PACKED_BLOCK = 256
+
+# Terms that more than this share of a block's pairs have in common are multiplied densely.
+_DENSE_SHARE = 1 / 400
+
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Finds each vector's best ``limit`` partners with a product of at least ``floor``.
+
+    Products are always exact. A partner can be missed only where what two vectors share is not
+    among the ``leading_terms`` of both; with as many as the longest vector has, none is missed.
+    """
+
+    limit: int = 5
+    floor: float = 0.5
+    leading_terms: int = 5
+    tile_size: int = 1024
+
+    def run(self, vectors: DataFrame) -> DataFrame:
+        """Rows of key, other, ``product`` and ``cosine``.
+
+        ``vectors`` has a unique ``key``, the parallel arrays ``terms`` (rarest first) and
+        ``weights``, and their Euclidean ``length``, which is at most 1.
+        """
+        postings = self._postings(vectors)
+        sizes = materialize(postings.groupBy("term").count(), "term-sizes")
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        crowded = sizes.where(F.col("count") > self.tile_size).select("term")
+        packed = postings.join(crowded, "term", "left_anti").withColumns(
+            {
+                "block": F.pmod(F.xxhash64("term"), total // _PACKED_BLOCK + 1),
+                "asks": F.lit(True),
+                "answers": F.lit(True),
+            }
+        )
+        found = self._compare(packed, "block")
+        if largest > self.tile_size:
+            found = self._search_crowded(postings.join(crowded, "term", "left_semi"), found)
+        return self._best(found).drop("rank_no")
+
+    def _postings(self, vectors: DataFrame) -> DataFrame:
+        by_weight = F.transform("weights", lambda w, i: F.struct(-w, i.alias("index")))
+        leading = F.sort_array(F.slice(F.sort_array(by_weight)["index"], 1, self.leading_terms))
+        left = F.aggregate(
+            F.slice("leading", 1, F.col("place")),
+            F.pow("length", 2),
+            lambda square, index: square - F.pow(F.get("weights", index), 2),
+        )
+        return (
+            vectors.withColumn("leading", leading)
+            .select("*", F.posexplode_outer("leading").alias("place", "index"))
+            .withColumns({"term": F.get("terms", F.col("index")), "reach": F.sqrt(F.abs(left))})
+            .where(F.col("reach") >= self.floor - _ROUNDING)
+            .select("term", "reach", "key", "terms", "weights", "length")
+        )
+
+    def _search_crowded(self, postings: DataFrame, found: DataFrame) -> DataFrame:
+        placed = with_position(postings, ["term"], [F.desc("reach"), "key"], "place")
+        tile = F.expr(f"(place - 1) div {self.tile_size:d}")
+        tiled = materialize(placed.withColumn("tile", tile).drop("place"), "tiles")
+        is_first = F.col("tile") == 0
+        lowest = F.lit(self.floor - _ROUNDING)
+
+        first_look = self._visit(tiled.withColumn("to_beat", lowest), tiled.where(is_first))
+        so_far = materialize(self._best(found.unionByName(first_look)), "neighbours")
+        last_places = so_far.where(F.col("rank_no") == self.limit).select("key", "product")
+        informed = tiled.join(last_places, "key", "left").withColumn(
+            "to_beat", F.coalesce(F.col("product") + _ROUNDING, lowest)
+        )
+        return so_far.drop("rank_no").unionByName(self._visit(informed, tiled.where(~is_first)))
+
+    def _visit(self, askers: DataFrame, hosts: DataFrame) -> DataFrame:
+        """Compare each asker with those tiles of ``hosts`` that could exceed its ``to_beat``."""
+        hosts = hosts.withColumnRenamed("tile", "host")
+        promises = hosts.groupBy("term", "host").agg(F.max("reach").alias("promise"))
+        askers = askers.withColumn("need", F.col("to_beat") / F.col("reach"))
+        hopeful = F.col("promise") > F.col("need")
+        needs = askers.groupBy("term", "tile").agg(F.min("need").alias("need"))
+        visits = lookup(needs, promises, "term", "inner").where(hopeful).drop("need")
+        asking = lookup(askers, visits, ["term", "tile"], "inner").where(hopeful)
+        answering = lookup(visits, hosts, ["term", "host"], "inner")
+        both = asking.withColumn("asks", F.lit(True)).unionByName(
+            answering.withColumn("asks", F.lit(False)), allowMissingColumns=True
+        )
+        return self._compare(both.withColumn("answers", ~F.col("asks")), "term", "tile", "host")
+
+    def _compare(self, rows: DataFrame, *block: str) -> DataFrame:
+        limit, floor = self.limit, self.floor - _ROUNDING
+
+        def best_in_block(vectors: pa.Table) -> pa.Table:
+            return _best_partners(vectors, limit, floor)
+
+        key = rows.schema["key"].dataType.simpleString()
+        needed = rows.select(*block, "key", "terms", "weights", "length", "asks", "answers")
+        return needed.groupBy(*block).applyInArrow(
+            best_in_block, f"key {key}, other {key}, product double, cosine double"
+        )
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        once = (
+            found.repartition("key")
+            .groupBy("key", "other")
+            .agg(F.max("product").alias("product"), F.max("cosine").alias("cosine"))
+        )
+        return top_per_group(once, ["key"], [F.desc("product"), "other"], self.limit)
+
+
+class _Entries(NamedTuple):
+    """The non-zero cells of a matrix with one row per vector and one column per term."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+
+    def pick(self, which: np.ndarray) -> _Entries:
+        return _Entries(self.rows[which], self.columns[which], self.weights[which])
+
+
+def _best_partners(block: pa.Table, limit: int, floor: float) -> pa.Table:
+    """For each vector that asks, the best of the vectors that answer."""
+    keys, terms = block["key"].combine_chunks(), block["terms"].combine_chunks()
+    asks, answers = block["asks"].to_numpy(), block["answers"].to_numpy()
+    entries = _Entries(
+        pc.list_parent_indices(terms).to_numpy(),
+        terms.flatten().dictionary_encode().indices.to_numpy(),
+        pc.list_flatten(block["weights"]).to_numpy(),
+    )
+    # A vector can be in a packed block under several terms, and must answer only once.
+    identity = keys.dictionary_encode().indices.to_numpy()
+    is_first_copy = np.zeros(len(keys), bool)
+    is_first_copy[np.unique(2 * identity + asks, return_index=True)[1]] = True
+    asks, answers = asks & is_first_copy, answers & is_first_copy
+
+    products = _products(entries, asks, answers)
+    i, j = np.nonzero(products >= floor)
+    key, other, product = np.flatnonzero(asks)[i], np.flatnonzero(answers)[j], products[i, j]
+    order = np.lexsort((-product, key))
+    order = order[identity[key[order]] != identity[other[order]]]
+    kept = order[np.arange(len(order)) - np.searchsorted(key[order], key[order]) < limit]
+    key, other, product = key[kept], other[kept], product[kept]
+    lengths = block["length"].to_numpy()
+    cosine = product / (lengths[key] * lengths[other])
+    return pa.table(
+        {"key": keys.take(key), "other": keys.take(other), "product": product, "cosine": cosine}
+    )
+
+
+def _products(entries: _Entries, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """The dot product of each asking row with each answering row."""
+    width = entries.columns.max() + 1
+    shape = (asks.sum(), answers.sum())
+
+    def side(members: np.ndarray) -> _Entries:
+        own = entries.pick(members[entries.rows])
+        return own._replace(rows=(members.cumsum() - 1)[own.rows])
+
+    left, right = side(asks), side(answers)
+    holders = np.bincount(right.columns, minlength=width)
+    is_dense = np.bincount(left.columns, minlength=width) * holders > _DENSE_SHARE * np.prod(shape)
+
+    def dense_part(own: _Entries, height: int) -> np.ndarray:
+        rows, columns, weights = own.pick(is_dense[own.columns])
+        matrix = np.zeros((height, is_dense.sum()))
+        matrix[rows, (is_dense.cumsum() - 1)[columns]] = weights
+        return matrix
+
+    products = dense_part(left, shape[0]) @ dense_part(right, shape[1]).T
+
+    # Each remaining cell on the left meets the run of cells with its column on the right.
+    left, right = left.pick(~is_dense[left.columns]), right.pick(right.columns.argsort())
+    meetings = holders[left.columns]
+    shift = holders.cumsum()[left.columns] - meetings.cumsum()
+    right = right.pick(np.arange(meetings.sum()) + shift.repeat(meetings))
+    cells = (left.rows * shape[1]).repeat(meetings) + right.rows
+    np.add.at(products.reshape(-1), cells, left.weights.repeat(meetings) * right.weights)
+    return products

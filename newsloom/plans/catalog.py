@@ -12,6 +12,7 @@ from newsloom.plans import (
     items,
     landing,
     loads,
+    models,
     quality,
     reports,
     streams,
@@ -20,7 +21,7 @@ from newsloom.plans import (
     upkeep,
 )
 
-GROUPS = (landing, loads, upkeep, quality, reports, text, items, trends, estimates, streams)
+GROUPS = (landing, loads, upkeep, quality, reports, text, items, trends, estimates, models, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

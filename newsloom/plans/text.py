@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import join_list
-from newsloom.operators import entities, keywords, topics
+from newsloom.operators import english_names, entities, keywords, topics
 from newsloom.operators.folding import fold, item_summaries, record_summaries
 from newsloom.operators.versions import distinct_records
 from newsloom.schemas import ITEM_KEY, NO_ENTITIES, NO_KEYWORDS
@@ -85,6 +85,17 @@ def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_entities_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in each record by the built-in English recogniser, which needs no other input.
+
+    It is a chunk grammar with word classes, not a statistical model.
+    """
+    records = record_summaries(Dataset(spark, data_dir).read("feed_records"))
+    return english_names.with_recognised_names(records, _RECORD_KEY).select(
+        "record_no", join_list(F.col("names"), NO_ENTITIES).alias("entities")
+    )
+
+
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of where in each item's summary a known name stands."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newsloom.sources.files import Location, OwnFolder
 
@@ -37,10 +38,10 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen or work_folder(spark, purpose).uri
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once and keep them readable until the application ends."""
     folder = work_folder(rows.sparkSession, purpose)
-    stored = _write_and_read(rows, folder)
+    stored = _write_and_read(rows, folder, read_as or rows.schema)
     folder.remove_at_exit()
     return stored
 
@@ -50,11 +51,11 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside a ``with`` block, and free the space after."""
     folder = work_folder(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, rows.schema)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: Location, schema: StructType) -> DataFrame:
     rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return rows.sparkSession.read.schema(schema).parquet(folder.uri)
