@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import fold_ascii
 from newsloom.operators.graph import connected_components
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import salted_lookup
 from newsloom.operators.versions import PULL_ORDER, latest_items
 from newsloom.schemas import ITEM_KEY, SOCIAL_NETWORKS
 from newsloom.sources.workspace import materialize
@@ -68,19 +68,19 @@ def story_threads(records: DataFrame) -> DataFrame:
     linked = citations.where(F.col("link").isNotNull())
     anchors = linked.groupBy("link").agg(F.min("item").alias("anchor"))
     anchored = materialize(
-        lookup(linked, anchors, "link")
+        salted_lookup(linked, anchors, "link")
         .groupBy("item")
         .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors")),
         "anchors",
     )
     roots = connected_components(anchored.select("node", F.explode("anchors").alias("other")))
-    members = lookup(anchored, roots, "node").select("item", F.coalesce("root", "node").alias("thread"))
+    members = salted_lookup(anchored, roots, "node").select("item", F.coalesce("root", "node").alias("thread"))
     sizes = members.groupBy("thread").agg(F.count("*").alias("thread_size"))
     alone = citations.where(F.col("link").isNull()).select(
         "item", F.col("item").alias("thread"), F.lit(1).alias("thread_size")
     )
     return (
-        lookup(members, sizes, "thread")
+        salted_lookup(members, sizes, "thread")
         .unionByName(alone)
         .select(
             "item.*",

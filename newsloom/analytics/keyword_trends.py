@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import split_list
 from newsloom.functions.timestamps import month_start, shift_months
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.ordering import top_per_group
 from newsloom.operators.versions import latest_facts
 from newsloom.schemas import ITEM_KEY, NO_KEYWORDS
@@ -22,7 +22,8 @@ def distinctive_keywords(facts: DataFrame, dim_topic: DataFrame, limit: int = 20
 
     p is the fraction of the topic's items that hold the keyword, and q that of all items.
     """
-    items = lookup(latest_facts(facts, through="key_words"), dim_topic, "topic_id", "left_semi")
+    topics = broadcast_if_small(dim_topic)
+    items = lookup(latest_facts(facts, through="key_words"), topics, "topic_id", "left_semi")
     held = F.array_append(F.coalesce(_keywords(), F.array()), _EVERY_ITEM)
     counts = materialize(
         items.select("topic_id", F.explode(held).alias("keyword"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.timestamps import month_start, shift_months
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.ordering import top_per_group
 from newsloom.schemas import ITEM_KEY
 from newsloom.sources.workspace import materialize
@@ -75,7 +75,7 @@ def top_sources(
     """The publishers with the most items in each topic, and their share of it."""
     named = dim_source.select("source_id", F.col("name").alias("source_name")).dropna()
     counts = (
-        lookup(facts, named, "source_id", "inner")
+        lookup(facts, broadcast_if_small(named), "source_id", "inner")
         .where(F.col("topic_id").isNotNull())
         .groupBy("topic_id", "source_name")
         .agg(F.count_distinct(*ITEM_KEY).alias("items"))

@@ -33,7 +33,7 @@ def simple_form(text: Column) -> Column:
 
 def words(folded: Column) -> Column:
     """The lower-cased runs of two or more letters, digits or underscores, in text order."""
-    return F.regexp_extract_all(F.lower(folded), F.lit(r"\w{2,}"), 0)
+    return F.regexp_extract_all(F.lower(folded), F.lit(r"\w\w+"), 0)
 
 
 def tokens(folded: Column) -> Column:
@@ -71,3 +71,8 @@ def split_list(listed: Column, placeholder: str) -> Column:
 def digest(text: Column) -> Column:
     """A 32-byte SHA-256 stand-in for a text, so that equality checks need not shuffle the text."""
     return F.unhex(F.sha2(text, 256))
+
+
+def sql_text(text: str) -> str:
+    """Any text as a constant in a SQL expression. Written as its bytes, it needs no escaping."""
+    return f"string(X'{text.encode().hex()}')"

@@ -14,7 +14,7 @@ from newsloom.concurrency import for_each
 from newsloom.operators.constraints import require_row_count, require_unique
 from newsloom.operators.dimensions import surviving_sources, with_topic_id
 from newsloom.operators.folding import item_summaries
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup, salted_lookup
 from newsloom.operators.topics import with_topic
 from newsloom.operators.versions import latest_facts
 from newsloom.schemas import FEEDS, ITEM_KEY, Feed
@@ -58,7 +58,7 @@ def reclassify_facts(
     topics = with_topic_id(classified, source.read("dim_topic")).select(
         *ITEM_KEY, F.col("topic_id").alias("found")
     )
-    updated = lookup(source.facts(), materialize(topics, "topics"), ITEM_KEY).withColumns(
+    updated = salted_lookup(source.facts(), materialize(topics, "topics"), ITEM_KEY).withColumns(
         {"old_topic_id": F.col("topic_id"), "topic_id": F.coalesce("found", "topic_id")}
     )
     _rewrite_facts(source, warehouse, updated)
@@ -76,7 +76,7 @@ def merge_duplicate_sources(source: Tables, warehouse: Warehouse) -> DataFrame:
     survives = F.col("kept_id") == F.col("source_id")
     before = source.facts()
     retired = survivors.where(~survives).select("source_id", "kept_id")
-    repointed = lookup(before, retired, "source_id").withColumn(
+    repointed = lookup(before, broadcast_if_small(retired), "source_id").withColumn(
         "source_id", F.coalesce("kept_id", "source_id")
     )
     _rewrite_facts(source, warehouse, repointed)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
@@ -15,63 +17,87 @@ from newsloom.sources.workspace import materialize
 
 # Centres are dense and broadcast, so only this many of the commonest terms get a dimension. Rarer
 # ones still count towards a vector's length; their share of any centre would be next to nothing.
-MAX_DIMENSIONS = 2**16
+MAX_DIMENSIONS = 2**15
 
 _MAX_ITERATIONS = 25
 _MAX_STARTS = 10
 
+# A run ends once no centre moves further than this. The vectors have length 1.
+_SETTLED = 0.002
 
-def unit_weights(items: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """feed, id, term and ``weight``: the TF-IDF vectors, of length 1, of the items with terms."""
-    counts = materialize(term_counts(items, stop_words), "terms")
-    corpus_size = counts.agg(F.count_distinct(*ITEM_KEY)).scalar()
-    score = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(score * score).over(Window.partitionBy(*ITEM_KEY)))
-    scored = lookup(counts, vocabulary_of(counts, corpus_size), "term")
-    return materialize(scored.select(*ITEM_KEY, "term", (score / length).alias("weight")), "weights")
 
+class Clustering(NamedTuple):
+    """Each item's ``cluster_no``, and each cluster's number of ``items`` and heaviest ``terms``."""
 
-def assign_clusters(weights: DataFrame, clusters: int = 8) -> DataFrame:
-    """Each item's ``cluster_no``, from 0. A run that leaves a cluster empty is started anew."""
-    vectors = _sparse_vectors(weights)
-    if vectors.isEmpty():
-        return vectors.select(*ITEM_KEY, F.lit(0).alias("cluster_no"))
-    for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed, predictionCol="cluster_no")
-        model = k_means.fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
-            break
-    return model.transform(vectors).drop("features")
+    members: DataFrame
+    summary: DataFrame
 
 
-def describe_clusters(weights: DataFrame, members: DataFrame, terms: int = 10) -> DataFrame:
-    """Per cluster, its number of ``items`` and the heaviest ``terms`` of its mean vector."""
-    totals = weights.join(members, list(ITEM_KEY)).groupBy("cluster_no", "term").sum("weight")
-    heaviest = (
-        top_per_group(totals, ["cluster_no"], [F.desc("sum(weight)"), "term"], terms)
-        .groupBy("cluster_no")
-        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"].alias("terms"))
-    )
-    return members.groupBy("cluster_no").agg(F.count("*").alias("items")).join(heaviest, "cluster_no")
+def cluster_items(
+    items: DataFrame, stop_words: DataFrame, clusters: int = 8, summary_terms: int = 10
+) -> Clustering:
+    """Cluster the items that have any terms. They alone make up the corpus for the weights."""
+    counts = materialize(term_counts(items, stop_words), "terms")
+    vocabulary = materialize(_indexed_vocabulary(counts), "vocabulary")
+    assigned = _k_means(_unit_vectors(counts, vocabulary), clusters)
+    return Clustering(assigned.drop("features"), _describe(assigned, vocabulary, summary_terms))
+
+
+def _indexed_vocabulary(counts: DataFrame) -> DataFrame:
+    """The vocabulary with ``index``, the dimension of each term that has one."""
+    vocabulary = vocabulary_of(counts, counts.agg(F.count_distinct(*ITEM_KEY)).scalar())
+    commonest = vocabulary.orderBy(F.desc("items"), "term").limit(MAX_DIMENSIONS).coalesce(1)
+    index = F.monotonically_increasing_id().cast("int").alias("index")
+    return vocabulary.join(commonest.select("term", index), "term", "left")
 
 
-def _sparse_vectors(weights: DataFrame) -> DataFrame:
+def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """MLlib vectors without a UDF: their fields are written to Parquet and read back as vectors."""
-    commonest = weights.groupBy("term").count().orderBy(F.desc("count"), "term").limit(MAX_DIMENSIONS)
-    numbered = commonest.coalesce(1).withColumn("index", F.monotonically_increasing_id().cast("int"))
-    dimensions = materialize(numbered.drop("count"), "dimensions")
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", "weight"))
-    entries = F.sort_array(F.collect_list(entry))
+    score = (F.col("tf") * F.col("idf")).alias("score")
+    entry = F.when(F.col("index").isNotNull(), F.struct("index", score))
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        dimensions.agg(F.count("*")).scalar().cast("int").alias("size"),
+        vocabulary.agg(F.max("index") + 1).scalar().alias("size"),
         F.col("entries.index").alias("indices"),
-        F.col("entries.weight").alias("values"),
+        F.transform("entries.score", lambda value: value / F.col("length")).alias("values"),
     )
     vectors = (
-        weights.join(dimensions, "term", "left")
+        lookup(counts, vocabulary, "term")
         .groupBy(*ITEM_KEY)
-        .agg(entries.alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.sqrt(F.sum(score * score)).alias("length"),
+        )
         .select(*ITEM_KEY, sparse.alias("features"))
     )
     return materialize(vectors, "vectors", struct_of(feed=TEXT, id=LONG, features=VectorUDT()))
+
+
+def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
+    """Add ``cluster_no``. A run that leaves a cluster empty is started anew."""
+    if vectors.isEmpty():
+        return vectors.withColumn("cluster_no", F.lit(0))
+    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="cluster_no")
+    for seed in range(_MAX_STARTS):
+        model = k_means.setSeed(seed).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+            break
+    return model.transform(vectors)
+
+
+def _describe(assigned: DataFrame, vocabulary: DataFrame, terms: int) -> DataFrame:
+    totals = (
+        assigned.withColumn("vector", F.unwrap_udt("features"))
+        .select("cluster_no", F.inline(F.arrays_zip("vector.indices", "vector.values")))
+        .toDF("cluster_no", "index", "weight")
+        .groupBy("cluster_no", "index")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    heaviest = (
+        top_per_group(totals, ["cluster_no"], [F.desc("weight"), "index"], terms)
+        .join(vocabulary, "index")
+        .groupBy("cluster_no")
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"].alias("terms"))
+    )
+    sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("items"))
+    return sizes.join(heaviest, "cluster_no", "left")

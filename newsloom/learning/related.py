@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import digest
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import lookup, salted_lookup
 from newsloom.operators.keywords import fit_vocabulary, score_terms
 from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.operators.ordering import top_per_group
@@ -27,13 +26,12 @@ def related_items(
     longest members of a family are everyone's best partners in it, and its longest finds them all.
     """
     vectors = materialize(_vectors(items, stop_words), "vectors")
+    longest_first = [F.desc("length"), "item"]
+    searchers = top_per_group(vectors, ["key"], longest_first, 1)
     # One more than the limit, because an item is among the best partners of its own family.
     enough = search.limit + 1
-    longest = materialize(
-        top_per_group(vectors, ["key"], [F.desc("length"), "item"], enough), "families"
-    )
-    searchers = longest.where(F.col("rank_no") == 1)
-    own_family = searchers.select("key", F.col("key").alias("other"), F.lit(1.0).alias("cosine"))
+    longest = top_per_group(vectors, ["key"], longest_first, enough)
+    own_family = vectors.select("key").distinct().selectExpr("key", "key AS other", "1D AS cosine")
     families = search.run(searchers).drop("product").unionByName(own_family)
 
     offer = F.struct((F.col("cosine") * F.col("length")).alias("value"), "item")
@@ -44,7 +42,7 @@ def related_items(
     )
     others = F.filter("offers", lambda offered: offered["item"] != F.col("item"))
     return (
-        lookup(vectors.select("item", "key", "length"), offers, "key")
+        salted_lookup(vectors.select("item", "key", "length"), offers, "key")
         .withColumn("partner", F.explode(F.slice(others, 1, search.limit)))
         .select(
             "item.*",
@@ -57,7 +55,10 @@ def related_items(
 
 
 def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """What is left of each unit vector without its unique terms, and the ``key`` of its family."""
+    """What is left of each unit vector without its unique terms, and the ``key`` of its family.
+
+    Terms and families are identified by 64-bit hashes.
+    """
     vocabulary = materialize(fit_vocabulary(items, stop_words), "vocabulary")
     is_shared = F.col("items") > 1
     entry = F.struct("items", F.xxhash64("term").alias("term"), "tf", "score")
@@ -73,7 +74,7 @@ def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
         .where(F.col("shared_norm").isNotNull())
         .select(
             F.struct(*ITEM_KEY).alias("item"),
-            digest(F.concat("shared.term", "shared.tf").cast("string")).alias("key"),
+            F.xxhash64("shared.term", "shared.tf").alias("key"),
             F.col("shared.term").alias("terms"),
             F.transform("shared.score", lambda score: score / F.col("norm")).alias("weights"),
             (F.col("shared_norm") / F.col("norm")).alias("length"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import fold_ascii, words
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.versions import latest_facts
 from newsloom.schemas import ITEM_KEY
 from newsloom.sources.workspace import materialize
@@ -26,7 +26,7 @@ def labelled_titles(facts: DataFrame, dim_topic: DataFrame) -> DataFrame:
     known = dim_topic.select("topic_id", F.col("topic_id").alias("label"))
     terms = F.array_union(words(F.col("title")), F.array(F.lit(_EVERY_TITLE)))
     return (
-        lookup(latest_facts(facts, through="title"), known, "topic_id")
+        lookup(latest_facts(facts, through="title"), broadcast_if_small(known), "topic_id")
         .withColumn("title", fold_ascii(F.coalesce("title", F.lit(""))))
         .select(*ITEM_KEY, F.col("label").alias("topic_id"), terms.alias("terms"))
     )

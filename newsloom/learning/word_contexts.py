@@ -22,6 +22,9 @@ from newsloom.sources.workspace import materialize
 # A word's context is this many terms on either side.
 WINDOW = 4
 
+# Rarer words have too few contexts to tell anything.
+MIN_USES = 5
+
 # Raising context counts to this power keeps rare contexts from looking overly telling.
 _CONTEXT_SMOOTHING = 0.75
 
@@ -39,27 +42,32 @@ def suggest_terms(
         .withColumns(
             {
                 "terms": words(F.col("summary")),
-                "plain": F.regexp_extract_all("summary", F.lit(r"\b[a-z]{3,}\b"), 0),
+                "plain": F.regexp_extract_all("summary", F.lit(r"(?<!\w)[a-z][a-z]++(?!\w)"), 0),
             }
         )
         .transform(without_stop_words, ITEM_KEY, "terms", stop_words)
         .select("terms", F.array_distinct("plain").alias("plain"), "rule_no"),
         "texts",
     )
-    vectors = materialize(context_vectors(texts), "contexts")
+    associations = materialize(word_associations(texts), "contexts")
+    vectors = _unit_length(associations, "term")
     seeds = rules.select("topic", F.explode(words(F.col("term"))).alias("term")).distinct()
-    profiles = _unit_length(
-        vectors.join(seeds, "term").groupBy("topic", "context").agg(F.sum("weight").alias("weight")),
-        "topic",
+    profiles = (
+        _unit_length(associations.join(seeds, "term", "left_semi"), "term")
+        .join(seeds, "term")
+        .groupBy("topic", "context")
+        .agg(F.sum("weight").alias("weight"))
+        .transform(_unit_length, "topic")
+        .withColumnRenamed("weight", "wanted")
     )
-    fit = F.struct(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"), "topic")
+    similarity = F.round(F.sum(F.col("weight") * F.col("wanted")), 9)
     best_topics = (
-        lookup(vectors, profiles.withColumnRenamed("weight", "wanted"), "context", "inner")
+        lookup(vectors, profiles, "context", "inner")
         .groupBy("term", "topic")
-        .agg(fit.alias("fit"))
+        .agg(similarity.alias("similarity"))
         .groupBy("term")
-        .agg(F.max("fit").alias("fit"))
-        .select("term", "fit.*")
+        .agg(F.max(F.struct("similarity", "topic")).alias("best"))
+        .select("term", "best.*")
         .join(seeds.select("term"), "term", "left_anti")
         .join(_candidates(texts, rules, min_items), "term")
     )
@@ -68,28 +76,31 @@ def suggest_terms(
     )
 
 
-def context_vectors(texts: DataFrame) -> DataFrame:
-    """term, context and ``weight``, for rows with an array ``terms``. Each vector has length 1."""
-    term, context = F.col("term"), F.col("context")
-    pairs = materialize(
+def word_associations(texts: DataFrame) -> DataFrame:
+    """term, context and ``weight`` for words that repeatedly meet more often than by chance."""
+    term, context, uses = F.col("term"), F.col("context"), F.col("count")
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = materialize(counts.where(uses >= MIN_USES), "vocabulary")
+    damped = F.pow(uses, _CONTEXT_SMOOTHING)
+    chance = damped / vocabulary.agg(F.sum(damped)).scalar()
+    chances = vocabulary.select(term.alias("context"), chance.alias("chance"))
+    expected = 2 * WINDOW * uses * F.col("chance")
+    return (
         texts.select("terms", F.posexplode("terms").alias("index", "term"))
-        .select(term, F.explode(F.slice("terms", F.col("index") + 2, WINDOW)).alias("context"))
+        .select(term, F.slice("terms", F.col("index") + 2, WINDOW).alias("following"))
+        .join(vocabulary, "term", "left_semi")
+        .select(term, F.explode_outer("following").alias("context"))
+        .join(vocabulary.select(term.alias("context")), "context", "left_semi")
         .where(term != context)
         .groupBy(F.least(term, context).alias("a"), F.greatest(term, context).alias("b"))
-        .agg(F.count("*").alias("together")),
-        "word-pairs",
-    ).selectExpr("stack(2, a, b, b, a) AS (term, context)", "together")
-    uses = materialize(pairs.groupBy("term").agg(F.sum("together").alias("uses")), "word-uses")
-    damped = F.pow("uses", _CONTEXT_SMOOTHING)
-    chance = uses.select(term, damped / uses.agg(F.sum(damped)).scalar()).toDF("context", "chance")
-    weighted = (
-        pairs.where(F.col("together") > 1)
-        .join(uses, "term")
-        .join(chance, "context")
-        .select(term, context, F.log(F.expr("together / uses / chance")).alias("weight"))
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") > 1)
+        .selectExpr("stack(2, a, b, b, a) AS (term, context)", "together")
+        .join(vocabulary, "term")
+        .join(chances, "context")
+        .select(term, context, F.log(F.col("together") / expected).alias("weight"))
         .where(F.col("weight") > 0)
     )
-    return _unit_length(weighted, "term")
 
 
 def _unit_length(weights: DataFrame, owner: str) -> DataFrame:

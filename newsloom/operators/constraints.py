@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import digest
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.schemas import FACT_BODY, FACT_LENGTHS, ITEM_KEY
 
 
@@ -127,7 +127,8 @@ def fit_lengths(facts: DataFrame, policy: LengthPolicy = LengthPolicy.CUT) -> Da
 
 def _mark_known_keys(facts: DataFrame, dim_source: DataFrame, dim_topic: DataFrame) -> DataFrame:
     for column, dimension in (("source_id", dim_source), ("topic_id", dim_topic)):
-        facts = lookup(facts, dimension.select(column, F.lit(True).alias(f"_has_{column}")), column)
+        keys = dimension.select(column, F.lit(True).alias(f"_has_{column}"))
+        facts = lookup(facts, broadcast_if_small(keys), column)
     return facts
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import simple_form
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.ordering import with_position
 
 
@@ -18,12 +18,13 @@ def keys_by_name(dimension: DataFrame, id_column: str, name: str = "name") -> Da
 
 def with_topic_id(rows: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Add the ``topic_id`` named exactly ``topic``, null if there is none."""
-    return lookup(rows, keys_by_name(dim_topic, "topic_id", "topic"), "topic")
+    return lookup(rows, broadcast_if_small(keys_by_name(dim_topic, "topic_id", "topic")), "topic")
 
 
 def with_source_id(rows: DataFrame, dim_source: DataFrame) -> DataFrame:
     """Add the ``source_id`` named exactly ``news_site``, null if there is none."""
-    return lookup(rows, keys_by_name(dim_source, "source_id", "news_site"), "news_site")
+    keys = keys_by_name(dim_source, "source_id", "news_site")
+    return lookup(rows, broadcast_if_small(keys), "news_site")
 
 
 def new_sources(dim_source: DataFrame, names: DataFrame) -> DataFrame:

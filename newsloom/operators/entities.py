@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import capitalised_runs, entity_label
-from newsloom.operators.joins import lookup, lookup_elements
+from newsloom.operators.joins import broadcast_if_small, lookup, lookup_elements
 from newsloom.schemas import ENTITY_TYPES, ITEM_KEY
 
 
@@ -32,7 +32,7 @@ def named_phrases(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each row once per distinct known name in it, with phrase and entity_type. Works on streams."""
     runs = F.array_distinct(capitalised_runs(F.col("summary")))
     candidates = rows.withColumn("phrase", F.explode(runs)).drop("summary")
-    return candidates.join(listed_types(gazetteer), "phrase")
+    return candidates.join(broadcast_if_small(listed_types(gazetteer)), "phrase")
 
 
 def mentions(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def gazetteer_agreement(recognised: DataFrame, gazetteer: DataFrame) -> DataFram
     )
     label = entity_label(F.col("phrase"), F.col("entity_type"))
     known = (
-        runs.join(listed_types(gazetteer), "phrase")
+        runs.join(broadcast_if_small(listed_types(gazetteer)), "phrase")
         .groupBy("entity_type")
         .agg(
             F.count("*").alias("known_mentions"),
@@ -102,7 +102,7 @@ def gazetteer_agreement(recognised: DataFrame, gazetteer: DataFrame) -> DataFram
     listed = gazetteer.select(label.alias("label"), F.lit(1).alias("listed"))
     found = (
         recognised.select(F.explode(F.array_distinct("names")).alias("label"))
-        .join(listed, "label", "left")
+        .join(broadcast_if_small(listed), "label", "left")
         .groupBy(F.btrim(F.substring_index("label", " ", -1), F.lit("()")).alias("entity_type"))
         .agg(F.count("*").alias("names"), (F.count("listed") / F.count("*")).alias("listed_share"))
     )
@@ -131,7 +131,8 @@ def _hits(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
     length = F.col("length")
     next_character = F.substring("stretch", length + 1, 1)
     tries = (
-        lookup(stretches.withColumn("token", _first_token(F.col("stretch"))), lengths, "token")
+        stretches.withColumn("token", _first_token(F.col("stretch")))
+        .transform(lookup, broadcast_if_small(lengths), "token")
         .withColumn("length", F.explode("lengths"))
         .where((length <= F.length("stretch")) & ~next_character.rlike(r"\w"))
         .select(
@@ -141,7 +142,7 @@ def _hits(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
             F.left("stretch", length).alias("phrase"),
         )
     )
-    return tries.join(phrases, "phrase")
+    return tries.join(broadcast_if_small(phrases), "phrase")
 
 
 def _stretches(items: DataFrame, initials: list[int], width: int) -> DataFrame:

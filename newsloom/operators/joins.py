@@ -7,24 +7,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# Dimensions and word lists up to this size on disk are copied to every executor.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# Salting covers this many of the commonest keys; each further one has under a thousandth of all rows.
+_MAX_SALTED_KEYS = 1_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a dimension or word list for broadcast if it is known to fit; else it is shuffled."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many rows to a table that has one row per key. A null key is a key like any other.
+    """Join many rows to a table that has few rows per key. A null key is a key like any other.
 
-    There is no broadcast hint: Spark broadcasts the table only while its size is below
-    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles beyond that. In the shuffled join,
-    adaptive execution splits a hot key over many tasks, but only if both sides are shuffled for
-    that very join. A table grouped by the key would skip its shuffle under plain equality;
-    null-safe equality hashes differently and so keeps the split possible.
+    Spark broadcasts the table while it is below ``spark.sql.autoBroadcastJoinThreshold``, and
+    shuffles beyond that. In the shuffled join, adaptive execution splits a hot key over many tasks,
+    but only if both sides are shuffled for that very join. A table grouped by the key would skip
+    its shuffle under plain equality; null-safe equality hashes differently and keeps the split.
     """
-    names = [on] if isinstance(on, str) else list(on)
-    aliases = {name: f"_lookup_{name}" for name in names}
+    aliases = {name: f"_lookup_{name}" for name in _names(on)}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for a table that grows with the rows, when one key may hold a large share of them.
+
+    A first pass over ``rows``, which should be cheap to read, sketches the commonest keys. The rows
+    of those that would crowd a task are dealt out over salts, and their table rows are repeated.
+    """
+    key = F.xxhash64(*_names(on))
+    slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, commonest = (
+        rows.select(key.alias("key"))
+        .selectExpr("count(*)", f"approx_top_k(key, {min(slots, _MAX_SALTED_KEYS)})")
+        .first()
+    )
+    hot = {value: count for value, count in commonest if count > max(total / slots, 1)}
+    if not hot:
+        return lookup(rows, table, on, how)
+    salts = F.when(key.isin(*hot), slots * max(hot.values()) // total + 1).otherwise(1)
+    # The partition number parts rows that are exact copies, and is the same in a repeated task.
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*_names(on), "_salt"], how).drop("_salt")
+
+
 def lookup_elements(
     rows: DataFrame, key: Sequence[str], elements: Column, table: DataFrame, into: str
 ) -> DataFrame:
@@ -40,7 +75,7 @@ def lookup_elements(
     )
     is_first = F.coalesce("_pos", F.lit(0)) == 0
     found = exploded.withColumn("_row", F.when(is_first, F.col("_row"))).join(
-        table.toDF("_element", "_value"), "_element", "left"
+        broadcast_if_small(table.toDF("_element", "_value")), "_element", "left"
     )
     hit = F.when(F.col("_value").isNotNull(), F.struct("_pos", "_value"))
     regrouped = found.groupBy(*key).agg(
@@ -54,3 +89,7 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a settings table if there are at most ``limit``; else None, to ask for a join."""
     rows = table.limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import words
-from newsloom.operators.joins import lookup, lookup_elements, rows_if_few
+from newsloom.operators.joins import broadcast_if_small, lookup, lookup_elements, rows_if_few
 from newsloom.operators.ordering import with_position
 from newsloom.schemas import ITEM_KEY
 from newsloom.sources.workspace import materialize
@@ -46,7 +46,7 @@ def with_keywords(rows: DataFrame, key: Sequence[str], stop_words: DataFrame) ->
 def term_occurrences(rows: DataFrame, stop_words: DataFrame, *columns: str) -> DataFrame:
     """The given columns and ``term``, once for each use of a word that is not a stop word."""
     uses = rows.select(*columns, F.explode(words(F.col("summary"))).alias("term"))
-    return uses.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+    return uses.join(broadcast_if_small(stop_words), F.col("term") == F.col("word"), "left_anti")
 
 
 def term_counts(items: DataFrame, stop_words: DataFrame) -> DataFrame:

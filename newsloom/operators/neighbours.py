@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
@@ -49,10 +49,11 @@ class NeighbourSearch:
     def run(self, vectors: DataFrame) -> DataFrame:
         """Rows of key, other, ``product`` and ``cosine``.
 
-        ``vectors`` has a unique ``key``, the parallel arrays ``terms`` (rarest first) and
+        ``vectors`` has a unique integer ``key``, the parallel arrays ``terms`` (rarest first) and
         ``weights``, and their Euclidean ``length``, which is at most 1.
         """
-        postings = self._postings(vectors)
+        filed = materialize(self._with_filings(vectors), "filed")
+        postings = filed.select("key", "terms", "weights", "length", F.inline("filings"))
         sizes = materialize(postings.groupBy("term").count(), "term-sizes")
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
         crowded = sizes.where(F.col("count") > self.tile_size).select("term")
@@ -68,28 +69,33 @@ class NeighbourSearch:
             found = self._search_crowded(postings.join(crowded, "term", "left_semi"), found)
         return self._best(found).drop("rank_no")
 
-    def _postings(self, vectors: DataFrame) -> DataFrame:
+    def _with_filings(self, vectors: DataFrame) -> DataFrame:
+        """Add the (term, reach) under which each vector is filed."""
         by_weight = F.transform("weights", lambda w, i: F.struct(-w, i.alias("index")))
         leading = F.sort_array(F.slice(F.sort_array(by_weight)["index"], 1, self.leading_terms))
-        left = F.aggregate(
-            F.slice("leading", 1, F.col("place")),
-            F.pow("length", 2),
-            lambda square, index: square - F.pow(F.get("weights", index), 2),
-        )
-        return (
-            vectors.withColumn("leading", leading)
-            .select("*", F.posexplode_outer("leading").alias("place", "index"))
-            .withColumns({"term": F.get("terms", F.col("index")), "reach": F.sqrt(F.abs(left))})
-            .where(F.col("reach") >= self.floor - _ROUNDING)
-            .select("term", "reach", "key", "terms", "weights", "length")
-        )
+
+        def filing(index: Column, place: Column) -> Column:
+            left = F.aggregate(
+                F.slice("leading", 1, place),
+                F.pow("length", 2),
+                lambda square, rarer: square - F.pow(F.get("weights", rarer), 2),
+            )
+            return F.struct(F.get("terms", index).alias("term"), F.sqrt(F.abs(left)).alias("reach"))
+
+        filings = F.filter(F.transform("leading", filing), lambda f: f["reach"] >= self._lowest)
+        with_leading = vectors.withColumn("leading", leading)
+        return with_leading.select("key", "terms", "weights", "length", filings.alias("filings"))
+
+    @property
+    def _lowest(self) -> float:
+        return self.floor - _ROUNDING
 
     def _search_crowded(self, postings: DataFrame, found: DataFrame) -> DataFrame:
         placed = with_position(postings, ["term"], [F.desc("reach"), "key"], "place")
         tile = F.expr(f"(place - 1) div {self.tile_size:d}")
         tiled = materialize(placed.withColumn("tile", tile).drop("place"), "tiles")
         is_first = F.col("tile") == 0
-        lowest = F.lit(self.floor - _ROUNDING)
+        lowest = F.lit(self._lowest)
 
         first_look = self._visit(tiled.withColumn("to_beat", lowest), tiled.where(is_first))
         so_far = materialize(self._best(found.unionByName(first_look)), "neighbours")
@@ -115,15 +121,14 @@ class NeighbourSearch:
         return self._compare(both.withColumn("answers", ~F.col("asks")), "term", "tile", "host")
 
     def _compare(self, rows: DataFrame, *block: str) -> DataFrame:
-        limit, floor = self.limit, self.floor - _ROUNDING
+        limit, floor = self.limit, self._lowest
 
         def best_in_block(vectors: pa.Table) -> pa.Table:
             return _best_partners(vectors, limit, floor)
 
-        key = rows.schema["key"].dataType.simpleString()
         needed = rows.select(*block, "key", "terms", "weights", "length", "asks", "answers")
         return needed.groupBy(*block).applyInArrow(
-            best_in_block, f"key {key}, other {key}, product double, cosine double"
+            best_in_block, "key long, other long, product double, cosine double"
         )
 
     def _best(self, found: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.functions import json_values
 from newsloom.functions.text import digest
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import salted_lookup
 from newsloom.operators.ordering import with_running_total
 from newsloom.schemas import RECORD, SITE_LIST
 from newsloom.sources.workspace import materialize
@@ -73,7 +73,6 @@ def page_counts(pages: DataFrame) -> DataFrame:
         "files",
     )
     arrival = F.struct("landed_at", "file_id")
-    records = F.coalesce("size", F.lit(0))
     first_arrivals = (
         files.groupBy("feed", "body")
         .agg(F.min(arrival).alias("first_arrival"), F.count("*").alias("copies"))
@@ -81,20 +80,22 @@ def page_counts(pages: DataFrame) -> DataFrame:
     )
     shared_names = files.groupBy("file_name").count().where(F.col("count") > 1)
     status = F.when(F.col("size") > 0, "ok").when(F.col("size") == 0, "empty").otherwise("broken")
-    return (
-        with_running_total(files, ["feed"], ["landed_at", "file_id"], records, "running_total")
-        .transform(lookup, first_arrivals, ["feed", "body"])
-        .transform(lookup, shared_names, "file_name")
+    flagged = (
+        files.transform(salted_lookup, first_arrivals, ["feed", "body"])
+        .transform(salted_lookup, shared_names, "file_name")
         .select(
             "file_id",
             "feed",
+            "landed_at",
             status.alias("status"),
-            records.alias("records"),
-            "running_total",
+            F.coalesce("size", F.lit(0)).alias("records"),
             F.coalesce(arrival > F.col("first_arrival"), F.lit(False)).alias("repeated_body"),
             F.col("count").isNotNull().alias("name_clash"),
         )
     )
+    return with_running_total(
+        flagged, ["feed"], ["landed_at", "file_id"], F.col("records"), "running_total"
+    ).select("file_id", "feed", "status", "records", "running_total", "repeated_body", "name_clash")
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:

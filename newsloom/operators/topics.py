@@ -6,29 +6,28 @@ the lowest matching rule_no wins. Inputs hold a folded ``summary`` and a unique
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import contains_word
+from newsloom.functions.text import contains_word, sql_text
 from newsloom.operators.joins import lookup_elements, rows_if_few
 from newsloom.schemas import DEFAULT_TOPIC
 
-# Up to this many rules travel inside the query plan; more are matched by a join.
-MAX_INLINE_RULES = 1_000
+# Up to this many rules are compiled into the query; more are matched by a join.
+MAX_INLINE_RULES = 300
 
-_RULE_LIST = "array<struct<rule_no: bigint, term: string, topic: string>>"
+_NO_RULE = "CAST(NULL AS struct<rule_no: bigint, term: string, topic: string>)"
 
 
 def with_topic(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> DataFrame:
     """Add ``topic`` and the winning ``rule_no``; without a match, the default topic and null."""
     return (
-        _with_matches(rows, key, rules)
+        _with_matches(rows, key, rules, first_only=True)
         .withColumn("_rule", F.get("_matches", 0))
         .withColumns({"topic": _topic(F.col("_rule")), "rule_no": F.col("_rule.rule_no")})
-        .drop("_matches", "_rule")
+        .drop("_text", "_matches", "_rule")
     )
 
 
@@ -46,7 +45,7 @@ def compare_whole_word(rows: DataFrame, key: Sequence[str], rules: DataFrame) ->
 def audit_rules(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> DataFrame:
     """Per rule, how many rows it matches, wins, and wins only by a hit inside a longer word."""
     hits = _with_matches(rows, key, rules).select(
-        "summary", F.posexplode_outer("_matches").alias("place", "rule")
+        "_text", F.posexplode_outer("_matches").alias("place", "rule")
     )
     wins = F.col("place") == 0
     counts = hits.groupBy("rule.rule_no").agg(
@@ -62,21 +61,29 @@ def _topic(rule: Column) -> Column:
 
 
 def _is_whole_word(rule: Column) -> Column:
-    return contains_word(F.lower("summary"), rule["term"])
+    return contains_word(F.col("_text"), rule["term"])
 
 
-def _with_matches(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> DataFrame:
-    """Add ``_matches``: the rules that match, in order of precedence."""
+def _with_matches(
+    rows: DataFrame, key: Sequence[str], rules: DataFrame, first_only: bool = False
+) -> DataFrame:
+    """Add the lower-cased ``_text``, and ``_matches``: the rules that match, by precedence.
+
+    ``first_only`` lets the search end at the first match.
+    """
+    rows = rows.withColumn("_text", F.lower("summary"))
     few = rows_if_few(rules.select("rule_no", "term", "topic"), MAX_INLINE_RULES)
     if few is None:
         return _match_by_join(rows, key, rules)
-    ordered = F.from_json(F.lit(json.dumps([rule.asDict() for rule in sorted(few)])), _RULE_LIST)
+    tests = ", ".join([*map(_rule_if_it_matches, sorted(few)), _NO_RULE])
+    matches = f"array(coalesce({tests}))" if first_only else f"array_compact(array({tests}))"
+    return rows.withColumn("_matches", F.expr(matches))
 
-    def matches(text: Column) -> Column:
-        return F.filter(ordered, lambda rule: text.contains(rule["term"]))
 
-    # Passing the text through a one-element array lower-cases it once, not once per rule.
-    return rows.withColumn("_matches", F.transform(F.array(F.lower("summary")), matches)[0])
+def _rule_if_it_matches(rule: Row) -> str:
+    term, topic = sql_text(rule.term), sql_text(rule.topic)
+    fields = f"{rule.rule_no:d}L AS rule_no, {term} AS term, {topic} AS topic"
+    return f"IF(contains(_text, {term}), struct({fields}), NULL)"
 
 
 def _match_by_join(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> DataFrame:
@@ -91,6 +98,6 @@ def _match_by_join(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> Dat
         starts = F.sequence(F.lit(1), F.greatest(F.length(ascii_bytes), F.lit(1)))
         return F.array_distinct(F.flatten(F.transform(starts, starting_at)))
 
-    candidates = F.transform(F.array(F.lower("summary").cast("binary")), substrings)[0]
+    candidates = F.transform(F.array(F.col("_text").cast("binary")), substrings)[0]
     found = lookup_elements(rows, key, candidates, by_term, into="_matches")
     return found.withColumn("_matches", F.sort_array(F.flatten("_matches")))

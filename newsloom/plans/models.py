@@ -79,11 +79,10 @@ def cluster_unclassified_items(
     """Cluster the items that no rule matches, and store each cluster's size and heaviest terms."""
     data = Dataset(spark, data_dir)
     items = with_topic(item_summaries(data.read("feed_records")), ITEM_KEY, data.read("topic_rules"))
-    weights = clusters.unit_weights(items.where(F.col("rule_no").isNull()), data.read("stop_words"))
-    members = clusters.assign_clusters(weights, cluster_count)
-    summary = clusters.describe_clusters(weights, members)
-    publish(summary, f"{output_folder(spark, out_dir, 'clusters')}/cluster_summary")
-    return members
+    unclassified = items.where(F.col("rule_no").isNull())
+    found = clusters.cluster_items(unclassified, data.read("stop_words"), cluster_count)
+    publish(found.summary, f"{output_folder(spark, out_dir, 'clusters')}/cluster_summary")
+    return found.members
 
 
 def related_items(

@@ -1,8 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs. A setting that the user has made always wins."""
 
 from __future__ import annotations
 
-from pyspark import SparkConf
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results do not depend on these, except that pages which repeat a field name are quarantined
@@ -11,17 +13,29 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
 def open_session(name: str = "newsloom") -> SparkSession:
-    """Get or create a session. Settings given to ``spark-submit`` win over the recommended ones."""
+    """Get or create a session with the recommended settings."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    submitted = SparkConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
+    _set_missing(spark, RECOMMENDED_SETTINGS)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Stand in for Spark's own defaults inside a ``with`` block."""
+    added = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

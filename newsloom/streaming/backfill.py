@@ -6,43 +6,49 @@ for the next, as it later will between daily arrivals, so no batch has to hold a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.sources.files import Location
 from newsloom.sources.landing import Landing
-from newsloom.streaming.job import StreamJob, read_record_stream
+from newsloom.streaming.job import RecordStreamJob, StreamJob, read_record_stream
 
 WAVES = 3
 
 
-def backfill_records(job: StreamJob, records: DataFrame, waves: int = WAVES) -> DataFrame:
-    """Feed pulled records to the job through the ``inbox`` in its folder; return its result."""
-    inbox = Location(job.spark, f"{job.folder}/inbox")
-    pull_day = F.unix_date(F.col("pulled_at").cast("date"))
-    for wave in _waves(records, pull_day, waves):
-        wave.write.mode("append").parquet(inbox.uri)
-        job.catch_up(read_record_stream(job.spark, inbox.uri))
+def backfill_records(job: RecordStreamJob, records: DataFrame, waves: int = WAVES) -> DataFrame:
+    """Feed pulled records to the job through its inbox, and return its result."""
+    for wave in _waves(records, "pulled_at", waves):
+        wave.select(*job.fields).write.mode("append").parquet(job.inbox)
+        job.catch_up(read_record_stream(job.spark, job.inbox))
     return job.result()
 
 
 def backfill_pages(
     job: StreamJob, pages: DataFrame, landing: Landing, waves: int = WAVES
 ) -> DataFrame:
-    """Put archived pages into the landing folder that the job watches; return its result.
+    """Put archived pages into the landing folder that the job watches, and return its result.
 
     A last run takes in whatever else has landed in the meantime.
     """
-    for wave in _waves(pages, F.col("file_id"), waves):
+    for wave in _waves(pages, "file_id", waves):
         landing.write(wave)
         job.catch_up(landing.read_stream())
     job.catch_up(landing.read_stream())
     return job.result()
 
 
-def _waves(rows: DataFrame, age: Column, waves: int) -> list[DataFrame]:
-    """Consecutive ranges of ``age`` with about the same number of rows."""
+def _waves(rows: DataFrame, age: str, waves: int) -> list[DataFrame]:
+    """Consecutive ranges of a non-null column with about as many rows each.
+
+    They are plain comparisons, so an archive that is laid out by age is read only once in all.
+    """
+    if waves < 2:
+        return [rows]
     marks = [number / waves for number in range(1, waves)]
-    cuts = sorted(set(rows.select(age.alias("age")).approxQuantile("age", marks, 0.01)))
-    wave_no = sum(((age > int(cut)).cast("int") for cut in cuts), F.lit(0))
-    return [rows.where(wave_no == number) for number in range(len(cuts) + 1)]
+    quantiles = F.array_distinct(F.percentile_approx(age, marks, 100).cast("array<string>"))
+    ranges = []
+    for cut in rows.select(quantiles).first()[0] or []:
+        is_older = F.col(age) <= F.lit(cut).cast(rows.schema[age].dataType)
+        ranges.append(rows.where(is_older))
+        rows = rows.where(~is_older)
+    return [*ranges, rows]

@@ -13,7 +13,7 @@ from newsloom.operators.pages import page_entries, readable
 from newsloom.operators.versions import distinct_records
 from newsloom.schemas import DATE, INT, ITEM_KEY, LONG, RECORD, TEXT, UTC, struct_of
 from newsloom.sources.table import Table
-from newsloom.streaming.job import StreamJob, append_to, batch_tag, upsert_into
+from newsloom.streaming.job import RecordStreamJob, StreamJob, append_to, batch_tag, upsert_into
 
 
 class PageIntake(StreamJob):
@@ -31,9 +31,11 @@ class PageIntake(StreamJob):
         return self.records.read()
 
 
-class VersionFeed(StreamJob):
+class VersionFeed(RecordStreamJob):
     """Passes on each version of an item once, however often and however late it is delivered."""
 
+    fields = (*ITEM_KEY, "updated_at", "record_no")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.versions = self.table(
@@ -41,16 +43,18 @@ class VersionFeed(StreamJob):
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        identified = stream.where(F.col("id").isNotNull()).select(*self.versions.schema.names)
+        identified = stream.where(F.col("id").isNotNull()).select(*self.fields)
         return append_to(self.versions, identified.dropDuplicates([*ITEM_KEY, "updated_at"]))
 
     def result(self) -> DataFrame:
         return self.versions.read()
 
 
-class DailyIntake(StreamJob):
+class DailyIntake(RecordStreamJob):
     """Counts deliveries per feed and day of publication, on time and late."""
 
+    fields = ("record_no", "feed", "pulled_at", "published_at")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = self.table(
@@ -77,9 +81,11 @@ class DailyIntake(StreamJob):
         return self.days.read()
 
 
-class SourceRegistry(StreamJob):
+class SourceRegistry(RecordStreamJob):
     """Gives unknown publishers a key in ``dimension`` as soon as a record of theirs arrives."""
 
+    fields = ("record_no", "news_site", "pulled_at")
+
     def __init__(self, spark: SparkSession, folder: str, dimension: Table):
         super().__init__(spark, folder)
         self.dimension = dimension

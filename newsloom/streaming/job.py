@@ -10,8 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from newsloom.schemas import PULLED_RECORD
+from newsloom.session import default_settings
 from newsloom.sources.table import Table
 
+# State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Left alone, Spark starts one task for each new file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_record_stream(
     spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None
@@ -32,8 +45,7 @@ class StreamJob(ABC):
     """A streaming query and its stored result.
 
     Checkpoint and output lie in one folder because they are only valid together. No job sets a
-    watermark: records come months late and must still count, so state is kept for good. On a
-    cluster, use the RocksDB state store, which holds it on disk.
+    watermark: records come months late and must still count, so state is kept for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,16 +63,30 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint, with a trigger such as ``processingTime``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            self.start(stream, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
 
+class RecordStreamJob(StreamJob):
+    """A job over pulled records, of which it reads the ``fields``."""
+
+    fields: tuple[str, ...]
+
+    @property
+    def inbox(self) -> str:
+        """The folder into which the job's records are delivered as Parquet files."""
+        return f"{self.folder}/inbox"
+
+
 def append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
     """A sink that appends each batch exactly once."""
     return rows.writeStream.foreachBatch(lambda batch, n: table.append(batch, batch_tag(n)))

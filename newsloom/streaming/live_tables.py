@@ -26,12 +26,14 @@ from newsloom.operators.versions import PULL_ORDER, distinct_records, latest_ite
 from newsloom.schemas import DATE, FACT_BODY, ITEM_KEY, LONG, TEXT, UTC, struct_of
 from newsloom.sources.warehouse import QUARANTINE, QUARANTINE_KEY, Tables
 from newsloom.sources.workspace import staged
-from newsloom.streaming.job import StreamJob, batch_tag, upsert_into
+from newsloom.streaming.job import RecordStreamJob, batch_tag, upsert_into
 
 
-class LiveFacts(StreamJob):
+class LiveFacts(RecordStreamJob):
     """Merges each batch into a fact table. Only rows that win are described and written."""
 
+    fields = ("record_no", "feed", *FACT_FIELDS)
+
     def __init__(self, spark: SparkSession, folder: str, dimensions: Tables, settings: LoadSettings):
         super().__init__(spark, folder)
         self.dimensions = dimensions
@@ -41,7 +43,7 @@ class LiveFacts(StreamJob):
         self.quarantine = self.table("quarantine", QUARANTINE, QUARANTINE_KEY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("record_no", "feed", *FACT_FIELDS).writeStream.foreachBatch(self.merge)
+        return stream.select(*self.fields).writeStream.foreachBatch(self.merge)
 
     def result(self) -> DataFrame:
         return self.facts.read().drop("record_no")
@@ -65,13 +67,15 @@ class LiveFacts(StreamJob):
             )
 
 
-class LiveTopicCounts(StreamJob):
+class LiveTopicCounts(RecordStreamJob):
     """Counts items per feed, month and topic, moving an item when a revision changes either.
 
     A streaming aggregate cannot take a row back, so the job stores where each item is counted, and
     each batch adds one to an item's new cell and takes one from its old.
     """
 
+    fields = (*ITEM_KEY, *PULL_ORDER, "published_at", "summary")
+
     def __init__(
         self, spark: SparkSession, folder: str, topic_rules: DataFrame, dim_topic: DataFrame
     ):
@@ -86,8 +90,7 @@ class LiveTopicCounts(StreamJob):
         self.report = self.table("report", struct_of(feed=TEXT, month_start=UTC, topic=TEXT, total=LONG))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = stream.select(*ITEM_KEY, *PULL_ORDER, "published_at", "summary")
-        return needed.writeStream.foreachBatch(self.merge)
+        return stream.select(*self.fields).writeStream.foreachBatch(self.merge)
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -128,9 +131,11 @@ class LiveTopicCounts(StreamJob):
         )
 
 
-class WeeklyMentions(StreamJob):
+class WeeklyMentions(RecordStreamJob):
     """Counts, per week and known name, the items that name it in any of their versions."""
 
+    fields = (*ITEM_KEY, "published_at", "summary")
+
     def __init__(self, spark: SparkSession, folder: str, gazetteer: DataFrame):
         super().__init__(spark, folder)
         self.gazetteer = gazetteer
