@@ -9,7 +9,7 @@ from newsloom.functions.text import fold_ascii
 from newsloom.operators.graph import connected_components
 from newsloom.operators.joins import salted_lookup
 from newsloom.operators.versions import PULL_ORDER, latest_items
-from newsloom.schemas import ITEM_KEY, SOCIAL_NETWORKS
+from newsloom.schemas import BY_ITEM, ITEM_KEY, SOCIAL_NETWORKS
 from newsloom.sources.workspace import materialize
 
 
@@ -24,9 +24,10 @@ def author_directory(records: DataFrame) -> DataFrame:
 
     def dated_account(network: str) -> Column:
         account = F.col(f"author.socials.{network}")
-        return F.when(account != "", F.struct(*PULL_ORDER, -F.col("place"), account.alias("account")))
+        dated = F.struct(*PULL_ORDER, -F.col("place"), account.alias("account"))
+        return F.when(account != "", dated)
 
-    per_item = bylines.groupBy(*ITEM_KEY, "author_key", "news_site", "published_at").agg(
+    per_item = bylines.groupBy(*BY_ITEM, "author_key", "news_site", "published_at").agg(
         *(F.max(dated_account(network)).alias(network) for network in SOCIAL_NETWORKS)
     )
     return per_item.groupBy("author_key").agg(
@@ -74,7 +75,8 @@ def story_threads(records: DataFrame) -> DataFrame:
         "anchors",
     )
     roots = connected_components(anchored.select("node", F.explode("anchors").alias("other")))
-    members = salted_lookup(anchored, roots, "node").select("item", F.coalesce("root", "node").alias("thread"))
+    thread = F.coalesce("root", "node").alias("thread")
+    members = salted_lookup(anchored, roots, "node").select("item", thread)
     sizes = members.groupBy("thread").agg(F.count("*").alias("thread_size"))
     alone = citations.where(F.col("link").isNull()).select(
         "item", F.col("item").alias("thread"), F.lit(1).alias("thread_size")

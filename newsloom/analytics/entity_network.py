@@ -1,4 +1,4 @@
-"""The people, organisations and places of stored facts: who is covered, with whom, how centrally."""
+"""The people, organisations and places of facts: who is covered, with whom, how centrally."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from newsloom.functions.timestamps import month_start
 from newsloom.operators.graph import page_rank, pair_counts
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group
-from newsloom.schemas import ENTITY_TYPES, ITEM_KEY, NO_ENTITIES
+from newsloom.schemas import BY_ITEM, ENTITY_TYPES, ITEM_KEY, NO_ENTITIES
 from newsloom.sources.workspace import materialize
 
 _TYPE_ENDING = rf" \(({'|'.join(ENTITY_TYPES)})\)\z"
@@ -63,7 +63,7 @@ def _entities_per_item(facts: DataFrame) -> DataFrame:
     """One row per item with ``held``, its distinct entities. Repeated rows do not lengthen it."""
     return (
         facts.withColumn("entity", F.explode_outer(_entities()))
-        .groupBy(*ITEM_KEY)
+        .groupBy(*BY_ITEM)
         .agg(F.sort_array(F.collect_set("entity")).alias("held"))
         .select("held")
     )

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches: one pass over the rows, and only the sketches are shuffled."""
+"""Estimates from fixed-size sketches: one pass over the rows, and only sketches are shuffled."""
 
 from __future__ import annotations
 

@@ -54,8 +54,9 @@ def trending_keywords(facts: DataFrame, limit: int = 10, min_items: int = 3) ->
     )
     by_month = Window.partitionBy("keyword").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == shift_months(F.col("month_start"), -1)
+    items_before = F.when(follows_on, F.lag("items").over(by_month)).otherwise(0)
     rising = (
-        counts.withColumn("items_before", F.when(follows_on, F.lag("items").over(by_month)).otherwise(0))
+        counts.withColumn("items_before", items_before)
         .withColumn("rise", (F.col("items") + 1) / (F.col("items_before") + 1))
         .where((F.col("items") >= min_items) & (F.col("rise") > 1))
     )

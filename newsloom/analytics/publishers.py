@@ -10,6 +10,7 @@ from newsloom.functions.timestamps import epoch, hours_between, is_late
 from newsloom.operators.graph import page_rank
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import with_neighbours
+from newsloom.operators.pages import site_lists
 from newsloom.operators.versions import latest_items
 from newsloom.sources.workspace import materialize
 
@@ -52,6 +53,7 @@ def feed_health(records: DataFrame) -> DataFrame:
         F.count_if("blank").alias("blank"),
         F.count_if(is_late(F.col("first_pull"), F.col("dated"))).alias("late"),
     )
+    gap = hours_between(F.col("previous.dated"), F.col("dated"))
     return (
         with_neighbours(instants, ["news_site"], "dated")
         .groupBy("news_site")
@@ -61,11 +63,42 @@ def feed_health(records: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("dated").isNull(), F.col("items")).otherwise(0)).alias("undated"),
             F.sum("late").alias("late_items"),
             F.max("dated").alias("last_published_at"),
-            F.max(hours_between(F.col("previous.dated"), F.col("dated"))).alias("longest_gap_hours"),
+            F.max(gap).alias("longest_gap_hours"),
         )
     )
 
 
+def listing_status(records: DataFrame, info_documents: DataFrame) -> DataFrame:
+    """Per site that is listed or publishes: when it was listed, its items, and its ``status``.
+
+    A site is 'unlisted' if no info document ever named it, 'delisted' if the latest list with any
+    names does not, 'silent' if it is listed but has no items, and 'active' otherwise.
+    """
+    listings = (
+        site_lists(info_documents)
+        .select("landed_at", F.explode_outer("names").alias("news_site"))
+        .dropna()
+        .groupBy("news_site")
+        .agg(
+            F.min("landed_at").alias("first_listed_at"), F.max("landed_at").alias("last_listed_at")
+        )
+    )
+    output = (
+        latest_items(records, "news_site", "published_at")
+        .dropna(subset="news_site")
+        .groupBy("news_site")
+        .agg(F.count("*").alias("items"), F.max("published_at").alias("last_published_at"))
+    )
+    latest_list = listings.agg(F.max("last_listed_at")).scalar()
+    status = (
+        F.when(F.col("last_listed_at").isNull(), "unlisted")
+        .when(F.col("last_listed_at") < latest_list, "delisted")
+        .when(F.col("items") == 0, "silent")
+        .otherwise("active")
+    )
+    return listings.join(output, "news_site", "full").fillna(0).withColumn("status", status)
+
+
 def _headline_runs(records: DataFrame) -> DataFrame:
     """When each site first ran each headline, with the headline's ``origin`` and its ``sites``."""
     runs = (

@@ -110,7 +110,8 @@ def _monthly_volumes(facts: DataFrame, dim_topic: DataFrame) -> DataFrame:
 def _topic_series(volumes: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Every topic with ``series``, a map with at most one entry per calendar month."""
     series = F.map_from_entries(F.collect_list(F.struct("month_start", "items")))
-    return dim_topic.join(volumes.groupBy("topic_id").agg(series.alias("series")), "topic_id", "left")
+    per_topic = volumes.groupBy("topic_id").agg(series.alias("series"))
+    return dim_topic.join(per_topic, "topic_id", "left")
 
 
 def _volume(month: Column) -> Column:

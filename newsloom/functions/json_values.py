@@ -16,6 +16,11 @@ from newsloom.schemas import BOOLEAN, LONG, UTC
 
 _END_MARK = "end of document"
 
+_OWN_FORMAT = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+}
+
 
 def parse_document(body: Column) -> Column:
     """The JSON value that makes up the whole of ``body``, or null if there is none.
@@ -34,8 +39,12 @@ def parse_document(body: Column) -> Column:
 
 def to_document(value: Column) -> Column:
     """A struct or array as JSON text, with null fields written out and timestamps in UTC."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
-    return F.to_json(value, options)
+    return F.to_json(value, _OWN_FORMAT)
+
+
+def from_document(body: Column, data_type: DataType) -> Column:
+    """Read back what ``to_document`` wrote. Anything else is an error."""
+    return F.from_json(body, data_type, {**_OWN_FORMAT, "mode": "FAILFAST"})
 
 
 def elements(value: Column) -> Column:

@@ -7,14 +7,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from newsloom import __version__
-from newsloom.functions.json_values import to_document
+from newsloom.functions.json_values import from_document, to_document
 from newsloom.operators.ordering import with_position
-from newsloom.operators.pages import page_entries, readable, site_lists
+from newsloom.operators.pages import site_lists
 from newsloom.operators.paging import feed_positions
 from newsloom.operators.versions import latest_items
-from newsloom.schemas import ITEM_KEY, RECORD
+from newsloom.schemas import BY_ITEM, RECORD
 from newsloom.sources.landing import INFO, Landing
 
 PAGE_SIZE = 500
@@ -32,7 +33,8 @@ class _Delivery:
         self._base = int(time.time()) * 10**9
 
     def write(self, pages: DataFrame) -> None:
-        self._landing.write(pages.withColumn("file_id", self._base + F.col("page_no")), self._prefix)
+        numbered = pages.withColumn("file_id", self._base + F.col("page_no"))
+        self._landing.write(numbered, self._prefix)
 
     def read(self) -> DataFrame:
         return self._landing.read(name_prefix=self._prefix)
@@ -47,32 +49,31 @@ def land_feed_pages(records: DataFrame, landing: Landing, page_size: int = PAGE_
     Only keys and dates are sorted; the full records move once, straight to their page.
     """
     items = latest_items(records, *(name for name in RECORD.names if name != "id"))
-    positions = feed_positions(records).select(*ITEM_KEY, "pos")
+    positions = feed_positions(records).select(*BY_ITEM, "pos")
     pages = (
-        items.join(positions, list(ITEM_KEY), "left")
+        items.join(positions, list(BY_ITEM), "left")
         .groupBy("feed", _page_of_position(page_size))
         .agg(to_document(_in_order(F.struct(*RECORD.names))).alias("body"))
     )
     delivery = _Delivery(landing)
     delivery.write(pages)
-    return (
-        readable(page_entries(delivery.read(), ["id", "published_at"]))
-        .groupBy("feed", delivery.page_no())
-        .agg(
-            F.count("*").alias("records"),
-            F.min_by("id", "pos").alias("first_id"),
-            F.max_by("id", "pos").alias("last_id"),
-            F.max("published_at").alias("newest"),
-            F.min("published_at").alias("oldest"),
-        )
-        .join(delivery.read().select("feed", delivery.page_no(), "file_name"), ["feed", "page_no"])
+    stored = delivery.read().withColumn("page", from_document(F.col("body"), ArrayType(RECORD)))
+    return stored.select(
+        "feed",
+        delivery.page_no(),
+        F.size("page").cast("long").alias("records"),
+        F.element_at("page.id", 1).alias("first_id"),
+        F.element_at("page.id", -1).alias("last_id"),
+        F.array_max("page.published_at").alias("newest"),
+        F.array_min("page.published_at").alias("oldest"),
+        "file_name",
     )
 
 
 def land_site_list(
     records: DataFrame, landing: Landing, per_document: int = SITES_PER_DOCUMENT
 ) -> DataFrame:
-    """Write the sorted names of all publishers as an info document, and return them as read back."""
+    """Write the sorted names of all publishers as an info document; return them as read back."""
     names = records.select("news_site").dropna().distinct()
     placed = with_position(names, [], ["news_site"], "pos")
     # The first document is written even if no name goes into it.

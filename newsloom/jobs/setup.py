@@ -21,8 +21,13 @@ DIMENSIONS = ("dim_topic", "dim_news_source")
 
 def copy_missing(source: Tables, warehouse: Warehouse, names: Sequence[str] = DIMENSIONS) -> None:
     """Copy the named tables as they are, except those that the warehouse has already."""
-    missing = [name for name in names if not warehouse.table(name).exists()]
-    for_each(warehouse.spark, missing, lambda name: warehouse.table(name).replace(source.read(name)))
+
+    def copy(name: str) -> None:
+        table = warehouse.table(name)
+        if not table.exists():
+            table.replace(source.read(name))
+
+    for_each(warehouse.spark, names, copy)
 
 
 def create_star_schema(source: Tables, warehouse: Warehouse) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.keywords import term_counts, vocabulary_of
 from newsloom.operators.ordering import top_per_group
-from newsloom.schemas import ITEM_KEY, LONG, TEXT, struct_of
+from newsloom.schemas import BY_ITEM, ITEM_KEY, LONG, TEXT, struct_of
 from newsloom.sources.workspace import materialize
 
 # Centres are dense and broadcast, so only this many of the commonest terms get a dimension. Rarer
@@ -62,8 +62,8 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.transform("entries.score", lambda value: value / F.col("length")).alias("values"),
     )
     vectors = (
-        lookup(counts, vocabulary, "term")
-        .groupBy(*ITEM_KEY)
+        lookup(counts, broadcast_if_small(vocabulary), "term")
+        .groupBy(*BY_ITEM)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.sqrt(F.sum(score * score)).alias("length"),
@@ -77,7 +77,10 @@ def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_no``. A run that leaves a cluster empty is started anew."""
     if vectors.isEmpty():
         return vectors.withColumn("cluster_no", F.lit(0))
-    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="cluster_no")
+    # The block solver is slow on sparse vectors, and fails on fewer distinct ones than clusters.
+    k_means = KMeans(
+        k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row", predictionCol="cluster_no"
+    )
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):

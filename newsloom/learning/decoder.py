@@ -23,7 +23,7 @@ _SURELY_OUTSIDE = 6.0
 
 
 def cues(words: pa.Array) -> list[pa.Array]:
-    """Three views of each word, coarse to fine: 'Orbix' is 'shape Aa', 'end Aa ix', 'word Orbix'."""
+    """Three views of a word, coarse to fine: 'Orbix' is 'shape Aa', 'end Aa ix', 'word Orbix'."""
     shape = words
     for characters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "0")):
         shape = pc.replace_substring_regex(shape, characters, symbol)
@@ -59,7 +59,8 @@ class Decoder:
         firsts = np.flatnonzero((prefixes == "B-")[path[named]])
         parts = pa.ListArray.from_arrays(np.append(firsts, len(named)), words.take(named))
         types = pa.array([tag[2:] for tag in self.tags]).take(path[named[firsts]])
-        found = pc.make_struct(pc.binary_join(parts, " "), types, field_names=["name", "entity_type"])
+        names = pc.binary_join(parts, " ")
+        found = pc.make_struct(names, types, field_names=["name", "entity_type"])
         return pa.ListArray.from_arrays(np.searchsorted(named[firsts], offsets), found)
 
     def _decode(self, words: pa.Array, offsets: np.ndarray) -> np.ndarray:

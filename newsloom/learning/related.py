@@ -13,7 +13,7 @@ from newsloom.operators.joins import lookup, salted_lookup
 from newsloom.operators.keywords import fit_vocabulary, score_terms
 from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.operators.ordering import top_per_group
-from newsloom.schemas import ITEM_KEY
+from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize
 
 
@@ -65,7 +65,7 @@ def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
     square = F.col("score") * F.col("score")
     return (
         score_terms(items, stop_words, vocabulary)
-        .groupBy(*ITEM_KEY)
+        .groupBy(*BY_ITEM)
         .agg(
             F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),
             F.sqrt(F.sum(F.when(is_shared, square))).alias("shared_norm"),

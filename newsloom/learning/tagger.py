@@ -5,16 +5,19 @@ Training is one distributed count over all tokens, and the counts are the model.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import entity_label, tokens
 from newsloom.learning.decoder import BOUNDARY, OUTSIDE, TAG_SLOT, WORD_SLOTS, Decoder, cues
-from newsloom.schemas import ENTITY_TYPES
+from newsloom.schemas import ENTITY_TYPES, LONG, TEXT, struct_of
+from newsloom.sources.table import Table
+
+MODEL = struct_of(slot=TEXT, cue=TEXT, tag=TEXT, uses=LONG)
 
 # The model is broadcast, so it keeps only this many counts. Rarer words are judged by their shape.
 MAX_MODEL_ROWS = 200_000
@@ -43,7 +46,8 @@ def train(sentences: DataFrame) -> DataFrame:
         .count()
     )
     cues_of_word = F.array("views.shape", "views.end", "views.word")
-    cues_of_value = F.when(F.col("slot").isin(*WORD_SLOTS), cues_of_word).otherwise(F.array("value"))
+    is_word = F.col("slot").isin(*WORD_SLOTS)
+    cues_of_value = F.when(is_word, cues_of_word).otherwise(F.array("value"))
     views = F.arrow_udf(_views, "shape string, end string, word string")
     return (
         counts.withColumn("views", views("value"))
@@ -59,21 +63,33 @@ class Tagger:
     """A trained model, sent to every executor once."""
 
     def __init__(self, model: DataFrame):
-        counts = model.select("slot", "cue", "tag", "uses").limit(MAX_MODEL_ROWS + 1).toArrow()
+        counts = model.select(*MODEL.names).limit(MAX_MODEL_ROWS + 1).toArrow()
         if counts.num_rows > MAX_MODEL_ROWS:
             raise ValueError(f"a tagger model has at most {MAX_MODEL_ROWS} rows")
         self._counts = model.sparkSession.sparkContext.broadcast(counts)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Tagger:
+        """The tagger of a model that was published in ``folder``."""
+        table = Table(spark, folder, MODEL)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no tagger model in {folder}")
+        return cls(table.read())
+
     def tags(self, words: Column) -> Column:
         """The predicted tag of each word in an array."""
         return self._apply(Decoder.tag, words, "array<string>")
 
-    def names(self, folded: Column) -> Column:
-        """'Name (TYPE)' for each person, organisation and place in a text, in text order."""
-        words = tokens(F.replace(folded, F.lit("\n"), F.lit(f" {BOUNDARY} ")))
-        found = self._apply(Decoder.names, words, "array<struct<name: string, entity_type: string>>")
+    def with_names(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add ``names``: 'Name (TYPE)' for each person, organisation and place, in text order.
+
+        This can serve as a load's ``find_names``. Rows are tagged one by one, so no key is needed.
+        """
+        words = tokens(F.replace("summary", F.lit("\n"), F.lit(f" {BOUNDARY} ")))
+        found = self._apply(Decoder.names, words, "array<struct<name:string, entity_type:string>>")
         listed = F.filter(found, _can_be_listed)
-        return F.transform(listed, lambda each: entity_label(each["name"], each["entity_type"]))
+        labels = F.transform(listed, lambda each: entity_label(each["name"], each["entity_type"]))
+        return rows.withColumn("names", labels)
 
     def _apply(self, method: Callable, words: Column, result_type: str) -> Column:
         counts = self._counts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import fold_ascii, words
 from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.versions import latest_facts
-from newsloom.schemas import ITEM_KEY
+from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize
 
 # Every term starts with this many imagined titles, spread over the topics as all titles are.
@@ -58,13 +58,14 @@ def predict(titles: DataFrame, model: DataFrame) -> DataFrame:
     weights = model.withColumnRenamed("topic_id", "candidate")
     best = F.max_by("candidate", F.struct("score", "candidate"))
     return (
-        titles.repartition(*ITEM_KEY)
+        titles.repartition(*BY_ITEM)
         .select(*ITEM_KEY, "topic_id", F.explode("terms").alias("term"))
-        .join(weights, "term", "left")
-        .groupBy(*ITEM_KEY, "topic_id", "candidate")
+        .join(broadcast_if_small(weights), "term", "left")
+        .groupBy(*BY_ITEM, "topic_id", "candidate")
         .agg(F.sum("weight").alias("score"))
-        .groupBy(*ITEM_KEY, "topic_id")
+        .groupBy(*BY_ITEM, "topic_id")
         .agg(best.alias("predicted_topic_id"))
+        .select(*ITEM_KEY, "topic_id", "predicted_topic_id")
     )
 
 

@@ -1,4 +1,4 @@
-"""Primary keys, foreign keys and column lengths. Parquet enforces none, so they are checked here."""
+"""Primary keys, foreign keys and column lengths: Parquet enforces none, so jobs check them."""
 
 from __future__ import annotations
 

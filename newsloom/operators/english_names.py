@@ -74,6 +74,7 @@ def _read(chunks: DataFrame) -> DataFrame:
     """Add the ``name`` in each chunk and its ``vote``, null where a capital proves nothing."""
     chunk, name = F.col("chunk"), F.col("name")
     lead_in = rf"^[^A-Z]*+(?:{_any_of(OPENERS, CALENDAR, TITLES)} ?)*+"
+    lead_out = rf" ?{_any_of(SPEECH_VERBS)}$"
     word_count = F.size(F.split(name, " "))
     could_be_person = word_count.between(2, 3)
 
@@ -93,7 +94,7 @@ def _read(chunks: DataFrame) -> DataFrame:
     )
     only_opens_sentence = (chunk == name) & name.rlike("^[A-Z][a-z]+$")
     return (
-        chunks.withColumn("name", F.regexp_replace(chunk, rf"{lead_in}| ?{_any_of(SPEECH_VERBS)}$", ""))
+        chunks.withColumn("name", F.regexp_replace(chunk, f"{lead_in}|{lead_out}", ""))
         .where(name != "")
         .withColumn("vote", F.when(~only_opens_sentence, first_that_applies))
     )

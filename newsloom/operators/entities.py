@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import capitalised_runs, entity_label
 from newsloom.operators.joins import broadcast_if_small, lookup, lookup_elements
-from newsloom.schemas import ENTITY_TYPES, ITEM_KEY
+from newsloom.schemas import BY_ITEM, ENTITY_TYPES, ITEM_KEY
 
 
 def listed_types(names: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def with_entities(rows: DataFrame, key: Sequence[str], gazetteer: DataFrame) ->
 
 
 def named_phrases(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Each row once per distinct known name in it, with phrase and entity_type. Works on streams."""
+    """Each row once per distinct known name in it, with phrase and entity_type. Suits streams."""
     runs = F.array_distinct(capitalised_runs(F.col("summary")))
     candidates = rows.withColumn("phrase", F.explode(runs)).drop("summary")
     return candidates.join(broadcast_if_small(listed_types(gazetteer)), "phrase")
@@ -41,7 +41,7 @@ def mentions(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Where names overlap, the earliest wins, and of those the longest. Names of other types take
     part in that choice, so 'Lake Victoria' hides 'Victoria', but are not returned.
     """
-    in_text_order = Window.partitionBy(*ITEM_KEY).orderBy("start_pos", F.desc("end_pos"))
+    in_text_order = Window.partitionBy(*BY_ITEM).orderBy("start_pos", F.desc("end_pos"))
     covered = F.max("end_pos").over(in_text_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_chain = F.coalesce(F.col("start_pos") >= covered, F.lit(True))
     hit = F.struct("start_pos", -F.col("end_pos"), "end_pos", "phrase", "entity_type")
@@ -49,7 +49,7 @@ def mentions(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
         _hits(items, gazetteer)
         .withColumn("opens_chain", opens_chain.cast("int"))
         .withColumn("chain", F.sum("opens_chain").over(in_text_order))
-        .groupBy(*ITEM_KEY, "chain")
+        .groupBy(*BY_ITEM, "chain")
         .agg(F.sort_array(F.collect_list(hit)).alias("overlapping"))
     )
     taken = chains.select(*ITEM_KEY, F.inline(_leftmost_longest(F.col("overlapping"))))
@@ -63,7 +63,7 @@ def unknown_names(
     recurring = (
         items.withColumn("phrase", F.explode(capitalised_runs(F.col("summary"))))
         .where(F.col("phrase").contains(" "))
-        .groupBy(*ITEM_KEY, "news_site", "phrase")
+        .groupBy(*BY_ITEM, "news_site", "phrase")
         .agg(F.count("*").alias("mentions"))
         .groupBy("phrase")
         .agg(
@@ -82,14 +82,12 @@ def unknown_names(
 
 
 def gazetteer_agreement(recognised: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Per type, how well a recogniser's ``names`` agree with the known names of the same summaries.
+    """Per type, how well a recogniser's ``names`` agree with the known ones among the ``runs``.
 
     ``recall`` is the share of known mentions that it found, and ``listed_share`` the share of its
     names that the gazetteer has with that type. A name counts once per summary.
     """
-    runs = recognised.select(
-        "names", F.explode(F.array_distinct(capitalised_runs(F.col("summary")))).alias("phrase")
-    )
+    runs = recognised.select("names", F.explode(F.array_distinct("runs")).alias("phrase"))
     label = entity_label(F.col("phrase"), F.col("entity_type"))
     known = (
         runs.join(broadcast_if_small(listed_types(gazetteer)), "phrase")

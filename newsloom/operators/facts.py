@@ -6,8 +6,9 @@ pass over the input yields both the facts and the quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +33,25 @@ NO_ID = "no_id"
 UNKNOWN_TOPIC = "unknown_topic"
 UNKNOWN_SOURCE = "unknown_source"
 
+# A step that adds the array ``names`` to rows with a folded summary and the given unique key.
+NameFinder = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """The word lists that steer a load, and what it does with overlong texts."""
+    """How a load classifies and describes items, and what it does with overlong texts."""
 
     topic_rules: DataFrame
     stop_words: DataFrame
-    gazetteer: DataFrame
+    find_names: NameFinder
     length_policy: LengthPolicy = LengthPolicy.CUT
 
     @classmethod
     def read(cls, tables: Tables, length_policy: LengthPolicy = LengthPolicy.CUT) -> LoadSettings:
-        lists = map(tables.read, ("topic_rules", "stop_words", "gazetteer"))
-        return cls(*lists, length_policy)
+        """The settings that the tables topic_rules, stop_words and gazetteer give."""
+        by_gazetteer = partial(with_entities, gazetteer=tables.read("gazetteer"))
+        rules, stop_words = tables.read("topic_rules"), tables.read("stop_words")
+        return cls(rules, stop_words, by_gazetteer, length_policy)
 
 
 def item_key() -> Column:
@@ -91,13 +97,11 @@ def resolve_keys(
     )
 
 
-def describe(
-    rows: DataFrame, key: Sequence[str], stop_words: DataFrame, gazetteer: DataFrame
-) -> DataFrame:
+def describe(rows: DataFrame, key: Sequence[str], settings: LoadSettings) -> DataFrame:
     """Replace the folded summary, which facts do not keep, by ``key_words`` and ``entities``."""
     return (
-        rows.transform(with_entities, key, gazetteer)
-        .transform(with_keywords, key, stop_words)
+        rows.transform(settings.find_names, key)
+        .transform(with_keywords, key, settings.stop_words)
         .withColumns(
             {
                 "key_words": join_list(F.col("keywords"), NO_KEYWORDS),
@@ -115,8 +119,9 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows with a reason, in the layout of the quarantine."""
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in QUARANTINE if f.name not in rows.columns}
-    return rows.where(F.col("reason").isNotNull()).withColumns(missing).select(*QUARANTINE.names)
+    missing = [field for field in QUARANTINE if field.name not in rows.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+    return rows.where(F.col("reason").isNotNull()).withColumns(nulls).select(*QUARANTINE.names)
 
 
 def unreadable_files(entries: DataFrame) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.sources.workspace import materialize
 
+# The scores of up to this many nodes, 16 bytes each, are sent to the edges rather than the reverse.
+MAX_BROADCAST_NODES = 2_000_000
+
 _TILE = 64
 _STEPS_PER_WRITE = 5
+_POOL = -1
 
 
 def pair_counts(groups: DataFrame, members: str) -> DataFrame:
@@ -44,27 +48,31 @@ def page_rank(
     """Add the weighted PageRank ``score`` to ``nodes`` (node), given edges (src, dst, weight).
 
     What is spread evenly over all nodes (the undamped share, and the score of nodes without edges)
-    is held by one extra node, the pool, under the key null. The pool passes its mass on as the
-    average node would. An iteration is then one join and one aggregate, with no total to fetch.
+    is held by one extra node, the pool, which passes its mass on as the average node would. An
+    iteration is then one join and one aggregate on integer keys, with no total to fetch.
     """
-    node_count = nodes.count()
-    moves = materialize(_moves(nodes, edges, max(node_count, 1)), "moves")
-    in_pool = F.col("node").isNull()
-    mass = moves.where(in_pool).select("node", F.lit(1.0).alias("mass")).limit(1)
+    numbered = materialize(nodes.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    node_count = max(numbered.count(), 1)
+    moves = materialize(_moves(numbered, edges, node_count), "moves")
     arriving = damping * F.sum(F.col("share") * F.col("mass"))
-    undamped = F.when(F.col("dst").isNull(), 1 - damping).otherwise(0.0)
+    undamped = F.when(F.col("dst") == _POOL, 1 - damping).otherwise(0.0)
+
+    def pass_on(mass: DataFrame) -> DataFrame:
+        if node_count <= MAX_BROADCAST_NODES:
+            sent = moves.join(F.broadcast(mass), "src")
+        else:
+            sent = lookup(moves, mass, "src", "inner")
+        return sent.groupBy("dst").agg(arriving + undamped).toDF("src", "mass")
+
+    mass = nodes.sparkSession.range(_POOL, _POOL + 1).select("id", F.lit(1.0)).toDF("src", "mass")
     for step in range(1, iterations + 1):
-        mass = (
-            lookup(moves, mass, "node", "inner")
-            .groupBy("dst")
-            .agg(arriving + undamped)
-            .toDF("node", "mass")
-        )
+        mass = pass_on(mass)
         if step % _STEPS_PER_WRITE == 0 or step == iterations:
             mass = materialize(mass, "rank")
-    pooled = mass.where(in_pool).select("mass").scalar()
-    score = F.coalesce("mass", F.lit(0.0)) + pooled / max(node_count, 1)
-    return nodes.join(mass, "node", "left").select(*nodes.columns, score.alias("score"))
+    pooled = mass.where(F.col("src") == _POOL).select("mass").scalar()
+    score = F.coalesce("mass", F.lit(0.0)) + pooled / node_count
+    scored = numbered.join(mass.toDF("number", "mass"), "number", "left")
+    return scored.select(*nodes.columns, score.alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,20 +87,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return pointers
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
-    """The ``share`` of its mass that each ``node``, and the pool, sends to each ``dst``."""
-    pool = F.lit(None).cast(nodes.schema["node"].dataType)
-    outgoing = edges.withColumnRenamed("src", "node")
-    totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
-    along_edges = lookup(outgoing, totals, "node").select(
-        "node", "dst", (F.col("weight") / F.col("total")).alias("share")
+def _moves(numbered: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
+    """By node number, the ``share`` of its mass that each ``src`` sends to each ``dst``."""
+    for end in ("src", "dst"):
+        numbers = broadcast_if_small(numbered.select(F.col("node").alias(end), "number"))
+        edges = lookup(edges, numbers, end).drop(end).withColumnRenamed("number", end)
+    edges = materialize(edges, "edges")
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    along_edges = lookup(edges, totals, "src").select(
+        "src", "dst", (F.col("weight") / F.col("total")).alias("share")
     )
-    into_pool = nodes.join(totals, "node", "left").select(
-        "node", pool.alias("dst"), F.col("total").isNull().cast("double").alias("share")
+    pool = F.lit(_POOL).cast("long")
+    into_pool = (
+        numbered.select(F.col("number").alias("src"))
+        .join(totals, "src", "left")
+        .select("src", pool.alias("dst"), F.col("total").isNull().cast("double").alias("share"))
     )
     own = along_edges.unionByName(into_pool)
-    average = own.groupBy("dst").agg(pool.alias("node"), (F.sum("share") / node_count).alias("share"))
-    return own.where(F.col("share") > 0).unionByName(average)
+    average = (F.sum("share") / node_count).alias("share")
+    out_of_pool = own.groupBy("dst").agg(pool.alias("src"), average)
+    return own.where(F.col("share") > 0).unionByName(out_of_pool)
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -109,7 +123,8 @@ def _lowest_roots(pointers: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its smallest one."""
     onward = _lowest_roots(pointers).withColumnRenamed("node", "root")
-    return lookup(pointers, onward, "root").select("node", F.coalesce("lowest", "root").alias("root"))
+    new_root = F.coalesce("lowest", "root").alias("root")
+    return lookup(pointers, onward, "root").select("node", new_root)
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:

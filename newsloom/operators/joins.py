@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Dimensions and word lists up to this size on disk are copied to every executor.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# Salting covers this many of the commonest keys; each further one has under a thousandth of all rows.
+# Salting covers this many of the commonest keys; any other has under a thousandth of all rows.
 _MAX_SALTED_KEYS = 1_000
 
 
@@ -71,7 +71,9 @@ def lookup_elements(
     """
     others = [name for name in rows.columns if name not in key and name != into]
     exploded = rows.select(
-        *key, F.struct(*others).alias("_row"), F.posexplode_outer(elements).alias("_pos", "_element")
+        *key,
+        F.struct(*others).alias("_row"),
+        F.posexplode_outer(elements).alias("_pos", "_element"),
     )
     is_first = F.coalesce("_pos", F.lit(0)) == 0
     found = exploded.withColumn("_row", F.when(is_first, F.col("_row"))).join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import words
 from newsloom.operators.joins import broadcast_if_small, lookup, lookup_elements, rows_if_few
 from newsloom.operators.ordering import with_position
-from newsloom.schemas import ITEM_KEY
+from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize
 
 # Up to this many stop words travel inside the query plan; more are removed by a join.
@@ -20,7 +20,7 @@ MAX_INLINE_STOP_WORDS = 5_000
 def without_stop_words(
     rows: DataFrame, key: Sequence[str], column: str, stop_words: DataFrame
 ) -> DataFrame:
-    """Remove the stop words from an array of ``words``, keeping the order and repeats of the rest."""
+    """Remove the stop words from an array of ``words``; the rest keep their order and repeats."""
     # Only entries made of word characters can match, and those are safe to quote in SQL.
     usable = stop_words.where(F.col("word").rlike(r"\A\w+\z")).select("word")
     few = rows_if_few(usable, MAX_INLINE_STOP_WORDS)
@@ -43,16 +43,35 @@ def with_keywords(rows: DataFrame, key: Sequence[str], stop_words: DataFrame) ->
     )
 
 
-def term_occurrences(rows: DataFrame, stop_words: DataFrame, *columns: str) -> DataFrame:
-    """The given columns and ``term``, once for each use of a word that is not a stop word."""
-    uses = rows.select(*columns, F.explode(words(F.col("summary"))).alias("term"))
-    return uses.join(broadcast_if_small(stop_words), F.col("term") == F.col("word"), "left_anti")
+def term_occurrences(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``term``, once for each use of a word that is not a stop word."""
+    uses = rows.select(F.explode(words(F.col("summary"))).alias("term"))
+    return _drop_stop_terms(uses, stop_words)
 
 
 def term_counts(items: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """feed, id, term and ``tf``, the number of times the item uses the term."""
-    uses = term_occurrences(items, stop_words, *ITEM_KEY)
-    return uses.groupBy(*ITEM_KEY, "term").agg(F.count("*").alias("tf"))
+    """feed, id, term and ``tf``, the number of times the item uses the term.
+
+    A term's uses form one run in the item's sorted words, so they are counted within the row. That
+    needs neither a shuffle nor a hash table of all items' terms.
+    """
+
+    def place_if_last_of_run(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("sorted", place + 1)), place).otherwise(-1)
+
+    previous_end = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    runs = (
+        items.select(*ITEM_KEY, F.sort_array(words(F.col("summary"))).alias("sorted"))
+        .withColumn("ends", F.array_remove(F.transform("sorted", place_if_last_of_run), -1))
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .where(F.col("end").isNotNull())
+        .select(
+            *ITEM_KEY,
+            F.get("sorted", F.col("end")).alias("term"),
+            (F.col("end") - previous_end).alias("tf"),
+        )
+    )
+    return _drop_stop_terms(runs, stop_words)
 
 
 def vocabulary_of(counts: DataFrame, corpus_size: Column) -> DataFrame:
@@ -79,8 +98,8 @@ def index_vocabulary(vocabulary: DataFrame) -> DataFrame:
 
 
 def score_terms(items: DataFrame, stop_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``term_counts`` with the vocabulary's columns and ``score``: tf times idf, null if unknown."""
-    known = lookup(term_counts(items, stop_words), vocabulary, "term")
+    """``term_counts`` with the vocabulary's columns and ``score``: tf * idf, null if unknown."""
+    known = lookup(term_counts(items, stop_words), broadcast_if_small(vocabulary), "term")
     return known.withColumn("score", F.col("tf") * F.col("idf"))
 
 
@@ -91,12 +110,12 @@ def top_terms(items: DataFrame, stop_words: DataFrame, limit: int = 5) -> DataFr
     terms are scored and ranked where their item already is. A window spans one summary's terms.
     """
     vocabulary = materialize(fit_vocabulary(items, stop_words).select("term", "idf"), "vocabulary")
-    by_score = Window.partitionBy(*ITEM_KEY).orderBy(F.desc("rounded"), "term")
+    by_score = Window.partitionBy(*BY_ITEM).orderBy(F.desc("millionths"), "term")
     all_terms = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     norm = F.sqrt(F.sum(F.col("score") * F.col("score")).over(all_terms))
     ranked = (
         score_terms(items, stop_words, vocabulary)
-        .withColumn("rounded", F.round("score", 6))
+        .withColumn("millionths", F.rint(F.col("score") * 1e6))
         .select(
             *ITEM_KEY,
             F.row_number().over(by_score).alias("rank_no"),
@@ -106,3 +125,7 @@ def top_terms(items: DataFrame, stop_words: DataFrame, limit: int = 5) -> DataFr
         )
     )
     return ranked.where(F.col("rank_no") <= limit)
+
+
+def _drop_stop_terms(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(stop_words), F.col("term") == F.col("word"), "left_anti")

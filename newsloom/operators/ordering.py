@@ -24,7 +24,7 @@ _WHOLE = "_whole"
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Order, value: Column, into: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over the group up to and including each row. No ties in ``order``."""
+    """Add the group's sum of ``value`` up to and including each row. No ties in ``order``."""
     if not group:
         as_one_group = rows.withColumn(_WHOLE, F.lit(True))
         return with_running_total(as_one_group, [_WHOLE], order, value, into).drop(_WHOLE)

@@ -1,4 +1,4 @@
-"""From landed JSON documents to typed records, and checks on what was landed."""
+"""From landed JSON documents to typed records."""
 
 from __future__ import annotations
 
@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.functions import json_values
-from newsloom.functions.text import digest
-from newsloom.operators.joins import salted_lookup
-from newsloom.operators.ordering import with_running_total
 from newsloom.schemas import RECORD, SITE_LIST
-from newsloom.sources.workspace import materialize
 
 
 def page_entries(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
@@ -22,7 +18,7 @@ def page_entries(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names))
     Each object in a page that is a whole JSON array gives a row of file_id, pos (from 1), feed and
     the chosen record fields. Any other page gives one row with its text in ``unreadable_body``.
     """
-    parsed = pages.select("file_id", "feed", "body", _page_elements().alias("elements"))
+    parsed = pages.select("file_id", "feed", "body", page_elements().alias("elements"))
     is_unreadable = F.col("elements").isNull()
     entries = parsed.select(
         "file_id",
@@ -31,7 +27,8 @@ def page_entries(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names))
         "elements",
     ).select("*", F.posexplode_outer("elements").alias("index", "value"))
     value = F.col("value")
-    return entries.where(json_values.is_object(value) | F.col("unreadable_body").isNotNull()).select(
+    is_entry = json_values.is_object(value) | F.col("unreadable_body").isNotNull()
+    return entries.where(is_entry).select(
         "file_id",
         (F.col("index") + 1).alias("pos"),
         "feed",
@@ -52,72 +49,12 @@ def site_lists(documents: DataFrame) -> DataFrame:
     listed = json_values.elements(json_values.member(F.col("value"), declared.name))
     names = F.transform(listed, lambda n: json_values.exactly(n, declared.dataType.elementType))
     return parsed.select(
-        "file_id",
-        "feed",
+        *(name for name in documents.columns if name != "body"),
         names.alias("names"),
         F.when(~json_values.is_object(F.col("value")), F.col("body")).alias("unreadable_body"),
     )
 
 
-def page_counts(pages: DataFrame) -> DataFrame:
-    """Per file: its status, its records, the feed's running total, and repeats of body or name."""
-    files = materialize(
-        pages.select(
-            "file_id",
-            "feed",
-            "file_name",
-            "landed_at",
-            digest(F.col("body")).alias("body"),
-            F.array_size(_page_elements()).cast("long").alias("size"),
-        ),
-        "files",
-    )
-    arrival = F.struct("landed_at", "file_id")
-    first_arrivals = (
-        files.groupBy("feed", "body")
-        .agg(F.min(arrival).alias("first_arrival"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    shared_names = files.groupBy("file_name").count().where(F.col("count") > 1)
-    status = F.when(F.col("size") > 0, "ok").when(F.col("size") == 0, "empty").otherwise("broken")
-    flagged = (
-        files.transform(salted_lookup, first_arrivals, ["feed", "body"])
-        .transform(salted_lookup, shared_names, "file_name")
-        .select(
-            "file_id",
-            "feed",
-            "landed_at",
-            status.alias("status"),
-            F.coalesce("size", F.lit(0)).alias("records"),
-            F.coalesce(arrival > F.col("first_arrival"), F.lit(False)).alias("repeated_body"),
-            F.col("count").isNotNull().alias("name_clash"),
-        )
-    )
-    return with_running_total(
-        flagged, ["feed"], ["landed_at", "file_id"], F.col("records"), "running_total"
-    ).select("file_id", "feed", "status", "records", "running_total", "repeated_body", "name_clash")
-
-
-def schema_drift(pages: DataFrame) -> DataFrame:
-    """Per feed, top-level field and kind of JSON value: how many records, and since when."""
-    declared = F.lit(RECORD.names)
-    fields = F.col("fields")
-    records = (
-        pages.select("feed", "landed_at", F.explode(_page_elements()).alias("value"))
-        .where(json_values.is_object(F.col("value")))
-        .select("feed", "landed_at", json_values.members(F.col("value")).alias("fields"))
-    )
-    kind = F.coalesce(json_values.kind_of(fields[F.col("field_name")]), F.lit("missing"))
-    return (
-        records.withColumn("field_name", F.explode(F.array_union(F.map_keys(fields), declared)))
-        .groupBy("feed", "field_name", kind.alias("json_kind"))
-        .agg(
-            F.array_contains(declared, F.col("field_name")).alias("declared"),
-            F.count("*").alias("records"),
-            F.min("landed_at").alias("first_landed_at"),
-        )
-    )
-
-
-def _page_elements() -> Column:
+def page_elements() -> Column:
+    """The elements of a ``body`` that is one whole JSON array; null for any other."""
     return json_values.elements(json_values.parse_document(F.col("body")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import digest
 from newsloom.functions.timestamps import epoch
 from newsloom.operators.ordering import with_neighbours
-from newsloom.schemas import FACT_BODY, ITEM_KEY
+from newsloom.schemas import BY_ITEM, FACT_BODY, ITEM_KEY
 
 # Which delivery of an item is newer: the later update, and then the later delivery.
 PULL_ORDER = ("updated_at", "record_no")
@@ -39,7 +39,8 @@ def newest(
 def latest_items(records: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     """feed, id and the given columns of each item's newest delivery. Rows without id drop out."""
     identified = records.where(F.col("id").isNotNull())
-    return newest(identified, ITEM_KEY, PULL_ORDER, columns, **aggregates)
+    items = newest(identified, BY_ITEM, PULL_ORDER, columns, **aggregates)
+    return items.select(*ITEM_KEY, *columns, *aggregates)
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
@@ -57,7 +58,7 @@ def latest_facts(facts: DataFrame, through: str = FACT_BODY.names[-1]) -> DataFr
     ranking = [F.col("updated_at").isNull(), epoch() - F.col("updated_at")]
     for name in columns:
         ranking += [F.col(name).isNull(), F.col(name)]
-    best = facts.groupBy(*ITEM_KEY).agg(F.min(F.struct(*ranking)).alias("_best"))
+    best = facts.groupBy(*BY_ITEM).agg(F.min(F.struct(*ranking)).alias("_best"))
     return best.select(*ITEM_KEY, *(f"_best.{name}" for name in columns))
 
 
@@ -67,7 +68,7 @@ def superseding(arrived: DataFrame, stored: DataFrame, keep: Sequence[str] = ())
     ``replaced`` holds the ``keep`` columns of the stored version, null for a new item. The stored
     table is first narrowed to the arrived keys, so a small batch scans it without shuffling it.
     """
-    key = list(ITEM_KEY)
+    key = list(BY_ITEM)
     touched = stored.join(arrived, key, "left_semi")
     versions = touched.select(*key, F.struct(*PULL_ORDER, *keep).alias("replaced"))
     is_newer = F.struct(*PULL_ORDER) > F.struct(*(f"replaced.{name}" for name in PULL_ORDER))
@@ -78,7 +79,7 @@ def delivery_summary(records: DataFrame, *columns: str) -> DataFrame:
     """``latest_items`` plus the number of distinct deliveries and the time of the first."""
     deliveries = (
         records.where(F.col("id").isNotNull())
-        .groupBy(*ITEM_KEY)
+        .groupBy(*BY_ITEM)
         .agg(
             F.count_distinct("record_no").alias("deliveries"),
             F.min("pulled_at").alias("first_pulled_at"),
@@ -98,7 +99,7 @@ def revision_history(records: DataFrame) -> DataFrame:
     )
     versions = newest(
         dated,
-        key=[*ITEM_KEY, "updated_at"],
+        key=[*BY_ITEM, "updated_at"],
         order=["record_no"],
         columns=["record_no", "title", "summary"],
         first_pulled_at=F.min("pulled_at"),
@@ -108,7 +109,7 @@ def revision_history(records: DataFrame) -> DataFrame:
         differs = ~F.col(name).eqNullSafe(F.col(f"previous.{name}"))
         return (F.col("previous").isNotNull() & differs).alias(f"{name}_changed")
 
-    return with_neighbours(versions, ITEM_KEY, "updated_at", carry=["title", "summary"]).select(
+    return with_neighbours(versions, BY_ITEM, "updated_at", carry=["title", "summary"]).select(
         *ITEM_KEY,
         F.col("position").cast("int").alias("version_no"),
         F.col("updated_at").alias("valid_from"),

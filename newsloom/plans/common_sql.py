@@ -84,11 +84,13 @@ page_items AS (
         PARTITION BY feed, id ORDER BY updated_at DESC NULLS LAST, file_id DESC, pos DESC) = 1)"""
 
 LISTED_SITES = """
-listed_sites AS (
-    SELECT DISTINCT element ->> '$' AS name
-    FROM (SELECT unnest(CASE WHEN json_valid(body) THEN json_extract(body, '$.news_sites[*]') END)
-              AS element FROM info_files)
-    WHERE json_type(element) = 'VARCHAR' AND length(element ->> '$') <= 255)"""
+listings AS (
+    SELECT landed_at, element ->> '$' AS name
+    FROM (SELECT landed_at,
+                 unnest(CASE WHEN json_valid(body) THEN json_extract(body, '$.news_sites[*]') END)
+                     AS element FROM info_files)
+    WHERE json_type(element) = 'VARCHAR'),
+listed_sites AS (SELECT DISTINCT name FROM listings WHERE length(name) <= 255)"""
 
 
 def folded(source: str) -> str:
@@ -100,7 +102,7 @@ def folded(source: str) -> str:
               FROM (SELECT title AS text FROM {source} UNION SELECT summary FROM {source}))),
     plain AS (
         SELECT text, string_agg(
-            CASE WHEN unicode(c) < 128 THEN c ELSE coalesce(form, '') END, '' ORDER BY place) AS form
+            if(unicode(c) < 128, c, coalesce(form, '')), '' ORDER BY place) AS form
         FROM characters LEFT JOIN ascii_forms ON code = unicode(c) GROUP BY text),
     folded AS MATERIALIZED (
         SELECT row_number() OVER () AS row_no, s.* REPLACE (
@@ -123,7 +125,8 @@ runs AS (
     FROM (SELECT row_no, regexp_extract_all(summary, '[A-Z][A-Za-z]+( [A-Z][A-Za-z]+)*') AS found
           FROM folded)),
 known_runs AS (
-    FROM runs JOIN gazetteer USING (phrase) WHERE entity_type IN ('PERSON', 'ORGANIZATION', 'GPE'))"""
+    FROM runs JOIN gazetteer USING (phrase)
+    WHERE entity_type IN ('PERSON', 'ORGANIZATION', 'GPE'))"""
 
 DESCRIPTIONS = f"""{TERMS}, {RUNS},
 descriptions AS (
@@ -134,7 +137,8 @@ descriptions AS (
     LEFT JOIN (SELECT row_no, string_agg(term, ', ' ORDER BY term) AS listed, count(*) AS n
                FROM (SELECT DISTINCT * FROM terms) GROUP BY row_no) k USING (row_no)
     LEFT JOIN (SELECT row_no, count(*) AS n,
-                      string_agg(phrase || ' (' || entity_type || ')', ', ' ORDER BY place) AS listed
+                      string_agg(phrase || ' (' || entity_type || ')', ', ' ORDER BY place)
+                          AS listed
                FROM known_runs GROUP BY row_no) e USING (row_no))"""
 
 CLASSIFIED = """

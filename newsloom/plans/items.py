@@ -40,6 +40,12 @@ def source_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishers.feed_health(_records(spark, data_dir))
 
 
+def source_listing_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publishers are active, listed but silent, no longer listed, or were never listed."""
+    info_files = Dataset(spark, data_dir).read("info_files")
+    return publishers.listing_status(_records(spark, data_dir), info_files)
+
+
 def author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's output and newest social accounts."""
     return coverage.author_directory(_records(spark, data_dir))

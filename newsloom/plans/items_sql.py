@@ -1,6 +1,6 @@
 """The queries on pulled items in DuckDB SQL."""
 
-from newsloom.plans.common_sql import ITEMS, folded, page_rank
+from newsloom.plans.common_sql import ITEMS, LISTED_SITES, folded, page_rank
 
 LATEST_ITEM_VERSIONS = f"""
 WITH {ITEMS}
@@ -31,7 +31,8 @@ headline_runs AS MATERIALIZED (
 SOURCE_FIRST_TO_PUBLISH = f"""
 WITH {_HEADLINE_RUNS},
 lags AS (
-    SELECT news_site, epoch_us(ran_at) - epoch_us(min(ran_at) OVER (PARTITION BY headline)) AS micros
+    SELECT news_site,
+           epoch_us(ran_at) - epoch_us(min(ran_at) OVER (PARTITION BY headline)) AS micros
     FROM headline_runs QUALIFY count(*) OVER (PARTITION BY headline) > 1)
 SELECT news_site, count(*) FILTER (micros = 0) AS led, count(*) FILTER (micros > 0) AS followed,
        avg(micros) FILTER (micros > 0) / 3600e6 AS mean_lag_hours
@@ -56,10 +57,12 @@ dated AS (
     FROM items JOIN (SELECT feed, id, min(pulled_at) AS first_pull FROM feed_records GROUP BY ALL)
     USING (feed, id)),
 gaps AS (
-    SELECT *, epoch_us(dated_at) - epoch_us(lag(dated_at) OVER (PARTITION BY news_site ORDER BY dated_at))
+    SELECT *, epoch_us(dated_at)
+              - epoch_us(lag(dated_at) OVER (PARTITION BY news_site ORDER BY dated_at))
         AS micros FROM dated)
 SELECT news_site, count(*) AS items,
-       count(*) FILTER (summary IS NULL OR regexp_full_match(summary, '[ \t\r\n]*')) AS blank_summaries,
+       count(*) FILTER (summary IS NULL OR regexp_full_match(summary, '[ \t\r\n]*'))
+           AS blank_summaries,
        count(*) - count(dated_at) AS undated,
        count(*) FILTER (first_pull > dated_at + INTERVAL 48 HOUR) AS late_items,
        max(dated_at) AS last_published_at, max(micros) / 3600e6 AS longest_gap_hours
@@ -75,7 +78,8 @@ AUTHOR_DIRECTORY = f"""
 WITH {ITEMS},
 bylines AS (
     SELECT * REPLACE (author.name AS title, NULL::VARCHAR AS summary), author.socials AS socials
-    FROM (SELECT *, unnest(authors) AS author, generate_subscripts(authors, 1) AS place FROM items)),
+    FROM (SELECT *, unnest(authors) AS author, generate_subscripts(authors, 1) AS place
+          FROM items)),
 {folded("bylines")}
 SELECT trim(lower(title), ' ') AS author_key, count(DISTINCT (feed, id)) AS items,
        count(DISTINCT news_site) AS sites, max(published_at) AS last_published_at, {_ACCOUNTS}
@@ -96,8 +100,10 @@ FROM citations JOIN items USING (feed, id) GROUP BY link_kind, link_id"""
 
 STORY_THREADS = f"""
 WITH RECURSIVE {_CITATIONS},
-cited AS (SELECT {{'feed': feed, 'id': id}} AS item, link_kind || ' ' || link_id AS link FROM citations),
-steps AS MATERIALIZED (SELECT DISTINCT a.link, b.link AS other FROM cited a JOIN cited b USING (item)),
+cited AS (
+    SELECT {{'feed': feed, 'id': id}} AS item, link_kind || ' ' || link_id AS link FROM citations),
+steps AS MATERIALIZED (
+    SELECT DISTINCT a.link, b.link AS other FROM cited a JOIN cited b USING (item)),
 reached AS (
     SELECT link, min(item) AS item FROM cited GROUP BY link
     UNION SELECT other, item FROM reached JOIN steps USING (link)),
@@ -109,3 +115,15 @@ threads AS (
 SELECT feed, id, thread.feed AS thread_feed, thread.id AS thread_id,
        count(*) OVER (PARTITION BY thread) AS thread_size
 FROM threads"""
+
+SOURCE_LISTING_STATUS = f"""
+WITH {ITEMS}, {LISTED_SITES},
+sightings AS (
+    SELECT name AS news_site, landed_at FROM listings
+    UNION ALL BY NAME SELECT news_site, id, published_at FROM items WHERE news_site IS NOT NULL)
+SELECT news_site, min(landed_at) AS first_listed_at, max(landed_at) AS last_listed_at,
+       count(id) AS items, max(published_at) AS last_published_at,
+       CASE WHEN count(landed_at) = 0 THEN 'unlisted'
+            WHEN max(landed_at) < (SELECT max(landed_at) FROM listings) THEN 'delisted'
+            WHEN count(id) = 0 THEN 'silent' ELSE 'active' END AS status
+FROM sightings GROUP BY news_site"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.analytics import landing_health
 from newsloom.jobs import landing
 from newsloom.operators import pages
 from newsloom.operators.facts import unreadable_files
@@ -54,9 +55,14 @@ def parse_feed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def landing_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per landed file and in total, with broken, repeated and clashing files flagged."""
-    return pages.page_counts(Dataset(spark, data_dir).read("raw_pages"))
+    return landing_health.page_counts(Dataset(spark, data_dir).read("raw_pages"))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of the landed records are missing, of another type, or undeclared."""
-    return pages.schema_drift(Dataset(spark, data_dir).read("raw_pages"))
+    return landing_health.schema_drift(Dataset(spark, data_dir).read("raw_pages"))
+
+
+def missed_pull_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days on which a feed's daily pull brought nothing readable."""
+    return landing_health.missed_days(Dataset(spark, data_dir).read("raw_pages"))

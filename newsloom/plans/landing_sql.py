@@ -51,7 +51,8 @@ SELECT file_id, feed,
        count(*) OVER (PARTITION BY file_name) > 1 AS name_clash
 FROM page_arrays"""
 
-_DECLARED = """['id', 'title', 'authors', 'url', 'image_url', 'news_site', 'summary', 'published_at',
+_DECLARED = """[
+    'id', 'title', 'authors', 'url', 'image_url', 'news_site', 'summary', 'published_at',
     'updated_at', 'featured', 'launches', 'events']"""
 
 PAGE_SCHEMA_DRIFT = f"""
@@ -69,3 +70,19 @@ SELECT feed, field_name,
        list_contains({_DECLARED}, field_name) AS declared,
        count(*) AS records, min(landed_at) AS first_landed_at
 FROM typed GROUP BY ALL"""
+
+MISSED_PULL_DAYS = f"""
+WITH {PAGE_OBJECTS},
+calendar AS (
+    SELECT feed, unnest(generate_series(
+        min(landed_at)::DATE, (SELECT max(landed_at)::DATE FROM raw_pages), INTERVAL 1 DAY))::DATE
+        AS day
+    FROM raw_pages GROUP BY feed),
+missed AS (
+    SELECT c.feed, day, count(file_id) AS files,
+           day - row_number() OVER (PARTITION BY c.feed ORDER BY day)::INT AS stretch
+    FROM calendar c LEFT JOIN page_arrays p ON p.feed = c.feed AND p.landed_at::DATE = day
+    GROUP BY c.feed, day HAVING coalesce(max(len(elements)), 0) = 0)
+SELECT feed, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days,
+       sum(files)::BIGINT AS useless_files
+FROM missed GROUP BY feed, stretch"""

@@ -15,7 +15,8 @@ LOAD_NEWS_SOURCES = f"""
 WITH {LISTED_SITES}
 SELECT source_id, name, false AS is_new FROM dim_news_source
 UNION ALL
-SELECT (SELECT coalesce(max(source_id), 0) FROM dim_news_source) + row_number() OVER (ORDER BY name),
+SELECT (SELECT coalesce(max(source_id), 0) FROM dim_news_source)
+           + row_number() OVER (ORDER BY name),
        name, true
 FROM listed_sites ANTI JOIN dim_news_source USING (name)"""
 
@@ -47,7 +48,8 @@ FROM ({DAILY_ITEMS}) GROUP BY ALL"""
 _INCOMING = f"""{ITEMS}, {folded("items")}, {KEYED},
 incoming AS (
     FROM keyed
-    WHERE feed IN ('articles', 'blogs', 'reports') AND topic_id IS NOT NULL AND source_id IS NOT NULL)"""
+    WHERE feed IN ('articles', 'blogs', 'reports')
+      AND topic_id IS NOT NULL AND source_id IS NOT NULL)"""
 
 APPEND_NEW_FACTS = f"""
 WITH {FACTS}, {_INCOMING}
@@ -74,3 +76,7 @@ SELECT c.feed, date_trunc('month', c.pulled_at)::TIMESTAMP AS pull_month,
             WHEN source_id IS NULL THEN 'unknown_source' ELSE 'loaded' END AS outcome,
        count(*) AS row_count
 FROM copies c LEFT JOIN keyed k USING (record_no) GROUP BY ALL"""
+
+RELEASE_QUARANTINED_ITEMS = f"""
+SELECT feed, id, source_name, topic, published_at, updated_at
+FROM ({DAILY_ITEMS}) ANTI JOIN dim_news_source ON name = source_name"""

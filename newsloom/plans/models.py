@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import join_list
+from newsloom.functions.text import capitalised_runs, join_list
 from newsloom.learning import clusters, related, tagger, title_topics, word_contexts
 from newsloom.operators.entities import gazetteer_agreement
 from newsloom.operators.folding import item_summaries, record_summaries
 from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.operators.topics import with_topic
-from newsloom.schemas import ITEM_KEY, NO_ENTITIES
+from newsloom.schemas import BY_ITEM, NO_ENTITIES
 from newsloom.sources.table import publish
 from newsloom.sources.warehouse import Dataset, open_tables
 from newsloom.sources.workspace import materialize, output_folder
@@ -20,8 +20,10 @@ from newsloom.sources.workspace import materialize, output_folder
 HOLD_OUT_EVERY = 5
 
 
-def train_entity_tagger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a name recogniser and tag the held-out sentences, word by word, with the saved model."""
+def train_entity_tagger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train a name recogniser and tag each word of the held-out sentences with the saved model."""
     out_dir = output_folder(spark, out_dir, "tagger")
     sentences = tagger.words_and_tags(Dataset(spark, data_dir).read("tagged_sentences"))
     held_out = _is_held_out("sentence_id")
@@ -49,18 +51,18 @@ def extract_entities_learned(
     out_dir = output_folder(spark, out_dir, "tagger")
     sentences = tagger.words_and_tags(data.read("tagged_sentences"))
     model = publish(tagger.train(sentences), f"{out_dir}/tagger_model")
-    recognised = record_summaries(data.read("feed_records")).withColumn(
-        "names", tagger.Tagger(model).names(F.col("summary"))
-    )
-    recognised = materialize(recognised, "recognised")
-    publish(gazetteer_agreement(recognised, data.read("gazetteer")), f"{out_dir}/gazetteer_agreement")
+    recognised = tagger.Tagger(model).with_names(record_summaries(data.read("feed_records")))
+    runs = capitalised_runs(F.col("summary")).alias("runs")
+    recognised = materialize(recognised.select("record_no", "names", runs), "recognised")
+    agreement = gazetteer_agreement(recognised, data.read("gazetteer"))
+    publish(agreement, f"{out_dir}/gazetteer_agreement")
     return recognised.select("record_no", join_list(F.col("names"), NO_ENTITIES).alias("entities"))
 
 
 def predict_topic_from_title(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Suggest a topic for facts without a known one, and for held-out facts to show the accuracy."""
+    """Suggest a topic for facts without a known one, and for held-out facts to show accuracy."""
     tables = open_tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "topics")
     titles = title_topics.labelled_titles(tables.facts(), tables.read("dim_topic"))
@@ -78,7 +80,7 @@ def cluster_unclassified_items(
 ) -> DataFrame:
     """Cluster the items that no rule matches, and store each cluster's size and heaviest terms."""
     data = Dataset(spark, data_dir)
-    items = with_topic(item_summaries(data.read("feed_records")), ITEM_KEY, data.read("topic_rules"))
+    items = with_topic(item_summaries(data.read("feed_records")), BY_ITEM, data.read("topic_rules"))
     unclassified = items.where(F.col("rule_no").isNull())
     found = clusters.cluster_items(unclassified, data.read("stop_words"), cluster_count)
     publish(found.summary, f"{output_folder(spark, out_dir, 'clusters')}/cluster_summary")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import constraints, dimensions
-from newsloom.operators.facts import describe
+from newsloom.operators.facts import LoadSettings, describe
 from newsloom.operators.folding import fold, item_summaries
 from newsloom.operators.topics import with_topic
 from newsloom.operators.versions import latest_items
-from newsloom.schemas import ITEM_KEY
+from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.warehouse import Dataset, open_tables
 
 
@@ -52,6 +52,6 @@ def length_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         latest_items(data.read("feed_records"), "title", "url", "summary")
         .transform(fold, "title", "summary")
-        .transform(describe, ITEM_KEY, data.read("stop_words"), data.read("gazetteer"))
+        .transform(describe, BY_ITEM, LoadSettings.read(data))
         .transform(constraints.overlong_values)
     )

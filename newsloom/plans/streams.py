@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from newsloom.jobs.setup import copy_missing
 from newsloom.operators.facts import LoadSettings
+from newsloom.plans.loads import archived_site_lists, restore
 from newsloom.sources.landing import Landing
 from newsloom.sources.warehouse import Dataset, Warehouse
 from newsloom.sources.workspace import output_folder
 from newsloom.streaming.backfill import backfill_pages, backfill_records
-from newsloom.streaming.intake import DailyIntake, PageIntake, SourceRegistry, VersionFeed
+from newsloom.streaming.intake import (
+    DailyIntake,
+    PageIntake,
+    PageLoader,
+    SourceRegistry,
+    VersionFeed,
+)
 from newsloom.streaming.live_tables import LiveFacts, LiveTopicCounts, WeeklyMentions
 
 
@@ -28,6 +35,16 @@ def incremental_page_intake(
     return records.select("file_id", "pos", "feed", "id", "news_site", "published_at", "updated_at")
 
 
+def incremental_fact_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the warehouse run after run, from the pages that are new to each run only."""
+    data = Dataset(spark, data_dir)
+    landing, warehouse = restore(data, archived_site_lists(data), out_dir)
+    job = PageLoader(landing, warehouse, LoadSettings.read(data))
+    return backfill_pages(job, data.read("raw_pages"), landing, waves=2)
+
+
 def stream_fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A fact table in which every item is at its newest loadable version."""
     data = Dataset(spark, data_dir)
@@ -70,7 +87,9 @@ def stream_register_sources(
     )
 
 
-def stream_daily_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Deliveries per feed and day of publication, on time and late."""
     job = DailyIntake(spark, output_folder(spark, out_dir, "stream"))
     return backfill_records(job, Dataset(spark, data_dir).read("feed_records"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import join_list
+from newsloom.learning.tagger import Tagger
 from newsloom.operators import english_names, entities, keywords, topics
 from newsloom.operators.folding import fold, item_summaries, record_summaries
 from newsloom.operators.versions import distinct_records
@@ -85,13 +86,20 @@ def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_entities_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names in each record by the built-in English recogniser, which needs no other input.
+def extract_entities_pretrained(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The names in each record, found without a gazetteer and without training.
 
-    It is a chunk grammar with word classes, not a statistical model.
+    ``model_dir`` names a tagger that was trained earlier. No statistical model ships with the
+    library, so the default is its built-in chunk grammar for English.
     """
+    if model_dir:
+        find_names = Tagger.load(spark, model_dir).with_names
+    else:
+        find_names = english_names.with_recognised_names
     records = record_summaries(Dataset(spark, data_dir).read("feed_records"))
-    return english_names.with_recognised_names(records, _RECORD_KEY).select(
+    return find_names(records, _RECORD_KEY).select(
         "record_no", join_list(F.col("names"), NO_ENTITIES).alias("entities")
     )
 

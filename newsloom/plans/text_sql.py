@@ -92,7 +92,8 @@ hits AS MATERIALIZED (
     WHERE NOT regexp_matches(padded[start_pos] || padded[start_pos + length(phrase) + 1], '\w')
     QUALIFY row_number() OVER (PARTITION BY row_no, start_pos ORDER BY length(phrase) DESC) = 1),
 chained AS MATERIALIZED (
-    SELECT *, (SELECT min(start_pos) FROM hits n WHERE n.row_no = h.row_no AND n.start_pos >= h.end_pos)
+    SELECT *, (SELECT min(start_pos) FROM hits n
+               WHERE n.row_no = h.row_no AND n.start_pos >= h.end_pos)
         AS next_pos FROM hits h),
 taken AS (
     (FROM chained QUALIFY start_pos = min(start_pos) OVER (PARTITION BY row_no))

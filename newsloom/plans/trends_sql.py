@@ -17,7 +17,9 @@ def _volume(months_back: int) -> str:
 
 TOPIC_SHARE_TREND = f"""
 WITH {_VOLUMES},
-grid AS (SELECT *, unnest((SELECT list(DISTINCT month_start) FROM volumes)) AS month_start FROM dim_topic),
+grid AS (
+    SELECT *, unnest((SELECT list(DISTINCT month_start) FROM volumes)) AS month_start
+    FROM dim_topic),
 filled AS (
     SELECT *, {_volume(0)} AS items, {_volume(1)} AS items_month_before,
            {_volume(12)} AS items_year_before
@@ -56,7 +58,9 @@ DISTINCTIVE_TOPIC_KEYWORDS = f"""
 WITH {LATEST_FACTS},
 known AS (FROM latest_facts SEMI JOIN dim_topic USING (topic_id)),
 {entries("known", "key_words", "No keywords")},
-counts AS (SELECT topic_id, entry AS keyword, count(DISTINCT (feed, id)) AS items FROM entries GROUP BY ALL),
+counts AS (
+    SELECT topic_id, entry AS keyword, count(DISTINCT (feed, id)) AS items
+    FROM entries GROUP BY ALL),
 fractions AS (
     SELECT *, items / (SELECT count(*) FROM known WHERE known.topic_id = counts.topic_id) AS p,
            sum(items) OVER (PARTITION BY keyword) / (SELECT count(*) FROM known) AS q

@@ -4,7 +4,8 @@ from newsloom.plans.common_sql import FACTS, ITEMS, KEYED, LATEST_FACTS, folded
 
 CREATE_STAR_SCHEMA = f"""
 WITH {FACTS},
-topics AS (SELECT topic_id AS id, coalesce(length(rtrim(name, ' ')) > 255, false) AS bad FROM dim_topic),
+topics AS (
+    SELECT topic_id AS id, coalesce(length(rtrim(name, ' ')) > 255, false) AS bad FROM dim_topic),
 sources AS (
     SELECT source_id AS id, coalesce(length(rtrim(name, ' ')) > 255, false) AS bad
     FROM dim_news_source),
@@ -51,5 +52,7 @@ FROM sources"""
 DATABASE_FACT_APPEND = f"""
 WITH {LATEST_FACTS}
 SELECT * REPLACE (rtrim(title[:1024], ' ') AS title, rtrim(url[:255], ' ') AS url,
-                  rtrim(key_words[:1024], ' ') AS key_words, rtrim(entities[:1024], ' ') AS entities)
-FROM latest_facts SEMI JOIN dim_topic USING (topic_id) SEMI JOIN dim_news_source USING (source_id)"""
+                  rtrim(key_words[:1024], ' ') AS key_words,
+                  rtrim(entities[:1024], ' ') AS entities)
+FROM latest_facts SEMI JOIN dim_topic USING (topic_id)
+SEMI JOIN dim_news_source USING (source_id)"""

@@ -33,6 +33,9 @@ def struct_of(**fields: DataType) -> StructType:
 # An item is identified by its id within its feed; the same id in another feed is another item.
 ITEM_KEY = ("feed", "id")
 
+# The same key for groups and windows. Spark sorts fastest when the first column tells rows apart.
+BY_ITEM = ("id", "feed")
+
 SOCIAL_NETWORKS = ("x", "youtube", "instagram", "linkedin", "mastodon", "bluesky")
 
 AUTHOR = struct_of(name=TEXT, socials=struct_of(**dict.fromkeys(SOCIAL_NETWORKS, TEXT)))

@@ -26,6 +26,8 @@ class Defaults(Tables):
     """The built-in tables. A ``<name>.parquet`` in the ``overrides`` folder takes precedence."""
 
     def __init__(self, spark: SparkSession, overrides: str | None = None):
+        if overrides and not Location(spark, overrides).exists():
+            raise FileNotFoundError(f"there is no settings folder {overrides}")
         self.spark = spark
         self.overrides = overrides
 

@@ -36,17 +36,13 @@ class Location:
         """Create an empty file; fail if it is there already."""
         self._fs.create(self._path, False).close()
 
-    def move_to(self, target: Location) -> None:
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot move {self.uri} to {target.uri}")
-
     def new_folder(self, prefix: str) -> OwnFolder:
         """A folder inside this one under a name that nothing else uses."""
         return OwnFolder(self, prefix)
 
 
 class OwnFolder(Location):
-    """A freshly named folder. It belongs to this run, so it is the only kind that can be removed."""
+    """A freshly named folder. It belongs to this run, so only this kind can be removed."""
 
     def __init__(self, parent: Location, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex}"

@@ -48,6 +48,11 @@ class Tables(ABC):
         """The fact tables as one. A filter on ``feed`` reads only that feed's table."""
         return reduce(DataFrame.unionByName, map(self.feed_facts, feeds))
 
+    def create_views(self) -> None:
+        """Make the star schema available to ``spark.sql`` under the names of its tables."""
+        for name in STAR_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
 
 def fact_table_rows(facts: DataFrame, feed: Feed) -> DataFrame:
     """One feed's rows under the id column of its fact table: the inverse of ``feed_facts``."""
@@ -73,6 +78,10 @@ class Warehouse(Tables):
         self.spark = spark
         self.folder = folder
 
+    def exists(self) -> bool:
+        """Whether a job has written any table of the star schema here."""
+        return not STAR_TABLES.keys().isdisjoint(Location(self.spark, self.folder).names())
+
     def table(self, name: str) -> Table:
         schema = STAR_TABLES[name]
         return Table(self.spark, f"{self.folder}/{name}", schema, key=schema.names[:1])
@@ -87,5 +96,5 @@ class Warehouse(Tables):
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """Open a folder as a warehouse if a load wrote it, and as plain Parquet inputs otherwise."""
-    is_warehouse = Location(spark, f"{folder}/dim_topic").exists()
-    return Warehouse(spark, folder) if is_warehouse else Dataset(spark, folder)
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.exists() else Dataset(spark, folder)

@@ -8,11 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from newsloom.functions.timestamps import is_late
+from newsloom.jobs.loading import load_sources, upsert_pages
 from newsloom.operators.dimensions import keys_by_name, new_sources
+from newsloom.operators.facts import LoadSettings
 from newsloom.operators.pages import page_entries, readable
 from newsloom.operators.versions import distinct_records
 from newsloom.schemas import DATE, INT, ITEM_KEY, LONG, RECORD, TEXT, UTC, struct_of
+from newsloom.sources.landing import INFO, Landing
 from newsloom.sources.table import Table
+from newsloom.sources.warehouse import Warehouse
 from newsloom.streaming.job import RecordStreamJob, StreamJob, append_to, batch_tag, upsert_into
 
 
@@ -31,6 +35,29 @@ class PageIntake(StreamJob):
         return self.records.read()
 
 
+class PageLoader(StreamJob):
+    """The daily load with a bookmark: a run reads only the pages that landed since the last one.
+
+    A stored item stays until a strictly newer version can be loaded, so a replay changes nothing.
+    """
+
+    def __init__(self, landing: Landing, warehouse: Warehouse, settings: LoadSettings):
+        super().__init__(warehouse.spark, f"{warehouse.folder}/_bookmark")
+        self.landing = landing
+        self.warehouse = warehouse
+        self.settings = settings
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._load)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.facts()
+
+    def _load(self, pages: DataFrame, _batch_id: int) -> None:
+        load_sources(self.landing.read(INFO), self.warehouse)
+        upsert_pages(pages, self.warehouse, self.settings)
+
+
 class VersionFeed(RecordStreamJob):
     """Passes on each version of an item once, however often and however late it is delivered."""
 
@@ -108,4 +135,6 @@ class SourceRegistry(RecordStreamJob):
     def _register(self, changed_sites: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
         self.sites.upsert(changed_sites, tag)
-        self.dimension.append(new_sources(self.dimension.read(), self.sites.written_by(tag)))
+        known, names = self.dimension.read(), self.sites.written_by(tag)
+        if not names.join(known, "name", "left_anti").isEmpty():
+            self.dimension.append(new_sources(known, names))

@@ -23,18 +23,23 @@ from newsloom.operators.facts import (
 from newsloom.operators.folding import fold, item_summaries
 from newsloom.operators.topics import with_topic
 from newsloom.operators.versions import PULL_ORDER, distinct_records, latest_items, superseding
-from newsloom.schemas import DATE, FACT_BODY, ITEM_KEY, LONG, TEXT, UTC, struct_of
+from newsloom.schemas import BY_ITEM, DATE, FACT_BODY, ITEM_KEY, LONG, TEXT, UTC, struct_of
 from newsloom.sources.warehouse import QUARANTINE, QUARANTINE_KEY, Tables
 from newsloom.sources.workspace import staged
 from newsloom.streaming.job import RecordStreamJob, batch_tag, upsert_into
 
+# Where, within its feed, an item is counted.
+_CELL = {"month_start": UTC, "topic": TEXT}
+
 
 class LiveFacts(RecordStreamJob):
     """Merges each batch into a fact table. Only rows that win are described and written."""
 
     fields = ("record_no", "feed", *FACT_FIELDS)
 
-    def __init__(self, spark: SparkSession, folder: str, dimensions: Tables, settings: LoadSettings):
+    def __init__(
+        self, spark: SparkSession, folder: str, dimensions: Tables, settings: LoadSettings
+    ):
         super().__init__(spark, folder)
         self.dimensions = dimensions
         self.settings = settings
@@ -57,7 +62,7 @@ class LiveFacts(RecordStreamJob):
             carried = [name for name in resolved.columns if name not in ITEM_KEY]
             winners = (
                 superseding(latest_items(accepted(resolved), *carried), self.facts.read())
-                .transform(describe, ITEM_KEY, settings.stop_words, settings.gazetteer)
+                .transform(describe, BY_ITEM, settings)
                 .transform(fit_lengths, settings.length_policy)
             )
             together(
@@ -84,10 +89,10 @@ class LiveTopicCounts(RecordStreamJob):
         self.dim_topic = dim_topic
         self.items = self.table(
             "items",
-            struct_of(feed=TEXT, id=LONG, updated_at=UTC, record_no=LONG, month_start=UTC, topic=TEXT),
+            struct_of(feed=TEXT, id=LONG, updated_at=UTC, record_no=LONG, **_CELL),
             ITEM_KEY,
         )
-        self.report = self.table("report", struct_of(feed=TEXT, month_start=UTC, topic=TEXT, total=LONG))
+        self.report = self.table("report", struct_of(feed=TEXT, **_CELL, total=LONG))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*self.fields).writeStream.foreachBatch(self.merge)
@@ -98,11 +103,12 @@ class LiveTopicCounts(RecordStreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. It reads both tables as they were before it, so a replay agrees."""
         tag = batch_tag(batch_id)
-        cell = ["month_start", "topic"]
+        cell = list(_CELL)
         with staged(self._place(batch), "batch") as arrived:
             moves = superseding(arrived, self.items.read(before=tag), keep=cell)
             entering = moves.select("feed", *cell, F.lit(1).alias("total"))
-            leaving = moves.select("feed", *(f"replaced.{c}" for c in cell), F.lit(-1).alias("total"))
+            former = [f"replaced.{name}" for name in cell]
+            leaving = moves.select("feed", *former, F.lit(-1).alias("total"))
             totals = (
                 self.report.read(before=tag)
                 .unionByName(entering.unionByName(leaving).dropna(subset="topic"))

@@ -2,6 +2,7 @@
 
 import json
 
+from newsloom.schemas import NO_ENTITIES, NO_KEYWORDS
 from tests.support import at
 
 LONG_TEXT = " ".join(f"word{n} Ada Quill met Orbix Labs." for n in range(400))
@@ -83,7 +84,7 @@ FEED_RECORDS = [
     record(45, 45, events=[8]),
     record(46, 45, events=[None]),
     # Bylines: spellings of one name, empty accounts, and names that fold to nothing.
-    record(50, 50, authors=[author("Zoë Park", x="@old", youtube="zp"), author("zoe park", x="@b")]),
+    record(50, 50, authors=[author("Zoë Park", x="@old", youtube="z"), author("zoe park", x="@b")]),
     record(51, 51, authors=[author(" ZOE PARK ", x="", bluesky="z")], updated_at="2024-05-01"),
     record(52, 52, authors=[author("Zoe Park", x="@none", linkedin="l")], updated_at=None),
     record(53, 53, authors=[None, author(None, x="@n"), author(" 宇 "), author("Solo")]),
@@ -121,7 +122,9 @@ RAW_PAGES = [
     page(3, [item("n/a"), item("7"), item(1.5), item(None), item(2**70), item(True), {}]),
     page(4, [item(4, authors="staff", featured="true", launches={}, events="[]", tags=["a"])]),
     page(5, [7, None, "text", [item(5)], item(6, published_at="2023-13-41T25:61:00Z", featured=1)]),
-    page(6, [item(2**40, summary=LONG_TEXT, title="t" * 1030, published_at="2024-02-30T00:00:00Z")]),
+    page(
+        6, [item(2**40, summary=LONG_TEXT, title="t" * 1030, published_at="2024-02-30T00:00:00Z")]
+    ),
     page(7, [item(8, summary="A merger."), item(9, news_site="Nowhere"), {"id": 10, "a.b": {}}]),
     page(8, [item(11, published_at="2024-01-01T00:15:00+00:30", updated_at=20240101, ID=1)]),
     page(-9, [item(1)], feed="blogs", name="clash.json"),
@@ -161,11 +164,18 @@ DIM_NEWS_SOURCE = [
     (12, "n" * 256),
 ]
 
-DIM_TOPIC = [(1, "Launches"), (9, "Launches"), (2, "Networks"), (3, "Tech"), (4, None), (8, "Others")]
+DIM_TOPIC = [
+    (1, "Launches"),
+    (9, "Launches"),
+    (2, "Networks"),
+    (3, "Tech"),
+    (4, None),
+    (8, "Others"),
+]
 
 
 def fact(item_id, source_id=2, topic_id=1, month="2024-03", updated="2024-03-01T07:00", **texts):
-    texts = {"title": "T", "url": "u", "key_words": "No keywords", "entities": "No entities", **texts}
+    texts = {"title": "T", "url": "u", "key_words": NO_KEYWORDS, "entities": NO_ENTITIES, **texts}
     return (
         item_id,
         source_id,
