@@ -53,7 +53,8 @@ def feed_health(records: DataFrame) -> DataFrame:
         F.count_if("blank").alias("blank"),
         F.count_if(is_late(F.col("first_pull"), F.col("dated"))).alias("late"),
     )
-    gap = hours_between(F.col("previous.dated"), F.col("dated"))
+    shared_instant = F.when(F.col("dated").isNotNull() & (F.col("items") > 1), 0.0)
+    gap = F.coalesce(hours_between(F.col("previous.dated"), F.col("dated")), shared_instant)
     return (
         with_neighbours(instants, ["news_site"], "dated")
         .groupBy("news_site")

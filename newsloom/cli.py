@@ -26,6 +26,7 @@ from newsloom.session import open_session
 from newsloom.sources.database import Database
 from newsloom.sources.defaults import Defaults
 from newsloom.sources.landing import Landing
+from newsloom.sources.table import read_published
 from newsloom.sources.warehouse import Warehouse, open_tables
 from newsloom.streaming.intake import PageLoader
 
@@ -85,6 +86,11 @@ def _sql(args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _show(args: Arguments) -> None:
+    """Print a table that a query has published, such as a model's quality report."""
+    _deliver(read_published(open_session(), args.table), args)
+
+
 def _export(args: Arguments) -> None:
     """Append to a SQL database the dimension and fact rows that it lacks."""
     spark = open_session()
@@ -165,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("data_dir")
     sql.add_argument("statement")
 
+    add("show", _show, output).add_argument("table")
+
     export = add("export", _export)
     export.add_argument("data_dir")
     export.add_argument("url", help="JDBC URL of the database")

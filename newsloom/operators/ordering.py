@@ -103,5 +103,9 @@ def _windows(group: Sequence[str], order: Order) -> tuple[WindowSpec, WindowSpec
 
 
 def _join_cuts(sliced: DataFrame, cuts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """A cut divides at most one group, so ``cuts`` has at most two rows per shuffle partition."""
-    return lookup(sliced, F.broadcast(cuts), [*group, _SLICE])
+    """Give each slice a task of its own, with what is carried over its two ends.
+
+    A cut divides at most one group, so the broadcast ``cuts`` has at most two rows per slice.
+    """
+    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    return lookup(one_per_task, F.broadcast(cuts), [*group, _SLICE])

@@ -93,7 +93,8 @@ def _file_writer(folder_uri: str):
             for subfolder, name, body in zip(*batch.columns):
                 unfinished = f"{root}/{subfolder}/.{uuid.uuid4().hex}.part"
                 with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(body.as_buffer())
+                    # Spark skips files without bytes, so these could never be quarantined.
+                    stream.write(body.as_buffer() or b"\n")
                 file_system.move(unfinished, f"{root}/{subfolder}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 

@@ -2,7 +2,8 @@
 
 Every write goes to a folder of its own and counts only once a marker of the same name is in
 ``_commits``. A write that stops midway is therefore never seen, readers keep a consistent view
-while a job runs, and no stored file is changed or deleted. A table has one writer at a time.
+while a job runs, and no stored file is changed or deleted. Appends may run side by side; any other
+write needs the table to itself.
 """
 
 from __future__ import annotations
@@ -67,6 +68,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
+    def has_write(self, tag: str) -> bool:
+        return any(commit.tag == tag for commit in self.commits())
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``."""
         layers: list[list[Commit]] = []
@@ -170,6 +174,14 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``publish`` last stored in ``folder``, whatever their columns."""
+    commits = Table(spark, folder, StructType()).commits()
+    if not commits or commits[-1].mode != REPLACE:
+        raise FileNotFoundError(f"there is no published table in {folder}")
+    return spark.read.parquet(f"{folder}/{commits[-1].folder}")
+
+
 def _stack(layers: Sequence[DataFrame], first_layer: int = 0) -> DataFrame:
     numbered = [
         layer.withColumn("_layer", F.lit(number))

@@ -17,7 +17,14 @@ from newsloom.schemas import DATE, INT, ITEM_KEY, LONG, RECORD, TEXT, UTC, struc
 from newsloom.sources.landing import INFO, Landing
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import Warehouse
-from newsloom.streaming.job import RecordStreamJob, StreamJob, append_to, batch_tag, upsert_into
+from newsloom.streaming.job import (
+    RecordStreamJob,
+    StreamJob,
+    append_to,
+    batch_tag,
+    store_batch,
+    upsert_into,
+)
 
 
 class PageIntake(StreamJob):
@@ -133,8 +140,7 @@ class SourceRegistry(RecordStreamJob):
         return self.sites.read().join(keys_by_name(self.dimension.read(), "source_id"), "name")
 
     def _register(self, changed_sites: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        self.sites.upsert(changed_sites, tag)
-        known, names = self.dimension.read(), self.sites.written_by(tag)
+        store_batch(Table.upsert, self.sites, changed_sites, batch_id)
+        known, names = self.dimension.read(), self.sites.written_by(batch_tag(batch_id))
         if not names.join(known, "name", "left_anti").isEmpty():
             self.dimension.append(new_sources(known, names))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -89,10 +90,19 @@ class RecordStreamJob(StreamJob):
 
 def append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
     """A sink that appends each batch exactly once."""
-    return rows.writeStream.foreachBatch(lambda batch, n: table.append(batch, batch_tag(n)))
+    return rows.writeStream.foreachBatch(partial(store_batch, Table.append, table))
 
 
 def upsert_into(table: Table, aggregate: DataFrame) -> DataStreamWriter:
     """A sink that stores the groups which each batch changed."""
     writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, n: table.upsert(batch, batch_tag(n)))
+    return writer.foreachBatch(partial(store_batch, Table.upsert, table))
+
+
+def store_batch(write: Callable, table: Table, batch: DataFrame, batch_id: int) -> None:
+    """Write a batch once. A replay is still computed, because Spark's state advances only then."""
+    tag = batch_tag(batch_id)
+    if table.has_write(tag):
+        batch.write.format("noop").mode("append").save()
+    else:
+        write(table, batch, tag)

@@ -3,22 +3,41 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from newsloom.jobs.setup import copy_missing
+from newsloom.operators import graph, joins, keywords, topics
+from newsloom.operators.facts import LoadSettings
+from newsloom.sources.warehouse import Dataset, Warehouse
 from tests import awkward_data
-from tests.support import write_tables
+from tests.support import settings, write_tables
+
+# The tests run thousands of tiny jobs, which these settings start sooner.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+@pytest.fixture(scope="session")
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, shared_dir):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(shared_dir))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,3 +66,36 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def awkward(spark, awkward_dir):
+    return Dataset(spark, awkward_dir)
+
+
+@pytest.fixture
+def load_settings(awkward):
+    return LoadSettings.read(awkward)
+
+
+@pytest.fixture
+def warehouse(spark, awkward, tmp_path):
+    """A warehouse with the hand-made dimensions and no facts."""
+    started = Warehouse(spark, str(tmp_path / "warehouse"))
+    copy_missing(awkward, started)
+    return started
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """Treat every table as too large to broadcast, to inline, or to fit one partition."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(topics, "MAX_INLINE_RULES", 0)
+    monkeypatch.setattr(keywords, "MAX_INLINE_STOP_WORDS", 0)
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield

@@ -1,12 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
+import re
+import unicodedata
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from newsloom.schemas import INPUT_TABLES
@@ -89,3 +95,40 @@ def final_plan(frame):
     """The physical plan as it was after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(frame):
+    """The fraction of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def evaluate(spark, expression, texts):
+    """A column function applied to each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [row[0] for row in rows.select(expression(F.col("text"))).collect()]
+
+
+def commits(folder):
+    """The finished writes of all tables under a folder."""
+    return set(Path(folder).glob("**/_commits/[0-9]*"))
+
+
+def to_ascii(text):
+    return "".join(filter(str.isascii, unicodedata.normalize("NFKD", text)))
+
+
+def terms_of(summary, stop_words=()):
+    found = re.findall("[a-z0-9_]{2,}", to_ascii(summary or "").lower())
+    return [term for term in found if term not in stop_words]
+
+
+def unit_vectors(corpus):
+    """A dense matrix with the TF-IDF vector of each list of terms, scaled to length 1."""
+    column = {term: n for n, term in enumerate({term for terms in corpus for term in terms})}
+    counts = np.zeros((len(corpus), len(column)))
+    for row, terms in zip(counts, corpus):
+        for term in terms:
+            row[column[term]] += 1
+    weights = counts * (np.log((1 + len(corpus)) / (1 + (counts > 0).sum(axis=0))) + 1)
+    return weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(min=1e-300)

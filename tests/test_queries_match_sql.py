@@ -19,3 +19,23 @@ DEFINED = [query for query in all_queries().values() if definition_of(query)]
 def test_query_matches_its_definition(spark, data_dir, query):
     expected = run_sql(data_dir, definition_of(query))
     assert_same_rows(dicts(query(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_fact_article",
+        "classify_topic_whole_word",
+        "topic_rule_audit",
+        "extract_keywords",
+        "keywords_tfidf_top",
+        "entity_mentions",
+        "landing_page_counts",
+        "item_revision_history",
+        "source_feed_health",
+    ],
+)
+def test_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, as_on_a_cluster, name):
+    query = all_queries()[name]
+    expected = run_sql(awkward_dir, definition_of(query))
+    assert_same_rows(dicts(query(spark, awkward_dir)), expected)
