@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import split_list
 from newsloom.functions.timestamps import month_start
-from newsloom.operators.folding import fold
+from newsloom.operators.folding import row_summaries
 from newsloom.operators.keywords import term_occurrences
 from newsloom.schemas import ITEM_KEY, NO_KEYWORDS
 
@@ -61,7 +61,7 @@ def items_per_source(records: DataFrame) -> DataFrame:
 
 def frequent_terms(records: DataFrame, stop_words: DataFrame) -> DataFrame:
     """All terms with a thousandth of all occurrences, and none with less than half of that."""
-    uses = term_occurrences(fold(records.select("summary"), "summary"), stop_words)
+    uses = term_occurrences(row_summaries(records), stop_words)
     # Halfway between the two bounds, which is further from either than the sketch can be off.
     share = 0.00075
     leaders = F.expr(f"approx_top_k(term, {int(1 / share) + 1}, {_TRACKED_TERMS})")

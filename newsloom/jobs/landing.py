@@ -46,7 +46,7 @@ class _Delivery:
 def land_feed_pages(records: DataFrame, landing: Landing, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write each feed's items as JSON pages, newest first, and describe the pages as read back.
 
-    Only keys and dates are sorted; the full records move once, straight to their page.
+    Only keys and dates are sorted; the full records then go straight to their page.
     """
     items = latest_items(records, *(name for name in RECORD.names if name != "id"))
     positions = feed_positions(records).select(*BY_ITEM, "pos")

@@ -22,7 +22,7 @@ from newsloom.operators.folding import fold
 from newsloom.operators.keywords import with_keywords
 from newsloom.operators.topics import with_topic
 from newsloom.operators.versions import newest
-from newsloom.schemas import NO_ENTITIES, NO_KEYWORDS
+from newsloom.schemas import NO_ENTITIES, NO_KEYWORDS, Feed
 from newsloom.sources.warehouse import QUARANTINE, Tables
 
 # The record fields that a fact row is made from.
@@ -39,12 +39,16 @@ NameFinder = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """How a load classifies and describes items, and what it does with overlong texts."""
+    """How a load classifies and describes items, and what it does with overlong texts.
+
+    ``audit`` sees each feed's written rows before they are published, and stops them by raising.
+    """
 
     topic_rules: DataFrame
     stop_words: DataFrame
     find_names: NameFinder
     length_policy: LengthPolicy = LengthPolicy.CUT
+    audit: Callable[[Feed, DataFrame], None] | None = None
 
     @classmethod
     def read(cls, tables: Tables, length_policy: LengthPolicy = LengthPolicy.CUT) -> LoadSettings:

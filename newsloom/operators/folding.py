@@ -22,3 +22,8 @@ def item_summaries(records: DataFrame, *columns: str) -> DataFrame:
 def record_summaries(records: DataFrame) -> DataFrame:
     """record_no and the folded summary of each delivery."""
     return fold(distinct_records(records, "summary"), "summary")
+
+
+def row_summaries(records: DataFrame) -> DataFrame:
+    """The same with repeats left in, for steps whose result is cheaper to shuffle than text."""
+    return fold(records.select("record_no", "summary"), "summary")

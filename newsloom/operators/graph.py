@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import broadcast_if_small, lookup
-from newsloom.sources.workspace import materialize
+from newsloom.sources.workspace import materialize, part_count
 
 # The scores of up to this many nodes, 16 bytes each, are sent to the edges rather than the reverse.
 MAX_BROADCAST_NODES = 2_000_000
@@ -53,22 +53,27 @@ def page_rank(
     """
     numbered = materialize(nodes.withColumn("number", F.monotonically_increasing_id()), "nodes")
     node_count = max(numbered.count(), 1)
-    moves = materialize(_moves(numbered, edges, node_count), "moves")
+    edges = materialize(_by_number(edges, numbered), "edges")
+    moves = _moves(numbered, edges, node_count)
+    scores_fit = node_count <= MAX_BROADCAST_NODES
+    if scores_fit:
+        # Moves kept by target need no further shuffle, and a target has one per node at most.
+        moves = moves.repartition(part_count(edges), "dst").cache()
+    else:
+        moves = materialize(moves, "moves")
     arriving = damping * F.sum(F.col("share") * F.col("mass"))
     undamped = F.when(F.col("dst") == _POOL, 1 - damping).otherwise(0.0)
 
-    def pass_on(mass: DataFrame) -> DataFrame:
-        if node_count <= MAX_BROADCAST_NODES:
+    mass = nodes.sparkSession.range(_POOL, _POOL + 1).select("id", F.lit(1.0)).toDF("src", "mass")
+    for step in range(1, iterations + 1):
+        if scores_fit:
             sent = moves.join(F.broadcast(mass), "src")
         else:
             sent = lookup(moves, mass, "src", "inner")
-        return sent.groupBy("dst").agg(arriving + undamped).toDF("src", "mass")
-
-    mass = nodes.sparkSession.range(_POOL, _POOL + 1).select("id", F.lit(1.0)).toDF("src", "mass")
-    for step in range(1, iterations + 1):
-        mass = pass_on(mass)
+        mass = sent.groupBy("dst").agg(arriving + undamped).toDF("src", "mass")
         if step % _STEPS_PER_WRITE == 0 or step == iterations:
             mass = materialize(mass, "rank")
+    moves.unpersist()
     pooled = mass.where(F.col("src") == _POOL).select("mass").scalar()
     score = F.coalesce("mass", F.lit(0.0)) + pooled / node_count
     scored = numbered.join(mass.toDF("number", "mass"), "number", "left")
@@ -87,12 +92,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return pointers
 
 
-def _moves(numbered: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
-    """By node number, the ``share`` of its mass that each ``src`` sends to each ``dst``."""
+def _by_number(edges: DataFrame, numbered: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         numbers = broadcast_if_small(numbered.select(F.col("node").alias(end), "number"))
         edges = lookup(edges, numbers, end).drop(end).withColumnRenamed("number", end)
-    edges = materialize(edges, "edges")
+    return edges
+
+
+def _moves(numbered: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
+    """The ``share`` of its mass that each ``src``, and the pool, sends to each ``dst``."""
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     along_edges = lookup(edges, totals, "src").select(
         "src", "dst", (F.col("weight") / F.col("total")).alias("share")

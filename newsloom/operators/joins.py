@@ -16,8 +16,7 @@ _MAX_SALTED_KEYS = 1_000
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a dimension or word list for broadcast if it is known to fit; else it is shuffled."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def lookup(
@@ -40,9 +39,11 @@ def salted_lookup(
 ) -> DataFrame:
     """``lookup`` for a table that grows with the rows, when one key may hold a large share of them.
 
-    A first pass over ``rows``, which should be cheap to read, sketches the commonest keys. The rows
-    of those that would crowd a task are dealt out over salts, and their table rows are repeated.
+    Unless the table is small enough to broadcast, a first pass over ``rows`` sketches the commonest
+    keys. Those that would crowd a task are dealt out over salts, and their table rows are repeated.
     """
+    if _is_small(table):
+        return lookup(rows, F.broadcast(table), on, how)
     key = F.xxhash64(*_names(on))
     slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, commonest = (
@@ -65,9 +66,9 @@ def lookup_elements(
 ) -> DataFrame:
     """Look up each element of an array, and add the values found, in order, as the array ``into``.
 
-    ``table`` has two columns, a unique element and its value, and ``key`` must be unique in
-    ``rows``. The other columns ride on a row's first element instead of being joined back. Rows
-    that were last grouped by ``key`` are not shuffled again while the table can be broadcast.
+    ``table`` has two columns, a unique element and its value. Rows with the same ``key`` must be
+    copies, and become one. Other columns ride on a row's first element instead of being joined
+    back. Rows last grouped by ``key`` are not shuffled again while the table can be broadcast.
     """
     others = [name for name in rows.columns if name not in key and name != into]
     exploded = rows.select(
@@ -82,7 +83,7 @@ def lookup_elements(
     hit = F.when(F.col("_value").isNotNull(), F.struct("_pos", "_value"))
     regrouped = found.groupBy(*key).agg(
         F.first("_row", ignorenulls=True).alias("_row"),
-        F.sort_array(F.collect_list(hit))["_value"].alias(into),
+        F.sort_array(F.collect_set(hit))["_value"].alias(into),
     )
     return regrouped.select(*key, "_row.*", into)
 
@@ -93,5 +94,11 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether the optimizer's size for a table is within the limit. An unknown size is not."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
-from newsloom.sources.workspace import materialize
+from newsloom.sources.workspace import materialize, part_count
 
 Order = Sequence[Column | str]
 
@@ -107,5 +107,5 @@ def _join_cuts(sliced: DataFrame, cuts: DataFrame, group: Sequence[str]) -> Data
 
     A cut divides at most one group, so the broadcast ``cuts`` has at most two rows per slice.
     """
-    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    one_per_task = sliced.repartitionById(part_count(sliced), _SLICE)
     return lookup(one_per_task, F.broadcast(cuts), [*group, _SLICE])

@@ -1,7 +1,8 @@
 """Topic classification by ordered term rules.
 
 A rule (rule_no, term, topic) matches when its term occurs literally in the lower-cased summary, and
-the lowest matching rule_no wins. Inputs hold a folded ``summary`` and a unique ``key``.
+the lowest matching rule_no wins. Inputs hold a folded ``summary`` and a ``key`` that only copies of
+a row share.
 """
 
 from __future__ import annotations

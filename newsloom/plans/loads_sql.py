@@ -45,6 +45,9 @@ SELECT feed, date_trunc('month', published_at)::TIMESTAMP AS month_start, topic,
        count(*) AS total
 FROM ({DAILY_ITEMS}) GROUP BY ALL"""
 
+# A resumed run stores what an unbroken one does.
+DAILY_RUN_RESUME = DAILY_ITEMS
+
 _INCOMING = f"""{ITEMS}, {folded("items")}, {KEYED},
 incoming AS (
     FROM keyed

@@ -88,12 +88,20 @@ def cluster_unclassified_items(
 
 
 def related_items(
-    spark: SparkSession, data_dir: str, limit: int = 5, min_similarity: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 5,
+    min_similarity: float = 0.5,
+    leading_terms: int = 5,
 ) -> DataFrame:
-    """For each item, the items of any feed with the most similar summaries."""
+    """For each item, the items of any feed with the most similar summaries.
+
+    Two items meet if a term is among the heaviest ``leading_terms`` of both. With as many as the
+    longest summary has, the search is exhaustive.
+    """
     data = Dataset(spark, data_dir)
     items = item_summaries(data.read("feed_records"))
-    search = NeighbourSearch(limit, min_similarity)
+    search = NeighbourSearch(limit, min_similarity, leading_terms)
     return related.related_items(items, data.read("stop_words"), search)
 
 

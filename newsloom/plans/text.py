@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import join_list
 from newsloom.learning.tagger import Tagger
 from newsloom.operators import english_names, entities, keywords, topics
-from newsloom.operators.folding import fold, item_summaries, record_summaries
+from newsloom.operators.folding import fold, item_summaries, record_summaries, row_summaries
 from newsloom.operators.versions import distinct_records
 from newsloom.schemas import ITEM_KEY, NO_ENTITIES, NO_KEYWORDS
 from newsloom.sources.table import publish
@@ -27,15 +27,15 @@ def fold_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each record, and the rule that gave it."""
     data = Dataset(spark, data_dir)
-    records = record_summaries(data.read("feed_records"))
-    return topics.with_topic(records, _RECORD_KEY, data.read("topic_rules")).drop("summary")
+    rows = row_summaries(data.read("feed_records"))
+    return topics.with_topic(rows, _RECORD_KEY, data.read("topic_rules")).drop("summary").distinct()
 
 
 def classify_topic_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each record if rules matched whole words only, and whether that changes it."""
     data = Dataset(spark, data_dir)
-    records = record_summaries(data.read("feed_records"))
-    return topics.compare_whole_word(records, _RECORD_KEY, data.read("topic_rules"))
+    rows = row_summaries(data.read("feed_records"))
+    return topics.compare_whole_word(rows, _RECORD_KEY, data.read("topic_rules")).distinct()
 
 
 def topic_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

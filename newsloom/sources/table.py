@@ -102,9 +102,9 @@ class Table:
         held = self.read().select(*self.key).alias("stored")
         return self.append(rows.alias("other").join(held, self._same_key(), "left_anti"))
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> int:
+    def upsert(self, rows: DataFrame, tag: str = "", audit: Audit | None = None) -> int:
         """Add rows that take the place of stored rows with the same key. Only they are written."""
-        written = self._commit(rows, UPSERT, tag)
+        written = self._commit(rows, UPSERT, tag, audit=audit)
         if sum(commit.mode == UPSERT for commit in self._live_commits()) > MAX_OPEN_UPSERTS:
             self.replace(self.read())
         return written

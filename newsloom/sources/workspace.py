@@ -46,6 +46,11 @@ def materialize(rows: DataFrame, purpose: str, read_as: StructType | None = None
     return stored
 
 
+def part_count(stored: DataFrame) -> int:
+    """The number of parts that a materialized table was written in, which follows its size."""
+    return max(len(stored.inputFiles()), 1)
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside a ``with`` block, and free the space after."""

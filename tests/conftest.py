@@ -8,6 +8,7 @@ from newsloom.operators import graph, joins, keywords, topics
 from newsloom.operators.facts import LoadSettings
 from newsloom.sources.warehouse import Dataset, Warehouse
 from tests import awkward_data
+from tests.random_data import RandomTables
 from tests.support import settings, write_tables
 
 # The tests run thousands of tiny jobs, which these settings start sooner.
@@ -63,6 +64,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory):
+    """Random rows from few values, so that ties and nulls meet in combinations nobody planned."""
+    return write_tables(tmp_path_factory.mktemp("random"), **RandomTables(seed=3).tables())
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

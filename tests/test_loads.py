@@ -84,18 +84,15 @@ def test_the_strict_length_policy_fails_before_writing(awkward, warehouse, load_
     assert loading.append_records(records.where("id = 17"), warehouse, strict).count() == 1
 
 
-def test_a_failing_feed_blocks_no_other_and_is_resumed(
-    awkward, load_settings, tmp_path, monkeypatch
-):
-    def fail_for_blogs(pages, warehouse, settings, feeds):
-        if feeds == [BLOGS]:
+def test_a_failing_feed_blocks_no_other_and_is_resumed(awkward, load_settings, tmp_path):
+    def fail_for_blogs(feed, _written):
+        if feed == BLOGS:
             raise OSError("made-up failure")
-        return loading.load_pages(pages, warehouse, settings, feeds)
 
     landing, warehouse = loads.restore(awkward, loads.archived_documents(awkward), str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(daily.DailyRunError, match="blogs"):
-        patch.setattr(daily, "load_pages", fail_for_blogs)
-        daily.run_daily(landing, warehouse, load_settings, "monday")
+    with pytest.raises(daily.DailyRunError, match="blogs"):
+        daily.run_daily(landing, warehouse, replace(load_settings, audit=fail_for_blogs), "monday")
+    assert len(warehouse.table("fact_blog").unused_folders()) == 1
     assert tuples(warehouse.facts().select("feed").distinct()) == [("articles",)]
     sources = tuples(warehouse.read("dim_news_source"))
 

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from newsloom.concurrency import for_each
 from newsloom.plans.catalog import all_queries
 from tests.support import assert_same_rows, dicts, run_sql
 
@@ -12,13 +13,17 @@ def definition_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
+def assert_matches_definition(spark, query, folder):
+    assert_same_rows(dicts(query(spark, folder)), run_sql(folder, definition_of(query)))
+
+
 DEFINED = [query for query in all_queries().values() if definition_of(query)]
 
 
 @pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, data_dir, query):
-    expected = run_sql(data_dir, definition_of(query))
-    assert_same_rows(dicts(query(spark, data_dir)), expected)
+def test_query_matches_its_definition(spark, sample_dir, awkward_dir, random_dir, empty_dir, query):
+    folders = [sample_dir, awkward_dir, random_dir, empty_dir]
+    for_each(spark, folders, lambda folder: assert_matches_definition(spark, query, folder))
 
 
 @pytest.mark.parametrize(
@@ -33,9 +38,9 @@ def test_query_matches_its_definition(spark, data_dir, query):
         "landing_page_counts",
         "item_revision_history",
         "source_feed_health",
+        "story_threads",
+        "reclassify_facts",
     ],
 )
 def test_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, as_on_a_cluster, name):
-    query = all_queries()[name]
-    expected = run_sql(awkward_dir, definition_of(query))
-    assert_same_rows(dicts(query(spark, awkward_dir)), expected)
+    assert_matches_definition(spark, all_queries()[name], awkward_dir)
