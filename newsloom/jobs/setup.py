@@ -41,13 +41,13 @@ def create_star_schema(source: Tables, warehouse: Warehouse) -> DataFrame:
         checked = source.read(name).withColumn("reason", length_violation("name", NAME_LENGTH))
         name_of_id = F.min(F.substring("name", 1, NAME_LENGTH)).alias("name")
         unique = accepted(checked).groupBy(STAR_TABLES[name].names[0]).agg(name_of_id)
-        return _store_checked(warehouse, name, checked, unique)
+        return _store_checked(source, warehouse, name, checked, unique)
 
     def load_facts(feed: Feed) -> DataFrame:
         dimensions = warehouse.read("dim_news_source"), warehouse.read("dim_topic")
         checked = with_violation(source.feed_facts(feed), *dimensions)
         unique = fact_table_rows(fit_lengths(latest_facts(accepted(checked))), feed)
-        return _store_checked(warehouse, feed.fact_table, checked, unique)
+        return _store_checked(source, warehouse, feed.fact_table, checked, unique)
 
     tallies = for_each(warehouse.spark, DIMENSIONS, load_dimension)
     tallies += for_each(warehouse.spark, FEEDS, load_facts)
@@ -55,13 +55,13 @@ def create_star_schema(source: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 def _store_checked(
-    warehouse: Warehouse, name: str, checked: DataFrame, unique: DataFrame
+    source: Tables, warehouse: Warehouse, name: str, checked: DataFrame, unique: DataFrame
 ) -> DataFrame:
     """Write a table and its rejects, and return its row of the account."""
     rejects = Table(warehouse.spark, f"{warehouse.folder}/rejected/{name}", checked.schema)
     rows_read, rows_rejected, rows_written = together(
         warehouse.spark,
-        checked.count,
+        source.read(name).count,
         partial(rejects.replace, checked.where(F.col("reason").isNotNull())),
         partial(warehouse.table(name).replace, unique),
     )

@@ -9,8 +9,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import broadcast_if_small, lookup
-from newsloom.operators.keywords import term_counts, vocabulary_of
+from newsloom.operators.keywords import score_terms, term_counts, vocabulary_of
 from newsloom.operators.ordering import top_per_group
 from newsloom.schemas import BY_ITEM, ITEM_KEY, LONG, TEXT, struct_of
 from newsloom.sources.workspace import materialize
@@ -44,7 +43,10 @@ def cluster_items(
 
 
 def _indexed_vocabulary(counts: DataFrame) -> DataFrame:
-    """The vocabulary with ``index``, the dimension of each term that has one."""
+    """The vocabulary with ``index``, the dimension of each term that has one.
+
+    The chosen terms are few enough for one partition, whose generated ids count up from 0.
+    """
     vocabulary = vocabulary_of(counts, counts.agg(F.count_distinct(*ITEM_KEY)).scalar())
     commonest = vocabulary.orderBy(F.desc("items"), "term").limit(MAX_DIMENSIONS).coalesce(1)
     index = F.monotonically_increasing_id().cast("int").alias("index")
@@ -53,7 +55,7 @@ def _indexed_vocabulary(counts: DataFrame) -> DataFrame:
 
 def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """MLlib vectors without a UDF: their fields are written to Parquet and read back as vectors."""
-    score = (F.col("tf") * F.col("idf")).alias("score")
+    score = F.col("score")
     entry = F.when(F.col("index").isNotNull(), F.struct("index", score))
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
@@ -62,7 +64,7 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.transform("entries.score", lambda value: value / F.col("length")).alias("values"),
     )
     vectors = (
-        lookup(counts, broadcast_if_small(vocabulary), "term")
+        score_terms(counts, vocabulary)
         .groupBy(*BY_ITEM)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup, salted_lookup
-from newsloom.operators.keywords import fit_vocabulary, score_terms
+from newsloom.operators.keywords import fit_vocabulary, score_terms, term_counts
 from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.operators.ordering import top_per_group
 from newsloom.schemas import BY_ITEM, ITEM_KEY
@@ -64,7 +64,7 @@ def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
     entry = F.struct("items", F.xxhash64("term").alias("term"), "tf", "score")
     square = F.col("score") * F.col("score")
     return (
-        score_terms(items, stop_words, vocabulary)
+        score_terms(term_counts(items, stop_words), vocabulary)
         .groupBy(*BY_ITEM)
         .agg(
             F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),

@@ -22,6 +22,9 @@ MODEL = struct_of(slot=TEXT, cue=TEXT, tag=TEXT, uses=LONG)
 # The model is broadcast, so it keeps only this many counts. Rarer words are judged by their shape.
 MAX_MODEL_ROWS = 200_000
 
+# A numbered 'B-' tag and the 'I-' tags of its type that follow it.
+_SPAN = r"\d+:B-(\S++)(?: \d+:I-\1(?!\S))*+"
+
 
 def words_and_tags(sentences: DataFrame) -> DataFrame:
     """sentence_id with the parallel arrays ``words`` and ``tags``; a missing tag counts as 'O'."""
@@ -107,23 +110,18 @@ def evaluate(predicted: DataFrame) -> DataFrame:
 
     A name is right if its place, length and type all agree.
     """
-    given, found = F.col("given"), F.col("found")
+    given, found, right = (F.count_if(F.col("role") == r) for r in ("given", "found", "right"))
     return (
-        predicted.select(
-            _spans(F.col("tags")).alias("given"), _spans(F.col("predicted_tags")).alias("found")
-        )
-        .withColumn("span", F.explode(F.array_union(given, found)))
-        .select(
-            "span.entity_type",
-            F.array_contains(given, F.col("span")).alias("given"),
-            F.array_contains(found, F.col("span")).alias("found"),
-        )
-        .groupBy("entity_type")
+        predicted.select(_spans("tags").alias("given"), _spans("predicted_tags").alias("found"))
+        .withColumn("right", F.array_intersect("given", "found"))
+        .unpivot([], None, "role", "spans")
+        .select("role", F.explode("spans").alias("span"))
+        .groupBy(F.regexp_extract("span", _SPAN, 1).alias("entity_type"))
         .agg(
-            F.count_if(given).alias("names"),
-            F.count_if(found).alias("predicted"),
-            F.try_divide(F.count_if(given & found), F.count_if(found)).alias("precision"),
-            F.try_divide(F.count_if(given & found), F.count_if(given)).alias("recall"),
+            given.alias("names"),
+            found.alias("predicted"),
+            F.try_divide(right, found).alias("precision"),
+            F.try_divide(right, given).alias("recall"),
         )
     )
 
@@ -137,18 +135,7 @@ def _can_be_listed(found: Column) -> Column:
     return found["entity_type"].isin(*ENTITY_TYPES) & ~found["name"].contains(",")
 
 
-def _spans(tags: Column) -> Column:
-    """(start, length, entity_type) of each 'B-' tag with the 'I-' tags of its type that follow."""
-
-    def span(tag: Column, index: Column) -> Column:
-        entity_type = F.substr(tag, F.lit(3))
-        following = F.array_append(F.slice(tags, index + 2, F.size(tags)), OUTSIDE)
-        ends = F.transform(following, lambda later: later != F.concat(F.lit("I-"), entity_type))
-        whole = F.struct(
-            index.alias("start"),
-            F.array_position(ends, True).alias("length"),
-            entity_type.alias("entity_type"),
-        )
-        return F.when(tag.startswith("B-"), whole)
-
-    return F.array_compact(F.transform(tags, span))
+def _spans(tags: str) -> Column:
+    """Each name as the text of its numbered tags, such as '3:B-GPE 4:I-GPE'."""
+    numbered = F.transform(tags, lambda tag, place: F.concat_ws(":", place, tag))
+    return F.regexp_extract_all(F.array_join(numbered, " "), F.lit(_SPAN), 0)

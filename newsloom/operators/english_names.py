@@ -43,7 +43,8 @@ _BY_OWN_WORD, _BY_NEIGHBOUR, _BY_FORM = 100, 10, 1
 def with_recognised_names(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``names``: 'Name (TYPE)' for the people, organisations and places of a folded summary."""
     found = F.regexp_extract_all("summary", F.lit(_chunk_pattern()), 0)
-    chunks = rows.select(F.explode(found).alias("chunk")).groupBy("chunk").count()
+    rows = materialize(rows.withColumn("_chunks", found), "chunked")
+    chunks = rows.select(F.explode("_chunks").alias("chunk")).groupBy("chunk").count()
     readings = materialize(_read(chunks), "chunks")
     types = (
         readings.groupBy("name", "vote.entity_type")
@@ -55,7 +56,8 @@ def with_recognised_names(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     labels = lookup(readings, listed_types(types), "name", "inner").select(
         "chunk", entity_label(F.col("name"), F.col("entity_type")).alias("label")
     )
-    return lookup_elements(rows, key, found, materialize(labels, "labels"), into="names")
+    labels = materialize(labels, "labels")
+    return lookup_elements(rows, key, F.col("_chunks"), labels, into="names").drop("_chunks")
 
 
 def _any_of(*word_lists: str) -> str:

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from newsloom.sources.workspace import materialize
+
 # Dimensions and word lists up to this size on disk are copied to every executor.
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+# Of a vocabulary beyond that size, this many of the commonest entries still are.
+MAX_COMMON_KEYS = 200_000
 
 # Salting covers this many of the commonest keys; any other has under a thousandth of all rows.
 _MAX_SALTED_KEYS = 1_000
@@ -61,6 +66,20 @@ def salted_lookup(
     return lookup(salted, repeated, [*_names(on), "_salt"], how).drop("_salt")
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, on: str, frequency: str) -> DataFrame:
+    """``lookup`` for keys as uneven as words, in a table that knows the ``frequency`` of each.
+
+    The commonest keys, which most rows have, are looked up in a broadcast. Only the other rows take
+    part in a shuffled join, and none of their keys is hot.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), on, "left")
+    commonest = table.orderBy(F.desc(frequency), on).limit(MAX_COMMON_KEYS)
+    common = broadcast_if_small(materialize(commonest, "common-keys"))
+    rare = rows.join(common, on, "left_anti")
+    return rows.join(common, on).unionByName(lookup(rare, table, on))
+
+
 def lookup_elements(
     rows: DataFrame, key: Sequence[str], elements: Column, table: DataFrame, into: str
 ) -> DataFrame:
@@ -71,18 +90,16 @@ def lookup_elements(
     back. Rows last grouped by ``key`` are not shuffled again while the table can be broadcast.
     """
     others = [name for name in rows.columns if name not in key and name != into]
-    exploded = rows.select(
-        *key,
-        F.struct(*others).alias("_row"),
-        F.posexplode_outer(elements).alias("_pos", "_element"),
-    )
+    packed = rows.select(*key, F.struct(*others).alias("_row"), elements.alias("_elements"))
+    exploded = packed.select("*", F.posexplode_outer("_elements").alias("_pos", "_element"))
     is_first = F.coalesce("_pos", F.lit(0)) == 0
     found = exploded.withColumn("_row", F.when(is_first, F.col("_row"))).join(
         broadcast_if_small(table.toDF("_element", "_value")), "_element", "left"
     )
     hit = F.when(F.col("_value").isNotNull(), F.struct("_pos", "_value"))
     regrouped = found.groupBy(*key).agg(
-        F.first("_row", ignorenulls=True).alias("_row"),
+        # Unlike ``first``, this does not copy the row once more for each further element.
+        F.get(F.collect_set("_row"), 0).alias("_row"),
         F.sort_array(F.collect_set(hit))["_value"].alias(into),
     )
     return regrouped.select(*key, "_row.*", into)

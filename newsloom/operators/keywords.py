@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import words
-from newsloom.operators.joins import broadcast_if_small, lookup, lookup_elements, rows_if_few
+from newsloom.operators.joins import broadcast_if_small, lookup_elements, rows_if_few, split_lookup
 from newsloom.operators.ordering import with_position
 from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize
@@ -97,9 +97,9 @@ def index_vocabulary(vocabulary: DataFrame) -> DataFrame:
     return placed.withColumn("term_index", F.col("term_index") - 1)
 
 
-def score_terms(items: DataFrame, stop_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def score_terms(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``term_counts`` with the vocabulary's columns and ``score``: tf * idf, null if unknown."""
-    known = lookup(term_counts(items, stop_words), broadcast_if_small(vocabulary), "term")
+    known = split_lookup(counts, vocabulary, "term", frequency="items")
     return known.withColumn("score", F.col("tf") * F.col("idf"))
 
 
@@ -109,12 +109,12 @@ def top_terms(items: DataFrame, stop_words: DataFrame, limit: int = 5) -> DataFr
     The vocabulary is written first. Spark then knows its size, and while it can be broadcast the
     terms are scored and ranked where their item already is. A window spans one summary's terms.
     """
-    vocabulary = materialize(fit_vocabulary(items, stop_words).select("term", "idf"), "vocabulary")
+    vocabulary = materialize(fit_vocabulary(items, stop_words), "vocabulary")
     by_score = Window.partitionBy(*BY_ITEM).orderBy(F.desc("millionths"), "term")
     all_terms = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     norm = F.sqrt(F.sum(F.col("score") * F.col("score")).over(all_terms))
     ranked = (
-        score_terms(items, stop_words, vocabulary)
+        score_terms(term_counts(items, stop_words), vocabulary)
         .withColumn("millionths", F.rint(F.col("score") * 1e6))
         .select(
             *ITEM_KEY,

@@ -107,5 +107,6 @@ def _join_cuts(sliced: DataFrame, cuts: DataFrame, group: Sequence[str]) -> Data
 
     A cut divides at most one group, so the broadcast ``cuts`` has at most two rows per slice.
     """
-    one_per_task = sliced.repartitionById(part_count(sliced), _SLICE)
-    return lookup(one_per_task, F.broadcast(cuts), [*group, _SLICE])
+    slices = part_count(sliced)
+    cuts = cuts if slices > 1 else cuts.limit(0)
+    return lookup(sliced.repartitionById(slices, _SLICE), F.broadcast(cuts), [*group, _SLICE])

@@ -78,8 +78,8 @@ def keywords_tfidf_top(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known people, organisations and places of each record, as fact rows list them."""
     data = Dataset(spark, data_dir)
-    records = record_summaries(data.read("feed_records"))
-    return entities.with_entities(records, _RECORD_KEY, data.read("gazetteer")).select(
+    rows = row_summaries(data.read("feed_records"))
+    return entities.with_entities(rows, _RECORD_KEY, data.read("gazetteer")).select(
         "record_no",
         join_list(F.col("names"), NO_ENTITIES).alias("entities"),
         F.size("names").alias("entity_count"),

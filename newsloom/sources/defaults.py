@@ -32,7 +32,7 @@ class Defaults(Tables):
         self.overrides = overrides
 
     def read(self, name: str) -> DataFrame:
-        if self.overrides and Location(self.spark, f"{self.overrides}/{name}.parquet").exists():
+        if self.overrides and Location(self.spark, self.overrides).holds(f"{name}.parquet"):
             return Dataset(self.spark, self.overrides).read(name)
         rows = _built_in_rows(name)
         schema = INPUT_TABLES[name]

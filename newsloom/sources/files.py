@@ -12,7 +12,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -23,6 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():

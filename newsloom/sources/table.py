@@ -41,8 +41,8 @@ class Commit(NamedTuple):
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 class Table:
@@ -99,6 +99,8 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add the rows whose key the table does not hold yet."""
+        if not self.exists():
+            return self.append(rows)
         held = self.read().select(*self.key).alias("stored")
         return self.append(rows.alias("other").join(held, self._same_key(), "left_anti"))
 

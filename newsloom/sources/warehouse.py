@@ -80,7 +80,7 @@ class Warehouse(Tables):
 
     def exists(self) -> bool:
         """Whether a job has written any table of the star schema here."""
-        return not STAR_TABLES.keys().isdisjoint(Location(self.spark, self.folder).names())
+        return any(map(Location(self.spark, self.folder).holds, STAR_TABLES))
 
     def table(self, name: str) -> Table:
         schema = STAR_TABLES[name]

@@ -22,7 +22,7 @@ from newsloom.operators.facts import (
 )
 from newsloom.operators.folding import fold, item_summaries
 from newsloom.operators.topics import with_topic
-from newsloom.operators.versions import PULL_ORDER, distinct_records, latest_items, superseding
+from newsloom.operators.versions import PULL_ORDER, latest_items, superseding
 from newsloom.schemas import BY_ITEM, DATE, FACT_BODY, ITEM_KEY, LONG, TEXT, UTC, struct_of
 from newsloom.sources.warehouse import QUARANTINE, QUARANTINE_KEY, Tables
 from newsloom.sources.workspace import staged
@@ -56,8 +56,7 @@ class LiveFacts(RecordStreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, in part or whole, changes nothing."""
         settings = self.settings
-        records = distinct_records(batch, "feed", *FACT_FIELDS)
-        resolved = resolve_keys(records, ["record_no"], settings.topic_rules, self.dimensions)
+        resolved = resolve_keys(batch, ["record_no"], settings.topic_rules, self.dimensions)
         with staged(resolved, "batch") as resolved:
             carried = [name for name in resolved.columns if name not in ITEM_KEY]
             winners = (
@@ -68,7 +67,7 @@ class LiveFacts(RecordStreamJob):
             together(
                 self.spark,
                 lambda: self.facts.upsert(winners, batch_tag(batch_id)),
-                lambda: self.quarantine.append_missing(rejected(resolved)),
+                lambda: self.quarantine.append_missing(rejected(resolved).distinct()),
             )
 
 

@@ -97,6 +97,7 @@ def warehouse(spark, awkward, tmp_path):
 def as_on_a_cluster(spark, monkeypatch):
     """Treat every table as too large to broadcast, to inline, or to fit one partition."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_COMMON_KEYS", 3)
     monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 0)
     monkeypatch.setattr(topics, "MAX_INLINE_RULES", 0)
     monkeypatch.setattr(keywords, "MAX_INLINE_STOP_WORDS", 0)
