@@ -31,18 +31,30 @@ def top_by_month(facts: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.select("month_start", "entity_type", "rank_no", "name", "items")
 
 
-def cooccurrence(facts: DataFrame, min_items: int = 2) -> DataFrame:
-    """Entities that several items name together, and the ``lift`` of that over chance."""
+def cooccurrence(facts: DataFrame) -> DataFrame:
+    """Entities that two or more items name together, and the ``lift`` of that over chance.
+
+    One id can gather a list of any length. Since a pair needs a second item, the longest list forms
+    no pairs of its own, and only adds to those that the other items have.
+    """
     held = materialize(_entities_per_item(facts), "entities")
-    holders = held.select(F.explode("held").alias("entity")).groupBy("entity").count()
+    by_length = F.struct(F.size("held"), *ITEM_KEY)
+    held = held.withColumn("is_longest", by_length == held.agg(F.max(by_length)).scalar())
+    holders = (
+        held.withColumn("entity", F.explode("held"))
+        .groupBy("entity")
+        .agg(F.count("*"), F.bool_or("is_longest"))
+    )
     all_items = held.agg(F.count("*")).scalar()
     expected = F.col("items_a").cast("double") * F.col("items_b")
     return (
-        pair_counts(held, "held")
-        .toDF("entity_a", "entity_b", "items_both")
-        .where(F.col("items_both") >= min_items)
-        .transform(lookup, holders.toDF("entity_a", "items_a"), "entity_a")
-        .transform(lookup, holders.toDF("entity_b", "items_b"), "entity_b")
+        pair_counts(held.where(~F.col("is_longest")), "held")
+        .toDF("entity_a", "entity_b", "weight")
+        .transform(lookup, holders.toDF("entity_a", "items_a", "has_a"), "entity_a")
+        .transform(lookup, holders.toDF("entity_b", "items_b", "has_b"), "entity_b")
+        .withColumn("items_both", F.col("weight") + (F.col("has_a") & F.col("has_b")).cast("int"))
+        .where(F.col("items_both") > 1)
+        .select("entity_a", "entity_b", "items_both", "items_a", "items_b")
         .withColumn("lift", F.col("items_both").cast("double") * all_items / expected)
     )
 
@@ -65,5 +77,4 @@ def _entities_per_item(facts: DataFrame) -> DataFrame:
         facts.withColumn("entity", F.explode_outer(_entities()))
         .groupBy(*BY_ITEM)
         .agg(F.sort_array(F.collect_set("entity")).alias("held"))
-        .select("held")
     )

@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(args: Arguments) -> None:
     """Load a landing folder into a warehouse, which is created if it does not exist."""
-    spark = open_session()
+    spark = open_session(web_ui=args.web_ui)
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
     if not landing.location.exists():
         raise SystemExit(f"there is no landing folder {args.landing}")
@@ -57,7 +57,7 @@ def _load(args: Arguments) -> None:
 
 def _release(args: Arguments) -> None:
     """Load the quarantined items whose topic and source are known by now."""
-    spark = open_session()
+    spark = open_session(web_ui=args.web_ui)
     warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.exists():
         raise SystemExit(f"there is no warehouse in {args.warehouse}")
@@ -76,24 +76,24 @@ def _run(args: Arguments) -> None:
     if query is None:
         raise SystemExit(f"there is no query {args.query}; see 'newsloom list'")
     options = _query_options(query, args.options)
-    _deliver(query(open_session(), args.data_dir, **options), args)
+    _deliver(query(open_session(web_ui=args.web_ui), args.data_dir, **options), args)
 
 
 def _sql(args: Arguments) -> None:
     """Run a Spark SQL statement on the five tables of the star schema."""
-    spark = open_session()
+    spark = open_session(web_ui=args.web_ui)
     open_tables(spark, args.data_dir).create_views()
     _deliver(spark.sql(args.statement), args)
 
 
 def _show(args: Arguments) -> None:
     """Print a table that a query has published, such as a model's quality report."""
-    _deliver(read_published(open_session(), args.table), args)
+    _deliver(read_published(open_session(web_ui=args.web_ui), args.table), args)
 
 
 def _export(args: Arguments) -> None:
     """Append to a SQL database the dimension and fact rows that it lacks."""
-    spark = open_session()
+    spark = open_session(web_ui=args.web_ui)
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(spark, args.url, properties, args.connections, args.length_factor)
     if args.create_tables:
@@ -135,6 +135,7 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description=__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="turn on Spark's web interface")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *shared) -> argparse.ArgumentParser:

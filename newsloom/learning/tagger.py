@@ -131,8 +131,8 @@ def _views(words: pa.Array) -> pa.Array:
 
 
 def _can_be_listed(found: Column) -> Column:
-    """A comma inside a name would split it in two in the list column."""
-    return found["entity_type"].isin(*ENTITY_TYPES) & ~found["name"].contains(",")
+    """A name starts and ends with a word, and holds no comma, which would split it in a list."""
+    return found["entity_type"].isin(*ENTITY_TYPES) & found["name"].rlike(r"\A\w(?:[^,]*\w)?\z")
 
 
 def _spans(tags: str) -> Column:

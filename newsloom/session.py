@@ -16,9 +16,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def open_session(name: str = "newsloom") -> SparkSession:
-    """Get or create a session with the recommended settings."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+def open_session(name: str = "newsloom", web_ui: bool = False) -> SparkSession:
+    """Get or create a session with the recommended settings. It serves no pages unless asked."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", web_ui)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     _set_missing(spark, RECOMMENDED_SETTINGS)
     return spark
 
