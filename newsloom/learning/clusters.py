@@ -76,7 +76,11 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_no``. A run that leaves a cluster empty is started anew."""
+    """Add ``cluster_no``.
+
+    On text, random starting points give even clusters, where k-means|| gives one huge cluster and
+    some tiny ones. But they can be copies, so k-means|| takes over if a cluster stays empty.
+    """
     if vectors.isEmpty():
         return vectors.withColumn("cluster_no", F.lit(0))
     # The block solver is slow on sparse vectors, and fails on fewer distinct ones than clusters.
@@ -84,8 +88,11 @@ def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
         k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row", predictionCol="cluster_no"
     )
     for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+        is_first = seed == 0
+        k_means.setParams(seed=seed, initMode="random" if is_first else "k-means||")
+        model = k_means.fit(vectors)
+        wanted = clusters if is_first else len(model.clusterCenters())
+        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     return model.transform(vectors)
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.learning.neighbours import NeighbourSearch
 from newsloom.operators.joins import lookup, salted_lookup
 from newsloom.operators.keywords import fit_vocabulary, score_terms, term_counts
-from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.operators.ordering import top_per_group
 from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize

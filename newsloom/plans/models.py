@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import capitalised_runs, join_list
 from newsloom.learning import clusters, related, tagger, title_topics, word_contexts
+from newsloom.learning.neighbours import NeighbourSearch
 from newsloom.operators.entities import gazetteer_agreement
 from newsloom.operators.folding import item_summaries, record_summaries
-from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.operators.topics import with_topic
 from newsloom.schemas import BY_ITEM, NO_ENTITIES
 from newsloom.sources.table import publish

@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from newsloom.learning.neighbours import NeighbourSearch
 from newsloom.learning.related import related_items
 from newsloom.operators.folding import item_summaries
-from newsloom.operators.neighbours import NeighbourSearch
 from newsloom.plans import models
 from newsloom.plans.common_sql import ITEMS
 from newsloom.sources.warehouse import Dataset

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from newsloom.schemas import LONG, TEXT, struct_of
 from newsloom.sources import table as table_module
 from newsloom.sources.table import Table
-from newsloom.sources.workspace import materialize, staged
+from newsloom.sources.workspace import materialize, shared_folder, staged
 from tests.support import tuples
 
 SCHEMA = struct_of(id=LONG, value=TEXT)
@@ -76,3 +78,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark, shared_dir):
         assert list(shared_dir.glob("*/passing-*"))
     assert not list(shared_dir.glob("*/passing-*"))
     assert kept.count() == 3
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -65,6 +65,14 @@ def test_items_lie_nearest_to_their_own_cluster(spark, data_dir, tmp_path):
     assert sum(misplaced) <= 0.05 * len(members)
 
 
+def test_mass_reprints_share_a_cluster_and_leave_none_empty(spark, tmp_path):
+    summaries = [f"w{n} w{n % 7} w{n % 11}" for n in range(110)] + ["same words"] * 900
+    records = [record(n, n, summary) for n, summary in enumerate(summaries)]
+    found = models.cluster_unclassified_items(spark, write_tables(tmp_path, feed_records=records))
+    labels = [label for _, label in tuples(found, "id", "cluster_no")]
+    assert set(labels) == set(range(8)) and len(set(labels[110:])) == 1
+
+
 def test_words_used_like_a_rule_term_are_suggested_for_its_topic(spark, tmp_path):
     """'booster' and 'relay' never meet the terms of their topics, but share their neighbours."""
     draw = random.Random(6)
