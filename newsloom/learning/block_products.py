@@ -1,4 +1,4 @@
-"""The step of the neighbour search that runs inside tasks: multiplying one bounded block."""
+"""The steps of the neighbour search that run inside tasks, each on one bounded block."""
 
 from __future__ import annotations
 
@@ -23,8 +23,17 @@ class _Entries(NamedTuple):
         return _Entries(self.rows[which], self.columns[which], self.weights[which])
 
 
+def remaining_lengths(vectors: pa.Array) -> pa.Array:
+    """For each place in each list of weights, the Euclidean length of the list from there on."""
+    offsets = np.append(0, vectors.value_lengths().to_numpy().cumsum())
+    running = np.append(0, np.cumsum(vectors.flatten().to_numpy() ** 2))
+    remaining = running[offsets[1:]].repeat(np.diff(offsets)) - running[:-1]
+    return pa.ListArray.from_arrays(offsets, np.sqrt(remaining))
+
+
 def best_partners(block: pa.Table, limit: int, floor: float) -> pa.Table:
     """For each vector that asks, the best of the vectors that answer."""
+    block = block.take(np.argsort(-pc.list_value_length(block["terms"]).to_numpy()))
     keys, terms = block["key"].combine_chunks(), block["terms"].combine_chunks()
     asks, answers = block["asks"].to_numpy(), block["answers"].to_numpy()
     entries = _Entries(
@@ -32,7 +41,7 @@ def best_partners(block: pa.Table, limit: int, floor: float) -> pa.Table:
         terms.flatten().dictionary_encode().indices.to_numpy(),
         pc.list_flatten(block["weights"]).to_numpy(),
     )
-    # A vector can be in a packed block under several terms, and must answer only once.
+    # A vector can be in a packed block under several terms, and only its longest copy counts.
     identity = keys.dictionary_encode().indices.to_numpy()
     is_first_copy = np.zeros(len(keys), bool)
     is_first_copy[np.unique(2 * identity + asks, return_index=True)[1]] = True

@@ -1,12 +1,13 @@
-"""Nearest neighbours among sparse vectors, by dot product.
+"""Exact nearest neighbours among sparse vectors, by dot product.
 
-Each vector is filed under its heaviest terms and meets only the vectors filed with it. Pairs never
-become rows: a task multiplies one block of vectors and passes on just the best few of each.
+A vector's ``reach`` at a term is the length it has left from that term on, rarest terms first. If a
+term is the rarest that two vectors share, their product is at most that of their reaches there; see
+Anastasiu and Karypis, "L2AP" (2014). So a vector is filed only under the terms at which its reach
+is still enough, and meets only the vectors filed with it.
 
-A crowded term is cut into tiles, most promising vectors first. All meet the first tile; after that,
-a vector meets only tiles that could beat the partners it has by then. The bound is that of prefix
-filtering: if a term is the rarest that two vectors share, their product is at most that of their
-``reach``, the length each has left from that term on. See Anastasiu and Karypis, "L2AP" (2014).
+Pairs never become rows: a task multiplies one block of vectors and passes on the best few of each.
+A crowded term is cut into tiles, longest reach first. All meet the first tile; after that, a vector
+meets only tiles that could beat the partners it has by then.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.learning.block_products import best_partners
+from newsloom.learning.block_products import best_partners, remaining_lengths
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group, with_position
 from newsloom.sources.workspace import materialize
@@ -25,20 +26,20 @@ from newsloom.sources.workspace import materialize
 # Uncrowded terms share blocks of about this many vectors, which spreads the cost of a block.
 _PACKED_BLOCK = 256
 
-_ROUNDING = 1e-12
+_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds each vector's best ``limit`` partners with a product of at least ``floor``.
 
-    Products are always exact. A partner can be missed only where what two vectors share is not
-    among the ``leading_terms`` of both; with as many as the longest vector has, none is missed.
+    No partner is missed. A corpus too large for that can set ``leading_terms``, to file each vector
+    under no more than its heaviest few terms; products are then still exact, but some pairs unseen.
     """
 
     limit: int = 5
     floor: float = 0.5
-    leading_terms: int = 5
+    leading_terms: int = 0
     tile_size: int = 1024
 
     def run(self, vectors: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ class NeighbourSearch:
         ``vectors`` has a unique integer ``key``, the parallel arrays ``terms`` (rarest first) and
         ``weights``, and their Euclidean ``length``, which is at most 1.
         """
-        filed = materialize(self._with_filings(vectors), "filed")
-        postings = filed.select("key", "terms", "weights", "length", F.inline("filings"))
+        postings = self._postings(vectors)
         sizes = materialize(postings.groupBy("term").count(), "term-sizes")
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
         crowded = sizes.where(F.col("count") > self.tile_size).select("term")
@@ -64,22 +64,25 @@ class NeighbourSearch:
             found = self._search_crowded(postings.join(crowded, "term", "left_semi"), found)
         return self._best(found).drop("rank_no")
 
-    def _with_filings(self, vectors: DataFrame) -> DataFrame:
-        """Add the (term, reach) under which each vector is filed."""
-        by_weight = F.transform("weights", lambda w, i: F.struct(-w, i.alias("index")))
-        leading = F.sort_array(F.slice(F.sort_array(by_weight)["index"], 1, self.leading_terms))
-
-        def filing(index: Column, place: Column) -> Column:
-            left = F.aggregate(
-                F.slice("leading", 1, place),
-                F.pow("length", 2),
-                lambda square, rarer: square - F.pow(F.get("weights", rarer), 2),
-            )
-            return F.struct(F.get("terms", index).alias("term"), F.sqrt(F.abs(left)).alias("reach"))
-
-        filings = F.filter(F.transform("leading", filing), lambda f: f["reach"] >= self._lowest)
-        with_leading = vectors.withColumn("leading", leading)
-        return with_leading.select("key", "terms", "weights", "length", filings.alias("filings"))
+    def _postings(self, vectors: DataFrame) -> DataFrame:
+        """Each vector once per ``term`` that it is filed under, with its ``reach`` there."""
+        reaches = F.arrow_udf(remaining_lengths, "array<double>")("weights").alias("reaches")
+        filed = materialize(vectors.select("key", "terms", "weights", "length", reaches), "filed")
+        index = F.col("index")
+        postings = (
+            filed.select("*", F.posexplode("reaches").alias("index", "reach"))
+            .where(F.col("reach") >= self._lowest)
+            .withColumn("term", F.get("terms", index))
+        )
+        if self.leading_terms:
+            heaviest = F.slice(F.sort_array("weights", asc=False), 1, self.leading_terms)
+            postings = postings.where(F.get("weights", index) >= F.array_min(heaviest))
+        else:
+            # Rarer terms need not travel along. A pair that shares one also meets there, and the
+            # greatest product found for a pair is its true one.
+            rest = {name: F.slice(name, index + 1, F.size(name)) for name in ("terms", "weights")}
+            postings = postings.withColumns(rest)
+        return postings.drop("reaches", "index")
 
     @property
     def _lowest(self) -> float:

@@ -92,12 +92,11 @@ def related_items(
     data_dir: str,
     limit: int = 5,
     min_similarity: float = 0.5,
-    leading_terms: int = 5,
+    leading_terms: int = 0,
 ) -> DataFrame:
     """For each item, the items of any feed with the most similar summaries.
 
-    Two items meet if a term is among the heaviest ``leading_terms`` of both. With as many as the
-    longest summary has, the search is exhaustive.
+    The search is exact unless ``leading_terms`` restricts it to each item's heaviest few terms.
     """
     data = Dataset(spark, data_dir)
     items = item_summaries(data.read("feed_records"))
