@@ -1 +1 @@
-"""Models fitted on the corpus: names, topics from titles, new subjects and new rule terms."""
+"""Learning from the corpus: names, topics from titles, related items, subjects and rule terms."""

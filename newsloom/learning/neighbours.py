@@ -89,6 +89,7 @@ class NeighbourSearch:
         return self.floor - _ROUNDING
 
     def _search_crowded(self, postings: DataFrame, found: DataFrame) -> DataFrame:
+        """Add to ``found`` the partners under crowded terms: the first tile, then hopeful ones."""
         placed = with_position(postings, ["term"], [F.desc("reach"), "key"], "place")
         tile = F.expr(f"(place - 1) div {self.tile_size:d}")
         tiled = materialize(placed.withColumn("tile", tile).drop("place"), "tiles")
@@ -119,6 +120,7 @@ class NeighbourSearch:
         return self._compare(both.withColumn("answers", ~F.col("asks")), "term", "tile", "host")
 
     def _compare(self, rows: DataFrame, *block: str) -> DataFrame:
+        """Within each block, the best partners of rows that ask among the rows that answer."""
         limit, floor = self.limit, self._lowest
 
         def best_in_block(vectors: pa.Table) -> pa.Table:
@@ -130,6 +132,7 @@ class NeighbourSearch:
         )
 
     def _best(self, found: DataFrame) -> DataFrame:
+        """Each pair once, and of each vector's pairs the best, with their ``rank_no``."""
         once = (
             found.repartition("key")
             .groupBy("key", "other")

@@ -19,7 +19,7 @@ from newsloom.sources.table import Table
 
 MODEL = struct_of(slot=TEXT, cue=TEXT, tag=TEXT, uses=LONG)
 
-# The model is broadcast, so it keeps only this many counts. Rarer words are judged by their shape.
+# The model is broadcast, so it keeps only this many counts. Rarer words are tagged by their shape.
 MAX_MODEL_ROWS = 200_000
 
 # A numbered 'B-' tag and the 'I-' tags of its type that follow it.

@@ -63,12 +63,15 @@ class Table:
         self._markers = self.location / "_commits"
 
     def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
         return [Commit.from_name(name) for name in self._markers.names()]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.commits())
 
     def has_write(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
         return any(commit.tag == tag for commit in self.commits())
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -82,6 +85,7 @@ class Table:
         if len(scans) <= 1:
             return scans[0] if scans else empty_table(self.spark, self.schema)
 
+        # Each upsert opens a layer, and hides its keys in all layers below.
         rows = _stack(scans).alias("stored")
         upserted = _stack([self._scan(layer[0].folder) for layer in layers[1:]], first_layer=1)
         last_upsert = upserted.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))

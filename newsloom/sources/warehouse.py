@@ -83,6 +83,7 @@ class Warehouse(Tables):
         return any(map(Location(self.spark, self.folder).holds, STAR_TABLES))
 
     def table(self, name: str) -> Table:
+        """A dimension or fact table for writing, keyed by its first column."""
         schema = STAR_TABLES[name]
         return Table(self.spark, f"{self.folder}/{name}", schema, key=schema.names[:1])
 
@@ -91,6 +92,7 @@ class Warehouse(Tables):
 
     @property
     def quarantine(self) -> Table:
+        """The files and records that loads left out, each with its reason."""
         return Table(self.spark, f"{self.folder}/quarantine", QUARANTINE, QUARANTINE_KEY)
 
 

@@ -74,6 +74,7 @@ class StreamJob(ABC):
             self.start(stream, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+        """A table in the job's folder."""
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
 
