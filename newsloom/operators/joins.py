@@ -21,7 +21,7 @@ _MAX_SALTED_KEYS = 1_000
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a dimension or word list for broadcast if it is known to fit; else it is shuffled."""
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(
@@ -47,7 +47,7 @@ def salted_lookup(
     Unless the table is small enough to broadcast, a first pass over ``rows`` sketches the commonest
     keys. Those that would crowd a task are dealt out over salts, and their table rows are repeated.
     """
-    if _is_small(table):
+    if is_small(table):
         return lookup(rows, F.broadcast(table), on, how)
     key = F.xxhash64(*_names(on))
     slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -72,7 +72,7 @@ def split_lookup(rows: DataFrame, table: DataFrame, on: str, frequency: str) ->
     The commonest keys, which most rows have, are looked up in a broadcast. Only the other rows take
     part in a shuffled join, and none of their keys is hot.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), on, "left")
     commonest = table.orderBy(F.desc(frequency), on).limit(MAX_COMMON_KEYS)
     common = broadcast_if_small(materialize(commonest, "common-keys"))
@@ -111,7 +111,7 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the optimizer's size for a table is within the limit. An unknown size is not."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= MAX_BROADCAST_BYTES
