@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
@@ -57,7 +57,12 @@ def dealt(keys: np.ndarray, buckets: int, **arrays: np.ndarray) -> dict[str, pa.
     order = np.argsort(bucket, kind="stable")
     present, sizes = np.unique(bucket[order], return_counts=True)
     columns = {name: packed(values[order], offsets_of(sizes)) for name, values in arrays.items()}
-    return {"bucket": pa.array(present, pa.int64()), **columns}
+    return {"bucket": pa.array(present, pa.int32()), **columns}
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by ``bucket`` with a task for each, where hashing would give some tasks several."""
+    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
 
 
 def sum_over_partitions(
