@@ -2,16 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import recipe
 from newsloom.llm.decontamination import find_contamination
 from newsloom.llm.exact_dedup import exact_duplicate_groups
+from newsloom.llm.html_extraction import extract_main_text
+from newsloom.llm.language_model import train_and_score
 from newsloom.llm.mixing import LEVELS, mix_sources
+from newsloom.llm.quality import THRESHOLD, QualityModel
 from newsloom.llm.recipe import read_table
 from newsloom.llm.simhash import near_duplicate_groups
 from newsloom.llm.substring_dedup import remove_repeated_passages
+from newsloom.llm.token_files import read_token_files, write_token_files
+from newsloom.llm.warc import archive_pages, describe_archive
+from newsloom.sources.workspace import output_folder
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC records, repeats as revisits, and describe them as read back."""
+    folder = output_folder(spark, out_dir, "archive")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return describe_archive(spark, folder)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, without what surrounds it."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, by a model that never sees the labels of a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(one_in=4)
+    model = QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its log10 probability, by models that never see a seventh of them."""
+    model, scores = train_and_score(read_table(spark, data_dir, "documents"), ~_held_out(one_in=7))
+    return scores.select(
+        "doc_id",
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +83,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("domain", recipe.domain())
     draws = mix_sources(docs, recipe.REPEATING_MIX)
     return draws.select("doc_id", *LEVELS, "epoch", "n_tokens", "tokens_taken")
+
+
+def token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids, and describe each as read back."""
+    return encode_and_verify(read_table(spark, data_dir, "documents"), out_dir)
+
+
+def encode_and_verify(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write token files, and decode them into each document's place, length and checksum."""
+    folder = output_folder(docs.sparkSession, out_dir, "tokens")
+    write_token_files(docs, folder, recipe.tokenizer_path())
+    stored = read_token_files(docs.sparkSession, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out(one_in: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 2
