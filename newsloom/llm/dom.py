@@ -179,9 +179,9 @@ class _TreeBuilder(HTMLParser):
             self._close_from(block.block_at)
 
     def _close_from(self, at: int) -> None:
-        if self._stack[-1].block_at >= at:
-            self.end_text()
         while len(self._stack) > at:
+            if self._stack[-1].block_at == len(self._stack) - 1 and not self._stack[-1].unread:
+                self.end_text()
             self._open_tags[self._stack.pop().tag] -= 1
 
 

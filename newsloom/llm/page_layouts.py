@@ -39,7 +39,8 @@ def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Site:
     def __init__(self, random: Random):
         self._random = random
-        self._semantic = random.choice([0, 0, 0.6, 1, 1])
+        self._in_a_table = self._chance(0.08)
+        self._semantic = 0 if self._in_a_table else random.choice([0, 0, 0.6, 1, 1])
         self._named = random.choice([0, 0.6, 1, 1])
         self._clutter = random.uniform(0.15, 0.8)
         self._main_text: list[str] = []
@@ -52,11 +53,11 @@ class _Site:
         columns = [self._perhaps(0.5, "main", column), self._some(self._sidebar)]
         self._random.shuffle(columns)
         middle = self._perhaps(0.4, "wrapper", "".join(columns))
-        if self._chance(0.08):
-            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
         top = self._some(self._notice, self._header, self._menu, self._advert)
         bottom = self._some(self._menu, self._notice) + self._footer() * self._chance(0.85)
         body = self._perhaps(0.4, "wrapper", top + middle + bottom)
+        if self._in_a_table:
+            body = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>".format(top, *columns, bottom)
         if self._chance(0.04):
             body = f"<form><input type=hidden>{body}</form>"
         return f"<html><body>{body}</body></html>", "\n\n".join(self._main_text)
@@ -73,7 +74,7 @@ class _Site:
         body += self._comments() if comments_inside else ""
         if self._chance(0.1):
             return title + self._part("article", body)
-        return self._perhaps(0.92, "article", title + body)
+        return self._perhaps(0.4 if self._in_a_table else 0.94, "article", title + body)
 
     def _section(self) -> str:
         longest = self._random.choice([3, 25, 60, 60, 150, 600])
@@ -112,7 +113,8 @@ class _Site:
         return self._part("header", name + self._some(self._menu, self._form, lambda: self._prose(12)))
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(self._menu, self._prose) + self._prose())
+        lines = self._some(self._menu, self._prose, lambda: self._link(2)) + self._prose()
+        return self._perhaps(0.4 if self._in_a_table else 1, "footer", lines)
 
     def _sidebar(self) -> str:
         def teasers() -> str:
