@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +23,18 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
-def read_warc(spark: SparkSession, path: str, fields: Sequence[str] = (), **options) -> DataFrame:
-    """The records of the archives at or below a path; ``warc_source`` lists columns and options."""
+def read_warc(
+    spark: SparkSession, path: str, where: Column | None = None, **options: object
+) -> DataFrame:
+    """The records at or below a path that meet ``where``; see ``warc_source`` for the options.
+
+    Conditions on headers in ``where`` are pushed into the scan. Later filters are kept out of it, so
+    that the result is safe to use in several queries.
+    """
     _register(spark)
-    reader = spark.read.format(WarcSource.name()).options(fields=",".join(fields), **options)
-    return reader.load(Location(spark, path).uri)
+    records = spark.read.format(WarcSource.name()).options(**options).load(Location(spark, path).uri)
+    records = records if where is None else records.where(where)
+    return records.where(F.monotonically_increasing_id() >= 0)
 
 
 def archive_pages(
@@ -87,22 +93,17 @@ def describe_archive(spark: SparkSession, folder: str) -> DataFrame:
     and a revisit gets those of the response that its header names.
     """
     page_id = F.col("warc_page_id").cast("long").alias("page_id")
-    responses = (
-        read_warc(spark, folder, [PAGE_ID])
-        .where(F.col("record_type") == "response")
-        .select(
-            page_id,
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha1("payload").alias("payload_digest"),
-            "record_type",
-            "record_id",
-        )
+    kind = F.col("record_type")
+    responses = read_warc(spark, folder, kind == "response", fields=PAGE_ID).select(
+        page_id,
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        kind,
+        "record_id",
     )
     responses = materialize(responses, "responses")
-    revisits = (
-        read_warc(spark, folder, [PAGE_ID], payloads=False)
-        .where(F.col("record_type") == "revisit")
-        .select(page_id, "record_type", F.col("refers_to").alias("record_id"))
+    revisits = read_warc(spark, folder, kind == "revisit", fields=PAGE_ID, payloads=False).select(
+        page_id, kind, F.col("refers_to").alias("record_id")
     )
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = lookup(revisits, originals, "record_id")

@@ -71,7 +71,10 @@ def _open_member(file: io.BufferedReader, end: int) -> Record:
     headers = _parse_headers(head)
 
     def read_block() -> bytes:
-        return _whole_block(begun + inflater.decompress(file.read(end - file.tell())), headers)
+        rest = inflater.decompress(file.read(end - file.tell()))
+        if not inflater.eof:
+            raise ValueError("a gzip member is shorter than its content")
+        return _whole_block(begun + rest, headers)
 
     return Record(headers, read_block)
 

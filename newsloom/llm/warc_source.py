@@ -2,7 +2,9 @@
 
 Reading plans partitions of about ``partitionBytes`` from the files, tests pushed predicates on each
 record's headers, and decodes only the blocks of records that pass. ``payloads=false`` decodes none.
-``fields=Name,...`` adds further headers as columns, on which predicates are pushed as well.
+``fields=Name,...`` adds further headers as columns, on which predicates are pushed as well. Spark 4.1
+keeps the predicates last pushed into a loaded DataFrame for all its uses, so load anew for each
+query, or go through ``warc.read_warc``.
 
 Writing makes one ``.warc.gz`` per task and commits by a manifest, which lists the files of the
 attempts that succeeded, with the offsets at which they can be split.
