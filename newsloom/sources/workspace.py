@@ -9,12 +9,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from newsloom.sources.files import Location, OwnFolder
 
+_scratch_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
@@ -38,12 +40,38 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen or work_folder(spark, purpose).uri
 
 
-def materialize(rows: DataFrame, purpose: str, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``rows`` once and keep them readable until the application ends."""
-    folder = work_folder(rows.sparkSession, purpose)
-    stored = _write_and_read(rows, folder, read_as or rows.schema)
-    folder.remove_at_exit()
-    return stored
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, and keep them until the ``scratch`` block or the application ends."""
+    return _keep(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Free all that is materialized inside a ``with`` block, such as one batch of a stream."""
+    made: list[OwnFolder] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+class Iterate:
+    """The state of a loop, of which only the newest version takes up space."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Compute the next state, which may read the last one, and then free the last one."""
+        last, self._folder = self._folder, work_folder(rows.sparkSession, self._purpose)
+        stored = _keep(rows, self._folder)
+        if last:
+            last.remove()
+        return stored
 
 
 def part_count(stored: DataFrame) -> int:
@@ -56,11 +84,21 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside a ``with`` block, and free the space after."""
     folder = work_folder(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, folder, rows.schema)
+        yield _write_and_read(rows, folder)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: Location, schema: StructType) -> DataFrame:
+def _keep(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    made = _scratch_folders.get()
+    if made is not None:
+        made.append(folder)
+    stored = _write_and_read(rows, folder)
+    if made is None:
+        folder.remove_at_exit()
+    return stored
+
+
+def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(schema).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
