@@ -9,7 +9,7 @@ from newsloom.functions import json_values
 from newsloom.functions.text import digest
 from newsloom.operators.joins import salted_lookup
 from newsloom.operators.ordering import with_running_total
-from newsloom.operators.pages import page_elements
+from newsloom.operators.pages import with_elements
 from newsloom.schemas import RECORD
 from newsloom.sources.workspace import materialize
 
@@ -17,13 +17,13 @@ from newsloom.sources.workspace import materialize
 def page_counts(pages: DataFrame) -> DataFrame:
     """Per file: its status, its records, the feed's running total, and repeats of body or name."""
     files = materialize(
-        pages.select(
+        with_elements(pages).select(
             "file_id",
             "feed",
             "file_name",
             "landed_at",
             digest(F.col("body")).alias("body"),
-            F.array_size(page_elements()).cast("long").alias("size"),
+            F.array_size("elements").cast("long").alias("size"),
         ),
         "files",
     )
@@ -58,7 +58,8 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     declared = F.lit(RECORD.names)
     fields = F.col("fields")
     records = (
-        pages.select("feed", "landed_at", F.explode(page_elements()).alias("value"))
+        with_elements(pages)
+        .select("feed", "landed_at", F.explode_outer("elements").alias("value"))
         .where(json_values.is_object(F.col("value")))
         .select("feed", "landed_at", json_values.members(F.col("value")).alias("fields"))
     )
@@ -80,9 +81,11 @@ def missed_days(pages: DataFrame) -> DataFrame:
     A feed is watched from its first file to the last file of any feed, so one that has fallen
     silent shows too. The windows span one row per day.
     """
-    has_records = F.coalesce(F.array_size(page_elements()) > 0, F.lit(False))
-    days = pages.groupBy("feed", F.col("landed_at").cast("date").alias("day")).agg(
-        F.bool_or(has_records).alias("delivered"), F.count("*").alias("files")
+    has_records = F.coalesce(F.exists("elements", json_values.is_object), F.lit(False))
+    days = (
+        with_elements(pages)
+        .groupBy("feed", F.col("landed_at").cast("date").alias("day"))
+        .agg(F.bool_or(has_records).alias("delivered"), F.count("*").alias("files"))
     )
     final_day = pages.agg(F.max("landed_at").cast("date")).scalar()
     of_feed = Window.partitionBy("feed")

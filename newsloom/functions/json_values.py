@@ -7,14 +7,12 @@ field become null without touching its neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from newsloom.functions.timestamps import parse_utc
-from newsloom.schemas import BOOLEAN, LONG, UTC
-
-_END_MARK = "end of document"
+from newsloom.schemas import BOOLEAN, LONG, TEXT, UTC
 
 _OWN_FORMAT = {
     "ignoreNullFields": "false",
@@ -22,19 +20,27 @@ _OWN_FORMAT = {
 }
 
 
-def parse_document(body: Column) -> Column:
-    """The JSON value that makes up the whole of ``body``, or null if there is none.
+def with_document(rows: DataFrame, body: str = "body", into: str = "document") -> DataFrame:
+    """Add the JSON value that makes up the whole of a text column, or null if there is none.
 
     The parser stops after the first value it finds. Parsing the body as the first element of an
-    array, with a mark as the second, makes text that trails the value an error as well.
+    array, with a mark as the second, makes text that trails the value an error as well. The mark is
+    the body's own digest, which no body can hold.
+
+    JSON lets an object repeat a name, and the last value counts. Spark's parser agrees only under a
+    session setting, which is therefore made here.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def parse(mark: Column) -> Column:
+        def unwrap(pair: Column) -> Column:
+            is_whole = F.try_variant_get(pair, "$[1]", "string") == mark
+            return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-    def unwrap(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+        wrapped = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
+        return F.transform(F.array(F.try_parse_json(wrapped)), unwrap)[0]
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+    return rows.withColumn(into, F.transform(F.array(F.md5(body)), parse)[0])
 
 
 def to_document(value: Column) -> Column:
@@ -94,4 +100,6 @@ def _typed(value: Column, data_type: DataType) -> Column:
         return parse_utc(F.try_variant_get(value, "$", "string"))
     if data_type in (LONG, BOOLEAN):
         return exactly(value, data_type)
+    if data_type == TEXT:
+        value = F.when(~F.schema_of_variant(value).endswith(">"), value)
     return F.try_variant_get(value, "$", data_type.simpleString())

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 LATE_AFTER_HOURS = 48
 
+# Year, month, day, hour, minute, second, fraction and offset, with or without separators.
 _ISO_8601 = (
-    r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"(?:Z|([+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?))?$"
+    r"\A(\d{4})-?(\d\d)-?(\d\d)(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(?:Z|([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?)?\z"
 )
 
 
@@ -20,12 +21,18 @@ def epoch() -> Column:
 
 def parse_utc(text: Column) -> Column:
     """ISO 8601 text as UTC; text without a zone is taken as UTC, and anything else is null."""
-    wall_clock = F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
-    offset = F.replace(F.regexp_extract(text, _ISO_8601, 2), F.lit(":"))
-    signed_hhmm = F.rpad(offset, 5, "0").cast("int")
-    return wall_clock - F.make_dt_interval(
-        hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100
-    )
+
+    def instant(parts: Column) -> Column:
+        day, hours, minutes, seconds, fraction, offset = (parts[index] for index in range(6))
+        time = F.concat_ws(":", *(F.lpad(part, 2, "0") for part in (hours, minutes, seconds)))
+        wall_clock = F.concat(day, F.lit(" "), time, fraction).try_cast("timestamp_ntz")
+        signed_hhmm = F.rpad(offset, 5, "0").cast("int")
+        return wall_clock - F.make_dt_interval(
+            hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100
+        )
+
+    parts = F.split(F.regexp_replace(text, _ISO_8601, "$1-$2-$3/$4/$5/$6/.$7\\0/$8$9"), "/")
+    return F.when(text.rlike(_ISO_8601), F.transform(F.array(parts), instant)[0])
 
 
 def month_start(timestamp: Column) -> Column:

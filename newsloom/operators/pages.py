@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ def page_entries(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names))
     Each object in a page that is a whole JSON array gives a row of file_id, pos (from 1), feed and
     the chosen record fields. Any other page gives one row with its text in ``unreadable_body``.
     """
-    parsed = pages.select("file_id", "feed", "body", page_elements().alias("elements"))
+    parsed = with_elements(pages)
     is_unreadable = F.col("elements").isNull()
     entries = parsed.select(
         "file_id",
@@ -45,7 +45,7 @@ def readable(entries: DataFrame) -> DataFrame:
 def site_lists(documents: DataFrame) -> DataFrame:
     """Per info document, its ``names``, or its text in ``unreadable_body`` if it is no object."""
     declared = SITE_LIST["news_sites"]
-    parsed = documents.withColumn("value", json_values.parse_document(F.col("body")))
+    parsed = json_values.with_document(documents, into="value")
     listed = json_values.elements(json_values.member(F.col("value"), declared.name))
     names = F.transform(listed, lambda n: json_values.exactly(n, declared.dataType.elementType))
     return parsed.select(
@@ -55,6 +55,7 @@ def site_lists(documents: DataFrame) -> DataFrame:
     )
 
 
-def page_elements() -> Column:
-    """The elements of a ``body`` that is one whole JSON array; null for any other."""
-    return json_values.elements(json_values.parse_document(F.col("body")))
+def with_elements(pages: DataFrame) -> DataFrame:
+    """Add the ``elements`` of a ``body`` that is one whole JSON array; null for any other."""
+    parsed = json_values.with_document(pages, into="elements")
+    return parsed.withColumn("elements", json_values.elements(F.col("elements")))

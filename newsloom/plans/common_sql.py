@@ -67,13 +67,17 @@ def _utc(field: str) -> str:
              ELSE TRY_CAST({text} AS TIMESTAMP) END END AS {field}"""
 
 
+def _text(field: str) -> str:
+    return f"""CASE WHEN json_type(object, '{field}') NOT IN ('OBJECT', 'ARRAY')
+                    THEN object ->> '{field}' END AS {field}"""
+
+
 PAGE_RECORDS = f"""{PAGE_OBJECTS},
 page_records AS (
     SELECT file_id, pos, feed, object,
            CASE WHEN json_type(object, 'id') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(object ->> 'id' AS BIGINT) END AS id,
-           object ->> 'title' AS title, object ->> 'url' AS url,
-           object ->> 'news_site' AS news_site, object ->> 'summary' AS summary,
+           {_text("title")}, {_text("url")}, {_text("news_site")}, {_text("summary")},
            {_utc("published_at")}, {_utc("updated_at")}
     FROM page_objects)"""
 

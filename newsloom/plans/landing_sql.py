@@ -82,7 +82,19 @@ missed AS (
     SELECT c.feed, day, count(file_id) AS files,
            day - row_number() OVER (PARTITION BY c.feed ORDER BY day)::INT AS stretch
     FROM calendar c LEFT JOIN page_arrays p ON p.feed = c.feed AND p.landed_at::DATE = day
-    GROUP BY c.feed, day HAVING coalesce(max(len(elements)), 0) = 0)
+    GROUP BY c.feed, day
+    HAVING count(*) FILTER (file_id IN (SELECT file_id FROM page_objects)) = 0)
 SELECT feed, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days,
        sum(files)::BIGINT AS useless_files
 FROM missed GROUP BY feed, stretch"""
+
+PRUNE_LANDED_PAGES = f"""
+WITH {PAGE_RECORDS},
+ranked AS (
+    SELECT file_id, id IS NOT NULL AND 1 = row_number() OVER (
+        PARTITION BY feed, id ORDER BY updated_at DESC NULLS LAST, file_id DESC, pos DESC) AS newest
+    FROM page_records)
+SELECT file_id, feed, count(newest) AS records, count(*) FILTER (newest) AS newest_records,
+       CASE WHEN bool_or(elements IS NULL) THEN 'set_aside'
+            WHEN newest_records > 0 THEN 'kept' ELSE 'dropped' END AS outcome
+FROM page_arrays LEFT JOIN ranked USING (file_id) GROUP BY file_id, feed"""

@@ -7,12 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these, except that pages which repeat a field name are quarantined
-# unless duplicate keys are allowed.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

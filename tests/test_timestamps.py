@@ -11,6 +11,8 @@ def test_iso_text_becomes_utc(spark):
         "2024-03-31T22:30:00-05:30": at("2024-04-01T04:00:00"),
         "2024-03-31T22:30:00-0030": at("2024-03-31T23:00:00"),
         "2024-03-31T22:30+02": at("2024-03-31T20:30:00"),
+        "20240101T101010Z": at("2024-01-01T10:10:10"),
+        "2024-01-01T10:10:10,5Z": at("2024-01-01T10:10:10.5"),
         "2024-03-31": at("2024-03-31"),
     }
     assert evaluate(spark, timestamps.parse_utc, cases) == list(cases.values())
