@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ MAX_COMMON_KEYS = 200_000
 # Salting covers this many of the commonest keys; any other has under a thousandth of all rows.
 _MAX_SALTED_KEYS = 1_000
 
+# A batch's ids give one range per stretch of 2**20 ids; if those are more than this, one in all.
+_STRETCH_BITS = 20
+_MAX_RANGES = 32
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a dimension or word list for broadcast if it is known to fit; else it is shuffled."""
@@ -93,9 +99,12 @@ def lookup_elements(
     packed = rows.select(*key, F.struct(*others).alias("_row"), elements.alias("_elements"))
     exploded = packed.select("*", F.posexplode_outer("_elements").alias("_pos", "_element"))
     is_first = F.coalesce("_pos", F.lit(0)) == 0
-    found = exploded.withColumn("_row", F.when(is_first, F.col("_row"))).join(
-        broadcast_if_small(table.toDF("_element", "_value")), "_element", "left"
-    )
+    exploded = exploded.withColumn("_row", F.when(is_first, F.col("_row")))
+    table = table.toDF("_element", "_value").dropna(subset="_element")
+    if is_small(table):
+        found = exploded.join(F.broadcast(table), "_element", "left")
+    else:
+        found = lookup(exploded, table, "_element")
     hit = F.when(F.col("_value").isNotNull(), F.struct("_pos", "_value"))
     regrouped = found.groupBy(*key).agg(
         # Unlike ``first``, this does not copy the row once more for each further element.
@@ -105,6 +114,23 @@ def lookup_elements(
     return regrouped.select(*key, "_row.*", into)
 
 
+def among(batch: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the stored rows whose key a batch has. The first key column is an integer.
+
+    The batch's ranges of that column reach the Parquet reader, which skips what lies outside them.
+    The rest meets the batch's keys without a shuffle, unless those are too many to broadcast.
+    """
+    keys = materialize(batch.select(*on).dropna().distinct(), "batch-keys")
+    number = F.col(on[0])
+    bounds = F.min(number), F.max(number)
+    stretches = keys.groupBy(F.shiftright(number, _STRETCH_BITS)).agg(*bounds)
+    found = rows_if_few(stretches, _MAX_RANGES)
+    ranges = [number.between(*row[-2:]) for row in found or keys.agg(*bounds).collect()]
+    return lambda stored: stored.where(reduce(or_, ranges)).join(
+        broadcast_if_small(keys), list(on), "left_semi"
+    )
+
+
 def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a settings table if there are at most ``limit``; else None, to ask for a join."""
     rows = table.limit(limit + 1).collect()

@@ -47,3 +47,12 @@ def test_lookup_elements_keeps_order_repeats_and_empty_rows(spark):
     numbers = spark.createDataFrame([("a", 1), ("b", 2)])
     found = joins.lookup_elements(rows, ["id"], F.col("letters"), numbers, into="numbers")
     assert tuples(found) == [(1, ["b", "?", "a", None, "b"], [2, 1, 2]), (2, [], []), (3, None, [])]
+
+
+def test_lookup_elements_lets_spark_split_a_common_element(spark, as_on_a_cluster):
+    rows = with_hot_key(spark)
+    found = joins.lookup_elements(rows, ["id"], F.array("key"), rows.groupBy("key").count(), "uses")
+    # Rows with the hot key compress so well that they are under five times the median in bytes.
+    factor = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3"}
+    with settings(spark, SPLIT_SMALL_PARTITIONS | factor):
+        assert "skew=true" in final_plan(found)
