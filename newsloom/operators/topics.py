@@ -7,19 +7,24 @@ a row share.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import contains_word, sql_text
-from newsloom.operators.joins import lookup_elements, rows_if_few
+from newsloom.operators.joins import is_small, lookup_elements, rows_if_few
 from newsloom.schemas import DEFAULT_TOPIC
+from newsloom.sources.workspace import materialize
 
-# Up to this many rules are compiled into the query; more are matched by a join.
-MAX_INLINE_RULES = 300
+# Up to this many rules are compiled into the query. More are found in one pass over each text by
+# an Aho-Corasick automaton, and only a rule table too large to broadcast is matched by a join.
+MAX_INLINE_RULES = 100
 
-_NO_RULE = "CAST(NULL AS struct<rule_no: bigint, term: string, topic: string>)"
+_RULE = "struct<rule_no: bigint, term: string, topic: string>"
+_NO_RULE = f"CAST(NULL AS {_RULE})"
 
 
 def with_topic(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> DataFrame:
@@ -73,8 +78,12 @@ def _with_matches(
     ``first_only`` lets the search end at the first match.
     """
     rows = rows.withColumn("_text", F.lower("summary"))
-    few = rows_if_few(rules.select("rule_no", "term", "topic"), MAX_INLINE_RULES)
+    rules = rules.select("rule_no", "term", "topic")
+    few = rows_if_few(rules, MAX_INLINE_RULES)
     if few is None:
+        rules = materialize(rules, "rules")
+        if is_small(rules):
+            return rows.withColumn("_matches", _match_by_automaton(rules, first_only))
         return _match_by_join(rows, key, rules)
     tests = ", ".join([*map(_rule_if_it_matches, sorted(few)), _NO_RULE])
     matches = f"array(coalesce({tests}))" if first_only else f"array_compact(array({tests}))"
@@ -87,6 +96,34 @@ def _rule_if_it_matches(rule: Row) -> str:
     return f"IF(contains(_text, {term}), struct({fields}), NULL)"
 
 
+def _match_by_automaton(rules: DataFrame, first_only: bool) -> Column:
+    """The matches of ``_text``, at a cost that does not depend on the number of rules."""
+    shared = rules.sparkSession.sparkContext.broadcast(rules.toArrow().sort_by("rule_no"))
+
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ordered = shared.value.to_struct_array().combine_chunks()
+        places: dict[str, list[int]] = {"": []}
+        for place, term in enumerate(shared.value["term"].to_pylist()):
+            places.setdefault(term, []).append(place)
+        automaton = ahocorasick.Automaton()
+        for term in places:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+
+        def matches(text: str | None) -> list[int]:
+            if text is None:
+                return []
+            terms = {term for _, term in automaton.iter(text)} if len(automaton) else set()
+            found = sorted(place for term in {"", *terms} for place in places[term])
+            return found[:1] if first_only else found
+
+        for texts in batches:
+            found = pa.array(map(matches, texts.to_pylist()), pa.list_(pa.int64()))
+            yield pa.ListArray.from_arrays(found.offsets, ordered.take(found.values))
+
+    return F.arrow_udf(match, f"array<{_RULE}>")("_text")
+
+
 def _match_by_join(rows: DataFrame, key: Sequence[str], rules: DataFrame) -> DataFrame:
     """Look up every substring that is as long as some term, however many rules there are."""
     lengths = rules.agg(F.collect_set(F.length("term"))).first()[0]
