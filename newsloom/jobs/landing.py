@@ -12,16 +12,14 @@ from pyspark.sql.types import ArrayType
 from newsloom import __version__
 from newsloom.functions.json_values import from_document, to_document
 from newsloom.operators.ordering import with_position
-from newsloom.operators.pages import site_lists
 from newsloom.operators.paging import feed_positions
 from newsloom.operators.versions import latest_items
-from newsloom.schemas import BY_ITEM, RECORD
+from newsloom.schemas import BY_ITEM, RECORD, SITE_LIST
 from newsloom.sources.landing import INFO, Landing
 
 PAGE_SIZE = 500
 
-# A document is built in one task, so a longer list of publishers continues in a further one.
-SITES_PER_DOCUMENT = 250_000
+_SITES_PER_PIECE = 10_000
 
 
 class _Delivery:
@@ -36,6 +34,9 @@ class _Delivery:
         numbered = pages.withColumn("file_id", self._base + F.col("page_no"))
         self._landing.write(numbered, self._prefix)
 
+    def write_in_pieces(self, feed: str, pieces: DataFrame) -> None:
+        self._landing.write_in_pieces(feed, self._base + 1, pieces, self._prefix)
+
     def read(self) -> DataFrame:
         return self._landing.read(name_prefix=self._prefix)
 
@@ -70,29 +71,26 @@ def land_feed_pages(records: DataFrame, landing: Landing, page_size: int = PAGE_
     )
 
 
-def land_site_list(
-    records: DataFrame, landing: Landing, per_document: int = SITES_PER_DOCUMENT
-) -> DataFrame:
-    """Write the sorted names of all publishers as an info document; return them as read back."""
+def land_site_list(records: DataFrame, landing: Landing) -> DataFrame:
+    """Write the sorted names of all publishers as one info document; return them as read back.
+
+    Many tasks sort the names and encode them in pieces, which are then streamed into the file.
+    """
     names = records.select("news_site").dropna().distinct()
-    placed = with_position(names, [], ["news_site"], "pos")
-    # The first document is written even if no name goes into it.
-    first_document = records.sparkSession.range(1, 2).toDF("pos")
-    content = F.struct(
-        F.lit(__version__).alias("version"), _in_order(F.col("news_site")).alias("news_sites")
-    )
-    documents = (
-        placed.unionByName(first_document, allowMissingColumns=True)
-        .groupBy(_page_of_position(per_document))
-        .agg(F.lit(INFO).alias("feed"), to_document(content).alias("body"))
+    listed = F.col("listed")
+    comma = F.when(F.col("page_no") > 1, ",").otherwise("")
+    pieces = (
+        with_position(names, [], ["news_site"], "pos")
+        .groupBy(_page_of_position(_SITES_PER_PIECE))
+        .agg(to_document(_in_order(F.col("news_site"))).alias("listed"))
+        .select("page_no", F.concat(comma, F.substring(listed, 2, F.length(listed) - 2)))
     )
+    frame = f"""VALUES (0L, '{{"version":"{__version__}","news_sites":['), ({2**62}L, ']}}')"""
     delivery = _Delivery(landing)
-    delivery.write(documents)
-    listed = site_lists(delivery.read()).select(
-        delivery.page_no(), F.posexplode("names").alias("index", "name")
-    )
-    position = (F.col("page_no") - 1) * per_document + F.col("index") + 1
-    return listed.select(position.alias("pos"), "name")
+    delivery.write_in_pieces(INFO, pieces.union(records.sparkSession.sql(frame)))
+    stored = from_document(F.col("body"), SITE_LIST)["news_sites"]
+    placed = delivery.read().select(F.posexplode(stored).alias("pos", "name"))
+    return placed.withColumn("pos", F.col("pos").cast("long") + 1)
 
 
 def _page_of_position(page_size: int) -> Column:

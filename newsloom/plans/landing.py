@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.analytics import landing_health
 from newsloom.jobs import landing
+from newsloom.jobs.pruning import prune_pages
 from newsloom.operators import pages
 from newsloom.operators.facts import unreadable_files
 from newsloom.operators.paging import page_of_feeds
@@ -53,6 +54,12 @@ def parse_feed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return pages.readable(entries).withColumns(counts).drop("launches", "events")
 
 
+def prune_landed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the pages that hold an item's newest version to a new landing folder; tell each fate."""
+    folder = output_folder(spark, out_dir, "pruned")
+    return prune_pages(Dataset(spark, data_dir).read("raw_pages"), folder)
+
+
 def landing_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per landed file and in total, with broken, repeated and clashing files flagged."""
     return landing_health.page_counts(Dataset(spark, data_dir).read("raw_pages"))

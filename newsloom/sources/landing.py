@@ -16,6 +16,9 @@ from newsloom.sources.table import empty_table
 INFO = "info"
 DOCUMENT = struct_of(file_id=LONG, feed=TEXT, file_name=TEXT, body=TEXT)
 
+# A streaming batch takes in new files up to this size, however many are waiting.
+MAX_BATCH_BYTES = 32 * 2**30
+
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 _FILE_NUMBER = r"((?<=_)-)?\d[\d_]*(?=\.json$)"
 
@@ -34,19 +37,42 @@ class Landing:
             return empty_table(self.spark, DOCUMENT)
         return _documents(self.spark.read, folder, name_prefix)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(
+        self, feed: str | None = None, max_bytes_per_batch: int = MAX_BATCH_BYTES
+    ) -> DataFrame:
         """The same rows as a stream, in which every file appears once."""
-        self.location.make_folder()
-        return _documents(self.spark.readStream.option("maxFileAge", "36500d"), self.location, "")
+        folder = self.location / feed if feed else self.location
+        folder.make_folder()
+        limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_bytes_per_batch}
+        return _documents(self.spark.readStream.options(**limits), folder, "")
 
-    def write(self, documents: DataFrame, name_prefix: str = "") -> int:
+    def write(self, documents: DataFrame, name_prefix: str = "", if_empty: str = "\n") -> int:
         """Store rows of file_id, feed and body as files, and return how many there were.
 
         Spark's writers cannot name files, so each task writes its own. A name depends on the row
-        alone and appears only when the file is complete, so a repeated task does no harm.
+        alone and appears only when the file is complete, so a repeated task does no harm. Spark
+        skips files without bytes, which could thus never be quarantined; they get ``if_empty``.
+        """
+        body = F.coalesce(F.nullif("body", F.lit("")), F.lit(if_empty))
+        return self._write(documents.withColumns({"body": body, "ends": F.lit(True)}), name_prefix)
+
+    def write_in_pieces(
+        self, feed: str, file_id: int, pieces: DataFrame, name_prefix: str = ""
+    ) -> None:
+        """Store one file of any size from rows of a number and a text, in the order of the numbers.
+
+        One task must write it, but holds only a few pieces at a time.
         """
+        last = self.spark.sql("SELECT CAST(NULL AS long), ''")
+        ordered = pieces.union(last).toDF("number", "body").repartition(1)
+        ordered = ordered.sortWithinPartitions(F.asc_nulls_last("number"))
+        file = {"feed": F.lit(feed), "file_id": F.lit(file_id), "ends": F.isnull("number")}
+        self._write(ordered.withColumns(file), name_prefix)
+
+    def _write(self, pieces: DataFrame, name_prefix: str) -> int:
         name = F.concat(F.lit(f"{name_prefix}page_"), F.col("file_id"), F.lit(".json"))
-        files = documents.select(_subfolder(F.col("feed")).alias("sub"), name.alias("name"), "body")
+        subfolder = _subfolder(F.col("feed"))
+        files = pieces.select(subfolder.alias("sub"), name.alias("name"), "body", "ends")
         written = files.mapInArrow(_file_writer(self.location.uri), "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
@@ -87,15 +113,19 @@ def _file_writer(folder_uri: str):
         from pyarrow.fs import FileSystem
 
         file_system, root = FileSystem.from_uri(target)
+        stream = None
         for batch in batches:
             for subfolder in batch["sub"].unique():
                 file_system.create_dir(f"{root}/{subfolder}")
-            for subfolder, name, body in zip(*batch.columns):
-                unfinished = f"{root}/{subfolder}/.{uuid.uuid4().hex}.part"
-                with file_system.open_output_stream(unfinished) as stream:
-                    # Spark skips files without bytes, so these could never be quarantined.
-                    stream.write(body.as_buffer() or b"\n")
-                file_system.move(unfinished, f"{root}/{subfolder}/{name}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+            for subfolder, name, body, ends in zip(*batch.columns):
+                if stream is None:
+                    unfinished = f"{root}/{subfolder}/.{uuid.uuid4().hex}.part"
+                    stream = file_system.open_output_stream(unfinished)
+                stream.write(body.as_buffer())
+                if ends.as_py():
+                    stream.close()
+                    stream = None
+                    file_system.move(unfinished, f"{root}/{subfolder}/{name}")
+            yield pa.record_batch({"files": [batch["ends"].true_count]})
 
     return write_files

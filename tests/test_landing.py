@@ -3,6 +3,7 @@ import json
 import pytest
 
 from newsloom.jobs.landing import land_site_list
+from newsloom.jobs.pruning import prune_pages
 from newsloom.operators.facts import unreadable_files
 from newsloom.operators.pages import page_entries, readable
 from newsloom.plans import landing, landing_sql
@@ -11,7 +12,7 @@ from newsloom.schemas import RECORD
 from newsloom.sources.landing import Landing
 from newsloom.sources.table import read_published
 from newsloom.sources.warehouse import Warehouse
-from tests.awkward_data import page
+from tests.awkward_data import item, page
 from tests.support import assert_same_rows, dicts, run_sql, table, tuples
 
 
@@ -52,10 +53,48 @@ def test_a_list_without_sites_is_still_a_document(spark, empty_dir, tmp_path):
     assert json.loads(document.read_text())["news_sites"] == []
 
 
-def test_a_long_site_list_continues_in_further_documents(spark, awkward, tmp_path):
-    listed = land_site_list(awkward.read("feed_records"), Landing(spark, tmp_path), per_document=4)
-    assert_same_rows(dicts(listed), run_sql(awkward.folder, landing_sql.LAND_SITE_LIST))
-    assert len(list(tmp_path.glob("info/*.json"))) == 3
+def test_a_long_site_list_is_one_document(spark, tmp_path):
+    sites = spark.range(300_000).selectExpr("""concat('Site "é', id) AS news_site""")
+    listed = land_site_list(sites, Landing(spark, tmp_path)).toArrow().sort_by("pos").to_pydict()
+    (document,) = tmp_path.glob("info/*.json")
+    expected = sorted(f'Site "é{number}' for number in range(300_000))
+    assert json.loads(document.read_text())["news_sites"] == listed["name"] == expected
+    assert listed["pos"] == list(range(1, 300_001))
+
+
+def test_repeated_names_lose_no_record_and_trailing_text_breaks_a_page(spark):
+    bodies = [
+        '[{"id": 5, "id": 6, "extra": {"k": 1, "k": 2}}, {"id": 7, "title": {"a": 1}, "url": 1}]',
+        '[{"id": 8}], "end of document"] junk',
+        '[{"id": 9}] []',
+    ]
+    pages = table(spark.newSession(), "raw_pages", [page(n, body) for n, body in enumerate(bodies)])
+    assert tuples(page_entries(pages), "file_id", "id", "title", "url", "unreadable_body") == [
+        (0, 6, None, None, None),
+        (0, 7, None, "1", None),
+        (1, None, None, None, bodies[1]),
+        (2, None, None, None, bodies[2]),
+    ]
+
+
+def test_pruning_copies_files_unchanged_and_a_second_pass_drops_nothing(spark, tmp_path):
+    newer = item(1, updated_at="2030-01-01T00:00:00Z")
+    pages = [page(1, [item(1)]), page(2, [newer, item(2)]), page(3, [item(1), item(None)])]
+    pages += [page(4, []), page(5, ""), page(6, "[{"), page(7, [item(1)], feed="blogs")]
+    outcomes = prune_pages(table(spark, "raw_pages", pages), f"{tmp_path}/once")
+    assert tuples(outcomes.drop("feed")) == [
+        (1, 1, 0, "dropped"),
+        (2, 2, 2, "kept"),
+        (3, 2, 0, "dropped"),
+        (4, 0, 0, "dropped"),
+        (5, 0, 0, "set_aside"),
+        (6, 0, 0, "set_aside"),
+        (7, 1, 1, "kept"),
+    ]
+    assert (tmp_path / "once/landing/articles/page_2.json").read_text() == pages[1][-1]
+    assert {path.read_text() for path in tmp_path.glob("once/set_aside/*/*.json")} == {"", "[{"}
+    again = prune_pages(Landing(spark, tmp_path / "once/landing").read(), f"{tmp_path}/twice")
+    assert tuples(again, "file_id", "outcome") == [(2, "kept"), (7, "kept")]
 
 
 def test_feed_names_cannot_leave_the_landing_folder(spark, tmp_path):
