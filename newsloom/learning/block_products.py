@@ -6,11 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # Terms that more than this share of a block's pairs have in common are multiplied densely.
 _DENSE_SHARE = 1 / 400
 
+# The bits that a signature has for each of its min-hashes.
+_HASH_BITS = (22, 14, 14, 14)
+
 
 class _Entries(NamedTuple):
     """The non-zero cells of a matrix with one row per vector and one column per term."""
@@ -23,54 +25,61 @@ class _Entries(NamedTuple):
         return _Entries(self.rows[which], self.columns[which], self.weights[which])
 
 
-def remaining_lengths(vectors: pa.Array) -> pa.Array:
-    """For each place in each list of weights, the Euclidean length of the list from there on."""
-    offsets = np.append(0, vectors.value_lengths().to_numpy().cumsum())
-    running = np.append(0, np.cumsum(vectors.flatten().to_numpy() ** 2))
-    remaining = running[offsets[1:]].repeat(np.diff(offsets)) - running[:-1]
-    return pa.ListArray.from_arrays(offsets, np.sqrt(remaining))
-
-
-def best_partners(block: pa.Table, limit: int, floor: float) -> pa.Table:
-    """For each vector that asks, the best of the vectors that answer."""
-    block = block.take(np.argsort(-pc.list_value_length(block["terms"]).to_numpy()))
-    keys, terms = block["key"].combine_chunks(), block["terms"].combine_chunks()
-    asks, answers = block["asks"].to_numpy(), block["answers"].to_numpy()
-    entries = _Entries(
-        pc.list_parent_indices(terms).to_numpy(),
-        terms.flatten().dictionary_encode().indices.to_numpy(),
-        pc.list_flatten(block["weights"]).to_numpy(),
+def signatures(terms: pa.ListArray, weights: pa.ListArray, count: int, seed: int) -> pa.ListArray:
+    """``count`` signatures for each vector, none of which is empty.
+
+    A min-hash draws a term with a chance that is its squared weight, by a race in which all vectors
+    give a term the same luck (Moulton and Jiang, "Maximally Consistent Sampling", 2018).
+    """
+    distinct, codes = np.unique(terms.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    slowness = weights.flatten().to_numpy().astype(np.float32) ** -2
+    starts = terms.offsets.to_numpy()[:-1] - terms.offsets[0].as_py()
+    found = np.zeros((count, len(terms)), np.uint64)
+    salts = np.random.RandomState(seed).randint(2**63, size=(count, len(_HASH_BITS)), dtype=np.uint64)
+    for signature, own_salts in zip(found, salts):
+        for bits, salt in zip(_HASH_BITS, own_salts):
+            mixed = (distinct ^ salt) * 0x9E3779B97F4A7C15
+            mixed = (mixed ^ mixed >> 32) * 0x9E3779B97F4A7C15
+            times = -np.log((mixed | 1) / 2.0**64).astype(np.float32)[codes] * slowness
+            # Positive floats sort like their bits, so the least of these ends with the winner's hash.
+            ranked = times.view(np.uint32).astype(np.uint64) << 32 | (mixed % 2**bits)[codes]
+            signature[:] = signature << bits | np.minimum.reduceat(ranked, starts) % 2**bits
+    return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * count, found.T.ravel().view(np.int64))
+
+
+def best_partners(
+    asking: pa.RecordBatch, answering: pa.RecordBatch, limit: int, floor: float
+) -> pa.RecordBatch:
+    """For each vector that asks, the best of the other vectors that answer."""
+    # A block can span the end of one ordering and the start of the next, and so repeat a vector.
+    answering = answering.take(np.unique(answering["key"], return_index=True)[1])
+    terms = [side["terms"].flatten() for side in (asking, answering)]
+    columns = pa.concat_arrays(terms).dictionary_encode()
+    by_side = np.split(columns.indices.to_numpy(), [len(terms[0])])
+    left, right = (
+        _Entries(_owners(side["terms"]), own, side["weights"].flatten().to_numpy())
+        for side, own in zip((asking, answering), by_side)
     )
-    # A vector can be in a packed block under several terms, and only its longest copy counts.
-    identity = keys.dictionary_encode().indices.to_numpy()
-    is_first_copy = np.zeros(len(keys), bool)
-    is_first_copy[np.unique(2 * identity + asks, return_index=True)[1]] = True
-    asks, answers = asks & is_first_copy, answers & is_first_copy
+    products = _products(left, right, (len(asking), len(answering)), len(columns.dictionary))
 
-    products = _products(entries, asks, answers)
     i, j = np.nonzero(products >= floor)
-    key, other, product = np.flatnonzero(asks)[i], np.flatnonzero(answers)[j], products[i, j]
-    order = np.lexsort((-product, key))
-    order = order[identity[key[order]] != identity[other[order]]]
-    kept = order[np.arange(len(order)) - np.searchsorted(key[order], key[order]) < limit]
-    key, other, product = key[kept], other[kept], product[kept]
-    lengths = block["length"].to_numpy()
-    cosine = product / (lengths[key] * lengths[other])
-    return pa.table(
-        {"key": keys.take(key), "other": keys.take(other), "product": product, "cosine": cosine}
+    keys, others = asking["key"].to_numpy(), answering["key"].to_numpy()
+    order = np.lexsort((-products[i, j], i))
+    order = order[keys[i[order]] != others[j[order]]]
+    kept = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < limit]
+    i, j = i[kept], j[kept]
+    cosine = products[i, j] / (asking["length"].to_numpy()[i] * answering["length"].to_numpy()[j])
+    return pa.record_batch(
+        {"key": keys[i], "other": others[j], "product": products[i, j], "cosine": cosine}
     )
 
 
-def _products(entries: _Entries, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
-    """The dot product of each asking row with each answering row."""
-    width = entries.columns.max() + 1
-    shape = (asks.sum(), answers.sum())
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    return np.arange(len(lists)).repeat(lists.value_lengths())
 
-    def side(members: np.ndarray) -> _Entries:
-        own = entries.pick(members[entries.rows])
-        return own._replace(rows=(members.cumsum() - 1)[own.rows])
 
-    left, right = side(asks), side(answers)
+def _products(left: _Entries, right: _Entries, shape: tuple[int, int], width: int) -> np.ndarray:
+    """The dot product of each row on the left with each row on the right."""
     holders = np.bincount(right.columns, minlength=width)
     is_dense = np.bincount(left.columns, minlength=width) * holders > _DENSE_SHARE * np.prod(shape)
 

@@ -1,28 +1,29 @@
-"""Clustering items by their TF-IDF vectors with k-means, to reveal subjects without a rule."""
+"""Clustering items by their TF-IDF vectors with k-means, to reveal subjects without a rule.
+
+The centres are a table with a row per term, which the vectors meet in a join. Every term therefore
+counts, however large the vocabulary, and only a few numbers per cluster are ever collected.
+"""
 
 from __future__ import annotations
 
+from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import lookup, split_lookup
 from newsloom.operators.keywords import score_terms, term_counts, vocabulary_of
 from newsloom.operators.ordering import top_per_group
-from newsloom.schemas import BY_ITEM, ITEM_KEY, LONG, TEXT, struct_of
-from newsloom.sources.workspace import materialize
+from newsloom.schemas import BY_ITEM, ITEM_KEY
+from newsloom.sources.workspace import Iterate, materialize
 
-# Centres are dense and broadcast, so only this many of the commonest terms get a dimension. Rarer
-# ones still count towards a vector's length; their share of any centre would be next to nothing.
-MAX_DIMENSIONS = 2**15
+_MAX_ITERATIONS = 100
 
-_MAX_ITERATIONS = 25
-_MAX_STARTS = 10
+# The search ends once no more than this share of the items lie nearer to another cluster's mean.
+_UNSETTLED_SHARE = 0.03
 
-# A run ends once no centre moves further than this. The vectors have length 1.
-_SETTLED = 0.002
+_ROUNDING = 1e-9
 
 
 class Clustering(NamedTuple):
@@ -36,80 +37,105 @@ def cluster_items(
     items: DataFrame, stop_words: DataFrame, clusters: int = 8, summary_terms: int = 10
 ) -> Clustering:
     """Cluster the items that have any terms. They alone make up the corpus for the weights."""
-    counts = materialize(term_counts(items, stop_words), "terms")
-    vocabulary = materialize(_indexed_vocabulary(counts), "vocabulary")
-    assigned = _k_means(_unit_vectors(counts, vocabulary), clusters)
-    return Clustering(assigned.drop("features"), _describe(assigned, vocabulary, summary_terms))
+    vectors = materialize(_unit_vectors(items, stop_words), "vectors")
+    points = vectors.groupBy("point", "entries").agg(F.count("*").alias("copies"))
+    entries = materialize(points.select("point", "copies", F.inline("entries")), "entries")
+    assigned, centres = _k_means(entries, clusters)
+    members = lookup(vectors, assigned, "point").select(*ITEM_KEY, "cluster_no")
+    return Clustering(members, _describe(assigned, centres, summary_terms))
 
 
-def _indexed_vocabulary(counts: DataFrame) -> DataFrame:
-    """The vocabulary with ``index``, the dimension of each term that has one.
-
-    The chosen terms are few enough for one partition, whose generated ids count up from 0.
-    """
+def _unit_vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each item's ``entries`` (term, weight), and the hash ``point`` that equal vectors share."""
+    counts = materialize(term_counts(items, stop_words), "terms")
     vocabulary = vocabulary_of(counts, counts.agg(F.count_distinct(*ITEM_KEY)).scalar())
-    commonest = vocabulary.orderBy(F.desc("items"), "term").limit(MAX_DIMENSIONS).coalesce(1)
-    index = F.monotonically_increasing_id().cast("int").alias("index")
-    return vocabulary.join(commonest.select("term", index), "term", "left")
-
-
-def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """MLlib vectors without a UDF: their fields are written to Parquet and read back as vectors."""
-    score = F.col("score")
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", score))
-    sparse = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        vocabulary.agg(F.max("index") + 1).scalar().alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.transform("entries.score", lambda value: value / F.col("length")).alias("values"),
-    )
-    vectors = (
-        score_terms(counts, vocabulary)
+
+    def scaled(entry: Column) -> Column:
+        return entry.withField("weight", F.round(entry["weight"] / F.col("length"), 12))
+
+    length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, x: total + x * x))
+    return (
+        score_terms(counts, materialize(vocabulary, "vocabulary"))
+        .withColumnRenamed("score", "weight")
         .groupBy(*BY_ITEM)
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            F.sqrt(F.sum(score * score)).alias("length"),
-        )
-        .select(*ITEM_KEY, sparse.alias("features"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
+        .withColumn("length", F.explode(F.array(length)))
+        .select(*ITEM_KEY, F.transform("entries", scaled).alias("entries"))
+        .withColumn("point", F.xxhash64("entries"))
     )
-    return materialize(vectors, "vectors", struct_of(feed=TEXT, id=LONG, features=VectorUDT()))
-
 
-def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_no``.
 
-    On text, random starting points give even clusters, where k-means|| gives one huge cluster and
-    some tiny ones. But they can be copies, so k-means|| takes over if a cluster stays empty.
-    """
-    if vectors.isEmpty():
-        return vectors.withColumn("cluster_no", F.lit(0))
-    # The block solver is slow on sparse vectors, and fails on fewer distinct ones than clusters.
-    k_means = KMeans(
-        k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row", predictionCol="cluster_no"
-    )
-    for seed in range(_MAX_STARTS):
-        is_first = seed == 0
-        k_means.setParams(seed=seed, initMode="random" if is_first else "k-means||")
-        model = k_means.fit(vectors)
-        wanted = clusters if is_first else len(model.clusterCenters())
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+def _k_means(entries: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
+    """Lloyd's algorithm from random points: (point, copies, cluster_no), and the centres."""
+    points = entries.select("point", "copies").distinct()
+    seeds = [seed.point for seed in points.orderBy("point").limit(clusters).collect()]
+    assigned = points.withColumn("cluster_no", _index_of(F.col("point"), F.lit(seeds or [0])))
+    assignments, tables = Iterate("assignment"), Iterate("centres")
+
+    own, least = F.get("distances", F.col("cluster_no")), F.array_min("distances")
+    stays = F.coalesce(own <= least + _ROUNDING, F.lit(False))
+    tally = [
+        F.sum("copies").alias("size"),
+        F.sum(F.when(stays, 0).otherwise(F.col("copies"))).alias("leaving"),
+        F.min_by("point", F.struct(own, "point")).alias("core"),
+    ]
+    for iteration in range(_MAX_ITERATIONS):
+        centres = tables.advance(_centres(entries, assigned, max(len(seeds), 1)))
+        assigned = assignments.advance(_with_distances(entries, assigned, centres))
+        tallies = assigned.groupBy("cluster_no").agg(*tally).collect()
+        if iteration and sum(t.leaving - _UNSETTLED_SHARE * t.size for t in tallies) <= 0:
             break
-    return model.transform(vectors)
+        # A cluster that all points would leave keeps its most central one, so none becomes empty.
+        pinned = [t.core for t in tallies if t.leaving == t.size and t.cluster_no is not None]
+        kept = F.when(stays | F.col("point").isin(pinned), F.col("cluster_no"))
+        nearest = _index_of(least, F.col("distances"))
+        assigned = assigned.withColumn("cluster_no", F.coalesce(kept, nearest))
+    return assigned.select("point", "copies", "cluster_no"), centres
+
+
+def _centres(entries: DataFrame, assigned: DataFrame, clusters: int) -> DataFrame:
+    """For each term, the ``points`` that hold it and its weight in each of the clusters' ``means``."""
+    sizes = dict(assigned.groupBy("cluster_no").sum("copies").collect())
+    mass = F.col("weight") * F.col("copies")
+    means = [
+        F.sum(F.when(F.col("cluster_no") == number, mass).otherwise(0)) / sizes.get(number, 1)
+        for number in range(clusters)
+    ]
+    return (
+        entries.join(assigned.select("point", "cluster_no"), "point")
+        .groupBy("term")
+        .agg(F.count("*").alias("points"), F.array(*means).alias("means"))
+    )
+
+
+def _with_distances(entries: DataFrame, assigned: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each point's squared ``distances`` to the means, with a noise that only breaks ties."""
+    squares = centres.select(F.posexplode("means")).groupBy("pos").agg(F.sum(F.pow("col", 2)))
 
+    def distance(number: int, square: float) -> Column:
+        noise = F.xxhash64("point", F.lit(number)) * (_ROUNDING / 2**66)
+        return 1 + square - 2 * F.sum(F.col("weight") * F.get("means", number)) + noise
 
-def _describe(assigned: DataFrame, vocabulary: DataFrame, terms: int) -> DataFrame:
-    totals = (
-        assigned.withColumn("vector", F.unwrap_udt("features"))
-        .select("cluster_no", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-        .toDF("cluster_no", "index", "weight")
-        .groupBy("cluster_no", "index")
-        .agg(F.sum("weight").alias("weight"))
+    distances = F.array(*starmap(distance, sorted(squares.collect()) or [(0, 0.0)]))
+    return (
+        split_lookup(entries, centres, "term", frequency="points")
+        .groupBy("point", "copies")
+        .agg(distances.alias("distances"))
+        .join(assigned.select("point", "cluster_no"), "point")
     )
+
+
+def _index_of(value: Column, array: Column) -> Column:
+    return F.nullif(F.array_position(array, value).cast("int") - 1, F.lit(-1))
+
+
+def _describe(assigned: DataFrame, centres: DataFrame, terms: int) -> DataFrame:
+    weights = centres.select("term", F.posexplode("means").alias("cluster_no", "weight"))
     heaviest = (
-        top_per_group(totals, ["cluster_no"], [F.desc("weight"), "index"], terms)
-        .join(vocabulary, "index")
+        weights.where(F.col("weight") > 0)
+        .transform(top_per_group, ["cluster_no"], [F.desc("weight"), "term"], terms)
         .groupBy("cluster_no")
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"].alias("terms"))
     )
-    sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("items"))
+    sizes = assigned.groupBy("cluster_no").agg(F.sum("copies").alias("items"))
     return sizes.join(heaviest, "cluster_no", "left")

@@ -5,6 +5,9 @@ The model is a hidden Markov model in which a tag explains its own word and both
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,8 +21,12 @@ BOUNDARY = "."
 WORD_SLOTS = {"before": 0.7, "word": 1.0, "after": 0.7}
 TAG_SLOT = "previous_tag"
 
-# A word this much likelier (in nats) to be outside any name than inside one is not decoded.
-_SURELY_OUTSIDE = 6.0
+
+class Evidence(NamedTuple):
+    """All ``words`` of some texts, with the boundary and the empty word, and their ``scores``."""
+
+    words: pa.Array
+    scores: pa.Array
 
 
 def cues(words: pa.Array) -> list[pa.Array]:
@@ -33,27 +40,40 @@ def cues(words: pa.Array) -> list[pa.Array]:
 
 
 class Decoder:
-    """Tags batches of texts, given a table of how often each (slot, cue) came with each tag."""
+    """Tags batches of texts, given rows of how often a tag was followed by another."""
 
-    def __init__(self, counts: pa.Table):
-        self.tags = [OUTSIDE, *sorted(set(counts["tag"].to_pylist()) - {OUTSIDE})]
-        self._cues = pc.unique(counts["cue"])
-        self._counts = {slot: self._matrix(counts, slot) for slot in (*WORD_SLOTS, TAG_SLOT)}
-        follows = self._counts[TAG_SLOT][self._rows(pa.array(self.tags))]
+    def __init__(self, transitions: Sequence[tuple[str, str, int]]):
+        self.tags = [OUTSIDE, *sorted({tag for _, tag, _ in transitions} - {OUTSIDE})]
+        follows = np.zeros((len(self.tags), len(self.tags)))
+        for before, after, uses in transitions:
+            follows[self.tags.index(before), self.tags.index(after)] = uses
         self._prior = (follows.sum(axis=0) + 1) / (follows.sum() + len(self.tags))
         allowed = [[b[:2] != "I-" or a[2:] == b[2:] for b in self.tags] for a in self.tags]
         self._steps = np.where(allowed, np.log(_smoothed(follows, self._prior)), -np.inf)
 
-    def tag(self, texts: pa.ListArray) -> pa.ListArray:
+    def weigh(self, views: Sequence[pa.ListArray]) -> pa.Array:
+        """The packed scores of words, by slot and tag, from the (slot, tag, uses) of their cues."""
+        belief = self._prior
+        for view in views:
+            counts = np.zeros((len(view), len(WORD_SLOTS), len(self.tags)))
+            slot, tag, uses = view.flatten().flatten()
+            slot = pc.index_in(slot, pa.array(list(WORD_SLOTS)))
+            tag = pc.index_in(tag, pa.array(self.tags))
+            counts[pc.list_parent_indices(view), slot, tag] = uses
+            belief = _smoothed(counts, belief)
+        scores = np.array(list(WORD_SLOTS.values()))[:, None] * np.log(belief / self._prior)
+        return pa.array([word.tobytes() for word in scores.astype(np.float32)], pa.binary())
+
+    def tag(self, texts: pa.ListArray, evidence: Evidence) -> pa.ListArray:
         """The tag of every word. An 'I-' tag only ever continues a name of its own type."""
         offsets = _offsets(texts)
-        path = self._decode(texts.flatten(), offsets)
+        path = self._decode(texts.flatten(), offsets, evidence)
         return pa.ListArray.from_arrays(offsets, pa.array(self.tags).take(path))
 
-    def names(self, texts: pa.ListArray) -> pa.ListArray:
+    def names(self, texts: pa.ListArray, evidence: Evidence) -> pa.ListArray:
         """Each text's (name, entity_type) in reading order."""
         words, offsets = texts.flatten(), _offsets(texts)
-        path = self._decode(words, offsets)
+        path = self._decode(words, offsets, evidence)
         prefixes = np.array([tag[:2] for tag in self.tags])
         named = np.flatnonzero(np.isin(prefixes, ["B-", "I-"])[path])
         firsts = np.flatnonzero((prefixes == "B-")[path[named]])
@@ -63,66 +83,43 @@ class Decoder:
         found = pc.make_struct(names, types, field_names=["name", "entity_type"])
         return pa.ListArray.from_arrays(np.searchsorted(named[firsts], offsets), found)
 
-    def _decode(self, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
-        """Viterbi decoding of all stretches of doubtful words at once, one place per step."""
+    def _decode(self, words: pa.Array, offsets: np.ndarray, evidence: Evidence) -> np.ndarray:
+        """Viterbi decoding of every word of all texts at once, one place per step."""
         is_first = np.zeros(len(words) + 1, bool)
         is_first[offsets] = True
-        scores = self._scores(words, is_first)
-        alone = scores + np.log(self._prior, dtype=np.float32)
-        best_name = alone[:, 1:].max(axis=1, initial=-np.inf)
-        doubtful = np.flatnonzero(best_name > alone[:, 0] - _SURELY_OUTSIDE)
-        opens = is_first[doubtful] | (np.diff(doubtful, prepend=-2) > 1)
-        closes = np.roll(opens, -1)
-
-        best = scores[doubtful].astype(np.float64)
+        opens, closes = is_first[:-1], is_first[1:]
+
+        best = self._scores(words, is_first, evidence)
         best[opens] += self._steps[0]
         steps_back = []
         here = np.flatnonzero(opens & ~closes) + 1
         while len(here):
-            ways = best[here - 1, :, None] + self._steps
-            best[here] += ways.max(axis=1)
-            steps_back.append((here, ways.argmax(axis=1)))
+            ways = best[here - 1, None, :] + self._steps.T
+            came_from = ways.argmax(axis=2, keepdims=True)
+            best[here] += np.take_along_axis(ways, came_from, axis=2)[:, :, 0]
+            steps_back.append((here, came_from[:, :, 0].astype(np.int16)))
             here = here[~closes[here]] + 1
-        chosen = (best + self._steps[:, 0]).argmax(axis=1)
+        path = (best + self._steps[:, 0]).argmax(axis=1)
         for here, came_from in reversed(steps_back):
-            chosen[here - 1] = came_from[np.arange(len(here)), chosen[here]]
-        path = np.zeros(len(words), np.int64)
-        path[doubtful] = chosen
+            path[here - 1] = came_from[np.arange(len(here)), path[here]]
         return path
 
-    def _scores(self, words: pa.Array, is_first: np.ndarray) -> np.ndarray:
+    def _scores(self, words: pa.Array, is_first: np.ndarray, evidence: Evidence) -> np.ndarray:
         """Per word and tag, the log of how much likelier the three words make that tag."""
         encoded = pa.concat_arrays([words.fill_null(""), pa.array([BOUNDARY])]).dictionary_encode()
         codes, boundary = np.split(encoded.indices.to_numpy(), [len(words)])
-        in_slot = {
-            "before": np.where(is_first[:-1], boundary, np.roll(codes, 1)),
-            "word": codes,
-            "after": np.where(is_first[1:], boundary, np.roll(codes, -1)),
-        }
-        cue_rows = [self._rows(view) for view in cues(encoded.dictionary)]
-        scores = np.zeros((len(words), len(self.tags)), np.float32)
-        for slot, weight in WORD_SLOTS.items():
-            belief = self._prior
-            for rows in cue_rows:
-                belief = _smoothed(self._counts[slot][rows], belief)
-            scores += (weight * np.log(belief / self._prior)).astype(np.float32)[in_slot[slot]]
+        weighed = evidence.scores.take(pc.index_in(encoded.dictionary, evidence.words))
+        table = np.frombuffer(b"".join(weighed.to_pylist()), np.float32)
+        before, word, after = table.reshape(-1, len(WORD_SLOTS), len(self.tags)).swapaxes(0, 1)
+        scores = word[codes].astype(np.float64)
+        scores += before[np.where(is_first[:-1], boundary, np.roll(codes, 1))]
+        scores += after[np.where(is_first[1:], boundary, np.roll(codes, -1))]
         return scores
 
-    def _rows(self, wanted: pa.Array) -> np.ndarray:
-        """Rows of the count matrices; unknown cues get the last one, which is all zeros."""
-        return pc.index_in(wanted, self._cues).fill_null(len(self._cues)).to_numpy()
-
-    def _matrix(self, counts: pa.Table, slot: str) -> np.ndarray:
-        of_slot = counts.filter(pc.equal(counts["slot"], slot))
-        columns = pc.index_in(of_slot["tag"], pa.array(self.tags)).to_numpy()
-        matrix = np.zeros((len(self._cues) + 1, len(self.tags)))
-        matrix[self._rows(of_slot["cue"]), columns] = of_slot["uses"].to_numpy()
-        return matrix
-
 
 def _smoothed(counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
     """Each row of counts as probabilities, with ``fallback`` worth one more observation."""
-    return (counts + fallback) / (counts.sum(axis=1, keepdims=True) + 1)
+    return (counts + fallback) / (counts.sum(axis=-1, keepdims=True) + 1)
 
 
 def _offsets(texts: pa.ListArray) -> np.ndarray:

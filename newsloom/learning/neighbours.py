@@ -1,31 +1,30 @@
-"""Exact nearest neighbours among sparse vectors, by dot product.
+"""Nearest neighbours among sparse vectors by dot product, at a recall that is measured as it runs.
 
-A vector's ``reach`` at a term is the length it has left from that term on, rarest terms first. If a
-term is the rarest that two vectors share, their product is at most that of their reaches there; see
-Anastasiu and Karypis, "L2AP" (2014). So a vector is filed only under the terms at which its reach
-is still enough, and meets only the vectors filed with it.
+A vector's signature is a few weighted min-hashes over all its terms, so similar vectors tend to
+share its beginning (Bawa et al., "LSH Forest", 2005). Vectors are sorted by signature and compared
+in blocks of fixed size. A crowded bucket thus becomes several blocks and loses no member, and one
+ordering costs the same for every vector, however large the corpus.
 
-Pairs never become rows: a task multiplies one block of vectors and passes on the best few of each.
-A crowded term is cut into tiles, longest reach first. All meet the first tile; after that, a vector
-meets only tiles that could beat the partners it has by then.
+Orderings are added until the partners found for some probe vectors are nearly those that comparing
+the probes with all vectors gives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.learning.block_products import best_partners, remaining_lengths
-from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import top_per_group, with_position
-from newsloom.sources.workspace import materialize
-
-# Uncrowded terms share blocks of about this many vectors, which spreads the cost of a block.
-_PACKED_BLOCK = 256
+from newsloom.learning.block_products import best_partners, signatures
+from newsloom.operators.ordering import Order, top_per_group
+from newsloom.sources.workspace import Iterate, materialize, staged
 
+_PAIRS = "key long, other long, product double, cosine double"
 _ROUNDING = 1e-10
 
 
@@ -33,109 +32,85 @@ _ROUNDING = 1e-10
 class NeighbourSearch:
     """Finds each vector's best ``limit`` partners with a product of at least ``floor``.
 
-    No partner is missed. A corpus too large for that can set ``leading_terms``, to file each vector
-    under no more than its heaviest few terms; products are then still exact, but some pairs unseen.
+    All products are exact. The search adds ``orderings`` at a time, and ends when it has found the
+    share ``recall`` of the best partners of ``probes`` vectors that are chosen by their keys' hash.
     """
 
     limit: int = 5
     floor: float = 0.5
-    leading_terms: int = 0
-    tile_size: int = 1024
+    recall: float = 0.96
+    probes: int = 1_000
+    orderings: int = 16
+    block_size: int = 384
 
     def run(self, vectors: DataFrame) -> DataFrame:
         """Rows of key, other, ``product`` and ``cosine``.
 
-        ``vectors`` has a unique integer ``key``, the parallel arrays ``terms`` (rarest first) and
-        ``weights``, and their Euclidean ``length``, which is at most 1.
+        ``vectors`` has a unique integer ``key``, the parallel arrays ``terms`` and ``weights``, and
+        their Euclidean ``length``, which is at most 1.
         """
-        postings = self._postings(vectors)
-        sizes = materialize(postings.groupBy("term").count(), "term-sizes")
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        crowded = sizes.where(F.col("count") > self.tile_size).select("term")
-        packed = postings.join(crowded, "term", "left_anti").withColumns(
-            {
-                "block": F.pmod(F.xxhash64("term"), total // _PACKED_BLOCK + 1),
-                "asks": F.lit(True),
-                "answers": F.lit(True),
-            }
-        )
-        found = self._compare(packed, "block")
-        if largest > self.tile_size:
-            found = self._search_crowded(postings.join(crowded, "term", "left_semi"), found)
-        return self._best(found).drop("rank_no")
-
-    def _postings(self, vectors: DataFrame) -> DataFrame:
-        """Each vector once per ``term`` that it is filed under, with its ``reach`` there."""
-        reaches = F.arrow_udf(remaining_lengths, "array<double>")("weights").alias("reaches")
-        filed = materialize(vectors.select("key", "terms", "weights", "length", reaches), "filed")
-        index = F.col("index")
-        postings = (
-            filed.select("*", F.posexplode("reaches").alias("index", "reach"))
-            .where(F.col("reach") >= self._lowest)
-            .withColumn("term", F.get("terms", index))
-        )
-        if self.leading_terms:
-            heaviest = F.slice(F.sort_array("weights", asc=False), 1, self.leading_terms)
-            postings = postings.where(F.get("weights", index) >= F.array_min(heaviest))
-        else:
-            # Rarer terms need not travel along. A pair that shares one also meets there, and the
-            # greatest product found for a pair is its true one.
-            rest = {name: F.slice(name, index + 1, F.size(name)) for name in ("terms", "weights")}
-            postings = postings.withColumns(rest)
-        return postings.drop("reaches", "index")
-
-    @property
-    def _lowest(self) -> float:
-        return self.floor - _ROUNDING
-
-    def _search_crowded(self, postings: DataFrame, found: DataFrame) -> DataFrame:
-        """Add to ``found`` the partners under crowded terms: the first tile, then hopeful ones."""
-        placed = with_position(postings, ["term"], [F.desc("reach"), "key"], "place")
-        tile = F.expr(f"(place - 1) div {self.tile_size:d}")
-        tiled = materialize(placed.withColumn("tile", tile).drop("place"), "tiles")
-        is_first = F.col("tile") == 0
-        lowest = F.lit(self._lowest)
-
-        first_look = self._visit(tiled.withColumn("to_beat", lowest), tiled.where(is_first))
-        so_far = materialize(self._best(found.unionByName(first_look)), "neighbours")
-        last_places = so_far.where(F.col("rank_no") == self.limit).select("key", "product")
-        informed = tiled.join(last_places, "key", "left").withColumn(
-            "to_beat", F.coalesce(F.col("product") + _ROUNDING, lowest)
+        if not 0 <= self.recall <= 1:
+            raise ValueError("recall is a share from 0 to 1")
+        vectors = vectors.select("key", "terms", "weights", "length")
+        tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        vectors = materialize(vectors.repartition(tasks, "key"), "vectors")
+        wanted = materialize(self._ideal_lists(vectors), "probes")
+        state, found = Iterate("pairs"), None
+        for seed in count():
+            with staged(self._signed(vectors, seed), "signed") as signed:
+                more = self._compare_in_order(signed, seed, tasks)
+                found = state.advance(self._best(more if found is None else found.union(more)))
+            if self._is_enough(found, wanted):
+                return found
+
+    def _signed(self, vectors: DataFrame, seed: int) -> DataFrame:
+        orderings = self.orderings
+
+        def sign(terms: pa.Array, weights: pa.Array) -> pa.Array:
+            return signatures(terms, weights, orderings, seed)
+
+        return vectors.withColumn("signatures", F.arrow_udf(sign, "array<long>")("terms", "weights"))
+
+    def _compare_in_order(self, signed: DataFrame, seed: int, tasks: int) -> DataFrame:
+        order = ["ordering", "signature", "lot"]
+        return (
+            signed.select("*", F.posexplode("signatures").alias("ordering", "signature"))
+            .withColumn("lot", F.hash(F.lit(seed), "ordering", "key"))
+            .drop("signatures")
+            .repartitionByRange(tasks, *order)
+            .sortWithinPartitions(*order)
+            .transform(self._compare)
         )
-        return so_far.drop("rank_no").unionByName(self._visit(informed, tiled.where(~is_first)))
-
-    def _visit(self, askers: DataFrame, hosts: DataFrame) -> DataFrame:
-        """Compare each asker with those tiles of ``hosts`` that could exceed its ``to_beat``."""
-        hosts = hosts.withColumnRenamed("tile", "host")
-        promises = hosts.groupBy("term", "host").agg(F.max("reach").alias("promise"))
-        askers = askers.withColumn("need", F.col("to_beat") / F.col("reach"))
-        hopeful = F.col("promise") > F.col("need")
-        needs = askers.groupBy("term", "tile").agg(F.min("need").alias("need"))
-        visits = lookup(needs, promises, "term", "inner").where(hopeful).drop("need")
-        asking = lookup(askers, visits, ["term", "tile"], "inner").where(hopeful)
-        answering = lookup(visits, hosts, ["term", "host"], "inner")
-        both = asking.withColumn("asks", F.lit(True)).unionByName(
-            answering.withColumn("asks", F.lit(False)), allowMissingColumns=True
-        )
-        return self._compare(both.withColumn("answers", ~F.col("asks")), "term", "tile", "host")
 
-    def _compare(self, rows: DataFrame, *block: str) -> DataFrame:
-        """Within each block, the best partners of rows that ask among the rows that answer."""
-        limit, floor = self.limit, self._lowest
+    def _ideal_lists(self, vectors: DataFrame) -> DataFrame:
+        """For each probe with partners, the ``entries`` of its true list and the ``last`` product."""
+        probes = vectors.orderBy(F.xxhash64("key")).limit(self.probes).toArrow()
+        shared = vectors.sparkSession.sparkContext.broadcast(probes.combine_chunks().to_batches())
+        best = top_per_group(self._compare(vectors, shared), ["key"], _best_first(), self.limit)
+        return best.groupBy("key").agg(F.count("*").alias("entries"), F.min("product").alias("last"))
 
-        def best_in_block(vectors: pa.Table) -> pa.Table:
-            return best_partners(vectors, limit, floor)
+    def _is_enough(self, found: DataFrame, wanted: DataFrame) -> bool:
+        probed = found.join(F.broadcast(wanted), "key")
+        good = probed.where(F.col("product") >= F.col("last") - _ROUNDING).count()
+        return good >= self.recall * (wanted.agg(F.sum("entries")).first()[0] or 0)
 
-        needed = rows.select(*block, "key", "terms", "weights", "length", "asks", "answers")
-        return needed.groupBy(*block).applyInArrow(
-            best_in_block, "key long, other long, product double, cosine double"
-        )
+    def _compare(self, vectors: DataFrame, probes: Broadcast | None = None) -> DataFrame:
+        """In each block of consecutive rows, the best partners of its own rows or of the probes."""
+        size, limit, floor = self.block_size, self.limit, self.floor - _ROUNDING
+
+        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, size):
+                    block = batch.slice(first, size)
+                    yield best_partners(probes.value[0] if probes else block, block, limit, floor)
+
+        return vectors.mapInArrow(compare, _PAIRS)
 
     def _best(self, found: DataFrame) -> DataFrame:
-        """Each pair once, and of each vector's pairs the best, with their ``rank_no``."""
-        once = (
-            found.repartition("key")
-            .groupBy("key", "other")
-            .agg(F.max("product").alias("product"), F.max("cosine").alias("cosine"))
-        )
-        return top_per_group(once, ["key"], [F.desc("product"), "other"], self.limit)
+        """Each pair once, and of each vector's pairs the best."""
+        once = found.repartition("key").dropDuplicates(["key", "other"])
+        return top_per_group(once, ["key"], _best_first(), self.limit).drop("rank_no")
+
+
+def _best_first() -> Order:
+    return [F.desc("product"), "other"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsloom.learning.neighbours import NeighbourSearch
 from newsloom.operators.joins import lookup, salted_lookup
-from newsloom.operators.keywords import fit_vocabulary, score_terms, term_counts
+from newsloom.operators.keywords import score_terms, term_counts, vocabulary_of
 from newsloom.operators.ordering import top_per_group
 from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize
@@ -59,12 +59,13 @@ def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     Terms and families are identified by 64-bit hashes.
     """
-    vocabulary = materialize(fit_vocabulary(items, stop_words), "vocabulary")
+    counts = materialize(term_counts(items, stop_words), "terms")
+    vocabulary = materialize(vocabulary_of(counts, items.agg(F.count("*")).scalar()), "vocabulary")
     is_shared = F.col("items") > 1
-    entry = F.struct("items", F.xxhash64("term").alias("term"), "tf", "score")
+    entry = F.struct(F.xxhash64("term").alias("term"), "tf", "score")
     square = F.col("score") * F.col("score")
     return (
-        score_terms(term_counts(items, stop_words), vocabulary)
+        score_terms(counts, vocabulary)
         .groupBy(*BY_ITEM)
         .agg(
             F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("shared"),

@@ -5,7 +5,7 @@ Training is one distributed count over all tokens, and the counts are the model.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,14 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import entity_label, tokens
-from newsloom.learning.decoder import BOUNDARY, OUTSIDE, TAG_SLOT, WORD_SLOTS, Decoder, cues
+from newsloom.learning.decoder import (
+    BOUNDARY,
+    OUTSIDE,
+    TAG_SLOT,
+    WORD_SLOTS,
+    Decoder,
+    Evidence,
+    cues,
+)
+from newsloom.operators.joins import lookup, lookup_elements
 from newsloom.schemas import ENTITY_TYPES, LONG, TEXT, struct_of
 from newsloom.sources.table import Table
+from newsloom.sources.workspace import materialize
 
 MODEL = struct_of(slot=TEXT, cue=TEXT, tag=TEXT, uses=LONG)
 
-# The model is broadcast, so it keeps only this many counts. Rarer words are tagged by their shape.
-MAX_MODEL_ROWS = 200_000
+_VIEWS = ("shape", "end", "word")
 
 # A numbered 'B-' tag and the 'I-' tags of its type that follow it.
 _SPAN = r"\d+:B-(\S++)(?: \d+:I-\1(?!\S))*+"
@@ -51,25 +60,26 @@ def train(sentences: DataFrame) -> DataFrame:
     cues_of_word = F.array("views.shape", "views.end", "views.word")
     is_word = F.col("slot").isin(*WORD_SLOTS)
     cues_of_value = F.when(is_word, cues_of_word).otherwise(F.array("value"))
-    views = F.arrow_udf(_views, "shape string, end string, word string")
     return (
-        counts.withColumn("views", views("value"))
+        counts.withColumn("views", _views_of("value"))
         .withColumn("cue", F.explode_outer(cues_of_value))
         .groupBy("slot", "cue", "tag")
         .agg(F.sum("count").alias("uses"))
-        .orderBy(F.col("slot") != TAG_SLOT, F.desc("uses"), "slot", "cue", "tag")
-        .limit(MAX_MODEL_ROWS)
     )
 
 
 class Tagger:
-    """A trained model, sent to every executor once."""
+    """A trained model of any size.
+
+    Its counts stay a table, to which the distinct words of the texts are joined. Tasks receive only
+    which tag follows which.
+    """
 
     def __init__(self, model: DataFrame):
-        counts = model.select(*MODEL.names).limit(MAX_MODEL_ROWS + 1).toArrow()
-        if counts.num_rows > MAX_MODEL_ROWS:
-            raise ValueError(f"a tagger model has at most {MAX_MODEL_ROWS} rows")
-        self._counts = model.sparkSession.sparkContext.broadcast(counts)
+        is_transition = F.col("slot") == TAG_SLOT
+        self._decoder = Decoder(model.where(is_transition).select("cue", "tag", "uses").collect())
+        counts = F.collect_list(F.struct("slot", "tag", "uses")).alias("counts")
+        self._by_cue = model.where(~is_transition).groupBy("cue").agg(counts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Tagger:
@@ -79,30 +89,48 @@ class Tagger:
             raise FileNotFoundError(f"there is no tagger model in {folder}")
         return cls(table.read())
 
-    def tags(self, words: Column) -> Column:
-        """The predicted tag of each word in an array."""
-        return self._apply(Decoder.tag, words, "array<string>")
+    def with_tags(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the ``predicted_tags`` of the array ``words``. Only copies of a row share a key."""
+        return self._decoded(rows, key, Decoder.tag, "predicted_tags", "array<string>")
 
-    def with_names(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def with_names(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``names``: 'Name (TYPE)' for each person, organisation and place, in text order.
 
-        This can serve as a load's ``find_names``. Rows are tagged one by one, so no key is needed.
+        This can serve as a load's ``find_names``.
         """
         words = tokens(F.replace("summary", F.lit("\n"), F.lit(f" {BOUNDARY} ")))
-        found = self._apply(Decoder.names, words, "array<struct<name:string, entity_type:string>>")
-        listed = F.filter(found, _can_be_listed)
+        found = "array<struct<name:string, entity_type:string>>"
+        rows = self._decoded(rows.withColumn("words", words), key, Decoder.names, "names", found)
+        listed = F.filter("names", _can_be_listed)
         labels = F.transform(listed, lambda each: entity_label(each["name"], each["entity_type"]))
-        return rows.withColumn("names", labels)
+        return rows.withColumn("names", labels).drop("words")
+
+    def _decoded(
+        self, rows: DataFrame, key: Sequence[str], method: Callable, into: str, result_type: str
+    ) -> DataFrame:
+        decoder = self._decoder
 
-    def _apply(self, method: Callable, words: Column, result_type: str) -> Column:
-        counts = self._counts
+        def decode(texts: pa.Array, distinct: pa.Array, scores: pa.Array) -> pa.Array:
+            return method(decoder, texts, Evidence(distinct.flatten(), scores.flatten()))
 
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = Decoder(counts.value)
-            for texts in batches:
-                yield method(decoder, texts)
+        rows = materialize(rows, "texts")
+        distinct = F.array_union(F.array_compact(F.coalesce("words", F.array())), F.lit([BOUNDARY, ""]))
+        scores = self._scores(rows.select(F.explode(distinct).alias("word")).distinct())
+        scored = lookup_elements(rows, key, distinct, materialize(scores, "scores"), into)
+        return scored.withColumn(into, F.arrow_udf(decode, result_type)("words", distinct, into))
 
-        return F.arrow_udf(decode, result_type)(words)
+    def _scores(self, words: DataFrame) -> DataFrame:
+        """Each ``word`` with what the counts of its three cues say about tags."""
+        decoder = self._decoder
+
+        def weigh(shape: pa.Array, end: pa.Array, word: pa.Array) -> pa.Array:
+            return decoder.weigh([shape, end, word])
+
+        words = words.select(F.col("word").alias("text"), _views_of("word")).select("text", "views.*")
+        for view in _VIEWS:
+            words = lookup(words.withColumnRenamed(view, "cue"), self._by_cue, "cue")
+            words = words.drop("cue").withColumnRenamed("counts", view)
+        return words.select("text", F.arrow_udf(weigh, "binary")(*_VIEWS).alias("scores"))
 
 
 def evaluate(predicted: DataFrame) -> DataFrame:
@@ -126,8 +154,11 @@ def evaluate(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _views(words: pa.Array) -> pa.Array:
-    return pc.make_struct(*cues(words), field_names=["shape", "end", "word"])
+def _views_of(column: str) -> Column:
+    def views(words: pa.Array) -> pa.Array:
+        return pc.make_struct(*cues(words), field_names=_VIEWS)
+
+    return F.arrow_udf(views, "shape string, end string, word string")(column).alias("views")
 
 
 def _can_be_listed(found: Column) -> Column:

@@ -22,8 +22,8 @@ from newsloom.sources.workspace import materialize
 # A word's context is this many terms on either side.
 WINDOW = 4
 
-# Rarer words have too few contexts to tell anything.
-MIN_USES = 5
+# Added to the seen and the expected meetings of a pair, so that rare ones weigh little.
+_IMAGINED_MEETINGS = 2
 
 # Raising context counts to this power keeps rare contexts from looking overly telling.
 _CONTEXT_SMOOTHING = 0.75
@@ -35,7 +35,8 @@ def suggest_terms(
     """Per topic, the words whose contexts are most like those of its rules' terms.
 
     A word is offered to its best topic only. Names, codes and words that a rule matches already are
-    left out. ``unclassified_items`` tells how many items without a topic the new rule would catch.
+    left out, and so are words in fewer than ``min_items`` items, which are not worth a rule.
+    ``unclassified_items`` tells how many items without a topic the new rule would catch.
     """
     texts = materialize(
         with_topic(items, ITEM_KEY, rules)
@@ -77,28 +78,25 @@ def suggest_terms(
 
 
 def word_associations(texts: DataFrame) -> DataFrame:
-    """term, context and ``weight`` for words that repeatedly meet more often than by chance."""
-    term, context, uses = F.col("term"), F.col("context"), F.col("count")
+    """term, context and ``weight`` for all words that meet more often than by chance."""
+    term, context, uses, together = map(F.col, ("term", "context", "count", "together"))
     counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = materialize(counts.where(uses >= MIN_USES), "vocabulary")
+    vocabulary = materialize(counts, "vocabulary")
     damped = F.pow(uses, _CONTEXT_SMOOTHING)
     chance = damped / vocabulary.agg(F.sum(damped)).scalar()
     chances = vocabulary.select(term.alias("context"), chance.alias("chance"))
     expected = 2 * WINDOW * uses * F.col("chance")
+    weight = F.log((together + _IMAGINED_MEETINGS) / (expected + _IMAGINED_MEETINGS))
     return (
         texts.select("terms", F.posexplode("terms").alias("index", "term"))
-        .select(term, F.slice("terms", F.col("index") + 2, WINDOW).alias("following"))
-        .join(vocabulary, "term", "left_semi")
-        .select(term, F.explode_outer("following").alias("context"))
-        .join(vocabulary.select(term.alias("context")), "context", "left_semi")
+        .select(term, F.explode(F.slice("terms", F.col("index") + 2, WINDOW)).alias("context"))
         .where(term != context)
         .groupBy(F.least(term, context).alias("a"), F.greatest(term, context).alias("b"))
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") > 1)
         .selectExpr("stack(2, a, b, b, a) AS (term, context)", "together")
-        .join(vocabulary, "term")
-        .join(chances, "context")
-        .select(term, context, F.log(F.col("together") / expected).alias("weight"))
+        .transform(lookup, vocabulary, "term")
+        .transform(lookup, chances, "context")
+        .select(term, context, weight.alias("weight"))
         .where(F.col("weight") > 0)
     )
 

@@ -28,9 +28,7 @@ def train_entity_tagger(
     sentences = tagger.words_and_tags(Dataset(spark, data_dir).read("tagged_sentences"))
     held_out = _is_held_out("sentence_id")
     model = publish(tagger.train(sentences.where(~held_out)), f"{out_dir}/tagger_model")
-    predicted = sentences.where(held_out).withColumn(
-        "predicted_tags", tagger.Tagger(model).tags(F.col("words"))
-    )
+    predicted = tagger.Tagger(model).with_tags(sentences.where(held_out), ["sentence_id"])
     predicted = materialize(predicted, "tagged")
     publish(tagger.evaluate(predicted), f"{out_dir}/tagger_quality")
     index = F.col("index")
@@ -51,7 +49,8 @@ def extract_entities_learned(
     out_dir = output_folder(spark, out_dir, "tagger")
     sentences = tagger.words_and_tags(data.read("tagged_sentences"))
     model = publish(tagger.train(sentences), f"{out_dir}/tagger_model")
-    recognised = tagger.Tagger(model).with_names(record_summaries(data.read("feed_records")))
+    summaries = record_summaries(data.read("feed_records"))
+    recognised = tagger.Tagger(model).with_names(summaries, ["record_no"])
     runs = capitalised_runs(F.col("summary")).alias("runs")
     recognised = materialize(recognised.select("record_no", "names", runs), "recognised")
     agreement = gazetteer_agreement(recognised, data.read("gazetteer"))
@@ -92,24 +91,29 @@ def related_items(
     data_dir: str,
     limit: int = 5,
     min_similarity: float = 0.5,
-    leading_terms: int = 0,
+    recall: float = 0.96,
 ) -> DataFrame:
     """For each item, the items of any feed with the most similar summaries.
 
-    The search is exact unless ``leading_terms`` restricts it to each item's heaviest few terms.
+    Similarities are exact, and the search goes on until it finds the share ``recall`` of the best.
     """
     data = Dataset(spark, data_dir)
     items = item_summaries(data.read("feed_records"))
-    search = NeighbourSearch(limit, min_similarity, leading_terms)
+    search = NeighbourSearch(limit, min_similarity, recall)
     return related.related_items(items, data.read("stop_words"), search)
 
 
-def suggest_rule_terms(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Words that are used like each topic's rule terms, as candidates for new rules."""
+def suggest_rule_terms(
+    spark: SparkSession, data_dir: str, limit: int = 10, min_items: int = 10
+) -> DataFrame:
+    """Words that are used like each topic's rule terms, as candidates for new rules.
+
+    Every word takes part in learning. Only those in ``min_items`` items or more are suggested.
+    """
     data = Dataset(spark, data_dir)
     items = item_summaries(data.read("feed_records"))
     rules, stop_words = data.read("topic_rules"), data.read("stop_words")
-    return word_contexts.suggest_terms(items, rules, stop_words, limit)
+    return word_contexts.suggest_terms(items, rules, stop_words, limit, min_items)
 
 
 def _is_held_out(id_column: str) -> Column:

@@ -11,14 +11,14 @@ uses AS (
     WHERE term NOT IN (SELECT word FROM stop_words)),
 vocabulary AS (
     SELECT term, count(*) AS n, pow(n, 0.75) / sum(pow(n, 0.75)) OVER () AS chance
-    FROM uses GROUP BY term HAVING n >= 5),
+    FROM uses GROUP BY term),
 meetings AS (
     SELECT a.term, b.term AS context, count(*) AS together
     FROM (SELECT *, place + unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS near FROM uses) a
     JOIN uses b ON b.row_no = a.row_no AND b.place = a.near
-    WHERE a.term <> b.term GROUP BY ALL HAVING together > 1),
+    WHERE a.term <> b.term GROUP BY ALL),
 associations AS (
-    SELECT m.term, context, ln(together / (8 * t.n * c.chance)) AS weight
+    SELECT m.term, context, ln((together + 2) / (8 * t.n * c.chance + 2)) AS weight
     FROM meetings m JOIN vocabulary t USING (term) JOIN vocabulary c ON c.term = context),
 vectors AS (
     SELECT term, context, weight / sqrt(sum(weight * weight) OVER (PARTITION BY term)) AS weight

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import join_list
-from newsloom.learning.tagger import Tagger
 from newsloom.operators import english_names, entities, keywords, topics
 from newsloom.operators.folding import fold, item_summaries, record_summaries, row_summaries
 from newsloom.operators.versions import distinct_records
@@ -86,20 +85,13 @@ def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_entities_pretrained(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """The names in each record, found without a gazetteer and without training.
+def extract_entities_by_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in each record by a grammar of English, for use without gazetteer or training data.
 
-    ``model_dir`` names a tagger that was trained earlier. No statistical model ships with the
-    library, so the default is its built-in chunk grammar for English.
+    Where a text gives no clue to a name's type, the other records' uses of the name decide.
     """
-    if model_dir:
-        find_names = Tagger.load(spark, model_dir).with_names
-    else:
-        find_names = english_names.with_recognised_names
     records = record_summaries(Dataset(spark, data_dir).read("feed_records"))
-    return find_names(records, _RECORD_KEY).select(
+    return english_names.with_recognised_names(records, _RECORD_KEY).select(
         "record_no", join_list(F.col("names"), NO_ENTITIES).alias("entities")
     )
 

@@ -6,8 +6,12 @@ from itertools import pairwise
 
 import pytest
 
+from newsloom.functions.text import join_list
+from newsloom.learning.tagger import Tagger, train
+from newsloom.operators.folding import record_summaries
 from newsloom.plans import models, text
-from newsloom.sources.table import read_published
+from newsloom.sources.table import publish, read_published
+from newsloom.sources.warehouse import Dataset
 from tests import awkward_data
 from tests.awkward_data import record
 from tests.support import dicts, run_sql, tuples, write_tables
@@ -112,10 +116,23 @@ def test_a_saved_model_gives_the_same_names_later(spark, tmp_path):
     records = [record(number, None, summary) for number, summary in enumerate(cases)] * 2
     data_dir = write_tables(tmp_path, feed_records=records, tagged_sentences=made_up_sentences(200))
     learned = models.extract_entities_learned(spark, data_dir, f"{tmp_path}/out")
-    reloaded = text.extract_entities_pretrained(spark, data_dir, f"{tmp_path}/out/tagger_model")
+    summaries = record_summaries(Dataset(spark, data_dir).read("feed_records"))
+    named = Tagger.load(spark, f"{tmp_path}/out/tagger_model").with_names(summaries, ["record_no"])
+    reloaded = named.select("record_no", join_list(named["names"], "No entities"))
     assert tuples(learned) == tuples(reloaded) == list(enumerate(cases.values()))
 
 
+def test_a_large_model_keeps_and_uses_every_count(spark, tmp_path):
+    """Only the word itself tells its tag, and each of the 240,000 words is seen once."""
+    words = "transform(sequence(id * 4, id * 4 + 3), n -> concat('W', n)) AS words"
+    tags = "transform(words, word -> if(hash(word) % 2 = 0, 'B-GPE', 'O')) AS tags"
+    sentences = spark.range(60_000).selectExpr("id", words).selectExpr("*", tags)
+    model = publish(train(sentences), str(tmp_path))
+    assert model.where("slot = 'word' AND startswith(cue, 'word ')").count() == 240_000
+    tagged = Tagger(model).with_tags(sentences.where("id % 600 = 599"), ["id"]).collect()
+    assert len(tagged) == 100 and all(row.tags == row.predicted_tags for row in tagged)
+
+
 def test_the_built_in_grammar(spark, tmp_path):
     cases = {
         "On Monday, Director Zoë Quill spoke.": "Zoe Quill (PERSON)",
@@ -127,7 +144,7 @@ def test_the_built_in_grammar(spark, tmp_path):
         None: "No entities",
     }
     records = [record(number, None, summary) for number, summary in enumerate(cases)] * 2
-    found = text.extract_entities_pretrained(spark, write_tables(tmp_path, feed_records=records))
+    found = text.extract_entities_by_grammar(spark, write_tables(tmp_path, feed_records=records))
     assert tuples(found) == list(enumerate(cases.values()))
 
 
@@ -136,6 +153,6 @@ def test_the_built_in_grammar_finds_most_known_names(spark, sample_dir):
         rows = tuples(query(spark, sample_dir), "record_no", "entities")
         return {(n, name) for n, listed in rows for name in re.findall(r"\w[^,]*\)", listed)}
 
-    known, found = mentions(text.extract_entities), mentions(text.extract_entities_pretrained)
+    known, found = mentions(text.extract_entities), mentions(text.extract_entities_by_grammar)
     assert len(known & found) >= 0.8 * len(known)
     assert len(known & found) >= 0.6 * len(found)

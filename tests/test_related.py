@@ -36,12 +36,14 @@ def recall(data_dir, suggestions):
     return good / wanted if wanted else 1
 
 
-def test_all_best_partners_are_found(spark, data_dir):
-    assert recall(data_dir, models.related_items(spark, data_dir)) == 1
+def test_all_best_partners_are_found_if_every_vector_is_a_probe(spark, data_dir):
+    data, search = Dataset(spark, data_dir), NeighbourSearch(recall=1, probes=10_000)
+    items = item_summaries(data.read("feed_records"))
+    assert recall(data_dir, related_items(items, data.read("stop_words"), search)) == 1
 
 
-def test_leading_terms_find_nearly_all_of_them(spark, sample_dir):
-    assert recall(sample_dir, models.related_items(spark, sample_dir, leading_terms=5)) >= 0.95
+def test_the_default_search_finds_nearly_all_of_them(spark, sample_dir):
+    assert recall(sample_dir, models.related_items(spark, sample_dir)) >= 0.95
 
 
 def test_crowded_terms_and_mass_reprints_lose_no_partner(spark, tmp_path):
@@ -50,6 +52,6 @@ def test_crowded_terms_and_mass_reprints_lose_no_partner(spark, tmp_path):
     summaries += ["w1 w2 w3"] * 60 + [f"w1 w2 w3 w4 w5 w6 own{n}" for n in range(30)] + [None, ""]
     records = [record(n, n, summary) for n, summary in enumerate(summaries)]
     data = Dataset(spark, write_tables(tmp_path, feed_records=records))
-    search = NeighbourSearch(tile_size=16)
+    search = NeighbourSearch(recall=1, block_size=16)
     items = item_summaries(data.read("feed_records"))
     assert recall(data.folder, related_items(items, data.read("stop_words"), search)) == 1

@@ -73,6 +73,22 @@ def test_mass_reprints_share_a_cluster_and_leave_none_empty(spark, tmp_path):
     assert set(labels) == set(range(8)) and len(set(labels[110:])) == 1
 
 
+def test_the_rarest_terms_of_a_large_vocabulary_count(spark, tmp_path):
+    summaries = [" ".join(f"w{n}" for n in range(33_000))] * 2 + [f"a{n} b{n}" for n in range(200)]
+    records = [record(n, n, summary) for n, summary in enumerate(summaries)]
+    found = models.cluster_unclassified_items(spark, write_tables(tmp_path, feed_records=records))
+    sizes = Counter(label for _, _, label in found.collect())
+    assert sizes.keys() == set(range(8)) and sizes.total() == 202
+
+
+def test_a_rule_term_that_is_used_once_still_gives_suggestions(spark, tmp_path):
+    summaries = ["pad1 rocket pad2", "pad1 booster pad2", *(f"x{n} y{n}" for n in range(40))]
+    records = [record(n, n, summary) for n, summary in enumerate(summaries)]
+    data_dir = write_tables(tmp_path, feed_records=records, topic_rules=[(1, "rocket", "Launches")])
+    found = models.suggest_rule_terms(spark, data_dir, min_items=1)
+    assert tuples(found, "topic", "term") == [("Launches", "booster")]
+
+
 def test_words_used_like_a_rule_term_are_suggested_for_its_topic(spark, tmp_path):
     """'booster' and 'relay' never meet the terms of their topics, but share their neighbours."""
     draw = random.Random(6)
