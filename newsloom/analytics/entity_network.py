@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import split_list
 from newsloom.functions.timestamps import month_start
-from newsloom.operators.graph import page_rank, pair_counts
-from newsloom.operators.joins import lookup
+from newsloom.operators.graph import pair_counts, rank_members
+from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.operators.ordering import top_per_group
 from newsloom.schemas import BY_ITEM, ENTITY_TYPES, ITEM_KEY, NO_ENTITIES
 from newsloom.sources.workspace import materialize
@@ -34,25 +34,24 @@ def top_by_month(facts: DataFrame, limit: int = 10) -> DataFrame:
 def cooccurrence(facts: DataFrame) -> DataFrame:
     """Entities that two or more items name together, and the ``lift`` of that over chance.
 
-    One id can gather a list of any length. Since a pair needs a second item, the longest list forms
-    no pairs of its own, and only adds to those that the other items have.
+    Some ids gather very long lists. But of two items that share a pair, the shorter is the longest
+    holder of neither entity. So an entity forms no pairs in its longest holder, which is only asked
+    afterwards whether it has the pairs that other items gave.
     """
-    held = materialize(_entities_per_item(facts), "entities")
-    by_length = F.struct(F.size("held"), *ITEM_KEY)
-    held = held.withColumn("is_longest", by_length == held.agg(F.max(by_length)).scalar())
-    holders = (
-        held.withColumn("entity", F.explode("held"))
-        .groupBy("entity")
-        .agg(F.count("*"), F.bool_or("is_longest"))
-    )
-    all_items = held.agg(F.count("*")).scalar()
+    held, entities = _holdings(facts)
+    shorter = held.where(F.col("item") != F.col("longest")).select("item", "number")
+    pairs = pair_counts(shorter, shorter).where(F.col("a") < F.col("b"))
+    for own, other in ("ab", "ba"):
+        about = entities.toDF(f"entity_{own}", f"items_{own}", f"longest_{own}", own)
+        has_other = held.select("item", "number", F.lit(1)).toDF(f"longest_{own}", other, f"in_{own}")
+        pairs = lookup(pairs, broadcast_if_small(about), own)
+        pairs = lookup(pairs, has_other, [f"longest_{own}", other]).fillna(0, f"in_{own}")
+
+    in_another = F.when(F.col("longest_a") != F.col("longest_b"), F.col("in_b")).otherwise(0)
+    all_items = facts.agg(F.count_distinct(*ITEM_KEY)).scalar()
     expected = F.col("items_a").cast("double") * F.col("items_b")
     return (
-        pair_counts(held.where(~F.col("is_longest")), "held")
-        .toDF("entity_a", "entity_b", "weight")
-        .transform(lookup, holders.toDF("entity_a", "items_a", "has_a"), "entity_a")
-        .transform(lookup, holders.toDF("entity_b", "items_b", "has_b"), "entity_b")
-        .withColumn("items_both", F.col("weight") + (F.col("has_a") & F.col("has_b")).cast("int"))
+        pairs.withColumn("items_both", F.col("weight") + F.col("in_a") + in_another)
         .where(F.col("items_both") > 1)
         .select("entity_a", "entity_b", "items_both", "items_a", "items_b")
         .withColumn("lift", F.col("items_both").cast("double") * all_items / expected)
@@ -61,20 +60,63 @@ def cooccurrence(facts: DataFrame) -> DataFrame:
 
 def centrality(facts: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank over joint mentions, for every entity that is ever named with another."""
-    pairs = materialize(pair_counts(_entities_per_item(facts), "held"), "pairs")
-    edges = pairs.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "weight")
-    nodes = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("neighbours"))
-    return page_rank(nodes, edges, iterations).withColumnRenamed("node", "entity")
+    held, entities = _holdings(facts)
+    linked = held.where(F.col("size") > 1)
+    memberships = linked.select("item", "number", "size").toDF("group", "member", "size")
+    return (
+        entities.join(_neighbour_counts(linked), "number")
+        .join(rank_members(memberships, iterations).toDF("number", "score"), "number")
+        .select("entity", "neighbours", "score")
+    )
 
 
 def _entities() -> Column:
     return split_list(F.col("entities"), NO_ENTITIES)
 
 
-def _entities_per_item(facts: DataFrame) -> DataFrame:
-    """One row per item with ``held``, its distinct entities. Repeated rows do not lengthen it."""
-    return (
-        facts.withColumn("entity", F.explode_outer(_entities()))
-        .groupBy(*BY_ITEM)
-        .agg(F.sort_array(F.collect_set("entity")).alias("held"))
+def _holdings(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which item holds which entity, with both numbered; and a row for each entity.
+
+    The first table has item, the ``size`` of its list, the entity's ``number``, and the entity's
+    ``longest`` holder. The second has entity, the ``items`` that hold it, longest and number.
+    """
+    number = F.monotonically_increasing_id()
+    mentions = facts.select(*BY_ITEM, F.explode(_entities()).alias("entity")).distinct()
+    mentions = materialize(mentions, "mentions")
+    items = mentions.groupBy(*BY_ITEM).agg(F.count("*").alias("size")).withColumn("item", number)
+    mentions = lookup(mentions, materialize(items, "items"), BY_ITEM, "inner")
+    longest = F.max_by("item", F.struct("size", "item")).alias("longest")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("items"), longest)
+    entities = materialize(entities.withColumn("number", number), "entities")
+    held = lookup(mentions, entities, "entity").select("item", "size", "number", "longest")
+    return materialize(held, "holdings"), entities
+
+
+def _neighbour_counts(held: DataFrame) -> DataFrame:
+    """For each entity's ``number``, how many others share an item with it.
+
+    Entities with the same holders, told by a 128-bit digest, are counted as one. Their neighbours
+    are the list of their longest holder, and whatever their other holders add to it.
+    """
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
+    entities = held.groupBy("number", "longest").agg(
+        holders.cast("struct<high: long, low: long>").alias("holders"), F.max("size").alias("size")
+    )
+    kinds = entities.groupBy("holders", "longest", "size").agg(
+        F.min("number").alias("kind"), F.count("*").alias("alike")
+    )
+    kinds = materialize(kinds, "kinds")
+    held = lookup(held.withColumnRenamed("number", "kind"), kinds, "kind", "left_semi")
+    shorter = held.where(F.col("item") != F.col("longest")).select("item", "kind")
+    held = held.select("item", "kind")
+    added = (
+        pair_counts(shorter, held)
+        .transform(lookup, kinds.select(F.col("kind").alias("a"), "longest"), "a")
+        .join(held.toDF("longest", "b"), ["longest", "b"], "left_anti")
+        .transform(lookup, kinds.select(F.col("kind").alias("b"), "alike"), "b")
+        .groupBy(F.col("a").alias("kind"))
+        .agg(F.sum("alike").alias("added"))
     )
+    neighbours = (F.col("size") - 1 + F.coalesce("added", F.lit(0))).alias("neighbours")
+    counts = kinds.join(added, "kind", "left").select("holders", neighbours)
+    return lookup(entities, counts, "holders").select("number", "neighbours")

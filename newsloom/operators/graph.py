@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import broadcast_if_small, lookup
-from newsloom.sources.workspace import materialize, part_count
+from newsloom.sources.workspace import Iterate, materialize, part_count
 
 # The scores of up to this many nodes, 16 bytes each, are sent to the edges rather than the reverse.
 MAX_BROADCAST_NODES = 2_000_000
@@ -16,32 +16,73 @@ _STEPS_PER_WRITE = 5
 _POOL = -1
 
 
-def pair_counts(groups: DataFrame, members: str) -> DataFrame:
-    """For each two values a < b, the number of rows whose sorted array holds both, as ``weight``.
+def pair_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For two tables of (group, member): ``a``, ``b``, and the ``weight`` of groups that have both.
 
-    Arrays are cut into tiles of two short slices, and equal tiles are counted together. The pairs
-    of a long array are thus formed by many tasks, and those of a repeated array only once.
+    Each side of a group is dealt into short tiles, and equal pairs of tiles are counted together. No
+    row or task thus holds a whole group, and the pairs of a repeated group are formed only once.
     """
-    last = F.size(members)
-    tiles = (
-        groups.where(last > 1)
-        .withColumn("i", F.explode(F.sequence(F.lit(1), last, F.lit(_TILE))))
-        .withColumn("j", F.explode(F.sequence("i", last, F.lit(_TILE))))
-        .groupBy(
-            F.slice(members, F.col("i"), _TILE).alias("left"),
-            F.slice(members, F.col("j"), _TILE).alias("right"),
+    left, right = left.toDF("group", "a"), right.toDF("group", "b")
+    count = F.ceil(F.count("*") / _TILE).cast("int")
+    shapes = left.groupBy("group").agg(count.alias("a_tiles"))
+    shapes = shapes.join(right.groupBy("group").agg(count.alias("b_tiles")), "group")
+
+    def tiles(members: DataFrame, own: str, other: str) -> DataFrame:
+        tile = F.pmod(F.hash(own), F.col(f"{own}_tiles")).alias(f"{own}_tile")
+        others = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        return (
+            lookup(members, shapes, "group", "inner")
+            .groupBy("group", tile, f"{other}_tiles")
+            .agg(F.sort_array(F.collect_list(own)).alias(own))
+            .withColumn(f"{other}_tile", others)
         )
-        .count()
-    )
+
     return (
-        tiles.withColumn("a", F.explode("left"))
-        .withColumn("b", F.explode("right"))
-        .where(F.col("a") < F.col("b"))
+        tiles(left, "a", "b")
+        .join(tiles(right, "b", "a"), ["group", "a_tile", "b_tile"])
+        .groupBy("a", "b")
+        .count()
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
         .groupBy("a", "b")
         .agg(F.sum("count").alias("weight"))
     )
 
 
+def rank_members(memberships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank (``member``, ``score``) where each group links all its members, without their pairs.
+
+    ``memberships`` has a non-negative integer ``group`` and ``member``, and the group's ``size`` of
+    two or more. Members pay into their groups and each receives its groups' totals. To take its own
+    payments out again, each has one more group, with itself alone and a negative weight.
+    """
+    group, member = F.col("group"), F.col("member")
+    members = memberships.groupBy(member).agg(
+        (1 / F.sum(F.col("size") - 1)).alias("pays"), (-F.count("*")).alias("receives")
+    )
+    shared = lookup(memberships.select(group, member), members.drop("receives"), "member")
+    own = members.withColumn("group", -1 - member)
+    links = materialize(shared.withColumn("receives", F.lit(1)).unionByName(own), "links")
+    count, groups = links.agg(F.count_if(group < 0), F.count_distinct(group)).first()
+    even_share = 1 / max(count, 1)
+
+    def along_links(values: DataFrame, key: str) -> DataFrame:
+        if groups <= MAX_BROADCAST_NODES:
+            return links.join(F.broadcast(values), key)
+        return lookup(links, values, key, "inner")
+
+    paid = F.sum(F.col("score") * F.col("pays")).alias("paid")
+    score = (1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("receives"))
+    state = Iterate("rank")
+    scores = links.where(group < 0).select(member, F.lit(even_share).alias("score"))
+    for step in range(1, iterations + 1):
+        totals = along_links(scores, "member").groupBy(group).agg(paid)
+        scores = along_links(totals, "group").groupBy(member).agg(score.alias("score"))
+        if step % 2 == 0:
+            scores = state.advance(scores)
+    return scores
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -65,6 +106,7 @@ def page_rank(
     undamped = F.when(F.col("dst") == _POOL, 1 - damping).otherwise(0.0)
 
     mass = nodes.sparkSession.range(_POOL, _POOL + 1).select("id", F.lit(1.0)).toDF("src", "mass")
+    state = Iterate("rank")
     for step in range(1, iterations + 1):
         if scores_fit:
             sent = moves.join(F.broadcast(mass), "src")
@@ -72,7 +114,7 @@ def page_rank(
             sent = lookup(moves, mass, "src", "inner")
         mass = sent.groupBy("dst").agg(arriving + undamped).toDF("src", "mass")
         if step % _STEPS_PER_WRITE == 0 or step == iterations:
-            mass = materialize(mass, "rank")
+            mass = state.advance(mass)
     moves.unpersist()
     pooled = mass.where(F.col("src") == _POOL).select("mass").scalar()
     score = F.coalesce("mass", F.lit(0.0)) + pooled / node_count
@@ -86,9 +128,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so a chain takes logarithmically many passes, not one per link.
     """
-    pointers = materialize(_pointing_down(edges), "components")
+    state = Iterate("components")
+    pointers = state.advance(_pointing_down(edges))
     while not _are_stars(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)), "components")
+        pointers = state.advance(_small_star(_large_star(pointers)))
     return pointers
 
 

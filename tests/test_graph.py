@@ -1,23 +1,40 @@
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from newsloom.analytics import entity_network
 from newsloom.operators import graph
 from tests.support import tuples
 
 
-def test_pair_counts_over_short_long_and_repeated_arrays(spark):
+def test_pair_counts_over_short_long_and_repeated_groups(spark):
     draw = random.Random(3)
-    arrays = [sorted(draw.sample(range(200), size)) for size in (0, 1, 2, 63, 64, 65, 150)] * 2
-    expected = Counter(pair for array in arrays for pair in combinations(array, 2))
-    groups = spark.createDataFrame([(array,) for array in [*arrays, None]], "members array<int>")
-    found = tuples(graph.pair_counts(groups, "members"))
+    groups = [draw.sample(range(200), size) for size in (1, 2, 63, 64, 65, 150)] * 2
+    expected = Counter((a, b) for group in groups for a in group if a < 100 for b in group)
+    rows = [(number, member) for number, group in enumerate(groups) for member in group]
+    members = spark.createDataFrame(rows, "owner int, member int")
+    found = tuples(graph.pair_counts(members.where("member < 100"), members))
     assert found == sorted((*pair, count) for pair, count in expected.items())
 
 
+def test_several_very_long_entity_lists_cost_no_pairs(spark):
+    """Five ids with 20,000 entities each, all unshared but A and B, would make two billion pairs."""
+    own = "array_join(transform(sequence(1, 50), n -> concat(id, '-', n)), ', ')"
+    facts = spark.range(2_000).selectExpr(f"concat('A, B, ', {own}) AS entities", "id % 5 AS id")
+    facts = facts.withColumn("feed", F.lit("blogs"))
+    assert tuples(entity_network.cooccurrence(facts)) == [("A", "B", 5, 5, 5, 1.0)]
+    ranked = entity_network.centrality(facts, iterations=1).where("entity IN ('A', '7-7')")
+    nodes = 100_002
+    assert tuples(ranked) == [
+        ("7-7", 20_001, pytest.approx((0.15 + 0.85 * (19_999 + 2 / 5) / 20_001) / nodes)),
+        ("A", 100_001, pytest.approx((0.15 + 0.85 * 100_001 / 20_001) / nodes)),
+    ]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_page_rank_with_dead_ends_and_isolated_nodes(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", broadcast_limit)
