@@ -12,6 +12,7 @@ from newsloom.functions.timestamps import month_start
 from newsloom.operators.folding import row_summaries
 from newsloom.operators.keywords import term_occurrences
 from newsloom.schemas import ITEM_KEY, NO_KEYWORDS
+from newsloom.sources.workspace import materialize
 
 # HyperLogLog with 2^13 registers: about 8 kB and a standard error of 1.2%.
 _HLL_BITS = 13
@@ -60,16 +61,27 @@ def items_per_source(records: DataFrame) -> DataFrame:
 
 
 def frequent_terms(records: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """All terms with a thousandth of all occurrences, and none with less than half of that."""
-    uses = term_occurrences(row_summaries(records), stop_words)
-    # Halfway between the two bounds, which is further from either than the sketch can be off.
-    share = 0.00075
-    leaders = F.expr(f"approx_top_k(term, {int(1 / share) + 1}, {_TRACKED_TERMS})")
+    """All terms with a thousandth of all occurrences, and none with less than half of that.
+
+    The tasks' sketches are merged in as many shards as there are shuffle partitions, and the shards'
+    estimates are summed by term. Errors add up to the same share of all occurrences as in one shard.
+    """
+    shards = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaders = F.expr(f"approx_top_k(term, {_TRACKED_TERMS}, {_TRACKED_TERMS})")
+    sketches = (
+        term_occurrences(row_summaries(records), stop_words)
+        .withColumn("shard", F.spark_partition_id() % shards)
+        .groupBy("shard")
+        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+    )
+    sketches = materialize(sketches, "sketches")
+    # Halfway between the two bounds, which is further from either than the sketches can be off.
+    enough = 0.00075 * sketches.agg(F.sum("total")).scalar()
     return (
-        uses.agg(leaders.alias("leaders"), F.count("*").alias("total"))
-        .select("total", F.inline("leaders").alias("term", "occurrences"))
-        .where(F.col("occurrences") >= share * F.col("total"))
-        .drop("total")
+        sketches.select(F.inline("leaders").alias("term", "occurrences"))
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .where(F.col("occurrences") >= enough)
     )
 
 
