@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.concurrency import for_each
@@ -26,23 +26,13 @@ _PADDED = ("title", "key_words", "entities")
 
 
 def compact_facts(source: Tables, warehouse: Warehouse) -> None:
-    """Keep one row per id, without padding, in one folder per month of publication.
-
-    The rebalance hint gives a quiet month one file and splits a busy month over many tasks.
-    """
+    """Keep one row per id, without padding, in one folder per month of publication."""
 
     def compact(feed: Feed) -> None:
-        rows = (
-            latest_facts(source.feed_facts(feed))
-            .withColumns({name: F.rtrim(name) for name in _PADDED})
-            .withColumn("published_month", _month_folder(F.col("published_at")))
-            .hint("rebalance", "published_month")
-        )
-        warehouse.table(feed.fact_table).replace(
-            fact_table_rows(rows, feed),
-            partition_by=["published_month"],
-            audit=partial(require_unique, key=feed.id_column),
-        )
+        rows = latest_facts(source.feed_facts(feed))
+        rows = fact_table_rows(rows.withColumns({name: F.rtrim(name) for name in _PADDED}), feed)
+        audit = partial(require_unique, key=feed.id_column)
+        warehouse.table(feed.fact_table).replace(rows, lay_out=True, audit=audit)
 
     for_each(warehouse.spark, FEEDS, compact)
 
@@ -92,11 +82,6 @@ def merge_duplicate_sources(source: Tables, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _month_folder(published_at: Column) -> Column:
-    month = F.format_string("%04d-%02d", F.year(published_at), F.month(published_at))
-    return F.when(published_at.isNull(), "undated").otherwise(month)
-
-
 def _rewrite_facts(source: Tables, warehouse: Warehouse, facts: DataFrame) -> None:
     """Replace all fact tables, each only if it has as many rows as before."""
 

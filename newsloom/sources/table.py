@@ -20,11 +20,24 @@ from newsloom.sources.files import Location
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
-# After this many upserts the table is rewritten in one piece, which keeps reads cheap.
+# The tag of an upsert that stands for the last few before it is this and their number.
+_FOLDS = "folds"
+
+# After this many upserts the newest ones are folded into one, which keeps reads cheap.
 MAX_OPEN_UPSERTS = 16
 
 Audit = Callable[[DataFrame], None]
 
+# A step that keeps the rows of some keys, and so may be applied to each write on its own.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+class Layout(NamedTuple):
+    """Subfolders ``<name>=<value>``, where ``value`` is a SQL expression that gives a row's text."""
+
+    name: str
+    value: str
+
 
 class Commit(NamedTuple):
     """A finished write. Its folder is named ``<number>.<mode>.<tag>-<unique suffix>``."""
@@ -54,11 +67,17 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        layout: Layout | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.layout = layout
         self.location = Location(spark, folder)
         self._markers = self.location / "_commits"
 
@@ -74,23 +93,18 @@ class Table:
         """Whether a write with this tag has finished."""
         return any(commit.tag == tag for commit in self.commits())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write tagged ``before``."""
-        layers: list[list[Commit]] = []
-        for commit in self._live_commits(before):
-            if commit.mode == UPSERT or not layers:
-                layers.append([])
-            layers[-1].append(commit)
-        scans = [self._scan(*(commit.folder for commit in layer)) for layer in layers]
-        if len(scans) <= 1:
-            return scans[0] if scans else empty_table(self.spark, self.schema)
+    def read(
+        self,
+        before: str | None = None,
+        only: KeyFilter | None = None,
+        parts: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before the write tagged ``before``.
 
-        # Each upsert opens a layer, and hides its keys in all layers below.
-        rows = _stack(scans).alias("stored")
-        upserted = _stack([self._scan(layer[0].folder) for layer in layers[1:]], first_layer=1)
-        last_upsert = upserted.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
-        outdated = [*self._same_key(), F.col("stored._layer") < F.col("other._layer")]
-        return rows.join(last_upsert.alias("other"), outdated, "left_anti").drop("_layer")
+        ``only`` narrows them to some keys ahead of any join. ``parts`` narrows them to some values
+        of the layout, whose subfolders alone are then read.
+        """
+        return self._combine(self._live_commits(before), only, parts)
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows of the write with this tag; none if it wrote nothing."""
@@ -101,35 +115,57 @@ class Table:
         """Add rows."""
         return self._commit(rows, APPEND, tag, audit=audit)
 
-    def append_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key the table does not hold yet."""
+    def append_missing(self, rows: DataFrame, only: KeyFilter | None = None) -> int:
+        """Add the rows whose key the table does not hold yet, which ``only`` may narrow down."""
         if not self.exists():
             return self.append(rows)
-        held = self.read().select(*self.key).alias("stored")
+        held = self.read(only=only).select(*self.key).alias("stored")
         return self.append(rows.alias("other").join(held, self._same_key(), "left_anti"))
 
     def upsert(self, rows: DataFrame, tag: str = "", audit: Audit | None = None) -> int:
         """Add rows that take the place of stored rows with the same key. Only they are written."""
         written = self._commit(rows, UPSERT, tag, audit=audit)
         if sum(commit.mode == UPSERT for commit in self._live_commits()) > MAX_OPEN_UPSERTS:
-            self.replace(self.read())
+            self._fold_upserts()
         return written
 
     def replace(
-        self,
-        rows: DataFrame,
-        tag: str = "",
-        partition_by: Sequence[str] = (),
-        audit: Audit | None = None,
+        self, rows: DataFrame, tag: str = "", lay_out: bool = False, audit: Audit | None = None
     ) -> int:
-        """Make ``rows`` the whole content. ``partition_by`` names extra columns for subfolders."""
-        return self._commit(rows, REPLACE, tag, partition_by, audit)
+        """Make ``rows`` the whole content: in subfolders if asked to, or if it was so before.
+
+        The rebalance hint gives a quiet subfolder one file and splits a busy one over many tasks.
+        """
+        base = self._live_commits()[:1] if self.layout else []
+        if not (lay_out or base and self._is_laid_out(base[0].folder)):
+            return self._commit(rows, REPLACE, tag, audit=audit)
+        name, value = self.layout
+        rows = rows.withColumn(name, F.expr(value)).hint("rebalance", name)
+        return self._commit(rows, REPLACE, tag, [name], audit)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention policy to clear."""
         needed = {"_commits", *(commit.folder for commit in self._live_commits())}
         return [f"{self.location.uri}/{n}" for n in self.location.names() if n not in needed]
 
+    def _fold_upserts(self) -> None:
+        """Rewrite the newest writes as one, sorted by key, back to the first much larger one.
+
+        A row is thus rewritten only when what lies above it has about reached its own write's size.
+        """
+        live = self._live_commits()
+        sizes = [(self.location / commit.folder).size() for commit in live]
+        count = 2
+        while count < len(live) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        if any(commit.mode != UPSERT for commit in live[-count:]):
+            count = len(live)
+        rows = self._combine(live[-count:]).orderBy(*self.key)
+        if count < len(live):
+            self._commit(rows, UPSERT, f"{_FOLDS}{count}")
+        else:
+            self.replace(rows)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -139,7 +175,7 @@ class Table:
         audit: Audit | None = None,
     ) -> int:
         earlier = self.commits()
-        if tag and any(commit.tag == tag for commit in earlier):
+        if tag and not tag.startswith(_FOLDS) and any(commit.tag == tag for commit in earlier):
             return 0
         folder = self.location.new_folder(f"{len(earlier):010d}.{mode}.{tag}")
         declared = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema]
@@ -162,13 +198,57 @@ class Table:
                 break
             if commit.mode == REPLACE:
                 live.clear()
+            elif commit.tag.startswith(_FOLDS):
+                del live[-int(commit.tag.removeprefix(_FOLDS)) :]
             live.append(commit)
         return live
 
+    def _combine(
+        self,
+        commits: Sequence[Commit],
+        only: KeyFilter | None = None,
+        parts: Sequence[str] | None = None,
+    ) -> DataFrame:
+        def scan(layer: Sequence[Commit], parts: Sequence[str] | None = None) -> DataFrame:
+            folders = [commit.folder for commit in layer]
+            rows = self._scan(*folders) if parts is None else self._scan_parts(folders, parts)
+            return only(rows) if only else rows
+
+        layers: list[list[Commit]] = []
+        for commit in commits:
+            if commit.mode == UPSERT or not layers:
+                layers.append([])
+            layers[-1].append(commit)
+        scans = [scan(layer, parts) for layer in layers]
+        if len(scans) <= 1:
+            return scans[0] if scans else empty_table(self.spark, self.schema)
+
+        # Each upsert opens a layer, and hides its keys in all layers below.
+        rows = _stack(scans).alias("stored")
+        upserted = _stack([scan(layer[:1]) for layer in layers[1:]], first_layer=1)
+        last_upsert = upserted.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
+        outdated = [*self._same_key(), F.col("stored._layer") < F.col("other._layer")]
+        return rows.join(last_upsert.alias("other"), outdated, "left_anti").drop("_layer")
+
     def _scan(self, *folders: str) -> DataFrame:
         paths = [f"{self.location.uri}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _scan_parts(self, folders: Sequence[str], parts: Sequence[str]) -> DataFrame:
+        """Only a table's first write can be in subfolders; the others are filtered row by row."""
+        name, value = self.layout
+        scans = []
+        if self._is_laid_out(folders[0]):
+            reader = self.spark.read.schema(StructType([*self.schema]).add(name, "string"))
+            laid_out = reader.parquet(f"{self.location.uri}/{folders[0]}")
+            scans.append(laid_out.where(F.col(name).isin(*parts)).drop(name))
+        if flat := folders[len(scans) :]:
+            scans.append(self._scan(*flat).where(F.expr(value).isin(*parts)))
+        return reduce(DataFrame.unionByName, scans)
+
+    def _is_laid_out(self, folder: str) -> bool:
+        return any(n.startswith(f"{self.layout.name}=") for n in (self.location / folder).names())
+
     def _same_key(self) -> list[Column]:
         return [F.col(f"stored.{name}").eqNullSafe(F.col(f"other.{name}")) for name in self.key]
 

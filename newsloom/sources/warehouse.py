@@ -21,7 +21,7 @@ from newsloom.schemas import (
     struct_of,
 )
 from newsloom.sources.files import Location
-from newsloom.sources.table import Table
+from newsloom.sources.table import KeyFilter, Layout, Table
 
 # What a load left out. A row came either from a landed file (file_id, and pos unless the whole
 # file was unreadable) or from a pull (record_no); ``content`` is the file or the record as JSON.
@@ -30,6 +30,12 @@ QUARANTINE = struct_of(
 )
 QUARANTINE_KEY = ("feed", "file_id", "pos", "record_no", "reason")
 
+BY_MONTH = Layout(
+    "published_month",
+    "nvl2(published_at, format_string('%04d-%02d', year(published_at), month(published_at)),"
+    " 'undated')",
+)
+
 
 class Tables(ABC):
     """A place from which tables can be read by name."""
@@ -40,9 +46,7 @@ class Tables(ABC):
 
     def feed_facts(self, feed: Feed) -> DataFrame:
         """A fact table with its id column replaced by ``feed`` and ``id``."""
-        return self.read(feed.fact_table).select(
-            F.lit(feed.name).alias("feed"), F.col(feed.id_column).alias("id"), *FACT_BODY.names
-        )
+        return _as_items(self.read(feed.fact_table), feed)
 
     def facts(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """The fact tables as one. A filter on ``feed`` reads only that feed's table."""
@@ -54,6 +58,11 @@ class Tables(ABC):
             self.read(name).createOrReplaceTempView(name)
 
 
+def _as_items(fact_table: DataFrame, feed: Feed) -> DataFrame:
+    key = F.lit(feed.name).alias("feed"), F.col(feed.id_column).alias("id")
+    return fact_table.select(*key, *FACT_BODY.names)
+
+
 def fact_table_rows(facts: DataFrame, feed: Feed) -> DataFrame:
     """One feed's rows under the id column of its fact table: the inverse of ``feed_facts``."""
     of_feed = facts.where(F.col("feed") == feed.name)
@@ -72,11 +81,15 @@ class Dataset(Tables):
 
 
 class Warehouse(Tables):
-    """The two dimensions, the three fact tables and the quarantine, under one folder."""
+    """The two dimensions, the three fact tables and the quarantine, under one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``months``, such as '2024-03' or 'undated', reads see only the facts published in those.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, months: Sequence[str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.months = months
 
     def exists(self) -> bool:
         """Whether a job has written any table of the star schema here."""
@@ -85,10 +98,22 @@ class Warehouse(Tables):
     def table(self, name: str) -> Table:
         """A dimension or fact table for writing, keyed by its first column."""
         schema = STAR_TABLES[name]
-        return Table(self.spark, f"{self.folder}/{name}", schema, key=schema.names[:1])
+        layout = BY_MONTH if "published_at" in schema.names else None
+        return Table(self.spark, f"{self.folder}/{name}", schema, schema.names[:1], layout)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        table = self.table(name)
+        return table.read(parts=self.months if table.layout else None)
+
+    def facts_among(self, only: KeyFilter) -> DataFrame:
+        """``facts``, narrowed to some feeds and ids before the tables' writes are put together."""
+
+        def of_feed(feed: Feed) -> DataFrame:
+            table = self.table(feed.fact_table)
+            rows = table.read(only=lambda write: fact_table_rows(only(_as_items(write, feed)), feed))
+            return _as_items(rows, feed)
+
+        return reduce(DataFrame.unionByName, map(of_feed, FEEDS))
 
     @property
     def quarantine(self) -> Table:
@@ -96,7 +121,12 @@ class Warehouse(Tables):
         return Table(self.spark, f"{self.folder}/quarantine", QUARANTINE, QUARANTINE_KEY)
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """Open a folder as a warehouse if a load wrote it, and as plain Parquet inputs otherwise."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.exists() else Dataset(spark, folder)
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """Open a folder as a warehouse if a load wrote it, and as plain Parquet inputs otherwise.
+
+    Tables that are open already, such as a database, pass through.
+    """
+    if isinstance(source, Tables):
+        return source
+    warehouse = Warehouse(spark, source)
+    return warehouse if warehouse.exists() else Dataset(spark, source)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from newsloom.concurrency import together
 from newsloom.schemas import LONG, TEXT, struct_of
 from newsloom.sources import table as table_module
 from newsloom.sources.table import Table
-from newsloom.sources.workspace import materialize, shared_folder, staged
+from newsloom.sources.workspace import Iterate, materialize, scratch, shared_folder, staged
 from tests.support import tuples
 
 SCHEMA = struct_of(id=LONG, value=TEXT)
@@ -70,6 +71,26 @@ def test_many_upserts_are_folded_into_one_write(table, rows, monkeypatch):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_OPEN_UPSERTS", 2)
+    table.upsert(spark.range(5_000).selectExpr("id", "md5(string(id)) AS value"))
+    base = set(table.read().inputFiles())
+    for number in range(4):
+        table.upsert(rows((0, str(number)), (number + 1, "own")))
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(base) + 1
+    assert tuples(table.read().where("id < 5")) == [(0, "3"), *((n, "own") for n in range(1, 5))]
+    assert table.read().count() == 5_000
+
+
+def test_scratch_and_loops_free_what_they_wrote(spark, shared_dir):
+    with scratch():
+        together(spark, lambda: materialize(spark.range(3), "fleeting"))
+        state = Iterate("fleeting")
+        assert state.advance(state.advance(spark.range(3))).count() == 3
+        assert len(list(shared_dir.glob("*/fleeting-*"))) == 2
+    assert not list(shared_dir.glob("*/fleeting-*"))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, shared_dir):
     kept = materialize(spark.range(3), "kept")
     assert all(str(shared_dir) in path for path in kept.inputFiles())
