@@ -15,6 +15,7 @@ from newsloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DAILY = "daily"
 SOURCES_TASK = "sources"
 
 
@@ -27,14 +28,15 @@ class DailyRunError(RuntimeError):
 
 
 def run_daily(
-    landing: Landing, warehouse: Warehouse, settings: LoadSettings, run_id: str
+    landing: Landing, warehouse: Warehouse, settings: LoadSettings, run_id: str = DAILY
 ) -> list[str]:
     """Load a landing folder into the warehouse and return the names of the tasks that ran.
 
-    A finished task leaves a marker under ``run_id`` and is skipped when that run is started again.
-    A task that stopped between storing its rows and its marker runs again and finds nothing to add.
+    A finished task leaves a marker. If the last run under ``run_id`` did not finish, it is resumed
+    and those tasks are skipped; otherwise a new run starts. A task that stopped between storing its
+    rows and its marker runs again and finds nothing to add.
     """
-    ledger = Location(warehouse.spark, f"{warehouse.folder}/_runs/{run_id}")
+    ledger = _open_ledger(Location(warehouse.spark, f"{warehouse.folder}/_runs/{run_id}"))
     finished = set(ledger.names())
     ran: list[str] = []
     failures: dict[str, Exception] = {}
@@ -61,3 +63,10 @@ def run_daily(
     if failures:
         raise DailyRunError(failures) from next(iter(failures.values()))
     return ran
+
+
+def _open_ledger(runs: Location) -> Location:
+    """The numbered folder of the last run if a task of it is still open, or else of the next."""
+    last = max((int(name) for name in runs.names() if name.isdigit()), default=0)
+    is_complete = len((runs / str(last)).names()) > len(FEEDS)
+    return runs / str(last + is_complete)

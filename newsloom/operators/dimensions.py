@@ -27,12 +27,13 @@ def with_source_id(rows: DataFrame, dim_source: DataFrame) -> DataFrame:
     return lookup(rows, broadcast_if_small(keys), "news_site")
 
 
-def new_sources(dim_source: DataFrame, names: DataFrame) -> DataFrame:
-    """Rows for the names that the dimension lacks, numbered by name above its highest id."""
-    unknown = names.select("name").dropna().distinct().join(dim_source, "name", "left_anti")
-    highest = F.coalesce(dim_source.agg(F.max("source_id")).scalar(), F.lit(0))
+def new_members(dimension: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows for the names that a dimension (key, name) lacks, numbered by name above its highest."""
+    key = dimension.columns[0]
+    unknown = names.select("name").dropna().distinct().join(dimension, "name", "left_anti")
+    highest = F.coalesce(dimension.agg(F.max(key)).scalar(), F.lit(0))
     ranked = with_position(unknown, [], ["name"], "rank")
-    return ranked.select((highest + F.col("rank")).alias("source_id"), "name")
+    return ranked.select((highest + F.col("rank")).alias(key), "name")
 
 
 def surviving_sources(dim_source: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import capitalised_runs, entity_label
-from newsloom.operators.joins import broadcast_if_small, lookup, lookup_elements
+from newsloom.operators.joins import broadcast_if_small, is_small, lookup, lookup_elements
 from newsloom.schemas import BY_ITEM, ENTITY_TYPES, ITEM_KEY
 
 
@@ -28,11 +28,21 @@ def with_entities(rows: DataFrame, key: Sequence[str], gazetteer: DataFrame) ->
     return lookup_elements(rows, key, capitalised_runs(F.col("summary")), labels, into="names")
 
 
-def named_phrases(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Each row once per distinct known name in it, with phrase and entity_type. Suits streams."""
+def possible_names(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each row once per distinct ``phrase`` in it that may be a known name. Suits streams.
+
+    Unknown phrases are dropped only where that takes no shuffle, in which a common name would crowd
+    one task. Count the rows first, and pass the counts to ``known_names``.
+    """
     runs = F.array_distinct(capitalised_runs(F.col("summary")))
-    candidates = rows.withColumn("phrase", F.explode(runs)).drop("summary")
-    return candidates.join(broadcast_if_small(listed_types(gazetteer)), "phrase")
+    phrases = rows.withColumn("phrase", F.explode(runs)).drop("summary")
+    known = listed_types(gazetteer)
+    return phrases.join(F.broadcast(known), "phrase", "left_semi") if is_small(known) else phrases
+
+
+def known_names(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The rows whose ``phrase`` is a known person, organisation or place, with its entity_type."""
+    return rows.join(broadcast_if_small(listed_types(gazetteer)), "phrase")
 
 
 def mentions(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def gazetteer_agreement(recognised: DataFrame, gazetteer: DataFrame) -> DataFram
     runs = recognised.select("names", F.explode(F.array_distinct("runs")).alias("phrase"))
     label = entity_label(F.col("phrase"), F.col("entity_type"))
     known = (
-        runs.join(broadcast_if_small(listed_types(gazetteer)), "phrase")
+        known_names(runs, gazetteer)
         .groupBy("entity_type")
         .agg(
             F.count("*").alias("known_mentions"),

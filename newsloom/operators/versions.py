@@ -65,14 +65,11 @@ def latest_facts(facts: DataFrame, through: str = FACT_BODY.names[-1]) -> DataFr
 def superseding(arrived: DataFrame, stored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The arrived items that are new, or newer than their stored version.
 
-    ``replaced`` holds the ``keep`` columns of the stored version, null for a new item. The stored
-    table is first narrowed to the arrived keys, so a small batch scans it without shuffling it.
+    ``replaced`` holds the ``keep`` columns of the stored version, null for a new item.
     """
-    key = list(BY_ITEM)
-    touched = stored.join(arrived, key, "left_semi")
-    versions = touched.select(*key, F.struct(*PULL_ORDER, *keep).alias("replaced"))
+    versions = stored.select(*BY_ITEM, F.struct(*PULL_ORDER, *keep).alias("replaced"))
     is_newer = F.struct(*PULL_ORDER) > F.struct(*(f"replaced.{name}" for name in PULL_ORDER))
-    return arrived.join(versions, key, "left").where(is_newer)
+    return arrived.join(versions, list(BY_ITEM), "left").where(is_newer)
 
 
 def delivery_summary(records: DataFrame, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bringing a new streaming job up to date from archived history.
 
 History is fed in waves, oldest first. The job stops after each wave and resumes from its checkpoint
-for the next, as it later will between daily arrivals, so no batch has to hold all of history.
+for the next, as it later will between daily arrivals. Within a wave, batches are bounded by bytes.
 """
 
 from __future__ import annotations

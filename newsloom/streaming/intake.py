@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.functions.timestamps import is_late
 from newsloom.jobs.loading import load_sources, upsert_pages
-from newsloom.operators.dimensions import keys_by_name, new_sources
+from newsloom.operators.dimensions import keys_by_name, new_members
 from newsloom.operators.facts import LoadSettings
 from newsloom.operators.pages import page_entries, readable
 from newsloom.operators.versions import distinct_records
@@ -17,6 +17,7 @@ from newsloom.schemas import DATE, INT, ITEM_KEY, LONG, RECORD, TEXT, UTC, struc
 from newsloom.sources.landing import INFO, Landing
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import Warehouse
+from newsloom.sources.workspace import scratch
 from newsloom.streaming.job import (
     RecordStreamJob,
     StreamJob,
@@ -42,10 +43,28 @@ class PageIntake(StreamJob):
         return self.records.read()
 
 
+class SiteLoader(StreamJob):
+    """Adds the publishers of the info documents that landed since the last run."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, f"{warehouse.folder}/_bookmark/sites")
+        self.warehouse = warehouse
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._load)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.read("dim_news_source")
+
+    def _load(self, documents: DataFrame, _batch_id: int) -> None:
+        with scratch():
+            load_sources(documents, self.warehouse)
+
+
 class PageLoader(StreamJob):
-    """The daily load with a bookmark: a run reads only the pages that landed since the last one.
+    """The daily load with a bookmark: a run reads only the files that landed since the last one.
 
-    A stored item stays until a strictly newer version can be loaded, so a replay changes nothing.
+    Each item ends at its newest version that can be loaded, however the pages are cut into runs.
     """
 
     def __init__(self, landing: Landing, warehouse: Warehouse, settings: LoadSettings):
@@ -53,6 +72,8 @@ class PageLoader(StreamJob):
         self.landing = landing
         self.warehouse = warehouse
         self.settings = settings
+        origins = struct_of(feed=TEXT, id=LONG, updated_at=UTC, file_id=LONG, pos=INT)
+        self.origins = self.table("origins", origins, ITEM_KEY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._load)
@@ -61,8 +82,10 @@ class PageLoader(StreamJob):
         return self.warehouse.facts()
 
     def _load(self, pages: DataFrame, _batch_id: int) -> None:
-        load_sources(self.landing.read(INFO), self.warehouse)
-        upsert_pages(pages, self.warehouse, self.settings)
+        """Publishers have a bookmark of their own, so that no page overtakes a landed list."""
+        SiteLoader(self.warehouse).catch_up(self.landing.read_stream(INFO))
+        with scratch():
+            upsert_pages(pages, self.warehouse, self.settings, self.origins)
 
 
 class VersionFeed(RecordStreamJob):
@@ -143,4 +166,4 @@ class SourceRegistry(RecordStreamJob):
         store_batch(Table.upsert, self.sites, changed_sites, batch_id)
         known, names = self.dimension.read(), self.sites.written_by(batch_tag(batch_id))
         if not names.join(known, "name", "left_anti").isEmpty():
-            self.dimension.append(new_sources(known, names))
+            self.dimension.append(new_members(known, names))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.schemas import PULLED_RECORD
 from newsloom.session import default_settings
+from newsloom.sources.landing import MAX_BATCH_BYTES
 from newsloom.sources.table import Table
 
 # State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
@@ -28,12 +29,11 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_record_stream(
-    spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Pulled records from the Parquet files that appear anywhere under ``inbox``."""
-    reader = spark.readStream.schema(PULLED_RECORD).option("maxFileAge", "36500d")
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_bytes_per_batch}
+    reader = spark.readStream.schema(PULLED_RECORD).options(**limits)
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 

@@ -11,7 +11,7 @@ from newsloom.concurrency import together
 from newsloom.functions.timestamps import month_start, week_start
 from newsloom.operators.constraints import fit_lengths
 from newsloom.operators.dimensions import with_topic_id
-from newsloom.operators.entities import named_phrases
+from newsloom.operators.entities import known_names, possible_names
 from newsloom.operators.facts import (
     FACT_FIELDS,
     LoadSettings,
@@ -21,11 +21,12 @@ from newsloom.operators.facts import (
     resolve_keys,
 )
 from newsloom.operators.folding import fold, item_summaries
+from newsloom.operators.joins import among
 from newsloom.operators.topics import with_topic
 from newsloom.operators.versions import PULL_ORDER, latest_items, superseding
 from newsloom.schemas import BY_ITEM, DATE, FACT_BODY, ITEM_KEY, LONG, TEXT, UTC, struct_of
 from newsloom.sources.warehouse import QUARANTINE, QUARANTINE_KEY, Tables
-from newsloom.sources.workspace import staged
+from newsloom.sources.workspace import materialize, scratch
 from newsloom.streaming.job import RecordStreamJob, batch_tag, upsert_into
 
 # Where, within its feed, an item is counted.
@@ -57,17 +58,20 @@ class LiveFacts(RecordStreamJob):
         """Apply one batch. Applying it again, in part or whole, changes nothing."""
         settings = self.settings
         resolved = resolve_keys(batch, ["record_no"], settings.topic_rules, self.dimensions)
-        with staged(resolved, "batch") as resolved:
+        with scratch():
+            resolved = materialize(resolved, "batch")
             carried = [name for name in resolved.columns if name not in ITEM_KEY]
+            stored = self.facts.read(only=among(resolved, BY_ITEM))
+            rejects = rejected(resolved).distinct()
             winners = (
-                superseding(latest_items(accepted(resolved), *carried), self.facts.read())
+                superseding(latest_items(accepted(resolved), *carried), stored)
                 .transform(describe, BY_ITEM, settings)
                 .transform(fit_lengths, settings.length_policy)
             )
             together(
                 self.spark,
                 lambda: self.facts.upsert(winners, batch_tag(batch_id)),
-                lambda: self.quarantine.append_missing(rejected(resolved).distinct()),
+                lambda: self.quarantine.append_missing(rejects, among(rejects, ["record_no"])),
             )
 
 
@@ -103,8 +107,10 @@ class LiveTopicCounts(RecordStreamJob):
         """Apply one batch. It reads both tables as they were before it, so a replay agrees."""
         tag = batch_tag(batch_id)
         cell = list(_CELL)
-        with staged(self._place(batch), "batch") as arrived:
-            moves = superseding(arrived, self.items.read(before=tag), keep=cell)
+        with scratch():
+            arrived = materialize(self._place(batch), "batch")
+            stored = self.items.read(before=tag, only=among(arrived, BY_ITEM))
+            moves = materialize(superseding(arrived, stored, keep=cell), "moves")
             entering = moves.select("feed", *cell, F.lit(1).alias("total"))
             former = [f"replaced.{name}" for name in cell]
             leaving = moves.select("feed", *former, F.lit(-1).alias("total"))
@@ -155,10 +161,11 @@ class WeeklyMentions(RecordStreamJob):
             stream.dropna(subset=["id", "summary", "published_at"])
             .select(*ITEM_KEY, week_start(F.col("published_at")).alias("week_start"), "summary")
             .transform(fold, "summary")
-            .transform(named_phrases, self.gazetteer)
+            .transform(possible_names, self.gazetteer)
             .dropDuplicates([*ITEM_KEY, "week_start", "phrase"])
-            .groupBy("week_start", "phrase", "entity_type")
+            .groupBy("week_start", "phrase")
             .agg(F.count("*").alias("items"))
+            .transform(known_names, self.gazetteer)
         )
         return upsert_into(self.weeks, counts)
 

@@ -10,8 +10,10 @@ from newsloom.operators.constraints import ConstraintError, LengthPolicy
 from newsloom.plans import loads, loads_sql
 from newsloom.plans.common_sql import FACT_ROWS, ITEMS, folded
 from newsloom.schemas import BLOGS, DIM_TOPIC, FACT_BODY
+from newsloom.sources.landing import Landing
 from newsloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, commits, dicts, run_sql, tuples
+from tests.awkward_data import item, page
+from tests.support import assert_same_rows, commits, dicts, run_sql, table, tuples
 
 
 @pytest.mark.parametrize(
@@ -104,3 +106,11 @@ def test_a_failing_feed_blocks_no_other_and_is_resumed(awkward, load_settings, t
     finished = commits(tmp_path)
     assert len(daily.run_daily(landing, warehouse, load_settings, "tuesday")) == 4
     assert commits(tmp_path) == finished
+
+
+def test_a_finished_run_is_followed_by_a_new_one(spark, warehouse, load_settings, tmp_path):
+    landing = Landing(spark, tmp_path / "landing")
+    for number in (1, 2):
+        landing.write(table(spark, "raw_pages", [page(number, [item(number)])]))
+        daily.run_daily(landing, warehouse, load_settings)
+    assert tuples(warehouse.facts(), "id") == [(1,), (2,)]

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
+from newsloom.analytics.estimates import frequent_terms
+from newsloom.operators.entities import possible_names
+from newsloom.operators.joins import among
 from newsloom.plans import estimates, landing, quality, reports, text
-from tests.support import final_plan
+from newsloom.schemas import BY_ITEM
+from newsloom.sources.warehouse import Dataset
+from tests.awkward_data import fact
+from tests.support import final_plan, settings, table, tuples
 
 
 def shuffles(plan):
@@ -35,7 +41,6 @@ def test_reports_come_sorted_with_undated_rows_first(spark, awkward_dir):
         text.extract_entities,
         quality.length_guard,
         estimates.approx_items_per_source,
-        estimates.approx_frequent_keywords,
     ],
 )
 def test_one_shuffle_and_no_python(spark, sample_dir, query):
@@ -44,5 +49,28 @@ def test_one_shuffle_and_no_python(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|authors", plan)
 
 
+def test_term_sketches_are_merged_by_several_tasks(spark, sample_dir, as_on_a_cluster):
+    data = Dataset(spark, sample_dir)
+    terms = frequent_terms(data.read("feed_records").repartition(16), data.read("stop_words"))
+    assert len(terms.inputFiles()) > 2
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(terms))
+
+
+def test_phrases_of_a_stream_are_not_shuffled_to_a_large_gazetteer(awkward, as_on_a_cluster):
+    phrases = possible_names(awkward.read("feed_records"), awkward.read("gazetteer"))
+    assert shuffles(final_plan(phrases)) == 0
+
+
+def test_a_small_batch_skips_most_stored_rows_and_shuffles_none(spark, warehouse):
+    warehouse.table("fact_blog").append(table(spark, "fact_blog", [fact(n) for n in range(500)]))
+    batch = spark.sql("FROM VALUES (7L, 'blogs'), (9L, 'blogs'), (8L, 'reports') AS t(id, feed)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        touched = warehouse.facts_among(among(batch, BY_ITEM)).select("id", "updated_at")
+        plan = final_plan(touched)
+    assert tuples(touched, "id") == [(7,), (9,)] and shuffles(plan) == 0
+    assert "GreaterThanOrEqual(blog_id,7), LessThanOrEqual(blog_id,9)" in plan
+    assert "ReadSchema: struct<blog_id:bigint,updated_at:timestamp_ntz>" in plan
+
+
 def test_a_page_is_pruned_before_a_feed_is_shuffled(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(landing.feed_page(spark, sample_dir)))

@@ -124,6 +124,26 @@ def test_the_loader_reads_each_page_once(spark, warehouse, load_settings, tmp_pa
     assert load() == expected and commits(tmp_path) == finished
 
 
+@pytest.mark.parametrize("runs, batch_bytes", [([[0, 1]], 2**20), ([[0, 1]], 1), ([[1], [0]], 1)])
+def test_any_split_into_runs_and_batches_loads_the_same(
+    spark, warehouse, load_settings, shared_dir, tmp_path, runs, batch_bytes
+):
+    unloadable = item(2, title="newest", news_site="Nowhere", updated_at="2030-01-01T00:00:00Z")
+    pages = [
+        page(1, [item(1, title="first"), item(2, title="loadable")]),
+        page(2, [item(1, title="corrected"), unloadable]),
+    ]
+    landing, scratch_before = Landing(spark, tmp_path / "landing"), set(shared_dir.glob("*/*"))
+    job = intake.PageLoader(landing, warehouse, load_settings)
+    for run in runs:
+        landing.write(table(spark, "raw_pages", [pages[number] for number in run]))
+        job.catch_up(landing.read_stream(max_bytes_per_batch=batch_bytes))
+    assert tuples(job.result(), "id", "title") == [(1, "corrected"), (2, "loadable")]
+    assert tuples(warehouse.quarantine.read(), "file_id", "pos") == [(2, 2)]
+    assert Path(job.folder, "checkpoint/commits/1").exists() == (batch_bytes == 1)
+    assert set(shared_dir.glob("*/*")) == scratch_before
+
+
 @pytest.mark.parametrize("files", [0, 4])
 def test_loading_in_runs_equals_loading_at_once(spark, tmp_path, files):
     """This holds where each version of an item is loadable and has an update time of its own."""
