@@ -8,13 +8,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs.daily import run_daily
-from newsloom.jobs.export import export_dimensions, export_facts
+from newsloom.jobs.daily import DAILY, run_daily
+from newsloom.jobs.export import export_dimensions, export_facts, load_database
 from newsloom.jobs.loading import release_quarantined
 from newsloom.jobs.setup import copy_missing
 from newsloom.learning.tagger import Tagger
@@ -23,11 +22,11 @@ from newsloom.operators.english_names import with_recognised_names
 from newsloom.operators.facts import LoadSettings
 from newsloom.plans.catalog import all_queries
 from newsloom.session import open_session
-from newsloom.sources.database import Database
+from newsloom.sources.database import Database, WithLocalDimensions
 from newsloom.sources.defaults import Defaults
 from newsloom.sources.landing import Landing
 from newsloom.sources.table import read_published
-from newsloom.sources.warehouse import Warehouse, open_tables
+from newsloom.sources.warehouse import Tables, Warehouse, open_tables
 from newsloom.streaming.intake import PageLoader
 
 Arguments = argparse.Namespace
@@ -48,6 +47,10 @@ def _load(args: Arguments) -> None:
     if not landing.location.exists():
         raise SystemExit(f"there is no landing folder {args.landing}")
     settings = _load_settings(spark, args)
+    if args.database:
+        database = _database(spark, args.database, args)
+        load_database(landing.read(), database, settings, warehouse.quarantine)
+        return
     copy_missing(Defaults(spark, args.settings), warehouse)
     if args.new_files_only:
         PageLoader(landing, warehouse, settings).catch_up(landing.read_stream())
@@ -71,18 +74,19 @@ def _list(_args: Arguments) -> None:
 
 
 def _run(args: Arguments) -> None:
-    """Run a query on a folder of Parquet tables or on a warehouse."""
+    """Run a query on a folder of Parquet tables, a warehouse, or a database's JDBC URL."""
     query = all_queries().get(args.query)
     if query is None:
         raise SystemExit(f"there is no query {args.query}; see 'newsloom list'")
     options = _query_options(query, args.options)
-    _deliver(query(open_session(web_ui=args.web_ui), args.data_dir, **options), args)
+    spark = open_session(web_ui=args.web_ui)
+    _deliver(query(spark, _data(spark, args), **options), args)
 
 
 def _sql(args: Arguments) -> None:
     """Run a Spark SQL statement on the five tables of the star schema."""
     spark = open_session(web_ui=args.web_ui)
-    open_tables(spark, args.data_dir).create_views()
+    open_tables(spark, _data(spark, args)).create_views()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -94,14 +98,28 @@ def _show(args: Arguments) -> None:
 def _export(args: Arguments) -> None:
     """Append to a SQL database the dimension and fact rows that it lacks."""
     spark = open_session(web_ui=args.web_ui)
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties, args.connections, args.length_factor)
+    database = _database(spark, args.url, args)
     if args.create_tables:
         database.create_tables()
     source = open_tables(spark, args.data_dir)
     print(json.dumps({**export_dimensions(source, database), **export_facts(source, database)}))
 
 
+def _database(spark: SparkSession, url: str, args: Arguments) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(spark, url, properties, args.connections, args.length_factor)
+
+
+def _data(spark: SparkSession, args: Arguments) -> str | Tables:
+    if args.data_dir.startswith("jdbc:") and not args.months:
+        return WithLocalDimensions(_database(spark, args.data_dir, args))
+    if not args.months:
+        return args.data_dir
+    if args.data_dir.startswith("jdbc:") or not Warehouse(spark, args.data_dir).exists():
+        raise SystemExit(f"there is no warehouse in {args.data_dir} to take months from")
+    return Warehouse(spark, args.data_dir, args.months.split(","))
+
+
 def _load_settings(spark: SparkSession, args: Arguments) -> LoadSettings:
     """Names are found by the tagger if one is given, else by a gazetteer, else by the grammar."""
     tables = Defaults(spark, args.settings)
@@ -153,32 +171,38 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--save", help="new folder for the whole result, as Parquet")
     output.add_argument("--show", type=int, default=20, help="rows to print unless it is saved")
 
-    load = add("load", _load, loading)
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--properties", type=Path, help="JSON file of JDBC properties")
+    jdbc.add_argument("--connections", type=int, default=4, help="connections per table")
+    jdbc.add_argument("--length-factor", type=int, default=1, help="storage units per character")
+
+    months = argparse.ArgumentParser(add_help=False)
+    months.add_argument("--months", help="read only these months of a warehouse: 2024-03,2024-04")
+
+    load = add("load", _load, loading, jdbc)
     load.add_argument("landing")
     load.add_argument("warehouse")
     progress = load.add_mutually_exclusive_group()
-    progress.add_argument("--run-id", default=date.today().isoformat(), help="the run to resume")
+    progress.add_argument("--run-id", default=DAILY, help="name under which a stopped run resumes")
     progress.add_argument("--new-files-only", action="store_true", help="keep a bookmark of files")
+    progress.add_argument("--database", help="JDBC URL to load into; the warehouse gets the rejects")
 
     add("release", _release, loading).add_argument("warehouse")
     add("list", _list)
 
-    run = add("run", _run, output)
+    run = add("run", _run, output, jdbc, months)
     run.add_argument("query")
     run.add_argument("data_dir")
     run.add_argument("options", nargs="*", metavar="name=value")
 
-    sql = add("sql", _sql, output)
+    sql = add("sql", _sql, output, jdbc, months)
     sql.add_argument("data_dir")
     sql.add_argument("statement")
 
     add("show", _show, output).add_argument("table")
 
-    export = add("export", _export)
+    export = add("export", _export, jdbc)
     export.add_argument("data_dir")
     export.add_argument("url", help="JDBC URL of the database")
-    export.add_argument("--properties", type=Path, help="JSON file of JDBC properties")
-    export.add_argument("--connections", type=int, default=4, help="connections per table")
-    export.add_argument("--length-factor", type=int, default=1, help="storage units per character")
     export.add_argument("--create-tables", action="store_true")
     return parser

@@ -12,12 +12,10 @@ from newsloom.concurrency import for_each, together
 from newsloom.operators.constraints import fit_lengths, length_violation, with_violation
 from newsloom.operators.facts import accepted
 from newsloom.operators.versions import latest_facts
-from newsloom.schemas import FEEDS, NAME_LENGTH, STAR_TABLES, Feed
+from newsloom.schemas import DIMENSIONS, FEEDS, NAME_LENGTH, STAR_TABLES, Feed
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import Tables, Warehouse, fact_table_rows
 
-DIMENSIONS = ("dim_topic", "dim_news_source")
-
 
 def copy_missing(source: Tables, warehouse: Warehouse, names: Sequence[str] = DIMENSIONS) -> None:
     """Copy the named tables as they are, except those that the warehouse has already."""

@@ -41,3 +41,13 @@ grains(grain, feed, month_start, topic, total, items, sources) AS (
     UNION ALL SELECT 'topic', NULL, NULL, name, {_MEASURES} GROUP BY name
     UNION ALL SELECT 'all', NULL, NULL, NULL, {_MEASURES})
 SELECT * FROM grains WHERE total > 0"""
+
+DATABASE_REPORTS = f"""
+WITH {FACTS},
+counted(feed, report, month_start, month_no, name) AS (
+    SELECT feed, 'month_topic', {_MONTH}, NULL::INT, name FROM facts JOIN dim_topic USING (topic_id)
+    UNION ALL SELECT feed, 'month_of_year_topic', NULL, {_MONTH_OF_YEAR}, name
+    FROM facts JOIN dim_topic USING (topic_id)
+    UNION ALL SELECT feed, 'source', NULL, NULL, name
+    FROM facts JOIN dim_news_source USING (source_id))
+SELECT *, count(*) AS total FROM counted GROUP BY ALL"""

@@ -62,9 +62,11 @@ def test_published_tables_can_be_shown(awkward_dir, tmp_path, capsys):
 
 def test_export(spark, awkward_dir, tmp_path, capsys):
     with embedded_database(spark, f"{tmp_path}/database") as database:
-        run("export", awkward_dir, database.url, "--length-factor=2")
+        run("export", awkward_dir, database.url, "--length-factor=2", "--create-tables")
         assert json.loads(capsys.readouterr().out)["fact_blog"] == 2
         assert tuples(database.read("fact_blog"), "blog_id") == [(1,), (42,)]
+        run("run", "blogs_by_source", database.url, "--save", tmp_path / "report")
+    assert tuples(spark.read.parquet(f"{tmp_path}/report").groupBy().sum()) == [(2,)]
 
 
 @pytest.mark.parametrize(
