@@ -49,6 +49,8 @@ def spark(tmp_path_factory, shared_dir):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables with a few thousand records."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -39,6 +39,9 @@ def test_query_matches_its_definition(spark, sample_dir, awkward_dir, random_dir
         "item_revision_history",
         "source_feed_health",
         "story_threads",
+        "entity_cooccurrence",
+        "entity_rank",
+        "stream_entity_mentions",
         "reclassify_facts",
     ],
 )
