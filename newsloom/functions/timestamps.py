@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 LATE_AFTER_HOURS = 48
 
-# Year, month, day, hour, minute, second, fraction and offset, with or without separators.
+# Year, month, day, hour, minute, second, fraction and offset, with or without separators. Digits
+# alone are a number and no date.
 _ISO_8601 = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"\A(?!\d+\z)(\d{4})-?(\d\d)-?(\d\d)(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
     r"(?:Z|([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?)?\z"
 )
 
