@@ -43,9 +43,10 @@ def cooccurrence(facts: DataFrame) -> DataFrame:
     pairs = pair_counts(shorter, shorter).where(F.col("a") < F.col("b"))
     for own, other in ("ab", "ba"):
         about = entities.toDF(f"entity_{own}", f"items_{own}", f"longest_{own}", own)
-        has_other = held.select("item", "number", F.lit(1)).toDF(f"longest_{own}", other, f"in_{own}")
+        question = [f"longest_{own}", other]
+        answers = held.select("item", "number", F.lit(1)).toDF(*question, f"in_{own}")
         pairs = lookup(pairs, broadcast_if_small(about), own)
-        pairs = lookup(pairs, has_other, [f"longest_{own}", other]).fillna(0, f"in_{own}")
+        pairs = lookup(pairs, answers, question).fillna(0, f"in_{own}")
 
     in_another = F.when(F.col("longest_a") != F.col("longest_b"), F.col("in_b")).otherwise(0)
     all_items = facts.agg(F.count_distinct(*ITEM_KEY)).scalar()

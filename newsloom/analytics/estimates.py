@@ -63,8 +63,8 @@ def items_per_source(records: DataFrame) -> DataFrame:
 def frequent_terms(records: DataFrame, stop_words: DataFrame) -> DataFrame:
     """All terms with a thousandth of all occurrences, and none with less than half of that.
 
-    The tasks' sketches are merged in as many shards as there are shuffle partitions, and the shards'
-    estimates are summed by term. Errors add up to the same share of all occurrences as in one shard.
+    The tasks' sketches are merged in one shard per shuffle partition, and the shards' estimates
+    are summed by term. Errors add up to the same share of all occurrences as in one shard.
     """
     shards = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leaders = F.expr(f"approx_top_k(term, {_TRACKED_TERMS}, {_TRACKED_TERMS})")

@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     progress = load.add_mutually_exclusive_group()
     progress.add_argument("--run-id", default=DAILY, help="name under which a stopped run resumes")
     progress.add_argument("--new-files-only", action="store_true", help="keep a bookmark of files")
-    progress.add_argument("--database", help="JDBC URL to load into; the warehouse gets the rejects")
+    progress.add_argument("--database", help="JDBC URL to load into; the warehouse gets rejects")
 
     add("release", _release, loading).add_argument("warehouse")
     add("list", _list)

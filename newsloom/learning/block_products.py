@@ -35,16 +35,17 @@ def signatures(terms: pa.ListArray, weights: pa.ListArray, count: int, seed: int
     slowness = weights.flatten().to_numpy().astype(np.float32) ** -2
     starts = terms.offsets.to_numpy()[:-1] - terms.offsets[0].as_py()
     found = np.zeros((count, len(terms)), np.uint64)
-    salts = np.random.RandomState(seed).randint(2**63, size=(count, len(_HASH_BITS)), dtype=np.uint64)
+    salts = np.random.RandomState(seed).randint(0, 2**63, (count, len(_HASH_BITS)), np.uint64)
     for signature, own_salts in zip(found, salts):
         for bits, salt in zip(_HASH_BITS, own_salts):
             mixed = (distinct ^ salt) * 0x9E3779B97F4A7C15
             mixed = (mixed ^ mixed >> 32) * 0x9E3779B97F4A7C15
             times = -np.log((mixed | 1) / 2.0**64).astype(np.float32)[codes] * slowness
-            # Positive floats sort like their bits, so the least of these ends with the winner's hash.
+            # Positive floats sort like their bits, so the least ends with the winner's hash.
             ranked = times.view(np.uint32).astype(np.uint64) << 32 | (mixed % 2**bits)[codes]
             signature[:] = signature << bits | np.minimum.reduceat(ranked, starts) % 2**bits
-    return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * count, found.T.ravel().view(np.int64))
+    offsets = np.arange(len(terms) + 1) * count
+    return pa.ListArray.from_arrays(offsets, found.T.ravel().view(np.int64))
 
 
 def best_partners(

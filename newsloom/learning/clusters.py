@@ -94,7 +94,7 @@ def _k_means(entries: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _centres(entries: DataFrame, assigned: DataFrame, clusters: int) -> DataFrame:
-    """For each term, the ``points`` that hold it and its weight in each of the clusters' ``means``."""
+    """For each term, the ``points`` that hold it and its weights in the clusters' ``means``."""
     sizes = dict(assigned.groupBy("cluster_no").sum("copies").collect())
     mass = F.col("weight") * F.col("copies")
     means = [

@@ -66,10 +66,11 @@ class NeighbourSearch:
     def _signed(self, vectors: DataFrame, seed: int) -> DataFrame:
         orderings = self.orderings
 
+        @F.arrow_udf("array<long>")
         def sign(terms: pa.Array, weights: pa.Array) -> pa.Array:
             return signatures(terms, weights, orderings, seed)
 
-        return vectors.withColumn("signatures", F.arrow_udf(sign, "array<long>")("terms", "weights"))
+        return vectors.withColumn("signatures", sign("terms", "weights"))
 
     def _compare_in_order(self, signed: DataFrame, seed: int, tasks: int) -> DataFrame:
         order = ["ordering", "signature", "lot"]
@@ -83,11 +84,12 @@ class NeighbourSearch:
         )
 
     def _ideal_lists(self, vectors: DataFrame) -> DataFrame:
-        """For each probe with partners, the ``entries`` of its true list and the ``last`` product."""
+        """Per probe with partners, the ``entries`` of its true list and the ``last`` product."""
         probes = vectors.orderBy(F.xxhash64("key")).limit(self.probes).toArrow()
         shared = vectors.sparkSession.sparkContext.broadcast(probes.combine_chunks().to_batches())
         best = top_per_group(self._compare(vectors, shared), ["key"], _best_first(), self.limit)
-        return best.groupBy("key").agg(F.count("*").alias("entries"), F.min("product").alias("last"))
+        lists = best.groupBy("key").agg(F.count("*"), F.min("product"))
+        return lists.toDF("key", "entries", "last")
 
     def _is_enough(self, found: DataFrame, wanted: DataFrame) -> bool:
         probed = found.join(F.broadcast(wanted), "key")

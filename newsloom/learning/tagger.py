@@ -114,7 +114,8 @@ class Tagger:
             return method(decoder, texts, Evidence(distinct.flatten(), scores.flatten()))
 
         rows = materialize(rows, "texts")
-        distinct = F.array_union(F.array_compact(F.coalesce("words", F.array())), F.lit([BOUNDARY, ""]))
+        written = F.array_compact(F.coalesce("words", F.array()))
+        distinct = F.array_union(written, F.lit([BOUNDARY, ""]))
         scores = self._scores(rows.select(F.explode(distinct).alias("word")).distinct())
         scored = lookup_elements(rows, key, distinct, materialize(scores, "scores"), into)
         return scored.withColumn(into, F.arrow_udf(decode, result_type)("words", distinct, into))
@@ -126,7 +127,7 @@ class Tagger:
         def weigh(shape: pa.Array, end: pa.Array, word: pa.Array) -> pa.Array:
             return decoder.weigh([shape, end, word])
 
-        words = words.select(F.col("word").alias("text"), _views_of("word")).select("text", "views.*")
+        words = words.toDF("text").select("text", _views_of("text")).select("text", "views.*")
         for view in _VIEWS:
             words = lookup(words.withColumnRenamed(view, "cue"), self._by_cue, "cue")
             words = words.drop("cue").withColumnRenamed("counts", view)

@@ -19,8 +19,8 @@ _POOL = -1
 def pair_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """For two tables of (group, member): ``a``, ``b``, and the ``weight`` of groups that have both.
 
-    Each side of a group is dealt into short tiles, and equal pairs of tiles are counted together. No
-    row or task thus holds a whole group, and the pairs of a repeated group are formed only once.
+    Each side of a group is dealt into short tiles, and equal pairs of tiles are counted together.
+    No row or task thus holds a whole group, and the pairs of a repeated group are formed only once.
     """
     left, right = left.toDF("group", "a"), right.toDF("group", "b")
     count = F.ceil(F.count("*") / _TILE).cast("int")

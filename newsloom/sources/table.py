@@ -33,7 +33,7 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 class Layout(NamedTuple):
-    """Subfolders ``<name>=<value>``, where ``value`` is a SQL expression that gives a row's text."""
+    """Subfolders ``<name>=<value>``, where ``value`` is a SQL text expression over a row."""
 
     name: str
     value: str

@@ -109,9 +109,10 @@ class Warehouse(Tables):
         """``facts``, narrowed to some feeds and ids before the tables' writes are put together."""
 
         def of_feed(feed: Feed) -> DataFrame:
-            table = self.table(feed.fact_table)
-            rows = table.read(only=lambda write: fact_table_rows(only(_as_items(write, feed)), feed))
-            return _as_items(rows, feed)
+            def narrow(write: DataFrame) -> DataFrame:
+                return fact_table_rows(only(_as_items(write, feed)), feed)
+
+            return _as_items(self.table(feed.fact_table).read(only=narrow), feed)
 
         return reduce(DataFrame.unionByName, map(of_feed, FEEDS))
 

@@ -22,7 +22,7 @@ def test_pair_counts_over_short_long_and_repeated_groups(spark):
 
 
 def test_several_very_long_entity_lists_cost_no_pairs(spark):
-    """Five ids with 20,000 entities each, all unshared but A and B, would make two billion pairs."""
+    """Five ids with 20,000 entities each, all unshared but A and B, would make a billion pairs."""
     own = "array_join(transform(sequence(1, 50), n -> concat(id, '-', n)), ', ')"
     facts = spark.range(2_000).selectExpr(f"concat('A, B, ', {own}) AS entities", "id % 5 AS id")
     facts = facts.withColumn("feed", F.lit("blogs"))

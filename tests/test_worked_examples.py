@@ -69,4 +69,9 @@ def test_each_listing_status(spark, tmp_path):
     records = [record(n, n, news_site=site) for n, site in enumerate("aabd")]
     data_dir = write_tables(tmp_path, feed_records=records, info_files=lists)
     found = tuples(items.source_listing_status(spark, data_dir), "news_site", "items", "status")
-    assert found == [("a", 2, "active"), ("b", 1, "delisted"), ("c", 0, "silent"), ("d", 1, "unlisted")]
+    assert found == [
+        ("a", 2, "active"),
+        ("b", 1, "delisted"),
+        ("c", 0, "silent"),
+        ("d", 1, "unlisted"),
+    ]
