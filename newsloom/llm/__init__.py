@@ -1,6 +1,6 @@
 """Preparing text for training language models: archive, extract, filter, deduplicate, mix, encode.
 
-Operators take a DataFrame with ``doc_id`` and ``text``, or ``page_id``, ``url`` and ``html`` for web
-pages. Those that report on documents read only the columns they name. Those that filter return the
-caller's columns untouched, so an extra column never clashes with a working name.
+Operators take a DataFrame with ``doc_id`` and ``text``, or ``page_id``, ``url`` and ``html`` for
+web pages. Those that report on documents read only the columns they name. Those that filter return
+the caller's columns untouched, so an extra column never clashes with a working name.
 """

@@ -61,7 +61,7 @@ def dealt(keys: np.ndarray, buckets: int, **arrays: np.ndarray) -> dict[str, pa.
 
 
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """Group rows by ``bucket`` with a task for each, where hashing would give some tasks several."""
+    """Group rows by ``bucket`` with a task for each, where hashing would give some several."""
     return rows.repartitionById(buckets, "bucket").groupBy("bucket")
 
 

@@ -52,7 +52,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = set("button input select textarea".split())
-_UNREAD = _CONTROLS | set("audio canvas iframe noscript object script style svg template title video".split())
+_MEDIA = set("audio canvas iframe object svg video".split())
+_UNREAD = _CONTROLS | _MEDIA | set("noscript script style template title".split())
 
 # Elements that end an open one of the same group when it is the innermost block.
 _ENDED_BY = {
@@ -77,7 +78,7 @@ class Node(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """The nodes of a page, the texts of its leaves by node, and the nodes that hold a form control."""
+    """The nodes of a page, the texts of its leaves by node, and the nodes with a form control."""
 
     nodes: list[Node]
     texts: dict[int, str]
@@ -85,7 +86,7 @@ class Tree(NamedTuple):
 
 
 def parse_page(html: str) -> Tree:
-    """Any text gives a tree. Unclosed elements end with their parent, stray end tags are ignored."""
+    """Any text gives a tree: open elements end with their parent, stray end tags close none."""
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment, where the parser would give up on most.
     builder.feed(html.replace("<![", "<!-["))
@@ -175,7 +176,8 @@ class _TreeBuilder(HTMLParser):
         if innermost.unread and not self._stack[innermost.block_at].unread:
             return
         self.end_text()
-        while (block := self._stack[self._stack[-1].block_at]).tag in ("p", *_ENDED_BY.get(tag, ())):
+        ended = ("p", *_ENDED_BY.get(tag, ()))
+        while (block := self._stack[self._stack[-1].block_at]).tag in ended:
             self._close_from(block.block_at)
 
     def _close_from(self, at: int) -> None:

@@ -43,7 +43,7 @@ class ContentModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_pages: int = MAX_PAGES) -> ContentModel:
-        """Learn from pages with their ``html`` and the wanted ``text``; rows with a null are left."""
+        """Learn from the rows that have both a page's ``html`` and its wanted ``text``."""
         sample = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text"))
         return cls.from_pages(sample.limit(max_pages).collect())
 
@@ -90,7 +90,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel | None = None) -> Da
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html", _CHUNK_BYTES):
             htmls = [html.as_py().decode("utf-8-sig", "replace") for html in chunk["html"]]
-            yield chunk.drop_columns("html").append_column("text", pa.array(model.main_texts(htmls)))
+            texts = pa.array(model.main_texts(htmls))
+            yield chunk.drop_columns("html").append_column("text", texts)
 
     keys = F.col("page_id").cast("long"), F.col("url").cast("string")
     htmls = pages.select(*keys, whole_text("html").cast("binary").alias("html"))

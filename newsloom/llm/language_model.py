@@ -130,11 +130,12 @@ def train_and_score(
 def _chunked(docs: DataFrame, learn_from: Column) -> DataFrame:
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     texts = docs.select(doc_id(), learned, whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(_as_chunks, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    chunked = texts.mapInArrow(_as_chunks, _CHUNKS)
+    return chunked.withColumn("chunk", F.monotonically_increasing_id())
 
 
 def _as_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A row per chunk: its distinct words, their uses in training, and its tokens as their codes."""
+    """A row per chunk: its distinct words, their uses in training, and its tokens as codes."""
     for chunk in chunks(batches, "text", _DICTIONARY_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(chunk["text"].view(pa.string())))
         found = pa.concat_arrays([pa.array([_END]), split.values.view(pa.binary())])
@@ -216,7 +217,8 @@ def _ask(batches: Batches, buckets: int) -> Iterator[pa.RecordBatch]:
             words = words.values.to_numpy(zero_copy_only=False)
             hashes = (xxh64_intdigest(word, _SPARK_HASH_SEED) for word in words)
             hashes = np.fromiter(hashes, np.uint64).view(np.int64)
-            rows = dealt(hashes, buckets, hashes=hashes, codes=np.arange(len(words), dtype=np.int32))
+            codes = np.arange(len(words), dtype=np.int32)
+            rows = dealt(hashes, buckets, hashes=hashes, codes=codes)
             yield pa.record_batch({**rows, "chunk": pa.repeat(chunk, len(rows["bucket"]))})
 
 

@@ -1,7 +1,7 @@
 """The forward and backward recursions of a hidden Markov chain, over many sequences at once.
 
 Sequences are cut into segments that advance in lockstep, so a step is one matrix product for all of
-them. Each segment's transfer matrix tells what enters and leaves it, and so the cuts change nothing.
+them. Each segment's transfer matrix tells what enters and leaves it, so the cuts change nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from newsloom.llm.arrays import offsets_of, ranges
+from newsloom.llm.arrays import ranges
 
 _SEGMENT = 512
 _RESCALE_STEPS = 4
@@ -51,7 +51,7 @@ class Chain:
         return cls(_shares(start), _shares(transition), np.ascontiguousarray(lift))
 
     def log_lifts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each sequence, none empty, the natural log of its probability over the background's."""
+        """Per sequence, none empty, the natural log of its probability over the background's."""
         segments = _Segments(symbols, offsets)
         belief, _ = self._edges(segments)
         logs = np.zeros(len(segments.owner))
@@ -64,7 +64,7 @@ class Chain:
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The expectation step, by state: a row of starts, rows of transitions, rows of symbols."""
-        chain = Chain(*(part.astype(np.float32) for part in (self.start, self.transition, self.lift)))
+        chain = Chain(*(part.astype(np.float32) for part in vars(self).values()))
         segments = _Segments(symbols, offsets)
         entering, leaving = chain._edges(segments)
 
@@ -96,7 +96,7 @@ class Chain:
         return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
 
     def _edges(self, segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
-        """By state and segment: the belief on entering it, and the likelihood of what follows it."""
+        """By state and segment: the belief on entering it, and the likelihood of what follows."""
         states, count = len(self.start), len(segments.owner)
         entering = np.repeat(self.start[:, None], count, axis=1)
         leaving = np.ones_like(entering)

@@ -71,8 +71,8 @@ def mix_sources(
 
     A null domain, language or source is a node like any other, and a null id an id like any other.
     Null and empty texts have no tokens and are never drawn; long ones count in full. Rows of a leaf
-    with one id all count, are drawn together, and share a last draw evenly, rounded up. No rows give
-    no rows. Extra columns are kept, except that the three added ones replace their namesakes.
+    with one id all count, are drawn together, and share a last draw evenly, rounded up. No rows
+    give no rows. Extra columns are kept, except that the three added ones replace their namesakes.
     """
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
     return _draws(docs, mixture, domain, tokens).select(*kept, *_ADDED)
@@ -109,8 +109,8 @@ def _share_among_siblings(nodes: DataFrame, depth: int) -> DataFrame:
     """Turn the parent's ``budget`` into each node's own, by filling all to one level per weight.
 
     Siblings run dry in the order of capacity per weight. Assuming that all before a node have done
-    so gives a level for the others, and the highest such level is the true one. Rounding the running
-    sum of the shares keeps their total.
+    so gives a level for the others, and the highest such level is the true one. Rounding the
+    running sum of the shares keeps their total.
     """
     family = Window.partitionBy(F.lit(depth), *LEVELS[: depth - 1])
     in_order = family.orderBy(F.col("capacity") / F.col("weight"), LEVELS[depth - 1])

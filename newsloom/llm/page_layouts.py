@@ -57,7 +57,7 @@ class _Site:
         bottom = self._some(self._menu, self._notice) + self._footer() * self._chance(0.85)
         body = self._perhaps(0.4, "wrapper", top + middle + bottom)
         if self._in_a_table:
-            body = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>".format(top, *columns, bottom)
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         if self._chance(0.04):
             body = f"<form><input type=hidden>{body}</form>"
         return f"<html><body>{body}</body></html>", "\n\n".join(self._main_text)
@@ -69,7 +69,7 @@ class _Site:
             title = self._part("heading", title + self._some(self._byline))
         sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
         if len(sections) > 1 and self._chance(0.6):
-            sections = [self._part("body", section) + self._some(self._advert) for section in sections]
+            sections = [self._part("body", each) + self._some(self._advert) for each in sections]
         body = self._perhaps(0.3, "body", "".join(sections)) + self._some(self._byline)
         body += self._comments() if comments_inside else ""
         if self._chance(0.1):
@@ -85,7 +85,8 @@ class _Site:
             if self._chance(0.25):
                 blocks.append(self._feature())
             if self._chance(0.2 * self._clutter):
-                blocks.append(self._random.choice([self._inline_advert, self._form, self._sidebar])())
+                intruder = self._random.choice([self._inline_advert, self._form, self._sidebar])
+                blocks.append(intruder())
         return "".join(blocks)
 
     def _feature(self) -> str:
@@ -102,7 +103,8 @@ class _Site:
                 ("<table><tr>{}</tr></table>", "<td>{}</td>", 4, 4),
             ]
         )
-        return outer.format("".join(inner.format(self._kept(1, longest, 0.1)) for _ in range(count)))
+        blocks = (inner.format(self._kept(1, longest, links=0.1)) for _ in range(count))
+        return outer.format("".join(blocks))
 
     def _menu(self) -> str:
         return self._perhaps(0.85, "menu", self._links(3))
@@ -110,7 +112,8 @@ class _Site:
     def _header(self) -> str:
         tag = self._random.choice(["h1", "div", "p"])
         name = f"<{tag}>{self._link(3) if self._chance(0.5) else self._words(1, 4)}</{tag}>"
-        return self._part("header", name + self._some(self._menu, self._form, lambda: self._prose(12)))
+        extras = self._some(self._menu, self._form, lambda: self._prose(12))
+        return self._part("header", name + extras)
 
     def _footer(self) -> str:
         lines = self._some(self._menu, self._prose, lambda: self._link(2)) + self._prose()

@@ -79,7 +79,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the draws of a training mix that is as large as the corpus and has the target weights."""
+    """List the draws of a training mix as large as the corpus, with the target weights."""
     docs = read_table(spark, data_dir, "documents").withColumn("domain", recipe.domain())
     draws = mix_sources(docs, recipe.REPEATING_MIX)
     return draws.select("doc_id", *LEVELS, "epoch", "n_tokens", "tokens_taken")

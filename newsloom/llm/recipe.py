@@ -35,7 +35,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def domain() -> Column:
-    """The top level of the mix: a document's form by length, which sets the share of long context."""
+    """The top level of the mix: the form by length, which sets the share of long context."""
     size = F.octet_length(whole_text())
     return (
         F.when(size < _BRIEF_BYTES, "brief")

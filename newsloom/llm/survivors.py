@@ -11,9 +11,10 @@ from newsloom.sources.workspace import materialize
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, keeper: str) -> DataFrame:
-    """One row of ``docs`` for each id that ``groups``, which has a row per row, names as ``keeper``.
+    """One row of ``docs`` for each id that ``groups`` names in its column ``keeper``.
 
-    Only the few keepers whose row is repeated pay for a shuffle that leaves one of their copies.
+    ``groups`` has a row for each row of ``docs``. Only the few keepers whose row is repeated pay
+    for a shuffle that leaves one of their copies.
     """
     stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col(keeper))).alias("stays")
     verdicts = groups.groupBy("doc_id").agg(stays, F.count("*").alias("copies"))

@@ -1,4 +1,4 @@
-"""Archiving web pages as WARC files, in which a repeated payload is stored once, and reading them."""
+"""Writing and reading web pages as WARC files, in which a repeated payload is stored once."""
 
 from __future__ import annotations
 
@@ -28,11 +28,11 @@ def read_warc(
 ) -> DataFrame:
     """The records at or below a path that meet ``where``; see ``warc_source`` for the options.
 
-    Conditions on headers in ``where`` are pushed into the scan. Later filters are kept out of it, so
-    that the result is safe to use in several queries.
+    Conditions on headers in ``where`` are pushed into the scan. Later filters are kept out of it,
+    so that the result is safe to use in several queries.
     """
     _register(spark)
-    records = spark.read.format(WarcSource.name()).options(**options).load(Location(spark, path).uri)
+    records = spark.read.load(Location(spark, path).uri, WarcSource.name(), **options)
     records = records if where is None else records.where(where)
     return records.where(F.monotonically_increasing_id() >= 0)
 
@@ -45,7 +45,7 @@ def archive_pages(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is a
     response and the others are revisits of it. Only digests are shuffled to find these.
 
-    Null html is an empty payload, and long html is stored whole. A null url becomes ``about:blank``.
+    Null html is an empty payload, and long html is stored whole. A null url is ``about:blank``.
     Repeated rows give repeated records. A page with a null id has no id header and is a response.
     No rows give an empty archive. Other columns are ignored.
     """
@@ -59,7 +59,8 @@ def archive_pages(
         F.length(payload).alias("size"),
         payload.alias("payload"),
     )
-    large = materialize(captures.drop("payload"), "captures").where(F.col("size") >= min_revisit_bytes)
+    digests = materialize(captures.drop("payload"), "captures")
+    large = digests.where(F.col("size") >= min_revisit_bytes)
     originals = large.groupBy("sha1").agg(F.max("page_id").alias("original"))
     revisits = lookup(large, originals, "sha1").where(F.col("page_id") < F.col("original"))
     revisits = materialize(revisits, "revisits")

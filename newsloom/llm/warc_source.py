@@ -2,9 +2,9 @@
 
 Reading plans partitions of about ``partitionBytes`` from the files, tests pushed predicates on each
 record's headers, and decodes only the blocks of records that pass. ``payloads=false`` decodes none.
-``fields=Name,...`` adds further headers as columns, on which predicates are pushed as well. Spark 4.1
-keeps the predicates last pushed into a loaded DataFrame for all its uses, so load anew for each
-query, or go through ``warc.read_warc``.
+``fields=Name,...`` adds further headers as columns, on which predicates are pushed as well.
+Spark 4.1 keeps the predicates last pushed into a loaded DataFrame for all its uses, so load anew
+for each query, or go through ``warc.read_warc``.
 
 Writing makes one ``.warc.gz`` per task and commits by a manifest, which lists the files of the
 attempts that succeeded, with the offsets at which they can be split.
@@ -138,8 +138,9 @@ class WarcReader(api.DataSourceReader):
         with io.BufferedReader(locate(self._path)[0].open_input_file(path), 2**18) as file:
             for headers, read_block in scan(file, start, end):
                 row = {column: headers.get(name) for column, name in self._columns.items()}
-                row.update(content_length=int(headers["content-length"]), headers=headers, file=path)
+                row["content_length"] = int(headers["content-length"])
                 if all(predicate(row) for predicate in self._predicates):
+                    row.update(headers=headers, file=path)
                     yield row | _split_block(read_block(), row) if self._payloads else row
 
 
@@ -150,7 +151,7 @@ class WrittenFile(api.WriterCommitMessage):
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Writes rows that have some of the reader's header columns, ``http_headers`` and ``payload``."""
+    """Writes rows with any of the reader's header columns, ``http_headers`` and ``payload``."""
 
     def __init__(self, options: Mapping[str, str]):
         self._path = options["path"]
@@ -186,7 +187,8 @@ class WarcWriter(api.DataSourceArrowWriter):
         block = row.get("payload") or b""
         if row.get("http_headers") is not None:
             block = f"{row['http_headers']}\r\n\r\n".encode("latin-1", "replace") + block
-        return encode_record({name: row.get(column) for column, name in self._columns.items()}, block)
+        headers = {name: row.get(column) for column, name in self._columns.items()}
+        return encode_record(headers, block)
 
 
 def _header_columns(options: Mapping[str, str]) -> dict[str, str]:

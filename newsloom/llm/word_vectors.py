@@ -92,7 +92,8 @@ def sum_contexts(batches: Batches) -> np.ndarray:
         adjacent = owners[1:] == owners[:-1]
         for terms in sides:
             own, uses = np.unique(terms, return_counts=True)
-            pairs, times = np.unique((terms[:-1] * _TERMS + terms[1:])[adjacent], return_counts=True)
+            pairs = terms[:-1] * _TERMS + terms[1:]
+            pairs, times = np.unique(pairs[adjacent], return_counts=True)
             left, right = np.divmod(pairs.astype(np.intp), _TERMS)
             sums[own, -1] += uses
             seen = ((right, left, times), (own, own, uses), (left, right, times))

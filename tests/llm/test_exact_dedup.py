@@ -33,7 +33,7 @@ def test_exactly_the_frequent_digests_are_found_across_many_summaries(spark, mon
     monkeypatch.setattr(exact_dedup, "_RUN_BITS", 5)
     n = F.col("id")
     digest = F.when(n < 210, -1).when(n % 3 == 0, -2).when(n % 4 == 0, -3).otherwise(n)
-    digests = spark.range(0, 1000, numPartitions=4).select(n.alias("doc_id"), digest.alias("digest"))
+    digests = spark.range(0, 1000, numPartitions=4).select(n, digest).toDF("doc_id", "digest")
     assert tuples(exact_dedup.frequent_digests(digests, 4)) == [(-2, 999, 264), (-1, 209, 210)]
 
 

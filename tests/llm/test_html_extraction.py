@@ -12,8 +12,7 @@ from newsloom.llm.dom import parse_page
 from newsloom.llm.html_extraction import ContentModel, built_in_model, extract_main_text
 from newsloom.llm.page_layouts import labelled_pages
 from newsloom.llm.tree_model import Forest, edge_marginals
-from tests.llm.support import frame, prose, run_sql
-from tests.llm.test_warc import PAGES
+from tests.llm.support import PAGES, frame, prose, run_sql
 from tests.support import tuples
 
 A, B, C, NOISE = (prose(size, seed) for seed, size in enumerate([70, 50, 30, 45]))
@@ -24,8 +23,8 @@ SITES = {
     "semantic": f"""
         <header><h1>Site</h1><nav>{LINKS}</nav></header>
         <main><article>{BODY}<aside>{NOISE}</aside><footer>Filed under news</footer></article>
-        <section id="comments"><h2>Comments</h2>{f"<article><p>{NOISE}</article>" * 9}</section></main>
-        <aside><p>{NOISE}</p></aside><footer><p>All rights reserved.</p></footer>""",
+        <section id="comments"><h2>Comments</h2>{f"<article><p>{NOISE}</article>" * 9}</section>
+        </main><aside><p>{NOISE}</p></aside><footer><p>All rights reserved.</p></footer>""",
     "named": f"""
         <div id="cookieNotice"><p>{NOISE}</p></div><div class="top-menu">{LINKS}</div>
         <div id="content"><div class="post">{BODY}<div class="ad">Buy this now</div></div>
@@ -56,7 +55,7 @@ def test_marginals_equal_the_sum_over_all_states():
         ("<p>a<b>b</b> \n c<br>d&amp;&#233;&lt;i&gt;&nbsp;e<p>f", ["ab c d&é<i> e", "f"]),
         ("<div>a<p><b>b<p>c</div>d</i></p>e", ["a", "b", "c", "d", "e"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c -->a", ["a"]),
-        ("a<div hidden><p>b</div>c<span style='display: none'>d</span><select><option>e", ["a", "c"]),
+        ("a<div hidden><p>b</div>c<b style='display: none'>d</b><select><option>e", ["a", "c"]),
         ("<p>a<noscript><div>b</div></noscript>c<![if x]>d", ["acd"]),
     ],
 )
@@ -81,13 +80,14 @@ def test_a_model_learns_what_its_labels_say(spark):
     def page(n):
         return f"<article><p>{prose(40, n)}</article><aside>note {n}</aside>", f"note {n}"
 
-    labelled = spark.createDataFrame([*map(page, range(9)), (None, "x")], "html string, text string")
+    rows = [*map(page, range(9)), (None, "x")]
+    labelled = spark.createDataFrame(rows, "html string, text string")
     assert ContentModel.fit(labelled, max_pages=5).main_texts([page(20)[0]]) == ["note 20"]
 
 
 def test_odd_pages(spark):
     long = [prose(20, seed) for seed in range(5_000)]
-    rows = [(None, None, SITES["named"]), (1, "u", None), (2, "u", ""), (3, "u", "<div><img></div>")]
+    rows = [(None, None, SITES["named"]), (1, "u", None), (2, "u", ""), (3, "u", "<div><img>")]
     rows += [(4, "u", "<article><p>" + "<p>".join(long)), *[(5, "u", "<div>" * 3_000 + BODY)] * 2]
     texts = [TEXT, "", "", "", "\n\n".join(long), TEXT, TEXT]
     expected = [(page_id, url, text) for (page_id, url, _), text in zip(rows, texts)]
@@ -101,5 +101,6 @@ def test_the_query_gives_the_article_element_of_each_sample_page(spark, sample_d
         plain = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in blocks)
         return "\n\n".join(" ".join(words) for words in plain if words)
 
-    pages = [(p["page_id"], p["url"], article(p["html"])) for p in run_sql(sample_dir, "FROM pages")]
+    rows = run_sql(sample_dir, "FROM pages")
+    pages = [(row["page_id"], row["url"], article(row["html"])) for row in rows]
     assert tuples(queries.main_texts(spark, sample_dir)) == sorted((*p, len(p[2])) for p in pages)

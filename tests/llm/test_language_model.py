@@ -15,7 +15,9 @@ from tests.llm.support import ODD_ROWS, frame, prose, run_sql, words_of
 from tests.support import tuples
 
 RANDOM = np.random.default_rng(0)
-CHAIN = Chain(RANDOM.dirichlet([1] * 3), RANDOM.dirichlet([1] * 3, 3), RANDOM.uniform(0.1, 3, (3, 4)))
+CHAIN = Chain(
+    RANDOM.dirichlet([1] * 3), RANDOM.dirichlet([1] * 3, 3), RANDOM.uniform(0.1, 3, (3, 4))
+)
 SEQUENCES = [RANDOM.integers(4, size=size) for size in (1, 7, 2, 6, 3)]
 FLAT = np.concatenate(SEQUENCES), offsets_of([len(sequence) for sequence in SEQUENCES])
 
@@ -96,6 +98,7 @@ def test_the_query_counts_exactly_and_beats_the_base_on_held_out_texts(spark, sa
     tokens, expected = base_scores(docs, is_learned)
     rows = sorted(queries.language_scores(spark, sample_dir).collect())
     assert [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in rows] == expected
-    assert all(row.train_tokens == tokens and row.held_out != is_learned(row.doc_id) for row in rows)
+    assert all(row.train_tokens == tokens for row in rows)
+    assert all(row.held_out != is_learned(row.doc_id) for row in rows)
     gains = [(row.score - row.base_score) / row.n_tokens for row in rows if row.held_out]
     assert np.mean(gains) > 0.2

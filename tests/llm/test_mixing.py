@@ -26,7 +26,10 @@ LEAVES = [
         # English as a whole falls short, and German gets the rest before code does.
         (Mixture(tokens=1600), [800, 490, 10, 100, 200]),
         (Mixture({("web",): 9}, tokens=2000), [690, 1000, 10, 100, 200]),
-        (Mixture({(ANY, "en"): 3, (ANY, ANY, "c"): 0}, tokens=400, max_epochs=2), [200, 50, 20, 130, 0]),
+        (
+            Mixture({(ANY, "en"): 3, (ANY, ANY, "c"): 0}, tokens=400, max_epochs=2),
+            [200, 50, 20, 130, 0],
+        ),
         (Mixture({(ANY, "de"): 5, ("web", "de"): 0}, share=9), [1000, 0, 10, 100, 200]),
     ],
 )

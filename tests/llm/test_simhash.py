@@ -9,7 +9,7 @@ from tests.llm.support import ODD_ROWS, assert_whole_rows, frame, prose, run_sql
 from tests.support import tuples
 
 LONG = prose(70_000)
-ROWS = [*ODD_ROWS, (7, "ONE  two"), (10, LONG), (11, LONG + " more"), (20, "a b c d"), (20, "a b c d")]
+ROWS = [*ODD_ROWS, (7, "ONE  two"), (10, LONG), (11, LONG + " more"), *[(20, "a b c d")] * 2]
 
 
 def fingerprint(text, width=3):
@@ -61,6 +61,7 @@ def test_no_rows(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
-    prints = {row["doc_id"]: fingerprint(row["text"]) for row in run_sql(sample_dir, "FROM documents")}
+    docs = run_sql(sample_dir, "FROM documents")
+    prints = {row["doc_id"]: fingerprint(row["text"]) for row in docs}
     expected = [(n, f"{prints[n]:016x}", first) for n, first in sorted(components(prints).items())]
     assert tuples(queries.near_duplicates(spark, sample_dir)) == expected

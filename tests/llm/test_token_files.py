@@ -109,5 +109,6 @@ def test_the_query_equals_plain_encoding(spark, tokenizer, sample_dir):
     encoded = tokenizer.encode_batch([row["text"] for row in docs], add_special_tokens=False)
     ids = [np.array([*each.ids, 0], "<u4") for each in encoded]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(d["doc_id"], at, len(own), zlib.crc32(own)) for d, at, own in zip(docs, starts, ids)]
+    doc_ids = [row["doc_id"] for row in docs]
+    expected = list(zip(doc_ids, starts, map(len, ids), map(zlib.crc32, ids)))
     assert tuples(queries.token_ids(spark, sample_dir)) == expected

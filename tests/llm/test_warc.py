@@ -14,11 +14,9 @@ from newsloom.llm import queries, queries_sql
 from newsloom.llm.warc import archive_pages, describe_archive, read_warc
 from newsloom.llm.warc_records import encode_record
 from newsloom.llm.warc_source import WarcSource
-from tests.llm.support import frame, prose, run_sql
+from tests.llm.support import PAGES, frame, prose, run_sql
 from tests.support import assert_same_rows, dicts, final_plan, tuples
 
-PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())])
-
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://a.example/\r\n long\r\n"
@@ -45,9 +43,10 @@ def test_odd_pages_come_back_with_repeats_as_revisits(spark, tmp_path):
     rows = [(page_id, urls.get(page_id, "http://é.example/"), html) for page_id, html in htmls]
     archive_pages(frame(spark, rows, PAGES), str(tmp_path))
 
+    kinds = {1: ("revisit", 7)}
     payloads = [(page_id, (html or "").encode()) for page_id, html in htmls]
     assert tuples(describe_archive(spark, str(tmp_path))) == [
-        (n, len(body), hashlib.sha1(body).hexdigest(), *(("revisit", 7) if n == 1 else ("response", None)))
+        (n, len(body), hashlib.sha1(body).hexdigest(), *kinds.get(n, ("response", None)))
         for n, body in payloads
     ]
     stored = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
