@@ -49,12 +49,15 @@ def cooccurrence(facts: DataFrame) -> DataFrame:
         pairs = lookup(pairs, answers, question).fillna(0, f"in_{own}")
 
     in_another = F.when(F.col("longest_a") != F.col("longest_b"), F.col("in_b")).otherwise(0)
+    sides = [F.expr(f"struct(entity_{side} AS name, items_{side} AS items)") for side in "ab"]
+    first, second = F.least(*sides), F.greatest(*sides)
     all_items = facts.agg(F.count_distinct(*ITEM_KEY)).scalar()
     expected = F.col("items_a").cast("double") * F.col("items_b")
     return (
         pairs.withColumn("items_both", F.col("weight") + F.col("in_a") + in_another)
         .where(F.col("items_both") > 1)
-        .select("entity_a", "entity_b", "items_both", "items_a", "items_b")
+        .select(first["name"], second["name"], "items_both", first["items"], second["items"])
+        .toDF("entity_a", "entity_b", "items_both", "items_a", "items_b")
         .withColumn("lift", F.col("items_both").cast("double") * all_items / expected)
     )
 
