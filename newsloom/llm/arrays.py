@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 
+_MAX_BUCKET_TASKS = 10_000
+
 
 def chunks(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches evenly into runs of rows with at most ``max_bytes`` in a column, plus one row."""
@@ -61,8 +63,10 @@ def dealt(keys: np.ndarray, buckets: int, **arrays: np.ndarray) -> dict[str, pa.
 
 
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """Group rows by ``bucket`` with a task for each, where hashing would give some several."""
-    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+    """Group rows by ``bucket``. Few buckets get a task each, as hashing deals only many evenly."""
+    if buckets <= _MAX_BUCKET_TASKS:
+        rows = rows.repartitionById(buckets, "bucket")
+    return rows.groupBy("bucket")
 
 
 def sum_over_partitions(

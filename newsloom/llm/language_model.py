@@ -165,9 +165,9 @@ def _one_list(values: pa.Array) -> pa.Array:
 
 def _count_words(chunked: DataFrame) -> Vocabulary:
     counts = (
-        chunked.select(F.posexplode("words").alias("code", "word"), "uses")
+        chunked.select(F.inline(F.arrays_zip("words", "uses")).alias("word", "uses"))
         .groupBy("word")
-        .agg(F.sum(F.get("uses", "code")).alias("count"))
+        .agg(F.sum("uses").alias("count"))
         .where(F.col("count") > 0)
     )
     counts = materialize(counts, "vocabulary").withColumn("hash", F.xxhash64("word"))
