@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from io import BytesIO
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
@@ -90,3 +91,20 @@ def sum_over_partitions(
     total = np.zeros(shape)
     total[row] = np.column_stack(columns)
     return total
+
+
+def save_arrays(spark: SparkSession, folder: str, **arrays: np.ndarray | float) -> None:
+    """Store the fixed-size parameters of a model as a new Parquet table with one row."""
+
+    def encoded(array: np.ndarray | float) -> list[bytes]:
+        np.save(buffer := BytesIO(), array)
+        return [buffer.getvalue()]
+
+    row = pa.table({name: encoded(array) for name, array in arrays.items()})
+    spark.createDataFrame(row).write.parquet(folder)
+
+
+def load_arrays(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    """The arrays that ``save_arrays`` stored, by name."""
+    row = spark.read.parquet(folder).first()
+    return {name: np.load(BytesIO(encoded)) for name, encoded in row.asDict().items()}

@@ -1,8 +1,8 @@
-"""Exact deduplication that settles the most repeated texts without shuffling their rows.
+"""Exact deduplication in which the copies of a much repeated text never meet in one task.
 
-Misra-Gries summaries name the digests that may be frequent. Those are counted exactly, and their
-winners are broadcast, so their rows are decided where they lie. All other digests are grouped by
-an ordinary shuffle, in which none holds more than a small share of the rows.
+Misra-Gries summaries of even runs of rows name the digests that may be frequent. Those are counted
+exactly, and their winners are broadcast, so their rows are decided where they lie. All other
+digests are grouped by an ordinary shuffle, in which none holds more than a small share of the rows.
 """
 
 from __future__ import annotations

@@ -15,10 +15,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import Batches, chunks, offsets_of
+from newsloom.llm.arrays import Batches, chunks, load_arrays, offsets_of, save_arrays
 from newsloom.llm.documents import whole_text
 from newsloom.llm.dom import HINTS, KIND, Node, Tree, parse_page
 from newsloom.llm.page_layouts import labelled_pages
@@ -39,6 +39,8 @@ _CHUNK_BYTES = 2**19
 
 @dataclass(frozen=True)
 class ContentModel:
+    """The weight of each feature of a node for each pair of its parent's state and its own."""
+
     weights: np.ndarray
 
     @classmethod
@@ -60,6 +62,13 @@ class ContentModel:
             batches.append((forest, features, _known_states(forest, trees, texts)))
         return cls(fit_weights(batches, len(_STATES), _STEPS, _DECAY))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ContentModel:
+        return cls(**load_arrays(spark, folder))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_arrays(spark, folder, weights=self.weights)
+
     def main_texts(self, htmls: Sequence[str]) -> list[str]:
         trees = list(map(parse_page, htmls))
         forest, features = _describe(trees)

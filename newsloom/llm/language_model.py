@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,8 +28,10 @@ from newsloom.llm.arrays import (
     by_bucket,
     chunks,
     dealt,
+    load_arrays,
     offsets_of,
     packed,
+    save_arrays,
     sum_over_partitions,
     unpacked,
 )
@@ -88,9 +90,22 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A trained model. Until it is saved, its vocabulary lasts only as long as the application."""
+
     vocabulary: Vocabulary
     chain: Chain
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        stored = load_arrays(spark, f"{folder}/parameters")
+        table = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(Vocabulary(table, stored.pop("words"), stored.pop("uses")), Chain(**stored))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+        totals = {"words": self.vocabulary.words, "uses": self.vocabulary.uses}
+        save_arrays(spark, f"{folder}/parameters", **totals, **vars(self.chain))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents, with the columns of ``train_and_score``."""
         with staged(_chunked(docs, F.lit(False)), "chunks") as chunked:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import Batches, chunks, packed, unpacked
+from newsloom.llm.arrays import Batches, chunks, load_arrays, packed, save_arrays, unpacked
 from newsloom.llm.documents import doc_id, utf8_texts, whole_text
 from newsloom.llm.fitting import descend
 from newsloom.llm.word_vectors import CHUNK_BYTES, DIMENSIONS, WordVectors
@@ -130,6 +130,14 @@ class QualityModel:
         features = unpacked(examples["features"], np.float32)[0].reshape(-1, _FEATURES)
         return cls(vectors, Network.fit(features, examples["label"].to_numpy(), seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        stored = load_arrays(spark, folder)
+        return cls(WordVectors(stored.pop("vectors")), Network(**stored))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_arrays(spark, folder, vectors=self.vectors.table, **vars(self.network))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` for each row, whether repeated or without id.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.llm.warc import archive_pages, describe_archive
 from newsloom.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC records, repeats as revisits, and describe them as read back."""
@@ -94,6 +98,7 @@ def encode_and_verify(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Write token files, and decode them into each document's place, length and checksum."""
     folder = output_folder(docs.sparkSession, out_dir, "tokens")
     write_token_files(docs, folder, recipe.tokenizer_path())
+    log.info("wrote token files to %s", folder)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -1,4 +1,4 @@
-"""Applying the verdict of a deduplication to the documents."""
+"""Applying the decisions of a deduplication to the documents."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, keeper: str) -> DataF
     for a shuffle that leaves one of their copies.
     """
     stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col(keeper))).alias("stays")
-    verdicts = groups.groupBy("doc_id").agg(stays, F.count("*").alias("copies"))
-    special = materialize(verdicts.where(~F.col("stays") | (F.col("copies") > 1)), "duplicates")
+    decisions = groups.groupBy("doc_id").agg(stays, F.count("*").alias("copies"))
+    special = materialize(decisions.where(~F.col("stays") | (F.col("copies") > 1)), "duplicates")
     single = without(docs, docs["doc_id"], special.select("doc_id"))
     repeated = broadcast_if_small(special.where("stays"))
     if repeated.isEmpty():

@@ -76,13 +76,14 @@ def test_held_out_layouts():
     assert 2 * right / sum(len(found + wanted) for found, wanted in blocks) > 0.95
 
 
-def test_a_model_learns_what_its_labels_say(spark):
+def test_a_model_learns_what_its_labels_say(spark, tmp_path):
     def page(n):
         return f"<article><p>{prose(40, n)}</article><aside>note {n}</aside>", f"note {n}"
 
     rows = [*map(page, range(9)), (None, "x")]
     labelled = spark.createDataFrame(rows, "html string, text string")
-    assert ContentModel.fit(labelled, max_pages=5).main_texts([page(20)[0]]) == ["note 20"]
+    ContentModel.fit(labelled, max_pages=5).save(spark, f"{tmp_path}/model")
+    assert ContentModel.load(spark, f"{tmp_path}/model").main_texts([page(20)[0]]) == ["note 20"]
 
 
 def test_odd_pages(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import language_model, markov_chain, queries
 from newsloom.llm.arrays import offsets_of
-from newsloom.llm.language_model import train_and_score
+from newsloom.llm.language_model import LanguageModel, train_and_score
 from newsloom.llm.markov_chain import Chain
 from tests.llm.support import ODD_ROWS, frame, prose, run_sql, words_of
 from tests.support import tuples
@@ -74,9 +74,11 @@ def test_odd_rows_and_one_state_give_the_base_model(spark, monkeypatch):
         assert tuples(scores, "doc_id", "n_tokens", "n_known", column) == expected
 
 
-def test_states_learn_what_belongs_together(spark):
+def test_states_learn_what_belongs_together(spark, tmp_path):
     rows = [(n, prose(80, n, vocabulary=10).replace("w", "ab"[n % 2])) for n in range(40)]
-    model, _ = train_and_score(frame(spark, rows), F.lit(True), states=2)
+    trained, _ = train_and_score(frame(spark, rows), F.lit(True), states=2)
+    trained.save(spark, str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
     assert model.chain.lift @ model.vocabulary.background == pytest.approx([1, 1])
     asked = [(1, "a1 a2 a3 a4 b1 b2 b3 b4"), (2, "a1 b1 a2 b2 a3 b3 a4 b4")]
     together, mingled = sorted(model.score(frame(spark, asked)).collect())

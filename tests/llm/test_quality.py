@@ -20,11 +20,13 @@ def shouted(words, seed):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
     docs = [(n, (prose if n % 2 else shouted)(60, n)) for n in range(100, 180)]
     labels = [(n, n % 2) for n, _ in docs] + [(101, 1), (1, None), (None, 0), (999, 0)]
     corpus = frame(spark, [*docs, *docs[:5], *ODD_ROWS, (None, "x")])
-    return QualityModel.fit(corpus, frame(spark, labels, LABELS), max_examples=60)
+    folder = f"{tmp_path_factory.mktemp('quality')}/model"
+    QualityModel.fit(corpus, frame(spark, labels, LABELS), max_examples=60).save(spark, folder)
+    return QualityModel.load(spark, folder)
 
 
 def test_words_with_like_neighbours_get_like_vectors(spark):
