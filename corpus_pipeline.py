@@ -18,6 +18,8 @@ from newsloom.llm.recipe import read_table
 from newsloom.llm.simhash import drop_near_duplicates
 from newsloom.sources.workspace import materialize
 
+TOKEN_FOLDER = "spark.newsloom.tokens.dir"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the data folder's labelled documents.
@@ -51,11 +53,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in the shared folder, and describe each as read back.
+    """Write every row to token files, and describe each as read back.
 
-    A null or empty text is only its end id.
+    The files go to the folder that the session setting ``TOKEN_FOLDER`` names, or else to a new one
+    in the shared space. A null or empty text is only its end id.
     """
-    return encode_and_verify(docs)
+    return encode_and_verify(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
