@@ -1,7 +1,7 @@
 """An adaptive context-mixing range coder for one block of token ids.
 
 The probability of an id is a weighted sum of three predictions: the frequencies seen so far
-(order 0), and the ids that have lately followed the last id (order 1) and the last two (order 2).
+(order 0), and the ids that lately followed the last id (order 1) and the last two (order 2).
 The weights are learned from how often each order was right in like situations. All of it starts
 afresh in every block and uses integers only, so a block decodes alone and alike on any machine.
 
@@ -29,7 +29,9 @@ _HEADER, _HEADER_BYTES = "<IIII", 16
 _LANE_IDS = 512
 _WORD = 2**32
 _WEIGHT_BITS = 8
-_HASH_BITS = 18
+_WEIGHT_PLACES = np.array([[0], [_WEIGHT_BITS]], np.int32)
+_SITUATIONS = 2**8
+_HASH_BITS = 16
 _REFRESH_STEPS = 32
 
 
@@ -123,16 +125,17 @@ def _decode_lanes(sizes: np.ndarray, words: np.ndarray, steps: int, alphabet: in
 class _Model:
     """The mixed distribution of every lane's next symbol, out of ``2**total_bits``.
 
-    A context's table entry holds a guessed symbol and a trust of 0 to 3, which a hit raises and a
-    miss lowers; a guess without trust is replaced. The two trusts, whether the guesses agree, and
-    the lane's last three order-2 hits make the situation that selects the weights.
+    A context's table entry holds a guessed symbol and whether its last two guesses hit. A guess
+    that misses is replaced, unless it hit the time before. Both orders' records, whether their
+    guesses agree, and the lane's last three order-2 hits make the situation that selects weights.
     """
 
     def __init__(self, alphabet: int, lanes: int):
         self._count_bits = min(max(alphabet.bit_length() + 4, 12), 30 - _WEIGHT_BITS)
         self.total_bits = self._count_bits + _WEIGHT_BITS
         self._counts = np.ones(alphabet, np.int64)
-        self._right_orders = np.tile(np.array([2, 1, 1]), (2**8, 1))
+        # By situation: how often no guess, that of order 1, that of order 2, or both were right.
+        self._outcomes = np.tile(np.array([2, 1, 1, 0]), (_SITUATIONS, 1))
         self._table = np.zeros(2**_HASH_BITS + alphabet, np.int32)
         self._contexts = np.zeros((2, lanes), np.intp)
         self._last = np.zeros(lanes, np.int32)
@@ -144,43 +147,43 @@ class _Model:
 
     def take(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each lane's symbol. The model then learns it and moves on."""
-        hits = self._guesses == symbols
-        base, boosts = self._weights[0], self._weights[1:]
-        before, on = boosts * (self._guesses < symbols), boosts * hits
-        start = base * self._starts.take(symbols) + before[0] + before[1]
-        size = base * self._sizes.take(symbols) + on[0] + on[1]
-        self._learn(symbols, hits)
+        distance = self._guesses - symbols
+        hits = (distance == 0).astype(np.int32)
+        before, on = self._boosts & (distance >> 31), self._boosts * hits
+        start, size = self._intervals.take(symbols, axis=0).T
+        start, size = self._base * start + before[0] + before[1], self._base * size + on[0] + on[1]
+        self._learn(symbols, distance, hits)
         self._predict()
-        return start.view(np.uint32), size.view(np.uint32)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
-        """Invert the distribution: without the guesses' mass below it, a target is one of order 0."""
-        base, boosts = self._weights[0], self._weights[1:]
-        boost_starts = base * self._starts.take(self._guesses)
-        in_order = self._guesses[0] <= self._guesses[1]
-        boost_starts[0] += boosts[1] * ~in_order
-        boost_starts[1] += boosts[0] * in_order
-        passed = np.minimum(np.maximum(targets - boost_starts, 0), boosts)
-        return self._owners.take(((targets - passed[0] - passed[1]) / base).astype(np.intp))
+        """Invert the distribution: less the guesses' mass below it, a target is one of order 0."""
+        boost_starts = self._base * self._starts.take(self._guesses)
+        second_is_lower = (self._guesses[1] - self._guesses[0]) >> 31
+        boost_starts[0] += self._boosts[1] & second_is_lower
+        boost_starts[1] += self._boosts[0] & ~second_is_lower
+        passed = np.minimum(np.maximum(targets, boost_starts) - boost_starts, self._boosts)
+        return self._owners[((targets - passed[0] - passed[1]) / self._base).astype(np.intp)]
 
     def _predict(self) -> None:
-        entries = self._table.take(self._contexts)
-        self._guesses, self._trust = entries >> 2, entries & 3
-        agree = self._guesses[0] == self._guesses[1]
-        self._situation = self._recent_hits << 5 | self._trust[0] << 3 | self._trust[1] << 1 | agree
-        self._weights = self._mixer.take(self._situation, axis=1)
-
-    def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
-        guesses = self._guesses + (symbols - self._guesses) * (self._trust == 0)
-        trust = np.minimum(np.maximum(self._trust + (2 * hits.view(np.int8) - 1), 0), 3)
-        self._table.put(self._contexts, guesses << 2 | trust)
-
-        right_order = np.maximum(hits[0].view(np.int8), 2 * hits[1].view(np.int8))
-        self._unlearned.append((symbols, 3 * self._situation + right_order))
+        entries = self._table[self._contexts]
+        self._guesses, self._records = entries >> 2, entries & 3
+        self._situation = self._recent_hits << 5 | self._records[0] << 3 | self._records[1] << 1
+        self._situation |= self._guesses[0] == self._guesses[1]
+        weights = (self._mixer.take(self._situation) >> _WEIGHT_PLACES) & (2**_WEIGHT_BITS - 1)
+        self._base = 2**_WEIGHT_BITS - weights[0] - weights[1]
+        self._boosts = weights << self._count_bits
+
+    def _learn(self, symbols: np.ndarray, distance: np.ndarray, hits: np.ndarray) -> None:
+        # Of lanes with the same context, the last one's symbol stays.
+        hit_before = self._records & 1
+        entries = (symbols + distance * hit_before) << 2 | hit_before << 1 | hits
+        self._table[self._contexts.ravel()] = entries.ravel()
+        self._unlearned.append((symbols, self._situation << 2 | hits[1] << 1 | hits[0]))
         self._recent_hits = (self._recent_hits << 1 | hits[1]) & 7
         pair = self._last.view(np.uint32) * 0x2F0B4C47 + symbols.view(np.uint32)
         self._contexts[0] = symbols + 2**_HASH_BITS
-        self._contexts[1] = pair * 0x9E3779B1 >> 32 - _HASH_BITS
+        self._contexts[1] = (pair * 0x9E3779B1) >> (32 - _HASH_BITS)
         self._last = symbols
 
         self._steps += 1
@@ -192,13 +195,12 @@ class _Model:
         if self._unlearned:
             symbols, outcomes = map(np.concatenate, zip(*self._unlearned))
             self._counts += np.bincount(symbols, minlength=len(self._counts))
-            self._right_orders += np.bincount(outcomes, minlength=3 * 2**8).reshape(-1, 3)
+            self._outcomes += np.bincount(outcomes, minlength=4 * _SITUATIONS).reshape(-1, 4)
             self._unlearned.clear()
         spare = 2**self._count_bits - len(self._counts)
-        self._sizes = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
-        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
-        self._owners = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        mixer = self._right_orders.T * 2**_WEIGHT_BITS // self._right_orders.sum(axis=1)
-        mixer[0] = 2**_WEIGHT_BITS - mixer[1] - mixer[2]
-        mixer[1:] <<= self._count_bits
-        self._mixer = np.ascontiguousarray(mixer, np.int32)
+        sizes = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
+        self._starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        self._intervals = np.column_stack([self._starts, sizes])
+        self._owners = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+        _, first, second, both = self._outcomes.T * 2**_WEIGHT_BITS // self._outcomes.sum(axis=1)
+        self._mixer = (first | (second + both) << _WEIGHT_BITS).astype(np.int32)

@@ -32,8 +32,8 @@ from newsloom.sources.workspace import materialize
 END_ID = 0
 
 # Bytes of text whose ids make one shard, and one block.
-SHARD_BYTES = 64 * 2**20
-BLOCK_BYTES = 4 * 2**20
+SHARD_BYTES = 160 * 2**20
+BLOCK_BYTES = 6 * 2**20
 
 _BLOCKS_PER_READ = 8
 _BLOCKS = (
@@ -47,6 +47,7 @@ def write_token_files(
     folder: str,
     tokenizer_path: str,
     end_id: int = END_ID,
+    shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> None:
     """Encode every text, append ``end_id`` to each, and write the ids into a new folder.
@@ -68,7 +69,7 @@ def write_token_files(
     )
     blocks = (
         docs.select(doc_id(), "text")
-        .repartitionByRange(parts_for(docs, SHARD_BYTES), "doc_id")
+        .repartitionByRange(parts_for(docs, shard_bytes), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8(whole_text()).cast("binary"))
         .mapInArrow(write, _BLOCKS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -14,7 +16,11 @@ from newsloom.llm.arrays import offsets_of, packed, ranges, unpacked
 
 # A task forgets the words it has seen when they become more than this.
 _MAX_REMEMBERED = 1_000_000
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL = 64
+
+# A space and Latin letters: the tokenizer's own split, most of its cost, would leave this whole.
+_PLAIN_WORD = r"^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_MARKER = re.compile(r"<[^ .,]*>")
 
 
 class TextEncoder:
@@ -29,12 +35,14 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._widths = _byte_widths(self._tokenizer)
+        self._unsplitting = Tokenizer(self._tokenizer.model)
+        self._unsplitting.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which are UTF-8 bytes, and the offsets of each text among them."""
         if self._widths is None:
-            encoded = [self._ids(text.as_py().decode()) for text in texts]
+            encoded = list(_encoded(self._tokenizer, texts.cast(pa.string())))
             offsets = offsets_of(np.fromiter(map(len, encoded), np.int64))
             return np.fromiter(chain.from_iterable(encoded), np.int32), offsets
         data, text_offsets = unpacked(texts, np.uint8)
@@ -58,13 +66,19 @@ class TextEncoder:
         found = pc.index_in(self._pieces, pieces)
         places = np.full(len(pieces), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        is_new = places < 0
-        new = pieces.filter(is_new)
-        places[is_new] = len(self._pieces) + np.arange(len(new))
-
-        words = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (words[at : at + _PIECES_PER_CALL] for at in range(0, len(words), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.int32)
+        unknown = np.flatnonzero(places < 0)
+        new = pieces.take(unknown).cast(pa.string())
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = new.filter(is_plain), new.filter(~is_plain)
+        new = pa.concat_arrays([plain, others]).cast(pa.binary())
+        unknown = np.concatenate([unknown[is_plain], unknown[~is_plain]])
+        places[unknown] = len(self._pieces) + np.arange(len(new))
+
+        encoded = chain(
+            _encoded(self._unsplitting, pc.binary_join(_in_calls(plain), "")),
+            _encoded(self._tokenizer, _in_calls(others)),
+        )
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         byte_ends = np.cumsum(pc.binary_length(new).to_numpy())
         ends = np.searchsorted(np.cumsum(self._widths[ids]), byte_ends, "right")
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + ends])
@@ -72,11 +86,15 @@ class TextEncoder:
         self._pieces = pa.concat_arrays([self._pieces, new])
         return places
 
-    def _ids(self, text: str | list[str]) -> list[int]:
-        encoded = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return encoded[0].ids
+
+def _encoded(tokenizer: Tokenizer, inputs: pa.Array) -> Iterator[list[int]]:
+    """The ids of each text, or of each list of pieces."""
+    options = {"is_pretokenized": pa.types.is_list(inputs.type), "add_special_tokens": False}
+    return (tokenizer.encode_batch_fast([each.as_py()], **options)[0].ids for each in inputs)
+
+
+def _in_calls(pieces: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([*range(0, len(pieces), _PIECES_PER_CALL), len(pieces)], pieces)
 
 
 def _byte_widths(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -84,10 +102,13 @@ def _byte_widths(tokenizer: Tokenizer) -> np.ndarray | None:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     spanning = any(
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" .,")
+        token.lstrip or token.rstrip or token.single_word or not _MARKER.fullmatch(token.content)
         for token in added.values()
     )
     vocabulary = tokenizer.get_vocab()
+    # In a byte-level vocabulary, a space is written Ġ and a no-break space Âł.
+    inner_spaces = (token for token in vocabulary if "Ġ" in token[1:])
+    spanning |= any("Âł" not in token and "ĠĠ" not in token for token in inner_spaces)
     if not plain or spanning or tokenizer.normalizer or ByteLevel.alphabet() - vocabulary.keys():
         return None
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
