@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from newsloom.llm.arrays import Batches, chunks, dealt, offsets_of, ranges, unpacked
+from newsloom.llm.arrays import Batches, by_bucket, chunks, dealt, offsets_of, ranges, unpacked
 from newsloom.llm.documents import parts_for, utf8_texts
 from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.sources.workspace import materialize
@@ -36,7 +37,7 @@ _CHUNK_BYTES = 6 * 2**20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
-_ENTRIES = "bucket long, hashes binary, ids binary, starts binary"
+_PLACES = "bucket int, ids binary, starts binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
@@ -60,16 +61,11 @@ def remove_repeated_passages(
     no rows, and other columns are ignored.
     """
     texts = utf8_texts(docs)
-    send = partial(_send_windows, window=window, buckets=parts_for(texts, BUCKET_BYTES))
-    repeats = (
-        texts.dropna(subset="doc_id")
-        .mapInArrow(send, _ENTRIES)
-        .groupBy("bucket")
-        .applyInArrow(_find_repeats, "doc_id long, starts array<int>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-        .mapInArrow(_as_runs, "doc_id long, runs binary")
-    )
+    buckets = parts_for(texts, BUCKET_BYTES)
+    send = partial(_send_windows, window=window, buckets=buckets)
+    entries = texts.dropna(subset="doc_id").mapInArrow(send, f"{_PLACES}, hashes binary")
+    found = by_bucket(entries, buckets).applyInArrow(lambda rows: _repeats(rows, buckets), _PLACES)
+    repeats = by_bucket(found, buckets).applyInArrow(_as_runs, "doc_id long, runs binary")
     marked = lookup(texts, broadcast_if_small(materialize(repeats, "repeats")), "doc_id")
     cut = marked.mapInArrow(partial(_cut_texts, window=window, keep_spacing=keep_spacing), _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -93,25 +89,24 @@ def _powers(base: int, count: int) -> np.ndarray:
 def _send_windows(batches: Batches, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Each chunk's first use of every hash; and, without hashes, the repeats that it can tell."""
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        chunk = chunk.sort_by("doc_id")
-        by_text = [window_hashes(text.as_py().split(), window) for text in chunk["text"]]
+        doc_ids, rows = np.unique(chunk["doc_id"], return_index=True)
+        by_text = [window_hashes(text.as_py().split(), window) for text in chunk["text"].take(rows)]
         counts = np.fromiter(map(len, by_text), np.int64)
-        ids = np.repeat(chunk["doc_id"].to_numpy(), counts)
-        starts = ranges(0, counts).astype(np.int32)
+        ids, starts = np.repeat(doc_ids, counts), ranges(0, counts).astype(np.int32)
 
         # Codes are given out in order of first use.
         codes, hashes = pd.factorize(np.concatenate(by_text))
         first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         yield pa.record_batch(
-            dealt(hashes >> 16, buckets, hashes=hashes, ids=ids[first], starts=starts[first])
+            dealt(hashes >> 16, buckets, ids=ids[first], starts=starts[first], hashes=hashes)
         )
         later = ids > ids[first][codes]
-        settled = pa.record_batch(dealt(ids[later], buckets, ids=ids[later], starts=starts[later]))
-        yield settled.add_column(1, "hashes", pa.nulls(settled.num_rows, pa.binary()))
+        settled = pa.record_batch(_by_document(ids[later], starts[later], buckets))
+        yield settled.append_column("hashes", pa.nulls(settled.num_rows, pa.binary()))
 
 
-def _find_repeats(bucket: pa.Table) -> pa.Table:
-    """Count the hashes of a bucket, and list for each document where its repeats start."""
+def _repeats(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Count the hashes of a bucket, and send the places of repeats on to their documents."""
     entries = bucket.filter(bucket["hashes"].is_valid())
     bucket = pa.concat_tables([entries, bucket.filter(bucket["hashes"].is_null())])
     ids, starts = unpacked(bucket["ids"], np.int64)[0], unpacked(bucket["starts"], np.int32)[0]
@@ -122,17 +117,20 @@ def _find_repeats(bucket: pa.Table) -> pa.Table:
     np.minimum.at(earliest, codes[shared], ids[shared])
     later = shared[ids[shared] > earliest[codes[shared]]]
     repeats = np.concatenate([later, np.arange(len(codes), len(ids))])
+    return pa.table(_by_document(ids[repeats], starts[repeats], buckets))
 
-    repeats = repeats[np.argsort(ids[repeats])]
-    owners, counts = np.unique(ids[repeats], return_counts=True)
-    by_owner = pa.ListArray.from_arrays(offsets_of(counts), starts[repeats])
-    return pa.table({"doc_id": owners, "starts": by_owner})
 
+def _by_document(ids: np.ndarray, starts: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    return dealt(ids.view(np.uint64) * _BASE >> 16, buckets, ids=ids, starts=starts)
 
-def _as_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs = [_merged(np.unique(starts.values), 1).tobytes() for starts in batch["starts"]]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "runs": pa.array(runs, pa.binary())})
+
+def _as_runs(bucket: pa.Table) -> pa.Table:
+    """For each document of a bucket, the runs of places at which its repeats start."""
+    ids, starts = unpacked(bucket["ids"], np.int64)[0], unpacked(bucket["starts"], np.int32)[0]
+    owners, counts = np.unique(ids, return_counts=True)
+    starts = starts[np.argsort(ids)]
+    runs = (_merged(np.sort(starts[a:b]), 1).tobytes() for a, b in pairwise(offsets_of(counts)))
+    return pa.table({"doc_id": owners, "runs": pa.array(runs, pa.binary())})
 
 
 def _merged(starts: np.ndarray, length: int) -> np.ndarray:
