@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from io import BytesIO
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.session import default_settings
+
 Batches = Iterable[pa.RecordBatch]
 
 _MAX_BUCKET_TASKS = 10_000
@@ -27,6 +30,14 @@ def chunks(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordB
         cuts = np.searchsorted(ends, ends[-1] * np.arange(1, count) // count)
         for first, last in pairwise(np.unique([0, *cuts, batch.num_rows])):
             yield batch.slice(first, last - first)
+    # Workers outlive their tasks, and Arrow's allocator would keep what the chunks needed.
+    pa.default_memory_pool().release_unused()
+
+
+def batches_below(spark: SparkSession, max_bytes: int) -> AbstractContextManager:
+    """For the jobs inside a ``with`` block, have Spark buffer no more than a chunk at a time."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(max_bytes * 9 // 10)}
+    return default_settings(spark, limit)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -37,7 +48,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for each pair, joined into one array."""
     offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    joined = np.repeat(starts - offsets[:-1], lengths)
+    joined += np.arange(offsets[-1], dtype=np.int32)
+    return joined
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

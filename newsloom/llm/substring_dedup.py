@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from newsloom.llm.arrays import Batches, by_bucket, chunks, dealt, offsets_of, ranges, unpacked
+from newsloom.llm.arrays import (
+    Batches,
+    batches_below,
+    by_bucket,
+    chunks,
+    dealt,
+    offsets_of,
+    ranges,
+    unpacked,
+)
 from newsloom.llm.documents import parts_for, utf8_texts
 from newsloom.operators.joins import broadcast_if_small, lookup
 from newsloom.sources.workspace import materialize
@@ -66,7 +75,9 @@ def remove_repeated_passages(
     entries = texts.dropna(subset="doc_id").mapInArrow(send, f"{_PLACES}, hashes binary")
     found = by_bucket(entries, buckets).applyInArrow(lambda rows: _repeats(rows, buckets), _PLACES)
     repeats = by_bucket(found, buckets).applyInArrow(_as_runs, "doc_id long, runs binary")
-    marked = lookup(texts, broadcast_if_small(materialize(repeats, "repeats")), "doc_id")
+    with batches_below(docs.sparkSession, _CHUNK_BYTES):
+        repeats = materialize(repeats, "repeats")
+    marked = lookup(texts, broadcast_if_small(repeats), "doc_id")
     cut = marked.mapInArrow(partial(_cut_texts, window=window, keep_spacing=keep_spacing), _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
