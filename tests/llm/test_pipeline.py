@@ -4,6 +4,7 @@ import corpus_pipeline
 from newsloom.llm.recipe import read_table
 from newsloom.sources.workspace import materialize
 from tests.llm.support import ODD_ROWS, frame, prose, run_sql
+from tests.llm.test_simhash import components, fingerprint
 from tests.support import tuples
 
 FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
@@ -19,7 +20,8 @@ def test_each_stage_takes_out_its_own_kind_and_the_rest_is_encoded(spark, sample
 
     labels = run_sql(sample_dir, "FROM labels")
     assert sum((row["doc_id"] in good) != row["quality"] for row in labels) <= 0.01 * len(labels)
-    assert 0.85 * len(good) < len(set(unique.values())) == len(unique) < len(set(good.values()))
+    groups = components({doc_id: fingerprint(text) for doc_id, text in good.items()})
+    assert unique.keys() == set(groups.values()) < good.keys()
     items = [row["text"] for row in run_sql(sample_dir, "FROM benchmark")]
     assert clean == {n: text for n, text in unique.items() if not any(i in text for i in items)}
     assert 0.3 * len(clean) < len(mixed) < len(clean) < len(unique)
