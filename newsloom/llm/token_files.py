@@ -20,7 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import Batches, chunks, offsets_of, packed
+from newsloom.llm.arrays import Batches, batches_below, chunks, offsets_of, packed
 from newsloom.llm.documents import doc_id, parts_for, whole_text
 from newsloom.llm.range_coder import decode_block, encode_block
 from newsloom.llm.storage import locate
@@ -33,7 +33,7 @@ END_ID = 0
 
 # Bytes of text whose ids make one shard, and one block.
 SHARD_BYTES = 160 * 2**20
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 5 * 2**20
 
 _BLOCKS_PER_READ = 8
 _BLOCKS = (
@@ -74,7 +74,8 @@ def write_token_files(
         .withColumn("text", F.make_valid_utf8(whole_text()).cast("binary"))
         .mapInArrow(write, _BLOCKS)
     )
-    blocks = materialize(blocks, "blocks")
+    with batches_below(spark, block_bytes):
+        blocks = materialize(blocks, "blocks")
     index = with_running_total(blocks, [], ["shard", "offset"], F.col("n_ids"), "start")
     index.withColumn("start", F.col("start") - F.col("n_ids")).write.parquet(f"{target.uri}/index")
 

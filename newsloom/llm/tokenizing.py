@@ -50,7 +50,8 @@ class TextEncoder:
         pieces = packed(data, cuts).dictionary_encode()
         known = self._remember(pieces.dictionary)
         codes = pieces.indices.to_numpy()
-        starts, lengths = self._offsets[known][codes], np.diff(self._offsets)[known][codes]
+        offsets = self._offsets.astype(np.int32)
+        starts, lengths = offsets[known][codes], np.diff(offsets)[known][codes]
         ids = self._piece_ids.take(ranges(starts, lengths))
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
