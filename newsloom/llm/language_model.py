@@ -12,6 +12,7 @@ word costs one entry per chunk however often it is used.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +26,7 @@ from xxhash import xxh64_intdigest
 
 from newsloom.llm.arrays import (
     Batches,
+    batches_below,
     by_bucket,
     chunks,
     dealt,
@@ -50,7 +52,7 @@ _UNKNOWN = 0
 # The end of a text is the empty word, which no text can hold.
 _END = b""
 _SPARK_HASH_SEED = 42
-_DICTIONARY_BYTES = 16 * 2**20
+_DICTIONARY_BYTES = 12 * 2**20
 _RECURSION_BYTES = 2 * 2**20
 _LOOKUPS_PER_BUCKET = 500_000
 _CHUNKS = (
@@ -108,7 +110,7 @@ class LanguageModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents, with the columns of ``train_and_score``."""
-        with staged(_chunked(docs, F.lit(False)), "chunks") as chunked:
+        with _chunked(docs, F.lit(False)) as chunked:
             return _scored(_sequences(chunked, self.vocabulary), self.chain)
 
 
@@ -130,7 +132,7 @@ def train_and_score(
     from, every token is the unknown word and every score 0. No rows give no rows. Other columns are
     ignored.
     """
-    with staged(_chunked(docs, learn_from), "chunks") as chunked:
+    with _chunked(docs, learn_from) as chunked:
         vocabulary = _count_words(chunked)
         sequences = _sequences(chunked, vocabulary)
     training = sequences.where("learned").select("symbols")
@@ -142,11 +144,14 @@ def train_and_score(
     return LanguageModel(vocabulary, chain), _scored(sequences, chain)
 
 
-def _chunked(docs: DataFrame, learn_from: Column) -> DataFrame:
+@contextmanager
+def _chunked(docs: DataFrame, learn_from: Column) -> Iterator[DataFrame]:
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     texts = docs.select(doc_id(), learned, whole_text().cast("binary").alias("text"))
     chunked = texts.mapInArrow(_as_chunks, _CHUNKS)
-    return chunked.withColumn("chunk", F.monotonically_increasing_id())
+    chunked = chunked.withColumn("chunk", F.monotonically_increasing_id())
+    with batches_below(docs.sparkSession, _DICTIONARY_BYTES), staged(chunked, "chunks") as stored:
+        yield stored
 
 
 def _as_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
