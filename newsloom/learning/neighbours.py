@@ -40,7 +40,7 @@ class NeighbourSearch:
     floor: float = 0.5
     recall: float = 0.96
     probes: int = 1_000
-    orderings: int = 16
+    orderings: int = 8
     block_size: int = 384
 
     def run(self, vectors: DataFrame) -> DataFrame:
