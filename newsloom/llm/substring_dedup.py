@@ -4,8 +4,9 @@ There is one window per word, so windows cross the shuffle as packed arrays and
 
 1. Each chunk of texts settles the repeats within itself, and sends every distinct hash once, so
    that a passage in a third of all documents costs one entry per chunk.
-2. Spark groups the entries by hash bucket. A hash that is counted more than once there is a repeat
-   in all its documents but the earliest.
+2. Spark groups the entries into buckets by a second hash. A hash that is counted more than once in
+   its bucket is a repeat in all its documents but the earliest. Buckets have a fixed size, so a
+   window meets as few others in a huge corpus as in a small one, and 64 bits tell them apart.
 3. The repeats of each document are merged into maximal intervals, which are cut from its text.
 """
 
@@ -44,7 +45,7 @@ BUCKET_BYTES = 8 * 2**20
 
 _CHUNK_BYTES = 6 * 2**20
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(_BASE, -1, 2**64)
+_BUCKET_BASE = 0xC2B2AE3D27D4EB4F
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
 _PLACES = "bucket int, ids binary, starts binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -62,7 +63,7 @@ def remove_repeated_passages(
     Returns for each row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` word intervals (end
     excluded) and the remaining ``text``. There each word keeps the white space that followed it, or
     without ``keep_spacing`` words are joined by one space. Windows are judged on the input, and
-    compared by a 64-bit hash: among n distinct ones, each is mistaken with a chance of n / 2**64.
+    compared by two hashes: about one in 10**13 is mistaken for a repeat, in a corpus of any size.
 
     A null text is empty. Texts shorter than a window stay whole, as do repeats within one text, and
     long texts are searched to their end. Rows with one id must be copies: each gets the same row,
@@ -82,15 +83,18 @@ def remove_repeated_passages(
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def window_hashes(words: list[bytes], window: int) -> np.ndarray:
-    """The polynomial hash modulo 2**64 of each window, rolled along by prefix sums."""
-    count = len(words) - window + 1
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(terms: np.ndarray, window: int, base: int = _BASE) -> np.ndarray:
+    """The polynomial hash modulo 2**64 of each window of word hashes, rolled by prefix sums."""
+    count = len(terms) - window + 1
     if count < 1:
         return np.empty(0, np.uint64)
-    terms = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(terms * _powers(_BASE, len(words)), out=sums[1:])
-    return (sums[window:] - sums[:count]) * _powers(_INVERSE_BASE, count)
+    sums = np.zeros(len(terms) + 1, np.uint64)
+    np.cumsum(terms * _powers(base, len(terms)), out=sums[1:])
+    return (sums[window:] - sums[:count]) * _powers(pow(base, -1, 2**64), count)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -101,15 +105,18 @@ def _send_windows(batches: Batches, window: int, buckets: int) -> Iterator[pa.Re
     """Each chunk's first use of every hash; and, without hashes, the repeats that it can tell."""
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         doc_ids, rows = np.unique(chunk["doc_id"], return_index=True)
-        by_text = [window_hashes(text.as_py().split(), window) for text in chunk["text"].take(rows)]
-        counts = np.fromiter(map(len, by_text), np.int64)
+        by_text = [word_hashes(text.as_py().split()) for text in chunk["text"].take(rows)]
+        terms, lengths = np.concatenate(by_text), np.fromiter(map(len, by_text), np.int64)
+        counts = (lengths - window + 1).clip(min=0)
         ids, starts = np.repeat(doc_ids, counts), ranges(0, counts).astype(np.int32)
+        within_a_text = ranges(offsets_of(lengths)[:-1], counts)
 
         # Codes are given out in order of first use.
-        codes, hashes = pd.factorize(np.concatenate(by_text))
+        codes, hashes = pd.factorize(window_hashes(terms, window)[within_a_text])
         first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+        keys = window_hashes(terms, window, _BUCKET_BASE)[within_a_text[first]] >> 16
         yield pa.record_batch(
-            dealt(hashes >> 16, buckets, ids=ids[first], starts=starts[first], hashes=hashes)
+            dealt(keys, buckets, ids=ids[first], starts=starts[first], hashes=hashes)
         )
         later = ids > ids[first][codes]
         settled = pa.record_batch(_by_document(ids[later], starts[later], buckets))
@@ -175,7 +182,7 @@ def _cut(
         return len(words), [], text if keep_spacing else b" ".join(words)
 
     # Only a window's first use in a text was sent, so its further uses are found by their hash.
-    hashes = window_hashes(words, window)
+    hashes = window_hashes(word_hashes(words), window)
     first, end = np.frombuffer(runs, np.int32).clip(max=len(hashes)).reshape(-1, 2).T
     starts = np.flatnonzero(np.isin(hashes, hashes[ranges(first, end - first)]))
     spans = [(start, end) for start, end in _merged(starts, window).tolist()]

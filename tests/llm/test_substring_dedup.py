@@ -1,8 +1,9 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from newsloom.llm import queries, queries_sql
+from newsloom.llm import queries, queries_sql, substring_dedup
 from newsloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_ROWS, frame, prose, run_sql, words_of
 from tests.support import assert_same_rows, dicts, tuples
@@ -44,6 +45,15 @@ def test_intervals_are_maximal_and_the_layout_stays(spark, as_on_a_cluster):
     ]
 
 
+def test_different_windows_with_one_hash_are_counted_apart(monkeypatch):
+    # Each word is a number and its own hash, chosen so that all windows collide.
+    monkeypatch.setattr(substring_dedup, "xxh3_64_intdigest", int)
+    texts = [b"%d %d" % (n * substring_dedup._BASE % 2**64, 20 - n) for n in range(20)]
+    batches = [pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts)]
+    sent = pa.Table.from_batches(substring_dedup._send_windows(batches, window=2, buckets=10**6))
+    assert len(sent["hashes"].unique()) == 1 and len(sent["bucket"].unique()) == len(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_windows(spark, rows):
     assert tuples(remove_repeated_passages(frame(spark, rows))) == [(1, 0, 0, [], "")] * len(rows)
