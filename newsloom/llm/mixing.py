@@ -10,7 +10,7 @@ with their leaf's cut where they lie. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,11 @@ from newsloom.sources.workspace import materialize
 LEVELS = ("domain", "lang", "source")
 ANY = "*"
 
+# Up to this many leaves, the children of a node are sorted by one task; beyond, in even slices.
+MAX_WINDOW_LEAVES = 100_000
+
+# Shares are added up as decimals, whose sums do not depend on how the rows are sliced.
+_SHARE = "decimal(26, 9)"
 _ADDED = ("epoch", "n_tokens", "tokens_taken")
 
 
@@ -87,9 +92,9 @@ def mixed_documents(
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """Add the ``budget`` in tokens to leaves (domain, lang, source, available)."""
-    total = mixture.tokens
-    if total is None:
-        total = round(mixture.share * (leaves.agg(F.sum("available")).first()[0] or 0))
+    count, available = leaves.agg(F.count("*"), F.sum("available")).first()
+    total = round(mixture.share * (available or 0)) if mixture.tokens is None else mixture.tokens
+    add_up = _with_window_total if count <= MAX_WINDOW_LEAVES else with_running_total
     depths = range(1, len(LEVELS) + 1)
     wanted = (F.least(*map(mixture.weight, depths)) > 0) & (F.col("available") > 0)
     capacity = (F.sum("available") * mixture.max_epochs).alias("capacity")
@@ -101,32 +106,49 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
             nodes = nodes.withColumn("budget", F.lit(total))
         else:
             nodes = lookup(nodes, budgets, LEVELS[: depth - 1], "inner")
-        budgets = _share_among_siblings(nodes.withColumn("weight", mixture.weight(depth)), depth)
+        nodes = nodes.withColumn("weight", mixture.weight(depth))
+        budgets = _share_among_siblings(nodes, depth, add_up)
     return lookup(leaves, budgets, LEVELS).fillna(0, "budget")
 
 
-def _share_among_siblings(nodes: DataFrame, depth: int) -> DataFrame:
+def _share_among_siblings(
+    nodes: DataFrame, depth: int, add_up: Callable[..., DataFrame]
+) -> DataFrame:
     """Turn the parent's ``budget`` into each node's own, by filling all to one level per weight.
 
     Siblings run dry in the order of capacity per weight. Assuming that all before a node have done
     so gives a level for the others, and the highest such level is the true one. Rounding the
     running sum of the shares keeps their total.
     """
-    family = Window.partitionBy(F.lit(depth), *LEVELS[: depth - 1])
-    in_order = family.orderBy(F.col("capacity") / F.col("weight"), LEVELS[depth - 1])
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    left = F.col("budget") - F.sum("capacity").over(so_far) + F.col("capacity")
-    sharing = F.sum("weight").over(family) - F.sum("weight").over(so_far) + F.col("weight")
-    share = F.least("capacity", F.max("level").over(family) * F.col("weight"))
-    budget = F.least("capacity", F.col("through") - F.lag("through", 1, 0).over(in_order))
+    family = ["depth", *LEVELS[: depth - 1]]
+    order = [F.col("capacity") / F.col("weight"), F.col(LEVELS[depth - 1])]
+    left = F.col("budget") - F.col("filled") + F.col("capacity")
+    levels = (
+        nodes.withColumn("depth", F.lit(depth))
+        .transform(add_up, family, order, F.col("capacity"), "filled")
+        .transform(add_up, family, [key.desc() for key in order], F.col("weight"), "sharing")
+        .withColumn("level", left / F.col("sharing"))
+    )
+    levels = materialize(levels, "levels")
+    highest = levels.groupBy(*family).agg(F.max("level").alias("highest"))
+    share = F.least("capacity", F.col("highest") * F.col("weight")).cast(_SHARE)
+    budget = F.round("through") - F.round(F.col("through") - share)
     return (
-        nodes.withColumn("level", left / F.greatest(sharing, "weight"))
-        .withColumn("share", share)
-        .withColumn("through", F.round(F.sum("share").over(so_far)).cast("long"))
-        .select(*LEVELS[:depth], budget.alias("budget"))
+        lookup(levels, highest, family, "inner")
+        .transform(add_up, family, order, share, "through")
+        .select(*LEVELS[:depth], budget.cast("long").alias("budget"))
     )
 
 
+def _with_window_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], value: Column, into: str
+) -> DataFrame:
+    """``with_running_total`` in fewer jobs, for groups that are known to be small."""
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(into, F.sum(value).over(so_far))
+
+
 def _draws(
     docs: DataFrame, mixture: Mixture, domain: Column | None, tokens: Column | None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.llm import queries
+from newsloom.llm import mixing, queries
 from newsloom.llm.mixing import ANY, Mixture, leaf_budgets, mix_sources, mixed_documents
 from tests.llm.support import ODD_ROWS, assert_whole_rows, frame, prose, run_sql, words_of
 from tests.support import final_plan, tuples
@@ -38,6 +38,19 @@ def test_shortages_go_to_siblings_before_ancestors(spark, mixture, expected):
     assert [row[-1] for row in tuples(leaf_budgets(leaves, mixture))] == expected
 
 
+def test_very_many_siblings_share_alike_in_slices(spark, as_on_a_cluster, monkeypatch):
+    leaves = spark.range(3_000).selectExpr(
+        "'web' AS domain", "'en' AS lang", "string(nullif(id, 7)) AS source", "id % 50 AS available"
+    )
+    mixture = Mixture(tokens=50_001)
+    in_one_window = tuples(leaf_budgets(leaves, mixture))
+    monkeypatch.setattr(mixing, "MAX_WINDOW_LEAVES", 0)
+    found = tuples(leaf_budgets(leaves, mixture))
+    assert found == in_one_window and sum(row[-1] for row in found) == mixture.tokens
+    # Filling all to 21 tokens takes 49,140, and to 22 more than there is to give.
+    assert all(min(size, 21) <= budget <= min(size, 22) for *_, size, budget in found)
+
+
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, as_on_a_cluster):
     rows = [(n, prose(1 + n % 9), "en", "hot" if n < 200 else "rare") for n in range(220)]
     docs, mixture = frame(spark, rows), Mixture(tokens=500, max_epochs=4, seed=5)
