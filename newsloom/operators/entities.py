@@ -156,20 +156,22 @@ def _hits(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def _stretches(items: DataFrame, initials: list[int], width: int) -> DataFrame:
     """``width`` characters from each of the initials that does not continue a word.
 
-    The text is cut as bytes, which for ASCII is the same and takes no scan up to the position.
+    Only those places become rows. Their positions are the running sum of the gaps between them, in
+    a window that spans one summary.
     """
-    text, start = F.col("bytes"), F.col("start_pos")
-
-    def piece(position: Column, length: int) -> Column:
-        return F.substring(text, position, length).cast("string")
-
+    codes = "".join(rf"\x{code:02x}" for code in initials)
+    start = rf"(?=[{codes}])(?<!\w)" if codes else "(?!)"
+    stretches = F.regexp_extract_all("summary", F.lit(rf"(?s){start}(?=(.{{1,{width}}}))"), 1)
+    # The added space gives a name at the very start a gap too, and makes positions count from 1.
+    gaps = F.split(F.concat(F.lit(" "), "summary"), start)
+    places = F.arrays_zip(stretches.alias("stretch"), gaps.alias("gap"))
+    in_order = Window.partitionBy(*BY_ITEM).orderBy("number")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        items.where(F.length("summary") > 0)
-        .select(*ITEM_KEY, F.col("summary").cast("binary").alias("bytes"))
-        .withColumn("start_pos", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .where(F.ascii(piece(start, 1)).isin(initials))
-        .where((start == 1) | ~piece(start - 1, 1).rlike(r"\w"))
-        .select(*ITEM_KEY, "start_pos", piece(start, width).alias("stretch"))
+        items.select(*ITEM_KEY, F.posexplode_outer(places).alias("number", "place"))
+        .select(*ITEM_KEY, "number", "place.stretch", F.length("place.gap").alias("gap"))
+        .dropna(subset="stretch")
+        .select(*ITEM_KEY, F.sum("gap").over(so_far).cast("int").alias("start_pos"), "stretch")
     )
 
 
