@@ -106,15 +106,16 @@ def score_terms(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def top_terms(items: DataFrame, stop_words: DataFrame, limit: int = 5) -> DataFrame:
     """Each item's highest scoring terms, with ``weight``: the score in the item's unit vector.
 
-    The vocabulary is written first. Spark then knows its size, and while it can be broadcast the
-    terms are scored and ranked where their item already is. A window spans one summary's terms.
+    The corpus is split into terms once. The vocabulary is written too, so that Spark knows whether
+    it can be broadcast. A window spans one summary's terms.
     """
-    vocabulary = materialize(fit_vocabulary(items, stop_words), "vocabulary")
+    counts = materialize(term_counts(items, stop_words), "terms")
+    vocabulary = materialize(vocabulary_of(counts, items.agg(F.count("*")).scalar()), "vocabulary")
     by_score = Window.partitionBy(*BY_ITEM).orderBy(F.desc("millionths"), "term")
     all_terms = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     norm = F.sqrt(F.sum(F.col("score") * F.col("score")).over(all_terms))
     ranked = (
-        score_terms(term_counts(items, stop_words), vocabulary)
+        score_terms(counts, vocabulary)
         .withColumn("millionths", F.rint(F.col("score") * 1e6))
         .select(
             *ITEM_KEY,
