@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from newsloom.operators import joins
+from newsloom.sources.workspace import materialize
 from tests.support import final_plan, largest_task_share, settings, tuples
 
 SPLIT_SMALL_PARTITIONS = {
@@ -26,6 +27,15 @@ def test_only_tables_known_to_be_small_are_broadcast(spark, monkeypatch):
         assert "Broadcast" not in plan(1000)
 
 
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
+    topics = spark.range(1_000_000).selectExpr("'blogs' AS feed", "id", "id % 8 AS topic_id")
+    topics = materialize(topics, "topics")
+    facts = spark.range(0, 2_000_000, 100).selectExpr("'blogs' AS feed", "id")
+    found = joins.salted_lookup(facts, topics, ["feed", "id"]).groupBy("topic_id").count()
+    assert "Broadcast" not in final_plan(found)
+    assert tuples(found) == [(None, 10_000), (0, 5_000), (4, 5_000)]
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, as_on_a_cluster):
     rows = with_hot_key(spark)
     with settings(spark, SPLIT_SMALL_PARTITIONS):
