@@ -22,13 +22,20 @@ from newsloom.learning.decoder import (
     Evidence,
     cues,
 )
-from newsloom.operators.joins import lookup, lookup_elements
+from newsloom.operators.joins import lookup
 from newsloom.schemas import ENTITY_TYPES, LONG, TEXT, struct_of
 from newsloom.sources.table import Table
 from newsloom.sources.workspace import materialize
 
 MODEL = struct_of(slot=TEXT, cue=TEXT, tag=TEXT, uses=LONG)
 
+# The scores of this many of the commonest words go to every task once instead of with each text.
+MAX_SHARED_WORDS = 50_000
+_MAX_SHARED_LENGTH = 64
+
+# Any text may need these two: the missing neighbour, and what stands in for a null word.
+_IMPLIED = (BOUNDARY, "")
+
 _VIEWS = ("shape", "end", "word")
 
 # A numbered 'B-' tag and the 'I-' tags of its type that follow it.
@@ -72,7 +79,7 @@ class Tagger:
     """A trained model of any size.
 
     Its counts stay a table, to which the distinct words of the texts are joined. Tasks receive only
-    which tag follows which.
+    which tag follows which and the scores of the commonest words. A text brings those of the rest.
     """
 
     def __init__(self, model: DataFrame):
@@ -91,7 +98,8 @@ class Tagger:
 
     def with_tags(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the ``predicted_tags`` of the array ``words``. Only copies of a row share a key."""
-        return self._decoded(rows, key, Decoder.tag, "predicted_tags", "array<string>")
+        words = F.col("words")
+        return self._decoded(rows, key, words, Decoder.tag, "predicted_tags", "array<string>")
 
     def with_names(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``names``: 'Name (TYPE)' for each person, organisation and place, in text order.
@@ -100,38 +108,59 @@ class Tagger:
         """
         words = tokens(F.replace("summary", F.lit("\n"), F.lit(f" {BOUNDARY} ")))
         found = "array<struct<name:string, entity_type:string>>"
-        rows = self._decoded(rows.withColumn("words", words), key, Decoder.names, "names", found)
+        rows = self._decoded(rows, key, words, Decoder.names, "names", found)
         listed = F.filter("names", _can_be_listed)
         labels = F.transform(listed, lambda each: entity_label(each["name"], each["entity_type"]))
-        return rows.withColumn("names", labels).drop("words")
+        return rows.withColumn("names", labels)
 
     def _decoded(
-        self, rows: DataFrame, key: Sequence[str], method: Callable, into: str, result_type: str
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        words: Column,
+        method: Callable,
+        into: str,
+        result_type: str,
     ) -> DataFrame:
-        decoder = self._decoder
+        decoder, spark = self._decoder, rows.sparkSession
+        rows = materialize(rows.dropDuplicates(list(key)), "texts")
+        uses = rows.select(*key, F.explode(F.array_distinct(words)).alias("_word"))
+        uses = uses.dropna(subset="_word")
+        implied = spark.range(1).select(F.explode(F.lit(list(_IMPLIED))))
+        counts = uses.select("_word").union(implied).groupBy("_word").count()
+        scores = materialize(self._scores(counts).toDF("_word", "texts", "_scores"), "scores")
+
+        common = materialize(_commonest(scores), "common-words")
+        shared = spark.sparkContext.broadcast(common.toArrow())
+        rare = (
+            uses.join(F.broadcast(common), "_word", "left_anti")
+            .transform(lookup, scores.drop("texts"), "_word")
+            .groupBy(*key)
+            .agg(F.collect_list(F.struct(*common.columns)).alias("_rare"))
+        )
 
-        def decode(texts: pa.Array, distinct: pa.Array, scores: pa.Array) -> pa.Array:
-            return method(decoder, texts, Evidence(distinct.flatten(), scores.flatten()))
+        def decode(texts: pa.Array, own: pa.Array) -> pa.Array:
+            columns = zip(shared.value.columns, own.flatten().flatten())
+            evidence = Evidence(*(pa.concat_arrays([*most.chunks, rest]) for most, rest in columns))
+            return method(decoder, texts, evidence)
 
-        rows = materialize(rows, "texts")
-        written = F.array_compact(F.coalesce("words", F.array()))
-        distinct = F.array_union(written, F.lit([BOUNDARY, ""]))
-        scores = self._scores(rows.select(F.explode(distinct).alias("word")).distinct())
-        scored = lookup_elements(rows, key, distinct, materialize(scores, "scores"), into)
-        return scored.withColumn(into, F.arrow_udf(decode, result_type)("words", distinct, into))
+        decoded = F.arrow_udf(decode, result_type)(words, "_rare")
+        return lookup(rows, rare, key).withColumn(into, decoded).drop("_rare")
 
     def _scores(self, words: DataFrame) -> DataFrame:
-        """Each ``word`` with what the counts of its three cues say about tags."""
+        """Add to words and their numbers of texts what the counts of their cues say about tags."""
         decoder = self._decoder
 
         def weigh(shape: pa.Array, end: pa.Array, word: pa.Array) -> pa.Array:
             return decoder.weigh([shape, end, word])
 
-        words = words.toDF("text").select("text", _views_of("text")).select("text", "views.*")
-        for view in _VIEWS:
+        words = words.toDF("text", "texts").select("*", _views_of("text"))
+        words = words.select("text", "texts", "views.*")
+        # The coarsest view has the longest counts, so it comes last and they are never shuffled.
+        for view in reversed(_VIEWS):
             words = lookup(words.withColumnRenamed(view, "cue"), self._by_cue, "cue")
             words = words.drop("cue").withColumnRenamed("counts", view)
-        return words.select("text", F.arrow_udf(weigh, "binary")(*_VIEWS).alias("scores"))
+        return words.select("text", "texts", F.arrow_udf(weigh, "binary")(*_VIEWS).alias("scores"))
 
 
 def evaluate(predicted: DataFrame) -> DataFrame:
@@ -155,6 +184,13 @@ def evaluate(predicted: DataFrame) -> DataFrame:
     )
 
 
+def _commonest(scores: DataFrame) -> DataFrame:
+    """The words whose scores all tasks share. They are of bounded size whatever the corpus."""
+    short = scores.where(F.length("_word") <= _MAX_SHARED_LENGTH)
+    ordered = short.orderBy(F.col("_word").isin(*_IMPLIED).desc(), F.desc("texts"), "_word")
+    return ordered.limit(len(_IMPLIED) + MAX_SHARED_WORDS).drop("texts")
+
+
 def _views_of(column: str) -> Column:
     def views(words: pa.Array) -> pa.Array:
         return pc.make_struct(*cues(words), field_names=_VIEWS)

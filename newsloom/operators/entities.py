@@ -98,13 +98,19 @@ def gazetteer_agreement(recognised: DataFrame, gazetteer: DataFrame) -> DataFram
     names that the gazetteer has with that type. A name counts once per summary.
     """
     runs = recognised.select("names", F.explode(F.array_distinct("runs")).alias("phrase"))
+    # Settled ahead of the join, which would otherwise shuffle all names of a text with each run.
+    found_as = [
+        F.when(F.array_contains("names", entity_label(F.col("phrase"), F.lit(kind))), kind)
+        for kind in ENTITY_TYPES
+    ]
+    runs = runs.select("phrase", F.array_compact(F.array(*found_as)).alias("found_as"))
     label = entity_label(F.col("phrase"), F.col("entity_type"))
     known = (
         known_names(runs, gazetteer)
         .groupBy("entity_type")
         .agg(
             F.count("*").alias("known_mentions"),
-            F.avg(F.array_contains("names", label).cast("int")).alias("recall"),
+            F.avg(F.array_contains("found_as", F.col("entity_type")).cast("int")).alias("recall"),
         )
     )
     listed = gazetteer.select(label.alias("label"), F.lit(1).alias("listed"))

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -97,6 +98,24 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def traffic(spark):
+    """The bytes that tasks have ``shuffled`` and ``returned`` when a ``with`` block has ended."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteBytes(), returned=stage.resultSize())
+
+
 def largest_task_share(frame):
     """The fraction of all rows that the fullest partition holds."""
     sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())

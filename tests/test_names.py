@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from newsloom.functions.text import join_list
+from newsloom.learning import tagger
 from newsloom.learning.tagger import Tagger, train
 from newsloom.operators.folding import record_summaries
 from newsloom.plans import models, text
@@ -14,7 +15,7 @@ from newsloom.sources.table import publish, read_published
 from newsloom.sources.warehouse import Dataset
 from tests import awkward_data
 from tests.awkward_data import record
-from tests.support import dicts, run_sql, tuples, write_tables
+from tests.support import dicts, run_sql, traffic, tuples, write_tables
 
 PATTERNS = (
     "PERSON said that ORGANIZATION will launch .",
@@ -133,6 +134,28 @@ def test_a_large_model_keeps_and_uses_every_count(spark, tmp_path):
     assert len(tagged) == 100 and all(row.tags == row.predicted_tags for row in tagged)
 
 
+def test_scores_of_common_words_are_not_shuffled_with_each_text(spark, tmp_path, as_on_a_cluster):
+    draw, sentences = random.Random(2), made_up_sentences(400)
+    lines = [" ".join(word for word, _ in tokens) for _, tokens in sentences]
+    summaries = [" ".join(draw.sample(lines, 20)) for _ in range(2_000)]
+    records = [record(number, None, summary) for number, summary in enumerate(summaries)]
+    data_dir = write_tables(tmp_path, feed_records=records, tagged_sentences=sentences)
+    with traffic(spark) as moved:
+        assert models.extract_entities_learned(spark, data_dir).count() == 2_000
+    assert 0 < moved["shuffled"] < 3 * sum(map(len, summaries))
+
+
+def test_tags_do_not_depend_on_which_words_are_shared(spark, monkeypatch):
+    rows = [(number, *map(list, zip(*tokens))) for number, tokens in made_up_sentences(100)]
+    rows += [(None, ["Labs", None, "", "X" * 100], [])] * 2 + [(1, None, []), (2, [], [])]
+    sentences = spark.createDataFrame(rows, "id int, words array<string>, tags array<string>")
+    trained = Tagger(train(sentences))
+    expected = tuples(trained.with_tags(sentences, ["id"]))
+    assert len(expected) == 103 and all(row[2] == row[3] for row in expected[3:])
+    monkeypatch.setattr(tagger, "MAX_SHARED_WORDS", 3)
+    assert tuples(trained.with_tags(sentences, ["id"])) == expected
+
+
 def test_the_built_in_grammar(spark, tmp_path):
     cases = {
         "On Monday, Director Zoë Quill spoke.": "Zoe Quill (PERSON)",
