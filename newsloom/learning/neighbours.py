@@ -3,7 +3,8 @@
 A vector's signature is a few weighted min-hashes over all its terms, so similar vectors tend to
 share its beginning (Bawa et al., "LSH Forest", 2005). Vectors are sorted by signature and compared
 in blocks of fixed size. A crowded bucket thus becomes several blocks and loses no member, and one
-ordering costs the same for every vector, however large the corpus.
+ordering costs the same for every vector, however large the corpus. Each ordering shuffles every
+vector, so vectors travel packed and get their weights back only inside the tasks.
 
 Orderings are added until the partners found for some probe vectors are nearly those that comparing
 the probes with all vectors gives.
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.learning.block_products import best_partners, signatures
+from newsloom.learning.packed_vectors import TermWeights, unpack
 from newsloom.operators.ordering import Order, top_per_group
 from newsloom.sources.workspace import Iterate, materialize, staged
 
 _PAIRS = "key long, other long, product double, cosine double"
+_PACKED = ("key", "packed", "norm")
 _ROUNDING = 1e-10
 
 
@@ -43,51 +46,42 @@ class NeighbourSearch:
     orderings: int = 8
     block_size: int = 384
 
-    def run(self, vectors: DataFrame) -> DataFrame:
+    def run(self, vectors: DataFrame, weights: TermWeights) -> DataFrame:
         """Rows of key, other, ``product`` and ``cosine``.
 
-        ``vectors`` has a unique integer ``key``, the parallel arrays ``terms`` and ``weights``, and
-        their Euclidean ``length``, which is at most 1.
+        ``vectors`` has a unique integer ``key``, its ``packed`` terms, the 64-bit ``hashes`` of
+        those in the same order, and a ``norm`` that brings their ``weights`` to length 1 or less.
         """
         if not 0 <= self.recall <= 1:
             raise ValueError("recall is a share from 0 to 1")
-        vectors = vectors.select("key", "terms", "weights", "length")
+        vectors = vectors.select(*_PACKED, "hashes")
         tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         vectors = materialize(vectors.repartition(tasks, "key"), "vectors")
-        wanted = materialize(self._ideal_lists(vectors), "probes")
+        wanted = materialize(self._ideal_lists(vectors.select(*_PACKED), weights), "probes")
         state, found = Iterate("pairs"), None
         for seed in count():
-            with staged(self._signed(vectors, seed), "signed") as signed:
-                more = self._compare_in_order(signed, seed, tasks)
+            with staged(self._signed(vectors, weights, seed), "signed") as signed:
+                more = self._compare(_in_order(signed, seed, tasks), weights)
                 found = state.advance(self._best(more if found is None else found.union(more)))
             if self._is_enough(found, wanted):
                 return found
 
-    def _signed(self, vectors: DataFrame, seed: int) -> DataFrame:
+    def _signed(self, vectors: DataFrame, weights: TermWeights, seed: int) -> DataFrame:
         orderings = self.orderings
 
         @F.arrow_udf("array<long>")
-        def sign(terms: pa.Array, weights: pa.Array) -> pa.Array:
-            return signatures(terms, weights, orderings, seed)
-
-        return vectors.withColumn("signatures", sign("terms", "weights"))
-
-    def _compare_in_order(self, signed: DataFrame, seed: int, tasks: int) -> DataFrame:
-        order = ["ordering", "signature", "lot"]
-        return (
-            signed.select("*", F.posexplode("signatures").alias("ordering", "signature"))
-            .withColumn("lot", F.hash(F.lit(seed), "ordering", "key"))
-            .drop("signatures")
-            .repartitionByRange(tasks, *order)
-            .sortWithinPartitions(*order)
-            .transform(self._compare)
-        )
-
-    def _ideal_lists(self, vectors: DataFrame) -> DataFrame:
+        def sign(hashes: pa.Array, packed: pa.Array, norms: pa.Array) -> pa.Array:
+            return signatures(hashes, unpack(packed, norms, weights)["weights"], orderings, seed)
+
+        return vectors.select(*_PACKED, sign("hashes", "packed", "norm").alias("signatures"))
+
+    def _ideal_lists(self, vectors: DataFrame, weights: TermWeights) -> DataFrame:
         """Per probe with partners, the ``entries`` of its true list and the ``last`` product."""
         probes = vectors.orderBy(F.xxhash64("key")).limit(self.probes).toArrow()
-        shared = vectors.sparkSession.sparkContext.broadcast(probes.combine_chunks().to_batches())
-        best = top_per_group(self._compare(vectors, shared), ["key"], _best_first(), self.limit)
+        batches = [_unpacked(batch, weights) for batch in probes.combine_chunks().to_batches()]
+        shared = vectors.sparkSession.sparkContext.broadcast(batches)
+        pairs = self._compare(vectors, weights, shared)
+        best = top_per_group(pairs, ["key"], _best_first(), self.limit)
         lists = best.groupBy("key").agg(F.count("*"), F.min("product"))
         return lists.toDF("key", "entries", "last")
 
@@ -96,12 +90,15 @@ class NeighbourSearch:
         good = probed.where(F.col("product") >= F.col("last") - _ROUNDING).count()
         return good >= self.recall * (wanted.agg(F.sum("entries")).first()[0] or 0)
 
-    def _compare(self, vectors: DataFrame, probes: Broadcast | None = None) -> DataFrame:
+    def _compare(
+        self, vectors: DataFrame, weights: TermWeights, probes: Broadcast | None = None
+    ) -> DataFrame:
         """In each block of consecutive rows, the best partners of its own rows or of the probes."""
         size, limit, floor = self.block_size, self.limit, self.floor - _ROUNDING
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for packed in batches:
+                batch = _unpacked(packed, weights)
                 for first in range(0, batch.num_rows, size):
                     block = batch.slice(first, size)
                     yield best_partners(probes.value[0] if probes else block, block, limit, floor)
@@ -114,5 +111,20 @@ class NeighbourSearch:
         return top_per_group(once, ["key"], _best_first(), self.limit).drop("rank_no")
 
 
+def _in_order(signed: DataFrame, seed: int, tasks: int) -> DataFrame:
+    """Each vector once per ordering, sorted by its signature there and then by lot."""
+    order = ["ordering", "signature", F.hash(F.lit(seed), "ordering", "key")]
+    return (
+        signed.select(*_PACKED, F.posexplode("signatures").alias("ordering", "signature"))
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .select(*_PACKED)
+    )
+
+
+def _unpacked(batch: pa.RecordBatch, weights: TermWeights) -> pa.RecordBatch:
+    return unpack(batch["packed"], batch["norm"], weights).append_column("key", batch["key"])
+
+
 def _best_first() -> Order:
     return [F.desc("product"), "other"]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.learning.neighbours import NeighbourSearch
+from newsloom.learning.packed_vectors import TermWeights, pack
 from newsloom.operators.joins import lookup, salted_lookup
 from newsloom.operators.keywords import score_terms, term_counts, vocabulary_of
-from newsloom.operators.ordering import top_per_group
+from newsloom.operators.ordering import top_per_group, with_position
 from newsloom.schemas import BY_ITEM, ITEM_KEY
 from newsloom.sources.workspace import materialize
 
@@ -25,14 +26,19 @@ def related_items(
     The similarity of two items is the cosine of their families times the ``length`` of each. So the
     longest members of a family are everyone's best partners in it, and its longest finds them all.
     """
-    vectors = materialize(_vectors(items, stop_words), "vectors")
+    counts = materialize(term_counts(items, stop_words), "terms")
+    vocabulary = vocabulary_of(counts, items.agg(F.count("*")).scalar())
+    vocabulary = with_position(vocabulary, [], [F.desc("items"), "term"], "number")
+    vocabulary = materialize(vocabulary, "vocabulary")
+    vectors = materialize(_vectors(counts, vocabulary), "vectors")
     longest_first = [F.desc("length"), "item"]
     searchers = top_per_group(vectors, ["key"], longest_first, 1)
     # One more than the limit, because an item is among the best partners of its own family.
     enough = search.limit + 1
     longest = top_per_group(vectors, ["key"], longest_first, enough)
     own_family = vectors.select("key").distinct().selectExpr("key", "key AS other", "1D AS cosine")
-    families = search.run(searchers).drop("product").unionByName(own_family)
+    found = search.run(searchers, _term_weights(vocabulary))
+    families = found.drop("product").unionByName(own_family)
 
     offer = F.struct((F.col("cosine") * F.col("length")).alias("value"), "item")
     offers = (
@@ -54,15 +60,23 @@ def related_items(
     )
 
 
-def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _term_weights(vocabulary: DataFrame) -> TermWeights:
+    """The idf of terms that are numbered by frequency, as one step for each distinct frequency.
+
+    There are at most as many steps as the square root of twice the words in the corpus.
+    """
+    steps = vocabulary.groupBy("idf").agg(F.min("number").alias("start")).toArrow().sort_by("start")
+    return TermWeights(steps["start"].to_numpy(), steps["idf"].to_numpy())
+
+
+def _vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """What is left of each unit vector without its unique terms, and the ``key`` of its family.
 
     Terms and families are identified by 64-bit hashes.
     """
-    counts = materialize(term_counts(items, stop_words), "terms")
-    vocabulary = materialize(vocabulary_of(counts, items.agg(F.count("*")).scalar()), "vocabulary")
     is_shared = F.col("items") > 1
-    entry = F.struct(F.xxhash64("term").alias("term"), "tf", "score")
+    entry = F.struct("number", F.xxhash64("term").alias("term"), "tf")
+    by_hash = F.sort_array(F.arrays_zip("shared.term", "shared.tf"))
     square = F.col("score") * F.col("score")
     return (
         score_terms(counts, vocabulary)
@@ -75,9 +89,10 @@ def _vectors(items: DataFrame, stop_words: DataFrame) -> DataFrame:
         .where(F.col("shared_norm").isNotNull())
         .select(
             F.struct(*ITEM_KEY).alias("item"),
-            F.xxhash64("shared.term", "shared.tf").alias("key"),
-            F.col("shared.term").alias("terms"),
-            F.transform("shared.score", lambda score: score / F.col("norm")).alias("weights"),
+            F.xxhash64(by_hash["term"], by_hash["tf"]).alias("key"),
+            F.arrow_udf(pack, "binary")("shared.number", "shared.tf").alias("packed"),
+            F.col("shared.term").alias("hashes"),
+            "norm",
             (F.col("shared_norm") / F.col("norm")).alias("length"),
         )
     )

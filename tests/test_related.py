@@ -4,16 +4,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsloom.learning.neighbours import NeighbourSearch
+from newsloom.learning.packed_vectors import TermWeights, pack, unpack
 from newsloom.learning.related import related_items
 from newsloom.operators.folding import item_summaries
 from newsloom.plans import models
 from newsloom.plans.common_sql import ITEMS
 from newsloom.sources.warehouse import Dataset
 from tests.awkward_data import record
-from tests.support import run_sql, terms_of, unit_vectors, write_tables
+from tests.support import run_sql, terms_of, traffic, unit_vectors, write_tables
 
 
 def recall(data_dir, suggestions):
@@ -55,3 +57,25 @@ def test_crowded_terms_and_mass_reprints_lose_no_partner(spark, tmp_path):
     search = NeighbourSearch(recall=1, block_size=16)
     items = item_summaries(data.read("feed_records"))
     assert recall(data.folder, related_items(items, data.read("stop_words"), search)) == 1
+
+
+def test_packing_keeps_every_term_and_weight():
+    numbers = [[1], [127, 255, 16_639, 2**40], [128, 129]]
+    uses = [[300], [1, 2, 1, 3], [1, 1]]
+    packed = pack(pa.array([[9], *numbers])[1:], pa.array([[1], *uses])[1:])
+    weights = TermWeights(np.array([1, 129]), np.array([3.0, 4.0]))
+    found = unpack(packed, pa.array([900.0, 1.0, 10.0]), weights).to_pydict()
+    assert found["terms"] == numbers
+    assert found["weights"] == [[1], [3, 8, 4, 12], [0.3, 0.4]]
+    assert found["length"] == pytest.approx([1, 233**0.5, 0.5])
+
+
+def test_an_ordering_shuffles_only_a_few_bytes_a_term(spark, tmp_path):
+    draw = random.Random(8)
+    summaries = [" ".join(f"w{n}" for n in draw.sample(range(5_000), 100)) for _ in range(500)]
+    records = [record(n, n, summary) for n, summary in enumerate(summaries)]
+    data = Dataset(spark, write_tables(tmp_path, feed_records=records))
+    items, search = item_summaries(data.read("feed_records")), NeighbourSearch(orderings=32)
+    with traffic(spark) as moved:
+        assert related_items(items, data.read("stop_words"), search).isEmpty()
+    assert 0 < moved["shuffled"] < 4 * search.orderings * 500 * 100
