@@ -66,18 +66,19 @@ def rank_members(memberships: DataFrame, iterations: int = 20, damping: float =
     count, groups = links.agg(F.count_if(group < 0), F.count_distinct(group)).first()
     even_share = 1 / max(count, 1)
 
-    def along_links(values: DataFrame, key: str) -> DataFrame:
-        if groups <= MAX_BROADCAST_NODES:
+    def along_links(values: DataFrame, key: str, rows: int) -> DataFrame:
+        # Each iteration collects and sends its own broadcast, so the limit is for all together.
+        if rows * iterations <= MAX_BROADCAST_NODES:
             return links.join(F.broadcast(values), key)
-        return lookup(links, values, key, "inner")
+        return lookup(links, values.hint("merge"), key, "inner")
 
     paid = F.sum(F.col("score") * F.col("pays")).alias("paid")
     score = (1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("receives"))
     state = Iterate("rank")
     scores = links.where(group < 0).select(member, F.lit(even_share).alias("score"))
     for step in range(1, iterations + 1):
-        totals = along_links(scores, "member").groupBy(group).agg(paid)
-        scores = along_links(totals, "group").groupBy(member).agg(score.alias("score"))
+        totals = along_links(scores, "member", count).groupBy(group).agg(paid)
+        scores = along_links(totals, "group", groups).groupBy(member).agg(score.alias("score"))
         if step % 2 == 0:
             scores = state.advance(scores)
     return scores

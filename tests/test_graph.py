@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.analytics import entity_network
 from newsloom.operators import graph
-from tests.support import tuples
+from tests.support import traffic, tuples
 
 
 def test_pair_counts_over_short_long_and_repeated_groups(spark):
@@ -35,6 +35,16 @@ def test_several_very_long_entity_lists_cost_no_pairs(spark):
     ]
 
 
+def test_the_totals_of_many_groups_are_not_collected_in_each_iteration(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 500_000)
+    groups = spark.range(300_000, numPartitions=2)
+    ring = groups.selectExpr("id AS group", "explode(array(id % 5, (id + 1) % 5)) AS member")
+    with traffic(spark) as moved:
+        ranked = tuples(graph.rank_members(ring.withColumn("size", F.lit(2)), iterations=4))
+    assert ranked == [(member, pytest.approx(0.2)) for member in range(5)]
+    assert 0 < moved["returned"] < 2_000_000
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_page_rank_with_dead_ends_and_isolated_nodes(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", broadcast_limit)
